@@ -1,12 +1,11 @@
 """Declarative data checks. A check passes when it finds no violating rows.
 
-Every check can list its violations. To merely count them, :func:`counting_passes` puts checks
-together, so that the cost grows with the number of relations and not with the number of checks.
+Every check can list its violations. To merely count them, ``tillmark.operators.counting`` takes
+checks together, so that the cost grows with the number of relations and not with the number of checks.
 """
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.logic import any_of, holds
-from tillmark.operators.frames import union_all
 from tillmark.operators.joins import left_join_lookup
 
 # Gives the rows of a relation by its name.
@@ -174,56 +172,6 @@ class CrossCheck(Check):
         return self.compare(relations(self.relation), relations(self.other))
 
 
-def counting_passes(checks: Iterable[Check]) -> list[list[Check]]:
-    """Group the checks that :func:`count_failures` can count together.
-
-    The row checks of a relation share one scan. The unique and relationship checks on a column name
-    share one aggregation, across relations.
-    """
-    passes = defaultdict(list)
-    for check in checks:
-        if isinstance(check, RowCheck):
-            passes["rows", check.relation].append(check)
-        elif isinstance(check, Unique | Relationship):
-            passes["keys", check.column].append(check)
-        else:
-            passes["alone", check.name].append(check)
-    return list(passes.values())
-
-
-def count_failures(checks: Sequence[Check], relations: Relations) -> DataFrame:
-    """For one counting pass, a single row with each check's number of violations, in the checks' order."""
-    first = checks[0]
-    if isinstance(first, RowCheck):
-        return relations(first.relation).selectExpr(*(f"count_if({check.violated})" for check in checks))
-    if isinstance(first, Unique | Relationship):
-        return _count_key_failures(checks, relations)
-    return first.violations(relations).groupBy().count()
-
-
-def _count_key_failures(checks: Sequence[Unique | Relationship], relations: Relations) -> DataFrame:
-    """Count how often each relation holds each value; repeats and orphans follow from these counts.
-
-    There is no join, and a hot value is reduced to one row per task before the shuffle.
-    """
-    column = checks[0].column
-    position = {name: n for n, name in enumerate(dict.fromkeys(name for check in checks for name in check.reads))}
-    values = union_all(relations(name).selectExpr(f"{column} AS value", f"{n} AS holder") for name, n in position.items())
-    holdings = (
-        values.where("value IS NOT NULL")
-        .groupBy("value")
-        .agg(*(F.expr(f"count_if(holder = {n}) AS held_{n}") for n in position.values()))
-    )
-
-    def failures(check: Unique | Relationship) -> str:
-        held = f"held_{position[check.relation]}"
-        if isinstance(check, Unique):
-            return f"count_if({held} > 1)"
-        return f"coalesce(sum(if(held_{position[check.parent]} = 0, {held}, 0)), 0)"
-
-    return holdings.selectExpr(*map(failures, checks))
-
-
 def _sql_literal(value: str | bool | int) -> str:
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -3,7 +3,8 @@
 import logging
 import time
 import uuid
-from collections.abc import Hashable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import cache
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame
 from tillmark.errors import TillmarkError
 from tillmark.functions import utc
 from tillmark.functions.logic import any_of
-from tillmark.operators.checks import Check, NotNull, Relations, RowCheck, Unique, count_failures, counting_passes
+from tillmark.operators.checks import Check, Relations, RowCheck
+from tillmark.operators.counting import count_failures, counting_passes
 from tillmark.operators.frames import from_records
 from tillmark.plans.catalog import MODELS, STAGING_VIEWS, STATUS
 from tillmark.plans.models import status_rows
@@ -43,7 +45,10 @@ _RESULT_SCHEMA = (
 
 @dataclass(frozen=True)
 class CheckResult:
-    """A check with violations has the status FAIL if it blocks and WARN if not. ERROR means it couldn't run."""
+    """A check with violations has the status FAIL if it blocks and WARN if not. ERROR means it couldn't run.
+
+    Checks that were counted together report the ``seconds`` that they took together.
+    """
 
     check: Check
     status: str
@@ -87,63 +92,72 @@ class Auditor:
         self._warehouse = warehouse
         self._blocking = blocking
         self._store_failures = store_failures
-        self._counted: dict[Hashable, int] = {}
+        self._counted: dict[Check, CheckResult] = {}
 
-    def run(self, checks: Iterable[Check]) -> list[CheckResult]:
-        passes = concurrently(self._warehouse.spark, self._run_pass, counting_passes(checks))
-        return [result for results in passes for result in results]
+    def run(self, checks: Iterable[Check], ahead: Iterable[Check] = ()) -> list[CheckResult]:
+        """The result of each check, in the order given.
 
-    def _run_pass(self, checks: Sequence[Check]) -> list[CheckResult]:
-        started = time.monotonic()
+        The checks ``ahead`` are counted in the same scans, so that running them later costs nothing.
+        """
+        checks, ahead = list(checks), list(ahead)
         try:
-            counts = self._count(checks)
-            seconds = time.monotonic() - started
-            results = [CheckResult(check, self._status(check, n), n, seconds) for check, n in zip(checks, counts)]
-            return self._with_stored_failures(results) if self._store_failures else results
+            self._count([check for check in checks + ahead if check not in self._counted])
         except JOB_ERRORS as error:
-            log.exception("could not run %s", ", ".join(check.name for check in checks))
-            return [CheckResult(check, ERROR, message=first_line(error)) for check in checks]
+            return self.run(checks) if ahead else self._isolate(checks, error)
+        results = [self._counted[check] for check in checks]
+        return self._with_stored_failures(results) if self._store_failures else results
 
-    def _count(self, checks: Sequence[Check]) -> list[int]:
-        questions = [self._question(check) for check in checks]
-        if unanswered := {q: check for q, check in zip(questions, checks) if q not in self._counted}:
-            (counts,) = count_failures(list(unanswered.values()), self._relations).collect()
-            self._counted.update(zip(unanswered, counts))
-        return [self._counted[question] for question in questions]
+    def _count(self, checks: Sequence[Check]) -> None:
+        def count_pass(group: list[Check]) -> None:
+            started = time.monotonic()
+            for check, n in count_failures(group, self._relations).items():
+                self._counted[check] = CheckResult(check, self._status(check, n), n, time.monotonic() - started)
 
-    def _question(self, check: Check) -> Hashable:
-        """Staged sales are the source's own rows under another name; scanning them again would tell nothing new."""
-        if isinstance(check, NotNull | Unique):
-            return check.kind, check.column, self._relations(check.relation)
-        return check
+        spark = self._warehouse.spark
+        concurrently(spark, self._relations, {name for check in checks for name in check.reads})
+        concurrently(spark, count_pass, counting_passes(checks, self._relations))
 
     def _status(self, check: Check, failures: int) -> str:
         if failures == 0:
             return PASS
         return FAIL if self._blocking(check) else WARN
 
+    def _isolate(self, checks: Sequence[Check], error: Exception) -> list[CheckResult]:
+        """After an error, run the checks apart by the relations they read, so that it spoils only its own."""
+        groups = {check.reads for check in checks}
+        if len(groups) == 1:
+            log.error("could not check %s", checks[0].relation, exc_info=error)
+            return [CheckResult(check, ERROR, message=first_line(error)) for check in checks]
+        results = {r.check: r for reads in groups for r in self.run(check for check in checks if check.reads == reads)}
+        return [results[check] for check in checks]
+
     def _with_stored_failures(self, results: list[CheckResult]) -> list[CheckResult]:
-        """Replace the stored violations of one pass. A check that passes now has its earlier ones cleared."""
-        spark, failed = self._warehouse.spark, [result.check for result in results if result.failures]
+        """Replace each check's stored violations. A check that passes now has its earlier ones cleared."""
+        spark, failed_row_checks = self._warehouse.spark, defaultdict(list)
+        for result in results:
+            if result.failures and isinstance(result.check, RowCheck):
+                failed_row_checks[result.check.relation].append(result.check.violated)
+
         with Scratch(spark, "audit") as scratch:
-            offenders = None
-            if len(failed) > 1 and isinstance(failed[0], RowCheck):
-                rows = self._relations(failed[0].relation).where(any_of(check.violated for check in failed))
-                offenders = scratch.save(rows.hint("rebalance"))
-
-            def store(result: CheckResult) -> CheckResult:
-                check, table = result.check, failures_table(self._warehouse, result.check)
-                if not result.failures:
-                    if table.exists():
-                        table.replace(table.read().limit(0))
-                    return result
-                if offenders is None:
-                    table.replace(check.violations(self._relations).hint("rebalance"))
-                else:
-                    table.replace(check.violations(lambda _: offenders))
-                return replace(result, failures_path=table.path)
-
-            return concurrently(spark, store, results)
+
+            def save_offenders(relation: str) -> DataFrame:
+                return scratch.save(self._relations(relation).where(any_of(failed_row_checks[relation])).hint("rebalance"))
+
+            # One scan per relation finds the rows for all its row checks.
+            offenders = dict(zip(failed_row_checks, concurrently(spark, save_offenders, failed_row_checks)))
+            return concurrently(spark, lambda result: self._store(result, offenders.get), results)
+
+    def _store(self, result: CheckResult, offenders: Relations) -> CheckResult:
+        check, table = result.check, failures_table(self._warehouse, result.check)
+        if not result.failures:
+            if table.exists():
+                table.replace(table.read().limit(0))
+            return result
+        if isinstance(check, RowCheck):
+            table.replace(check.violations(offenders))
+        else:
+            table.replace(check.violations(self._relations).hint("rebalance"))
+        return replace(result, failures_path=table.path)
 
 
 def record_checks(warehouse: Warehouse, run_id: str, run_time: datetime, results: Iterable[CheckResult]) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions import money, utc
+from tillmark.functions.casts import strict_cast
 from tillmark.functions.logic import any_of, holds
 from tillmark.operators.changes import Windows, changed_keys
 from tillmark.operators.joins import left_join_lookup
 from tillmark.operators.parking import park
-from tillmark.operators.summaries import summarize
+from tillmark.operators.summaries import measures, summarize
 from tillmark.plans.catalog import STATUS, Track
 from tillmark.plans.snapshot import Snapshot, missing_flag, stamp_column, with_known
 from tillmark.sources.schemas import CUSTOMER, PRODUCT, SALES, Source
@@ -53,6 +54,28 @@ def summary_rows(track: Track, enriched: DataFrame, run_time: datetime, ids_may_
     return totals.withColumn("updated_at", utc.literal(run_time))
 
 
+def summary_from_sources(track: Track, snapshot: Snapshot, run_time: datetime) -> DataFrame:
+    """The summary that a first build gives, for when the enriched sales themselves aren't wanted.
+
+    The sales are added up before the track's lookup is joined, so that join sees one row per key.
+    Amounts are narrowed only after it: a sale that the join drops must not fail the job by overflowing.
+    """
+    key, others = track.lookup.key, [lookup for lookup in track.required if lookup is not track.lookup]
+    totals = (
+        snapshot.known_sales(*others)
+        .withColumn("sales_amount", money.net_amount())
+        .groupBy(key)
+        .agg(*measures(money.REPORT_AMOUNT), F.expr("max(abs(sales_amount)) AS largest_amount"))
+    )
+    every_sale_fits = strict_cast(F.col("largest_amount"), money.SALE_AMOUNT, "sales_amount").isNotNull()
+    total = strict_cast(F.col("total_sales_amount"), money.SUMMARY_AMOUNT, "total amount")
+    return (
+        totals.join(snapshot.lookup(track.lookup), key)
+        .withColumns({"total_sales_amount": F.when(every_sale_fits, total), "updated_at": utc.literal(run_time)})
+        .selectExpr(*track.summary.columns)
+    )
+
+
 def affected_routes(snapshot: Snapshot, windows: Windows, parking: Mapping[Source, DataFrame]) -> DataFrame:
     """Explain a run: each sale that it must revisit, with a flag for every route that leads there.
 

@@ -31,7 +31,7 @@ def stamp_column(source: Source) -> str:
 
 def with_known(resolved: DataFrame, *lookups: Source) -> DataFrame:
     """The resolved sales that lack none of the lookups."""
-    return resolved.where(" AND ".join(f"NOT {missing_flag(lookup)}" for lookup in lookups))
+    return resolved.where(" AND ".join(f"NOT {missing_flag(lookup)}" for lookup in lookups) or "true")
 
 
 class Snapshot:

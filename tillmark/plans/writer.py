@@ -4,6 +4,7 @@ import threading
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from tillmark.sources.schemas import CUSTOMER, PRODUCT, SALES, Source
 from tillmark.sources.scratch import Scratch
 from tillmark.sources.warehouse import Warehouse
 
+# Customers last: their columns are the wider ones, and rows left in customer order compress and sum best.
+_JOIN_ORDER = (PRODUCT, CUSTOMER)
+
 
 @dataclass(frozen=True)
 class Write:
@@ -54,6 +58,8 @@ class TableWriter:
         self._before = {model: table.read() for model, table in self._tables.items() if table.exists()}
         self._lookups = {model: lookups for model in tables if (lookups := _lookups_of(model))}
         self._merging = set() if full_refresh else self._before.keys() & self._lookups.keys()
+        self._all_lookups = [s for s in _JOIN_ORDER if any(s in lookups for lookups in self._lookups.values())]
+        self._is_incremental = self._merging == self._lookups.keys()
         self._windowed = {s for track in TRACKS if track.sales in self._merging for s in (SALES, *track.required)}
         require_windows(windows, self._windowed)
         self._shared: DataFrame | None = None
@@ -73,30 +79,34 @@ class TableWriter:
         store = table.merge if merging else table.replace
         return Write(store(described(rows)), self._before.get(model), merging)
 
+    def saved_status(self) -> DataFrame | None:
+        """Every sale with both missing flags, if this run has to save these rows anyway."""
+        is_whole = len(self._all_lookups) == len(_JOIN_ORDER) and not self._is_incremental
+        return self._resolved_once() if is_whole and self._joins_shuffle else None
+
     def _resolved(self, model: Model) -> DataFrame:
-        """The sales that a table is made from, joined to their lookups.
+        """Broadcast joins are cheap enough to repeat for each table; joins that shuffle are not."""
+        return self._resolved_once() if self._joins_shuffle else self._snapshot.resolve(*self._lookups[model])
 
-        Broadcast joins are cheap enough to repeat for each table. Joins that shuffle are done once for
-        all tables, and in an incremental run only for the sales that can matter.
-        """
-        lookups = [s for s in (CUSTOMER, PRODUCT) if any(s in needed for needed in self._lookups.values())]
-        if all(fits_broadcast(self._snapshot.lookup(lookup)) for lookup in lookups):
-            return self._snapshot.resolve(*self._lookups[model])
+    @cached_property
+    def _joins_shuffle(self) -> bool:
+        return not all(fits_broadcast(self._snapshot.lookup(lookup)) for lookup in self._all_lookups)
+
+    def _resolved_once(self) -> DataFrame:
+        """The sales joined to their lookups for all tables; in an incremental run, only those that can matter."""
         with self._sharing:
             if self._shared is None:
-                self._shared = self._resolve_once(lookups)
+                lookups = self._all_lookups
+                sales = self._scratch.save(self._sales_to_revisit()) if self._is_incremental else None
+                attributes = (name for track in TRACKS if track.sales in self._tables for name in track.attributes)
+                stamps = (stamp_column(lookup) for lookup in lookups if lookup in self._windowed)
+                resolved = self._snapshot.resolve(*lookups, sales=sales).selectExpr(
+                    *SALES.columns, *attributes, *map(missing_flag, lookups), *stamps
+                )
+                self._shared = self._scratch.save(resolved) if len(self._lookups) > 1 else resolved
             return self._shared
 
-    def _resolve_once(self, lookups: list[Source]) -> DataFrame:
-        is_incremental = self._merging == self._lookups.keys()
-        sales = self._scratch.save(self._sales_to_revisit(lookups)) if is_incremental else None
-        attributes = [name for track in TRACKS if track.sales in self._tables for name in track.attributes]
-        resolved = self._snapshot.resolve(*lookups, sales=sales).selectExpr(
-            *SALES.columns, *attributes, *map(missing_flag, lookups), *map(stamp_column, lookups)
-        )
-        return self._scratch.save(resolved) if len(self._lookups) > 1 else resolved
-
-    def _sales_to_revisit(self, lookups: list[Source]) -> DataFrame:
+    def _sales_to_revisit(self) -> DataFrame:
         """The sales that changed, name a changed or unknown lookup row, or were parked before.
 
         The ids to look out for are saved first, so that their size is known. While they fit a broadcast,
@@ -105,7 +115,7 @@ class TableWriter:
         all_sales = rows = self._snapshot.staged(SALES)
         parked = {track.lookup: self._before[track.parking] for track in TRACKS if track.parking in self._merging}
         revisit = self._windows[SALES.name].contains() if self._windowed else F.lit(False)
-        for lookup in lookups:
+        for lookup in self._all_lookups:
             staged, flag, watched = self._snapshot.staged(lookup), f"watch_{lookup.name}", []
             if lookup in self._windowed:
                 watched.append(changed_keys(staged, lookup.key, self._windows[lookup.name]))

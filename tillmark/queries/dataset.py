@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.operators.changes import ChangeWindow
 from tillmark.operators.merge import apply_updates, upsert
 from tillmark.plans.catalog import Track
-from tillmark.plans.models import enriched_rows, summary_rows
+from tillmark.plans.models import enriched_rows, summary_from_sources
 from tillmark.plans.snapshot import Snapshot
 from tillmark.session import concurrently
 from tillmark.sources.parquet import read_declared, read_updates, source_table
@@ -92,7 +92,8 @@ class Dataset:
         return enriched_rows(track, self.initial.resolve(*track.required), FIRST_RUN)
 
     def first_summary(self, track: Track) -> DataFrame:
-        return summary_rows(track, self.first_sales(track), FIRST_RUN)
+        """The summary of the first run."""
+        return summary_from_sources(track, self.initial, FIRST_RUN)
 
     def quarter_changes(self, track: Track) -> DataFrame:
         """The enriched sales that the quarter's run merges."""

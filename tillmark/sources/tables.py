@@ -18,12 +18,14 @@ from pyspark.sql.types import StructType
 from tillmark.errors import MissingTableError, SchemaError
 from tillmark.operators.frames import union_all
 from tillmark.operators.joins import fits_broadcast
-from tillmark.operators.merge import latest_per_key, require_unique_keys, upsert
+from tillmark.operators.merge import latest_per_key, require_unique_keys
 from tillmark.sources.files import FileSystem, Journal
 
 # Merged rows stay in change folders beside the base until they reach this share of its size.
 MAX_CHANGE_SHARE = 0.5
-MAX_CHANGE_FOLDERS = 8
+
+# A change folder is combined with the later ones unless it is this many times as large as they are.
+CHANGE_SIZE_RATIO = 4
 
 BYTES_PER_BUCKET = 256 * 1024 * 1024
 MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
@@ -117,7 +119,7 @@ class Table:
             self._publish(self._tidied(replace(current, changes=current.changes | folder)), step)
         else:
             self._publish(replace(current, base=folder), step)
-        return written.where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+        return written.where(f"{_REMOVED} IS NULL").drop(_REMOVED)
 
     def _replace(self, current: Version, rows: DataFrame) -> DataFrame:
         fresh = replace(current, schema=rows.schema.jsonValue(), base=self._write(rows), buckets=None, changes={})
@@ -145,16 +147,18 @@ class Table:
     def _read(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
         if version.schema is None:
             raise MissingTableError(f"no table has been written to {self.path}")
+        if keys is None:
+            return self._combined(version, lambda part: part)
+        return self._combined(version, lambda part: part.join(keys.select(version.key), version.key, "left_semi"))
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys.select(version.key), version.key, "left_semi")
-
-        base = wanted(self._scan_buckets(version) if version.buckets else self._scan(version.schema, *version.base))
+    def _combined(self, version: Version, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The base with the changes applied, each having gone through ``prepare`` first."""
+        base = prepare(self._scan_buckets(version) if version.buckets else self._scan(version.schema, *version.base))
         if not version.changes:
             return base
-        changes = wanted(self._latest_changes(version))
-        merged = upsert(base.withColumn(_REMOVED, F.lit(None).cast("boolean")), changes, version.key)
-        return merged.where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+        changes = prepare(self._latest_changes(version))
+        unchanged = base.join(changes.selectExpr(version.key), version.key, "left_anti")
+        return changes.where(f"{_REMOVED} IS NULL").drop(_REMOVED).unionByName(unchanged)
 
     def _latest_changes(self, version: Version) -> DataFrame:
         parts = [self._scan_changes(version, folder) for folder in version.changes]
@@ -164,7 +168,7 @@ class Table:
         return latest_per_key(numbered, version.key, _SEQUENCE).drop(_SEQUENCE)
 
     def _tidied(self, version: Version) -> Version:
-        """Keep reads cheap: fold the changes into the base when they are large, or into one folder when many.
+        """Keep reads cheap: fold large changes into the base, and combine change folders of similar size.
 
         A reader must never have to shuffle the base. So once the changed keys outgrow a broadcast, the
         base is rewritten in buckets by key, and later changes are joined to it bucket by bucket.
@@ -174,17 +178,22 @@ class Table:
         needs_buckets = not version.buckets and not fits_broadcast(changed_keys)
         if needs_buckets or pending > stored * MAX_CHANGE_SHARE:
             buckets = _bucket_count(stored + pending) if needs_buckets or version.buckets else None
-            return replace(version, base=self._write(self._read(version), buckets), buckets=buckets, changes={})
-        if len(version.changes) > MAX_CHANGE_FOLDERS:
-            return replace(version, changes=self._write(self._latest_changes(version)))
-        return version
+            rows = self._combined(version, lambda part: part.repartition(buckets, self.key) if buckets else part)
+            return replace(version, base=self._write(rows, buckets), buckets=buckets, changes={})
+        older = list(version.changes.items())
+        recent = [older.pop()]
+        while older and older[-1][1] < CHANGE_SIZE_RATIO * sum(size for _, size in recent):
+            recent.insert(0, older.pop())
+        if len(recent) == 1:
+            return version
+        combined = self._write(self._latest_changes(replace(version, changes=dict(recent))))
+        return replace(version, changes=dict(older) | combined)
 
     def _write(self, rows: DataFrame, buckets: int | None = None) -> dict[str, int]:
         folder = uuid.uuid4().hex
         path = self._data_path(folder)
         if buckets:
-            writer = rows.repartition(buckets, self.key).write.bucketBy(buckets, self.key).sortBy(self.key)
-            writer.saveAsTable(_catalog_name(folder), format="parquet", path=path)
+            rows.write.bucketBy(buckets, self.key).saveAsTable(_catalog_name(folder), format="parquet", path=path)
         else:
             rows.write.parquet(path)
         return {folder: self._files.size(path)}
@@ -201,8 +210,7 @@ class Table:
         name, location = _catalog_name(folder), self._data_path(folder).replace("'", r"\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({StructType.fromJson(version.schema).toDDL()}) USING parquet "
-            f"CLUSTERED BY ({version.key}) SORTED BY ({version.key}) INTO {version.buckets} BUCKETS "
-            f"LOCATION '{location}'"
+            f"CLUSTERED BY ({version.key}) INTO {version.buckets} BUCKETS LOCATION '{location}'"
         )
         return self.spark.table(name)
 
