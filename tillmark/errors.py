@@ -1,4 +1,7 @@
-"""Failures that the library raises on purpose."""
+"""Failures that the library raises on purpose, and those it expects from Spark."""
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 
 class TillmarkError(Exception):
@@ -9,6 +12,10 @@ class SchemaError(TillmarkError):
     """Rows lack a declared column, or don't fit the table they are written to."""
 
 
+class SelectionError(TillmarkError):
+    """A model or a check was asked for that doesn't exist."""
+
+
 class MissingTableError(TillmarkError):
     """A table was read before anything had been written to it."""
 
@@ -31,3 +38,13 @@ class WorkflowError(TillmarkError):
 
 class OverlappingRunError(WorkflowError):
     """Another run of the same pipeline has not finished."""
+
+
+# What a model or a check may raise without ending the run at once.
+JOB_ERRORS = (PySparkException, Py4JJavaError, TillmarkError)
+
+
+def first_line(error: BaseException) -> str:
+    """An error without the stack trace that Spark appends to its messages."""
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return text.strip().partition("\n")[0] or type(error).__name__

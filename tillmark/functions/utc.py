@@ -18,6 +18,10 @@ def instant(value: datetime | str) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
 def from_micros(micros: int | None) -> datetime | None:
     """The instant behind a collected ``unix_micros`` value."""
     return None if micros is None else _EPOCH + timedelta(microseconds=micros)

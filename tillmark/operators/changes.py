@@ -40,10 +40,27 @@ class ChangeWindow:
 Windows = Mapping[str, ChangeWindow]
 
 
-def require_windows(windows: Windows | None, sources: Iterable[Source]) -> None:
-    """Refuse an incremental run that lacks the window of a source it reads."""
-    if missing := sorted({source.name for source in sources} - set(windows or ())):
+def require_windows(windows: Windows | None, sources: Iterable[Source]) -> Windows:
+    """The windows of the sources. An incremental run is refused if it lacks one."""
+    names = sorted(source.name for source in sources)
+    if missing := [name for name in names if name not in (windows or ())]:
         raise WatermarkError(f"an incremental run needs a window start and end for: {', '.join(missing)}")
+    return {name: windows[name] for name in names}
+
+
+def window_values(windows: Windows) -> dict[str, str]:
+    """Windows as UTC text under keys like ``sales_watermark_start``, to be handed from task to task."""
+    return {
+        f"{name}_watermark_{side}": utc.iso_text(bound)
+        for name, window in sorted(windows.items())
+        for side, bound in (("start", window.start), ("end", window.end))
+    }
+
+
+def parse_windows(values: Mapping[str, str]) -> Windows:
+    """The inverse of :func:`window_values`."""
+    names = {key.rpartition("_watermark_")[0] for key in values}
+    return {n: ChangeWindow(values.get(f"{n}_watermark_start"), values.get(f"{n}_watermark_end")) for n in names}
 
 
 def changed_keys(rows: DataFrame, key: str, window: ChangeWindow) -> DataFrame:

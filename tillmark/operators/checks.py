@@ -1,7 +1,7 @@
 """Declarative data checks. A check passes when it finds no violating rows.
 
 Every check can list its violations. To merely count them, ``tillmark.operators.counting`` takes
-checks together, so that the cost grows with the number of relations and not with the number of checks.
+checks together, so that the cost grows with the number of relations and not with that of checks.
 """
 
 from abc import ABC, abstractmethod
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.logic import any_of, holds
-from tillmark.operators.joins import left_join_lookup
+from tillmark.operators.joins import anti_join_lookup, key_set
 
 # Gives the rows of a relation by its name.
 Relations = Callable[[str], DataFrame]
@@ -140,13 +140,11 @@ class Relationship(Check):
         return self.relation, self.parent
 
     def violations(self, relations: Relations) -> DataFrame:
-        children = relations(self.relation).where(f"{self.column} IS NOT NULL")
-        parents = relations(self.parent).select(self.column).distinct().withColumn("_has_parent", F.lit(True))
-        if self.column == children.columns[0]:
-            joined = children.join(parents, self.column, "left")
-        else:
-            joined = left_join_lookup(children, parents, self.column, children.columns[0])
-        return joined.where("_has_parent IS NULL").selectExpr(*children.columns)
+        children, parents = relations(self.relation).where(f"{self.column} IS NOT NULL"), relations(self.parent)
+        own_key = children.columns[0]
+        if self.column == own_key:
+            return children.join(key_set(parents, own_key), own_key, "left_anti")
+        return anti_join_lookup(children, parents.select(self.column).distinct(), self.column, own_key)
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,12 +1,13 @@
 """Comparing two outputs that should hold the same rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions import money
-from tillmark.operators.frames import stack
+from tillmark.functions.id_blocks import bit_of, block_of
+from tillmark.operators.frames import group_by_frame, stack, union_all
 
 SIDES = ("left", "right")
 
@@ -72,6 +73,28 @@ def profile_differences(
     return profiles.groupBy("metric").agg(*values).withColumn("is_equal", is_equal)
 
 
+def id_overlaps(pairs: Mapping[str, tuple[DataFrame, DataFrame]], label: str) -> DataFrame:
+    """Per named pair of tables, how many ids are ``only_left``, ``in_both`` and ``only_right``.
+
+    The ids are the first column, a whole number.
+    """
+
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
+        return rows.selectExpr(f"{block_of(rows.columns[0])} AS block", f"{bit_of(rows.columns[0])} AS {side}")
+
+    sides = {name: union_all(map(blocks, pair, "ab"), fill_missing=True) for name, pair in pairs.items()}
+    return (
+        group_by_frame(sides, label, "block")
+        .agg(F.expr("coalesce(bit_or(a), 0) AS a"), F.expr("coalesce(bit_or(b), 0) AS b"))
+        .groupBy(label)
+        .agg(
+            F.expr("sum(bit_count(a & ~b)) AS only_left"),
+            F.expr("sum(bit_count(a & b)) AS in_both"),
+            F.expr("sum(bit_count(b & ~a)) AS only_right"),
+        )
+    )
+
+
 def merge_outcomes(written: DataFrame, before: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataFrame:
     """The rows that a merge wrote, each with an ``outcome``: ``inserted``, ``corrected`` or ``unchanged``."""
     values = F.struct(*(name for name in written.columns if name not in ignore))

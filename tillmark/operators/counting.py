@@ -1,129 +1,135 @@
-"""Counting the violations of many checks with one scan per relation and one shuffle in all.
+"""Counting the violations of many checks in a few Spark queries.
 
-Each relation contributes a few numbers per row, each to a *slot*:
+All row checks are one query, which scans each relation once and shuffles only counts.
 
-* its row checks become one number, with a bit for each check that the row fails;
-* a column under unique or relationship checks contributes its value, to a slot shared by all relations.
-
-One aggregation counts how often each relation holds each number. Repeats, orphans and failing rows
-all follow from these counts. There is no join, and a hot value shrinks to one row per task before the shuffle.
-
-Keys hardly ever repeat, so they wouldn't shrink. They are counted in blocks of 64 instead, as a bit
-set and a row count per block. That is exact unless a key does repeat; only then are its checks counted again.
+Unique and relationship checks are answered by a *census*: an aggregation that counts how often each
+relation holds each value of a column. Repeats and orphans both follow from it. There is no join, a
+parent is read once for all its children, and a hot value shrinks to one row per task before the shuffle.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import batched
+from collections import ChainMap, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tillmark.functions.id_blocks import bit_of, block_of
 from tillmark.operators.checks import Check, Relations, Relationship, RowCheck, Unique
 from tillmark.operators.frames import union_all
+from tillmark.session import concurrently
 
 KeyCheck = Unique | Relationship
 
-_CHECKS_PER_NUMBER = 63
-
-
-@dataclass(frozen=True)
-class _Slot:
-    """As SQL: the ``value`` and ``bits`` that each relation contributes, and each check's failures per value.
 
-    The failures may use ``value`` and, for the n-th relation, ``rows_n`` and ``bits_n``.
-    """
-
-    entries: dict[str, tuple[str, str]]
-    failures: dict[Check, str]
-    in_blocks: bool = False
+def count_failures(spark: SparkSession, checks: Sequence[Check], relations: Relations) -> Mapping[Check, int]:
+    """For each check, exactly the number of rows that its ``violations`` would return."""
+    names = {name for check in checks for name in check.reads}
+    opened = dict(zip(names, concurrently(spark, relations, names)))
 
-
-def counting_passes(checks: Iterable[Check], relations: Relations) -> list[list[Check]]:
-    """Group the checks that :func:`count_failures` can take together."""
-    passes = defaultdict(list)
+    queries = defaultdict(list)
     for check in checks:
         if isinstance(check, RowCheck):
-            passes["numbers"].append(check)
+            queries[_count_row_checks, None].append(check)
         elif isinstance(check, KeyCheck):
-            passes["numbers" if _is_numeric(check, relations) else "text"].append(check)
+            queries[_count_key_checks, opened[check.relation].schema[check.column].dataType].append(check)
         else:
-            passes[check].append(check)
-    return list(passes.values())
-
-
-def count_failures(checks: Sequence[Check], relations: Relations, use_blocks: bool = True) -> dict[Check, int]:
-    """The exact number of violations of each check of one counting pass."""
-    if not isinstance(checks[0], RowCheck | KeyCheck):
-        return {check: check.violations(relations).count() for check in checks}
-    slots = [*_row_slots(checks), *_key_slots(checks, relations, use_blocks)]
-    counts = _evaluate(slots, relations)
-    in_blocks = (check for slot in slots if slot.in_blocks for check in slot.failures)
-    if inexact := [check for check in in_blocks if counts[Unique(check.relation, check.column)]]:
-        counts |= count_failures(inexact, relations, use_blocks=False)
-    return {check: counts[check] for check in checks}
+            queries[_count_violations, check].append(check)
 
+    def run(query: tuple) -> dict[Check, int]:
+        count, _ = query
+        return count(queries[query], opened.__getitem__)
 
-def _evaluate(slots: Sequence[_Slot], relations: Relations) -> dict[Check, int]:
-    entries = defaultdict(list)
-    for number, slot in enumerate(slots):
-        for holder, (name, (value, bits)) in enumerate(slot.entries.items()):
-            entries[relations(name)].append(f"{number}, {holder}, {value}, {bits}")
-    values = union_all(
-        rows.selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (slot, holder, value, bits)")
-        for rows, own in entries.items()
-    )
-    holders = range(max(len(slot.entries) for slot in slots))
-    holdings = (
-        values.where("value IS NOT NULL")
-        .groupBy("slot", "value")
-        .agg(
-            *(F.expr(f"count_if(holder = {n}) AS rows_{n}") for n in holders),
-            *(F.expr(f"bit_or(if(holder = {n}, bits, 0)) AS bits_{n}") for n in holders),
-        )
-    )
-    failures = {check: f"if(slot = {n}, {sql}, 0)" for n, slot in enumerate(slots) for check, sql in slot.failures.items()}
-    offending = holdings.where(f"greatest(0, {', '.join(failures.values())}) > 0")
-    (totals,) = offending.selectExpr(f"array({', '.join(f'sum({sql})' for sql in failures.values())})").collect()[0]
-    return {check: total or 0 for check, total in zip(failures, totals)}
+    return ChainMap(*concurrently(spark, run, queries))
 
 
-def _row_slots(checks: Iterable[Check]) -> Iterator[_Slot]:
-    by_relation = defaultdict(list)
-    for check in checks:
-        if isinstance(check, RowCheck):
-            by_relation[check.relation].append(check)
-    for relation, own in by_relation.items():
-        for group in batched(own, _CHECKS_PER_NUMBER):
-            failed = " | ".join(f"if({check.violated}, {1 << n}L, 0L)" for n, check in enumerate(group))
-            failures = {check: f"getbit(value, {n}) * rows_0" for n, check in enumerate(group)}
-            yield _Slot({relation: (f"nullif({failed}, 0)", "1L")}, failures)
+def _count_violations(checks: Sequence[Check], relations: Relations) -> dict[Check, int]:
+    return {check: check.violations(relations).count() for check in checks}
 
 
-def _key_slots(checks: Iterable[Check], relations: Relations, use_blocks: bool) -> Iterator[_Slot]:
-    by_column = defaultdict(list)
+def _count_row_checks(checks: Sequence[RowCheck], relations: Relations) -> dict[Check, int]:
+    conditions = defaultdict(dict)
+    for number, check in enumerate(checks):
+        conditions[relations(check.relation)][number] = f"({check.violated})"
+
+    def failed_numbers(rows: DataFrame) -> DataFrame:
+        numbers = ", ".join(f"if({condition}, {number}, NULL)" for number, condition in conditions[rows].items())
+        return rows.where(" OR ".join(conditions[rows].values())).selectExpr(f"explode(array({numbers})) AS number")
+
+    counts = dict(union_all(map(failed_numbers, conditions)).groupBy("number").count().collect())
+    return {check: counts.get(number, 0) for number, check in enumerate(checks)}
+
+
+def _count_key_checks(checks: Sequence[KeyCheck], relations: Relations, use_blocks: bool = True) -> dict[Check, int]:
+    """A relation's own ids hardly ever repeat, so they wouldn't shrink before the shuffle.
+
+    They are counted in blocks instead. That is exact unless an id does repeat; only then are the
+    checks on it counted again, value by value.
+    """
+    groups = defaultdict(list)
     for check in checks:
-        if isinstance(check, KeyCheck):
-            is_key = relations(check.relation).columns[0] == check.column and _is_numeric(check, relations)
-            by_column[check.column, use_blocks and is_key].append(check)
-    for (column, in_blocks), group in by_column.items():
-        if in_blocks:
-            group += [Unique(check.relation, column) for check in group]
-            entry = f"bigint({column}) >> 6", f"1L << int({column} & 63)"
+        if use_blocks and _is_on_own_id(check, relations):
+            groups[check.column, True] += [check, Unique(check.relation, check.column)]
         else:
-            entry = f"{'bigint' if _is_numeric(group[0], relations) else 'string'}({column})", "1L"
-        holders = list(dict.fromkeys(name for check in group for name in check.reads))
-        failures = {check: _key_failures(check, holders) for check in group}
-        yield _Slot(dict.fromkeys(holders, entry), failures, in_blocks)
+            groups[check.column, False].append(check)
+    censuses = [_Census(group, relations, in_blocks) for (_, in_blocks), group in groups.items()]
+    counts = _take(censuses)
+    if use_blocks:
+        in_blocks = (check for check in checks if _is_on_own_id(check, relations))
+        if inexact := [check for check in in_blocks if counts[Unique(check.relation, check.column)]]:
+            counts |= _count_key_checks(inexact, relations, use_blocks=False)
+    return {check: counts[check] for check in checks}
+
 
+def _is_on_own_id(check: KeyCheck, relations: Relations) -> bool:
+    is_integral = (isinstance(relations(name).schema[check.column].dataType, IntegralType) for name in check.reads)
+    return relations(check.relation).columns[0] == check.column and all(is_integral)
 
-def _key_failures(check: KeyCheck, holders: list[str]) -> str:
-    own = holders.index(check.relation)
-    if isinstance(check, Unique):
-        return f"if(rows_{own} > bit_count(bits_{own}), 1, 0)"
-    return f"if(bits_{own} & ~bits_{holders.index(check.parent)} <> 0, rows_{own}, 0)"
 
+class _Census:
+    """The checks on one column, and the relations that they read: its ``holders``.
 
-def _is_numeric(check: KeyCheck, relations: Relations) -> bool:
-    return all(isinstance(relations(name).schema[check.column].dataType, IntegralType) for name in check.reads)
+    Per value or block, ``rows_n`` is how many rows the n-th holder has there, and ``bits_n`` says which
+    ids these are. A single value is treated as a block with one bit.
+    """
+
+    def __init__(self, checks: Sequence[KeyCheck], relations: Relations, in_blocks: bool):
+        self.checks = checks
+        self.holders = list(dict.fromkeys(relations(name) for check in checks for name in check.reads))
+        self._relations = relations
+        self._in_blocks = in_blocks
+
+    def entries(self, number: int) -> Iterator[DataFrame]:
+        column = self.checks[0].column
+        value, bit = (block_of(column), bit_of(column)) if self._in_blocks else (column, "1L")
+        for holder, rows in enumerate(self.holders):
+            yield rows.selectExpr(f"{number} AS census", f"{holder} AS holder", f"{value} AS value", f"{bit} AS bit")
+
+    def failures(self, check: KeyCheck) -> str:
+        """As SQL, how many violations one value or block stands for."""
+        own, *parent = (self.holders.index(self._relations(name)) for name in check.reads)
+        if isinstance(check, Unique):
+            return f"int(rows_{own} > bit_count(bits_{own}))"
+        orphans = f"bit_count(bits_{own} & ~bits_{parent[0]})"
+        return orphans if self._in_blocks else f"{orphans} * rows_{own}"
+
+
+def _take(censuses: Sequence[_Census]) -> dict[Check, int]:
+    """The violations found by several censuses of one data type, which share one shuffle."""
+    entries = union_all(rows for number, census in enumerate(censuses) for rows in census.entries(number))
+    holders = range(max(len(census.holders) for census in censuses))
+    holdings = (
+        entries.where("value IS NOT NULL")
+        .groupBy("census", "value")
+        .agg(
+            *(F.expr(f"count_if(holder = {n}) AS rows_{n}") for n in holders),
+            *(F.expr(f"bit_or(if(holder = {n}, bit, 0)) AS bits_{n}") for n in holders),
+        )
+    )
+    totals = {
+        check: f"sum(if(census = {number}, {census.failures(check)}, 0))"
+        for number, census in enumerate(censuses)
+        for check in census.checks
+    }
+    (counts,) = holdings.selectExpr(*totals.values()).collect()
+    return {check: count or 0 for check, count in zip(totals, counts)}

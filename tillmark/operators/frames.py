@@ -6,15 +6,15 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, with columns matched by name. With ``fill_missing``, absent columns are null."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -22,6 +22,16 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def group_by_frame(frames: Mapping[str, DataFrame], label: str, *columns: str) -> GroupedData:
+    """:func:`stack`, grouped by the label and the ``columns``: many frames are then aggregated in one shuffle.
+
+    Each frame gets one more row, of nulls, so that an empty one still has a group.
+    """
+    rows = stack(frames, label)
+    labels = from_records(rows.sparkSession, ({label: name} for name in frames), f"{label} string")
+    return union_all((rows, labels.coalesce(1)), fill_missing=True).groupBy(label, *columns)
+
+
 def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A handful of dicts as a DataFrame. Going through Arrow spares the executors a Python worker."""
     if isinstance(schema, str):

@@ -18,10 +18,10 @@ SLICE_SHARE = 0.25
 
 # Hot keys are recognised from about this many bytes of keys. The sample decides only where rows are
 # joined: every row reaches the result.
-PROFILE_BYTES = 8 * 1024 * 1024
-MIN_PROFILE_FRACTION = 1e-4
+PROFILE_BYTES = 1024 * 1024
+MIN_PROFILE_FRACTION = 1e-3
 
-_SLICES, _SALT = "_slices", "_salt"
+_SLICES, _SALT, _FOUND = "_slices", "_salt", "_found"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -31,8 +31,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def key_set(rows: DataFrame, key: str) -> DataFrame:
+    """The rows' keys for a semi or anti join: broadcast if they fit, else with their repeats folded."""
+    keys = rows.select(key)
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
 
 
 class LookupJoiner:
@@ -57,26 +62,44 @@ class LookupJoiner:
         if fits_broadcast(lookup):
             return rows.join(F.broadcast(lookup), key, "left")
         if fits_broadcast(self._facts):
-            used_keys = F.broadcast(self._facts.select(key).distinct())
-            return rows.join(lookup.join(used_keys, key, "left_semi"), key, "left")
-        slices = self._slices(key)
-        slice_count = F.coalesce(_SLICES, F.lit(1))
-        row_hash = F.hash(*self._spread_by)
-        salt = F.when(F.col(key).isNull(), row_hash).otherwise(F.pmod(row_hash, slice_count))
-
-        def salted(side: DataFrame, value: Column) -> DataFrame:
-            return side.join(F.broadcast(slices), key, "left").withColumn(_SALT, value).drop(_SLICES)
+            return rows.join(lookup.join(key_set(self._facts, key), key, "left_semi"), key, "left")
+        return self._salted_join(rows, lookup, key)
 
-        every_salt = F.explode(F.sequence(F.lit(0), slice_count - 1))
-        return salted(rows, salt).join(salted(lookup, every_salt), [key, _SALT], "left").drop(_SALT)
+    def hot_keys(self, key: str) -> dict[object, int]:
+        """The keys that would overload a task, each with the number of slices it needs.
 
-    def _slices(self, key: str) -> DataFrame:
+        The number of shuffle partitions bounds how many there can be, whatever the size of the data.
+        """
         with self._profiling:
             if key not in self._hot_keys:
-                self._hot_keys[key] = hot_keys(self._facts, key)
+                self._hot_keys[key] = self._profile(key)
+            return self._hot_keys[key]
+
+    def _profile(self, key: str) -> dict[object, int]:
+        all_slices = math.ceil(_shuffle_partitions(self._facts) / SLICE_SHARE)
+        fraction = max(MIN_PROFILE_FRACTION, PROFILE_BYTES / max(estimated_bytes(self._facts.select(key)), 1))
+        # Unlike a random sample, a filter on a hash is pushed below any joins that the facts are made with.
+        sample = self._facts.where(F.isnotnull(key) & (F.abs(F.xxhash64(key, *self._spread_by) / 2.0**63) <= fraction))
+        # The rollup adds the grand total, as the count of the null key.
+        counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(all_slices + 1))
+        total = counts.pop(None, 0)
+        return {value: math.ceil(n * all_slices / total) for value, n in counts.items() if n * all_slices > total}
+
+    def _salted_join(self, rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
         schema = StructType().add(key, self._facts.schema[key].dataType).add(_SLICES, "integer")
-        records = ({key: value, _SLICES: count} for value, count in self._hot_keys[key].items())
-        return from_records(self._facts.sparkSession, records, schema)
+        records = ({key: value, _SLICES: count} for value, count in self.hot_keys(key).items())
+        hot_keys = F.broadcast(from_records(rows.sparkSession, records, schema))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return side.join(hot_keys, key, "left").withColumn(_SALT, salt).drop(_SLICES)
+
+        slices, row_hash = F.coalesce(_SLICES, F.lit(1)), F.hash(*self._spread_by)
+        dealt_out = salted(rows, F.when(F.isnull(key), row_hash).otherwise(F.pmod(row_hash, slices)))
+        repeated = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+        if estimated_bytes(lookup) <= _broadcast_limit(lookup) * _shuffle_partitions(lookup):
+            # Each task can hold its part of the lookup in a hash table, which spares sorting the facts.
+            repeated = repeated.hint("shuffle_hash")
+        return dealt_out.join(repeated, [key, _SALT], "left").drop(_SALT)
 
 
 def left_join_lookup(facts: DataFrame, lookup: DataFrame, key: str, *spread_by: str) -> DataFrame:
@@ -84,16 +107,21 @@ def left_join_lookup(facts: DataFrame, lookup: DataFrame, key: str, *spread_by:
     return LookupJoiner(facts, *spread_by).left_join(facts, lookup, key)
 
 
-def hot_keys(facts: DataFrame, key: str) -> dict[object, int]:
-    """The keys that would overload a task, each with the number of slices it needs.
+def semi_join_lookup(facts: DataFrame, lookup: DataFrame, key: str, *spread_by: str) -> DataFrame:
+    """The facts whose key is in the lookup, which holds each key once."""
+    found = lookup.selectExpr(key, f"true AS {_FOUND}")
+    return left_join_lookup(facts, found, key, *spread_by).where(_FOUND).selectExpr(*facts.columns)
 
-    The number of shuffle partitions bounds how many there can be, whatever the size of the data.
-    """
-    all_slices = math.ceil(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / SLICE_SHARE)
-    keys = facts.select(key).dropna()
-    fraction = min(1.0, max(MIN_PROFILE_FRACTION, PROFILE_BYTES / max(estimated_bytes(keys), 1)))
-    # The rollup adds the grand total, as the count of the null key.
-    largest = keys.sample(fraction, seed=0).rollup(key).count().orderBy(F.desc("count")).take(all_slices + 1)
-    counts = {row[key]: row["count"] for row in largest}
-    total = counts.pop(None, 0)
-    return {value: math.ceil(n * all_slices / total) for value, n in counts.items() if n * all_slices > total}
+
+def anti_join_lookup(facts: DataFrame, lookup: DataFrame, key: str, *spread_by: str) -> DataFrame:
+    """The facts whose key is null or not in the lookup, which holds each key once."""
+    found = lookup.selectExpr(key, f"true AS {_FOUND}")
+    return left_join_lookup(facts, found, key, *spread_by).where(F.isnull(_FOUND)).selectExpr(*facts.columns)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

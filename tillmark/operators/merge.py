@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.errors import MergeError
+from tillmark.operators.joins import key_set
 from tillmark.sources.schemas import BATCH
 
 
@@ -23,7 +24,8 @@ def latest_per_key(versions: DataFrame, key: str, order: str = BATCH) -> DataFra
 
 def apply_updates(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """The table after all its deliveries: per key the highest batch wins, whatever the stamps say."""
-    return upsert(table, latest_per_key(updates, key).drop(BATCH), key)
+    unchanged = table.join(key_set(updates, key), key, "left_anti")
+    return latest_per_key(updates, key).drop(BATCH).unionByName(unchanged)
 
 
 def newer_than(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -46,7 +46,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def dominant_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """``column_name``, ``key_value`` and ``rows_estimate`` of the non-null values held by over ``share`` of the rows."""
+    """``column_name``, ``key_value`` and ``rows_estimate`` of the non-null values in over ``share`` of the rows."""
     most_possible = int(1 / share) + 1
     partial = _merge_groups(rows).agg(
         F.expr("count(*) AS all_rows"),

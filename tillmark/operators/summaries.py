@@ -40,7 +40,7 @@ def summary_mismatches(summary: DataFrame, sales: DataFrame, key: str) -> DataFr
     """The keys for which a summary disagrees with a fresh aggregation of its sales.
 
     ``problem`` is ``not_in_summary``, ``no_sales`` or ``differs``. A measure that is null on either
-    side is no difference; the not-null checks report those.
+    side is no difference; the not-null checks report those, as the unique checks report repeated sales.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:

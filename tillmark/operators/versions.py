@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillmark.operators.joins import key_set
 from tillmark.sources.schemas import BATCH, STAMP
 
 
@@ -32,7 +33,7 @@ def update_kinds(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Per delivery, how many rows are new, changed, changed in their stamp only, identical or surplus copies."""
     in_order, values = _delivery_order(key), F.struct(*(name for name in table.columns if name != STAMP))
     delivered = updates.groupBy(*updates.columns).agg(F.count("*").alias("_copies"))
-    rows = table.join(updates.select(key).distinct(), key, "left_semi").unionByName(delivered, allowMissingColumns=True)
+    rows = table.join(key_set(updates, key), key, "left_semi").unionByName(delivered, allowMissingColumns=True)
     compared = rows.select(
         BATCH,
         "_copies",
@@ -63,7 +64,7 @@ def late_rows(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     per_delivery = updates.groupBy(BATCH).agg(newest).unionByName(table.agg(newest), allowMissingColumns=True)
     earlier = Window.orderBy(F.asc_nulls_first(BATCH)).rowsBetween(Window.unboundedPreceding, -1)
     one_row_per_delivery = F.broadcast(per_delivery.select(BATCH, F.max("newest").over(earlier).alias("watermark")))
-    appearances = table.select(key).join(updates.select(key).distinct(), key, "left_semi")
+    appearances = table.select(key).join(key_set(updates, key), key, "left_semi")
     return (
         appearances.unionByName(delivered, allowMissingColumns=True)
         .withColumn("is_new", F.row_number().over(_delivery_order(key)) == 1)

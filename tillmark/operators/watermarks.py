@@ -22,7 +22,8 @@ SourceRows = Mapping[str, DataFrame]
 
 def latest_stamps(sources: SourceRows) -> DataFrame:
     """One row per source: ``source_name`` and its greatest stamp as ``latest_stamp``, null if it has none."""
-    return stack({name: rows.selectExpr(f"max({STAMP}) AS latest_stamp") for name, rows in sources.items()}, "source_name")
+    maxima = {name: rows.selectExpr(f"max({STAMP}) AS latest_stamp") for name, rows in sources.items()}
+    return stack(maxima, "source_name")
 
 
 def propose_windows(control: DataFrame, sources: SourceRows) -> DataFrame:

@@ -6,25 +6,20 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime, timezone
-from functools import cache
+from datetime import datetime
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.errors import TillmarkError
+from tillmark.errors import JOB_ERRORS, first_line
 from tillmark.functions import utc
 from tillmark.functions.logic import any_of
 from tillmark.operators.checks import Check, Relations, RowCheck
-from tillmark.operators.counting import count_failures, counting_passes
+from tillmark.operators.counting import count_failures
 from tillmark.operators.frames import from_records
-from tillmark.plans.catalog import MODELS, STAGING_VIEWS, STATUS
-from tillmark.plans.models import status_rows
-from tillmark.plans.snapshot import Snapshot, as_snapshot
+from tillmark.plans.relations import open_relations
+from tillmark.plans.snapshot import Snapshot
 from tillmark.plans.suite import SUITE, Policy, every_check
 from tillmark.session import concurrently
-from tillmark.sources.schemas import SOURCES
 from tillmark.sources.scratch import Scratch
 from tillmark.sources.tables import Table
 from tillmark.sources.warehouse import Warehouse
@@ -34,9 +29,6 @@ log = logging.getLogger(__name__)
 LAYER = "audit"
 PASS, WARN, FAIL, ERROR, SKIP = "PASS", "WARN", "FAIL", "ERROR", "SKIP"
 
-# What a model or a check may raise without ending the run at once.
-JOB_ERRORS = (PySparkException, Py4JJavaError, TillmarkError)
-
 _RESULT_SCHEMA = (
     "run_id string, run_time timestamp, check_name string, relation_name string, column_name string, "
     "check_type string, failures bigint, status string, seconds double, failures_path string, message string"
@@ -45,35 +37,20 @@ _RESULT_SCHEMA = (
 
 @dataclass(frozen=True)
 class CheckResult:
-    """A check with violations has the status FAIL if it blocks and WARN if not. ERROR means it couldn't run.
+    """A check with violations has the status FAIL if it ``blocks`` and WARN if not. ERROR means it couldn't run.
 
     Checks that were counted together report the ``seconds`` that they took together.
     """
 
     check: Check
     status: str
+    blocks: bool = False
     failures: int | None = None
     seconds: float = 0.0
     failures_path: str | None = None
     message: str | None = None
 
 
-def open_relations(sources: Snapshot | str, warehouse: Warehouse) -> Relations:
-    """Sources, views and stored tables by name. A table is opened when it is first asked for."""
-    snapshot, source_tables = as_snapshot(warehouse.spark, sources), {source.table: source for source in SOURCES}
-
-    @cache
-    def relation(name: str) -> DataFrame:
-        if name in source_tables:
-            return snapshot.raw(source_tables[name])
-        model = MODELS[name]
-        if model in STAGING_VIEWS:
-            return snapshot.staged(STAGING_VIEWS[model])
-        return status_rows(snapshot) if model is STATUS else model.table(warehouse).read()
-
-    return relation
-
-
 def results_table(warehouse: Warehouse) -> Table:
     return warehouse.table(LAYER, "check_results", description="The result of every check in every run.")
 
@@ -82,86 +59,87 @@ def failures_table(warehouse: Warehouse, check: Check) -> Table:
     return warehouse.table(LAYER, check.name, description="The violations found when this check last stored them.")
 
 
-class Auditor:
-    """Runs checks. A check that fails, or can't run, doesn't stop the others."""
-
-    def __init__(
-        self, relations: Relations, warehouse: Warehouse, blocking: Policy = every_check, store_failures: bool = False
-    ):
-        self._relations = relations
-        self._warehouse = warehouse
-        self._blocking = blocking
-        self._store_failures = store_failures
-        self._counted: dict[Check, CheckResult] = {}
-
-    def run(self, checks: Iterable[Check], ahead: Iterable[Check] = ()) -> list[CheckResult]:
-        """The result of each check, in the order given.
-
-        The checks ``ahead`` are counted in the same scans, so that running them later costs nothing.
-        """
-        checks, ahead = list(checks), list(ahead)
-        try:
-            self._count([check for check in checks + ahead if check not in self._counted])
-        except JOB_ERRORS as error:
-            return self.run(checks) if ahead else self._isolate(checks, error)
-        results = [self._counted[check] for check in checks]
-        return self._with_stored_failures(results) if self._store_failures else results
-
-    def _count(self, checks: Sequence[Check]) -> None:
-        def count_pass(group: list[Check]) -> None:
-            started = time.monotonic()
-            for check, n in count_failures(group, self._relations).items():
-                self._counted[check] = CheckResult(check, self._status(check, n), n, time.monotonic() - started)
-
-        spark = self._warehouse.spark
-        concurrently(spark, self._relations, {name for check in checks for name in check.reads})
-        concurrently(spark, count_pass, counting_passes(checks, self._relations))
-
-    def _status(self, check: Check, failures: int) -> str:
-        if failures == 0:
-            return PASS
-        return FAIL if self._blocking(check) else WARN
-
-    def _isolate(self, checks: Sequence[Check], error: Exception) -> list[CheckResult]:
-        """After an error, run the checks apart by the relations they read, so that it spoils only its own."""
-        groups = {check.reads for check in checks}
-        if len(groups) == 1:
-            log.error("could not check %s", checks[0].relation, exc_info=error)
-            return [CheckResult(check, ERROR, message=first_line(error)) for check in checks]
-        results = {r.check: r for reads in groups for r in self.run(check for check in checks if check.reads == reads)}
-        return [results[check] for check in checks]
-
-    def _with_stored_failures(self, results: list[CheckResult]) -> list[CheckResult]:
-        """Replace each check's stored violations. A check that passes now has its earlier ones cleared."""
-        spark, failed_row_checks = self._warehouse.spark, defaultdict(list)
-        for result in results:
-            if result.failures and isinstance(result.check, RowCheck):
-                failed_row_checks[result.check.relation].append(result.check.violated)
-
-        with Scratch(spark, "audit") as scratch:
-
-            def save_offenders(relation: str) -> DataFrame:
-                return scratch.save(self._relations(relation).where(any_of(failed_row_checks[relation])).hint("rebalance"))
-
-            # One scan per relation finds the rows for all its row checks.
-            offenders = dict(zip(failed_row_checks, concurrently(spark, save_offenders, failed_row_checks)))
-            return concurrently(spark, lambda result: self._store(result, offenders.get), results)
-
-    def _store(self, result: CheckResult, offenders: Relations) -> CheckResult:
-        check, table = result.check, failures_table(self._warehouse, result.check)
-        if not result.failures:
-            if table.exists():
-                table.replace(table.read().limit(0))
-            return result
-        if isinstance(check, RowCheck):
-            table.replace(check.violations(offenders))
-        else:
-            table.replace(check.violations(self._relations).hint("rebalance"))
-        return replace(result, failures_path=table.path)
-
-
-def record_checks(warehouse: Warehouse, run_id: str, run_time: datetime, results: Iterable[CheckResult]) -> DataFrame:
-    """Append one run's results to the results table, and return them."""
+def audit(
+    sources: Snapshot | str,
+    warehouse: Warehouse,
+    run_time: datetime,
+    checks: Iterable[Check] = SUITE,
+    keep_failures: bool = False,
+) -> list[CheckResult]:
+    """Check the sources and the stored tables without rebuilding or changing them, and record the results.
+
+    With ``keep_failures`` each failed check's violations go to an audit table named after it, which its
+    result gives as ``failures_path``.
+    """
+    relations = open_relations(sources, warehouse)
+    results = run_checks(warehouse.spark, list(checks), relations)
+    if keep_failures:
+        results = store_failures(results, relations, warehouse)
+    record_checks(warehouse, uuid.uuid4().hex, run_time, results)
+    return results
+
+
+def run_checks(
+    spark: SparkSession, checks: Sequence[Check], relations: Relations, blocking: Policy = every_check
+) -> list[CheckResult]:
+    """The result of each check, in the order given. One that fails, or can't run, doesn't stop the others."""
+    started = time.monotonic()
+    try:
+        failures = count_failures(spark, checks, relations)
+    except JOB_ERRORS as error:
+        if len(set(checks)) == 1:
+            log.exception("could not run %s", checks[0].name)
+            return [CheckResult(check, ERROR, blocking(check), message=first_line(error)) for check in checks]
+        found = {r.check: r for group in _apart(checks) for r in run_checks(spark, group, relations, blocking)}
+        return [found[check] for check in checks]
+    seconds = time.monotonic() - started
+
+    def result(check: Check) -> CheckResult:
+        status = PASS if failures[check] == 0 else FAIL if blocking(check) else WARN
+        return CheckResult(check, status, status == FAIL, failures[check], seconds)
+
+    return [result(check) for check in checks]
+
+
+def _apart(checks: Sequence[Check]) -> list[list[Check]]:
+    """Smaller groups in which to look for a broken check: by the relations read, and then one by one."""
+    groups = defaultdict(list)
+    for check in checks:
+        groups[check.reads].append(check)
+    return list(groups.values()) if len(groups) > 1 else [[check] for check in checks]
+
+
+def store_failures(results: Sequence[CheckResult], relations: Relations, warehouse: Warehouse) -> list[CheckResult]:
+    """Replace each check's stored violations, and return the results with their ``failures_path``.
+
+    A check that passes now has its earlier violations cleared; one that didn't run keeps them.
+    """
+    conditions = defaultdict(list)
+    for result in results:
+        if result.failures and isinstance(result.check, RowCheck):
+            conditions[result.check.relation].append(result.check.violated)
+
+    def save_offenders(relation: str) -> DataFrame:
+        """One scan of a relation finds the rows for all its row checks."""
+        return scratch.save(relations(relation).where(any_of(conditions[relation])).hint("rebalance"))
+
+    def store(result: CheckResult) -> CheckResult:
+        check, table = result.check, failures_table(warehouse, result.check)
+        if result.failures:
+            is_saved = isinstance(check, RowCheck)
+            table.replace(check.violations(saved.get) if is_saved else check.violations(relations).hint("rebalance"))
+            return replace(result, failures_path=table.path)
+        if result.status == PASS and table.exists():
+            table.update(lambda earlier: earlier.where("false"))
+        return result
+
+    with Scratch(warehouse.spark, "audit") as scratch:
+        saved = dict(zip(conditions, concurrently(warehouse.spark, save_offenders, conditions)))
+        return concurrently(warehouse.spark, store, results)
+
+
+def record_checks(warehouse: Warehouse, run_id: str, run_time: datetime, results: Iterable[CheckResult]) -> None:
+    """Append one run's results to the results table."""
     records = (
         {
             "run_id": run_id,
@@ -170,32 +148,8 @@ def record_checks(warehouse: Warehouse, run_id: str, run_time: datetime, results
             "relation_name": result.check.relation,
             "column_name": result.check.column,
             "check_type": result.check.kind,
-            "failures": result.failures,
-            "status": result.status,
-            "seconds": result.seconds,
-            "failures_path": result.failures_path,
-            "message": result.message,
+            **vars(result),
         }
         for result in results
     )
-    report = from_records(warehouse.spark, records, _RESULT_SCHEMA)
-    results_table(warehouse).append(report.coalesce(1))
-    return report
-
-
-def audit(
-    sources: Snapshot | str, warehouse: Warehouse, checks: Iterable[Check] = SUITE, store_failures: bool = False
-) -> DataFrame:
-    """Check the sources and the stored tables without rebuilding or changing them.
-
-    Returns the report, one row per check, which is also recorded. With ``store_failures`` each failed
-    check's violations go to an audit table named after it, which the report gives as ``failures_path``.
-    """
-    results = Auditor(open_relations(sources, warehouse), warehouse, store_failures=store_failures).run(checks)
-    return record_checks(warehouse, uuid.uuid4().hex, datetime.now(timezone.utc), results)
-
-
-def first_line(error: Exception) -> str:
-    """An error without the stack trace that Spark appends to its messages."""
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return text.strip().partition("\n")[0] or type(error).__name__
+    results_table(warehouse).append(from_records(warehouse.spark, records, _RESULT_SCHEMA).coalesce(1))

@@ -4,9 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
-
+from tillmark.errors import SelectionError
 from tillmark.sources.schemas import CUSTOMER, PARKING_SCHEMA, PRODUCT, SALES, STAMP, Source
 from tillmark.sources.tables import Table
 from tillmark.sources.warehouse import Warehouse
@@ -35,12 +33,6 @@ class Model:
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.layer, self.name, self.key, self.description)
 
-    def offer(self, rows: DataFrame) -> DataFrame:
-        """Make the rows available to Spark SQL as a temporary view of the model's name, and return them."""
-        view = described(rows)
-        view.createOrReplaceTempView(self.name)
-        return view
-
 
 @dataclass(frozen=True, eq=False)
 class Track:
@@ -139,55 +131,21 @@ TRACKS = (BY_CUSTOMER, BY_PRODUCT)
 
 STAGING_VIEWS = {STAGED_SALES: SALES, STAGED_CUSTOMERS: CUSTOMER, STAGED_PRODUCTS: PRODUCT}
 
-# The order of the build. The models of one stage don't depend on each other.
-STAGES = (
-    tuple(STAGING_VIEWS),
-    (STATUS,),
-    (CUSTOMER_PARKING, PRODUCT_PARKING),
-    (CUSTOMER_SALES, PRODUCT_SALES),
-    (CUSTOMER_SUMMARY, PRODUCT_SUMMARY),
-)
-MODELS = {model.name: model for stage in STAGES for model in stage}
-TABLES = tuple(model for model in MODELS.values() if model.layer)
-
-COLUMN_DESCRIPTIONS = {
-    "sales_id": "Identifies one line of an order.",
-    "order_number": "The order that the line belongs to.",
-    "customer_id": "Who bought.",
-    "customer_code": "The customer's code in the business.",
-    "first_name": "Given name, trimmed.",
-    "last_name": "Family name, trimmed.",
-    "customer_name": "Given and family name; null if either is.",
-    "email": "Address, trimmed and in lower case.",
-    "customer_email": "Address, trimmed and in lower case.",
-    "region_id": "Where the customer lives.",
-    "is_active": "The source system's flag. Sales count either way.",
-    "customer_is_active": "The source system's flag. Sales count either way.",
-    "product_id": "What was bought.",
-    "product_code": "The product's code in the business.",
-    "product_name": "Name of the product, trimmed.",
-    "category": "Category of the product, trimmed.",
-    "store_id": "Where it was sold.",
-    "sales_date": "The day of the sale.",
-    "quantity": "Units sold.",
-    "unit_price": "Price of one unit: as charged in a sale, as listed in a product.",
-    "discount_amount": "Discount on the whole line.",
-    "sales_amount": "Quantity times the price charged, less the discount.",
-    STAMP: "When the source system last changed the row.",
-    "is_missing_customer": "The customer id is null or unknown.",
-    "is_missing_product": "The product id is null or unknown.",
-    "rejection_reason": "Which lookup the sale lacked.",
-    "parked_at": "The first run that found the lookup missing.",
-    "is_resolved": "The latest run found the lookup.",
-    "resolved_at": "The run since which the lookup has been found; null while it is missing.",
-    "loaded_at": "The run that last wrote the row.",
-    "total_orders": "Number of sales.",
-    "total_quantity": "Units over all sales.",
-    "total_sales_amount": "Net amount over all sales.",
-    "first_sale_date": "Day of the earliest sale.",
-    "last_sale_date": "Day of the latest sale.",
-    "updated_at": "The run that last calculated the row.",
+# In dependency order.
+MODELS = {
+    model.name: model
+    for model in (
+        *STAGING_VIEWS,
+        STATUS,
+        CUSTOMER_PARKING,
+        PRODUCT_PARKING,
+        CUSTOMER_SALES,
+        PRODUCT_SALES,
+        CUSTOMER_SUMMARY,
+        PRODUCT_SUMMARY,
+    )
 }
+TABLES = tuple(model for model in MODELS.values() if model.layer)
 
 
 def track_of(model: Model) -> Track:
@@ -199,12 +157,6 @@ def select_models(names: Iterable[str], upstream: bool = False, downstream: bool
     """The named models in build order, optionally with all that they need or all that needs them."""
     names = set(names)
     if unknown := names - set(MODELS):
-        raise ValueError(f"no such model: {', '.join(sorted(unknown))}")
+        raise SelectionError(f"no such model: {', '.join(sorted(unknown))}")
     needed = frozenset().union(*(MODELS[name].upstream for name in names)) if upstream else frozenset()
     return [m for m in MODELS.values() if m.name in names | needed or (downstream and m.upstream & names)]
-
-
-def described(rows: DataFrame) -> DataFrame:
-    """The rows with a comment on each column. Comments are stored with a table and shown by ``DESCRIBE``."""
-    fields = (StructField(c.name, c.dataType, True, {"comment": COLUMN_DESCRIPTIONS[c.name]}) for c in rows.schema)
-    return rows.to(StructType(list(fields)))

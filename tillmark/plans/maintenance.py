@@ -4,27 +4,35 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tillmark.errors import MissingTableError
 from tillmark.operators.changes import Windows
 from tillmark.operators.compare import merge_outcomes
-from tillmark.operators.joins import left_join_lookup
-from tillmark.plans.catalog import Track, described
+from tillmark.operators.joins import semi_join_lookup
+from tillmark.plans.catalog import Track
 from tillmark.plans.models import summary_rows
 from tillmark.plans.snapshot import Snapshot, as_snapshot
-from tillmark.plans.writer import Write, write_table
+from tillmark.plans.writer import write_table
 from tillmark.sources.schemas import SALES
 from tillmark.sources.scratch import Scratch
+from tillmark.sources.tables import Write
 from tillmark.sources.warehouse import Warehouse
 
 
-def backfill(track: Track, sources: Snapshot | str, warehouse: Warehouse, run_time: datetime, windows: Windows) -> DataFrame:
+def backfill(
+    track: Track, sources: Snapshot | str, warehouse: Warehouse, run_time: datetime, windows: Windows
+) -> Write:
     """Replay explicit windows on an enriched table, to load rows that arrived stamped before the watermark.
 
-    No watermark moves, and the summary follows with the next build. Returns the merged rows as stored,
-    each with its ``outcome``: ``inserted``, ``corrected`` or ``unchanged``.
+    No watermark moves. The summary follows with the next build, or with :func:`refresh_touched_summary`.
     """
-    before = track.sales.table(warehouse).read()
-    write = write_table(track.sales, as_snapshot(warehouse.spark, sources), warehouse, run_time, windows)
-    return merge_outcomes(write.written, before, SALES.key, ignore=["loaded_at"])
+    if not track.sales.table(warehouse).exists():
+        raise MissingTableError(f"{track.sales.name} must be built before it can be backfilled")
+    return write_table(track.sales, as_snapshot(warehouse.spark, sources), warehouse, run_time, windows)
+
+
+def outcomes(merge: Write) -> DataFrame:
+    """The enriched sales that a merge wrote, each with its ``outcome``: inserted, corrected or unchanged."""
+    return merge_outcomes(merge.written, merge.before, SALES.key, ignore=["loaded_at"])
 
 
 def refresh_touched_summary(track: Track, merge: Write, warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -36,8 +44,5 @@ def refresh_touched_summary(track: Track, merge: Write, warehouse: Warehouse, ru
     replaced = merge.before.join(merge.written.select(SALES.key), SALES.key, "left_semi")
     with Scratch(warehouse.spark, track.summary.name) as scratch:
         touched = scratch.save(merge.written.select(key).union(replaced.select(key)).distinct())
-        flags = touched.selectExpr(key, "true AS is_touched")
-        their_sales = left_join_lookup(track.sales.table(warehouse).read(), flags, key, SALES.key).where("is_touched")
-        fresh = scratch.save(summary_rows(track, their_sales, run_time))
-        summary.merge(described(fresh), remove=touched.join(fresh.select(key), key, "left_anti"))
-    return summary.read()
+        fresh = summary_rows(track, semi_join_lookup(merge.after, touched, key, SALES.key), run_time)
+        return summary.update(lambda stored: stored.join(touched, key, "left_anti").unionByName(fresh))

@@ -3,7 +3,7 @@
 ``resolved`` always means sales joined to their lookups by ``Snapshot.resolve``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,19 +11,18 @@ from pyspark.sql import functions as F
 
 from tillmark.functions import money, utc
 from tillmark.functions.casts import strict_cast
-from tillmark.functions.logic import any_of, holds
-from tillmark.operators.changes import Windows, changed_keys
-from tillmark.operators.joins import left_join_lookup
+from tillmark.functions.logic import any_of
+from tillmark.operators.changes import Windows
 from tillmark.operators.parking import park
 from tillmark.operators.summaries import measures, summarize
 from tillmark.plans.catalog import STATUS, Track
-from tillmark.plans.snapshot import Snapshot, missing_flag, stamp_column, with_known
-from tillmark.sources.schemas import CUSTOMER, PRODUCT, SALES, Source
+from tillmark.plans.snapshot import LOOKUPS, Snapshot, missing_flag, stamp_column, with_known
+from tillmark.sources.schemas import SALES
 
 
 def status_rows(snapshot: Snapshot) -> DataFrame:
     """Every sale with its customer's details and both missing flags."""
-    return snapshot.resolve(CUSTOMER, PRODUCT).selectExpr(*STATUS.columns)
+    return snapshot.resolve(*LOOKUPS, columns=STATUS.columns).selectExpr(*STATUS.columns)
 
 
 def parking_rows(track: Track, resolved: DataFrame, run_time: datetime, previous: DataFrame | None = None) -> DataFrame:
@@ -31,6 +30,11 @@ def parking_rows(track: Track, resolved: DataFrame, run_time: datetime, previous
     return park(resolved, SALES.columns, missing_flag(track.lookup), track.rejection_reason, run_time, previous)
 
 
+def lookup_columns(track: Track, windowed: bool = False) -> tuple[str, ...]:
+    """What :func:`enriched_rows` needs from the lookups."""
+    return *track.attributes, *(stamp_column(lookup) for lookup in track.required if windowed)
+
+
 def enriched_rows(
     track: Track, resolved: DataFrame, run_time: datetime, windows: Windows | None = None, also: Sequence[str] = ()
 ) -> DataFrame:
@@ -48,6 +52,14 @@ def enriched_rows(
     return rows.withColumns(calculated).selectExpr(*track.sales.columns, *also)
 
 
+def enriched_from_sources(
+    track: Track, snapshot: Snapshot, run_time: datetime, windows: Windows | None = None
+) -> DataFrame:
+    """:func:`enriched_rows` for the sales of a snapshot."""
+    resolved = snapshot.resolve(*track.required, columns=lookup_columns(track, windowed=windows is not None))
+    return enriched_rows(track, resolved, run_time, windows)
+
+
 def summary_rows(track: Track, enriched: DataFrame, run_time: datetime, ids_may_repeat: bool = False) -> DataFrame:
     """One row per customer or product in the enriched sales."""
     totals = summarize(enriched, track.lookup.key, track.attributes, ids_may_repeat)
@@ -70,30 +82,7 @@ def summary_from_sources(track: Track, snapshot: Snapshot, run_time: datetime) -
     every_sale_fits = strict_cast(F.col("largest_amount"), money.SALE_AMOUNT, "sales_amount").isNotNull()
     total = strict_cast(F.col("total_sales_amount"), money.SUMMARY_AMOUNT, "total amount")
     return (
-        totals.join(snapshot.lookup(track.lookup), key)
+        totals.join(snapshot.lookup(track.lookup, track.attributes), key)
         .withColumns({"total_sales_amount": F.when(every_sale_fits, total), "updated_at": utc.literal(run_time)})
         .selectExpr(*track.summary.columns)
     )
-
-
-def affected_routes(snapshot: Snapshot, windows: Windows, parking: Mapping[Source, DataFrame]) -> DataFrame:
-    """Explain a run: each sale that it must revisit, with a flag for every route that leads there.
-
-    ``is_changed``: the sale is stamped in its window. For each lookup in ``parking``, ``by_<lookup>``:
-    the sale's lookup row is; and ``recovered_<lookup>``: the lookup row named by the sale's parked row
-    is, even if the sale has since moved on or left the source.
-    """
-    sales = snapshot.staged(SALES).withColumn("is_changed", windows[SALES.name].contains())
-    direct, recovered = ["is_changed"], {}
-    for lookup, parked in parking.items():
-        changed = changed_keys(snapshot.staged(lookup), lookup.key, windows[lookup.name])
-        by_lookup, by_parking = f"by_{lookup.name}", f"recovered_{lookup.name}"
-        sales = snapshot.joiner.left_join(sales, changed.withColumn(by_lookup, F.lit(True)), lookup.key)
-        direct.append(by_lookup)
-        parked_keys, flagged = parked.select(SALES.key, lookup.key), changed.withColumn(by_parking, F.lit(True))
-        recovered[by_parking] = left_join_lookup(parked_keys, flagged, lookup.key, SALES.key)
-
-    routes = sales.where(any_of(direct)).select(SALES.key, *direct)
-    for flag, parked in recovered.items():
-        routes = routes.unionByName(parked.where(flag).select(SALES.key, flag), allowMissingColumns=True)
-    return routes.groupBy(SALES.key).agg(*(holds(F.max(flag)).alias(flag) for flag in (*direct, *recovered)))

@@ -1,6 +1,6 @@
 """The sources as one run sees them, and the sales joined to their lookups."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,9 @@ from tillmark.plans.staging import stage
 from tillmark.sources.parquet import read_source
 from tillmark.sources.schemas import CHANGING_SOURCES, CUSTOMER, PRODUCT, SALES, STAMP, Source
 
+# In the order in which to join them when that shuffles: the wide customer columns then travel least.
+LOOKUPS = (PRODUCT, CUSTOMER)
+
 # What a lookup's columns are called next to a sale's, where their own names would clash or mislead.
 _JOINED_NAMES = {
     CUSTOMER: {"email": "customer_email", "is_active": "customer_is_active", STAMP: "customer_updated_at"},
@@ -62,31 +65,40 @@ class Snapshot:
         """The sources that have a watermark, by name."""
         return {source.name: self.staged(source) for source in CHANGING_SOURCES}
 
-    def lookup(self, source: Source) -> DataFrame:
-        """Staged customers or products, with the column names they have next to a sale."""
-        return self._lookup(source)
+    def lookup(self, source: Source, columns: Collection[str]) -> DataFrame:
+        """Staged customers or products: the key, and those of ``columns`` that they add to a sale."""
+        rows = self._lookup(source)
+        return rows.selectExpr(*(name for name in rows.columns if name == source.key or name in columns))
 
     @cached_property
     def joiner(self) -> LookupJoiner:
         """Joins lookups to these sales, or to a part of them."""
         return LookupJoiner(self.staged(SALES), SALES.key)
 
-    def resolve(self, *lookups: Source, sales: DataFrame | None = None) -> DataFrame:
-        """Every sale with the columns of its lookup rows, and a :func:`missing_flag` per lookup.
+    def resolve(self, *lookups: Source, columns: Collection[str] = (), part: DataFrame | None = None) -> DataFrame:
+        """Every sale, or a ``part`` of them, with a :func:`missing_flag` per lookup and the lookups' ``columns``.
 
-        A null id is missing; an inactive lookup row is found. ``sales`` defaults to the staged sales.
+        A null id is missing; an inactive lookup row is found. The fewer columns are asked for, the
+        larger a lookup can be and still be broadcast.
         """
-        joiner = self.joiner if sales is None else LookupJoiner(sales, SALES.key)
-        rows = self.staged(SALES) if sales is None else sales
+        return self._resolve(self.joiner, self.staged(SALES) if part is None else part, lookups, columns)
+
+    def resolve_updates(self, updates: DataFrame, *lookups: Source, columns: Collection[str] = ()) -> DataFrame:
+        """:meth:`resolve` for sales from outside the snapshot, such as a micro-batch."""
+        return self._resolve(LookupJoiner(updates, SALES.key), updates, lookups, columns)
+
+    def known_sales(self, *lookups: Source, columns: Collection[str] = ()) -> DataFrame:
+        """The sales that all the lookups know, with the lookups' ``columns``."""
+        return with_known(self.resolve(*lookups, columns=columns), *lookups)
+
+    def _resolve(
+        self, joiner: LookupJoiner, sales: DataFrame, lookups: Iterable[Source], columns: Collection[str]
+    ) -> DataFrame:
         for lookup in lookups:
             flag = missing_flag(lookup)
-            found = self.lookup(lookup).selectExpr("*", f"false AS {flag}")
-            rows = joiner.left_join(rows, found, lookup.key).withColumn(flag, F.isnull(flag))
-        return rows
-
-    def known_sales(self, *lookups: Source) -> DataFrame:
-        """The sales that all the lookups know, with the lookups' columns."""
-        return with_known(self.resolve(*lookups), *lookups)
+            found = self.lookup(lookup, columns).selectExpr("*", f"false AS {flag}")
+            sales = joiner.left_join(sales, found, lookup.key).withColumn(flag, F.isnull(flag))
+        return sales
 
     def _lookup_rows(self, source: Source) -> DataFrame:
         rows = self.staged(source).withColumnsRenamed(_JOINED_NAMES[source])

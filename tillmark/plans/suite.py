@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
 
+from tillmark.errors import SelectionError
 from tillmark.operators.checks import KINDS, AcceptedValues, Check, CrossCheck, NotNull, Relationship, Rules, Unique
 from tillmark.operators.summaries import summary_mismatches
 from tillmark.plans import catalog
@@ -97,12 +98,14 @@ def integrity_checks(check: Check) -> bool:
 POLICIES: dict[str, Policy] = {"all": every_check, "integrity": integrity_checks}
 
 
-def select_checks(kinds: Collection[str] = (), names: Collection[str] = (), relations: Collection[str] = ()) -> list[Check]:
+def select_checks(
+    kinds: Collection[str] = (), names: Collection[str] = (), relations: Collection[str] = ()
+) -> list[Check]:
     """The checks that match every given filter. A value that names nothing is an error, not an empty pass."""
     checks = (*SUITE, *OPTIONAL_CHECKS) if names else SUITE
     unknown = {*kinds} - {*KINDS} | {*names} - {check.name for check in checks} | {*relations} - {*_KEYS}
     if unknown:
-        raise ValueError(f"no such check, kind or relation: {', '.join(sorted(unknown))}")
+        raise SelectionError(f"no such check, kind or relation: {', '.join(sorted(unknown))}")
     return [
         check
         for check in checks

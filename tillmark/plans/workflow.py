@@ -10,11 +10,10 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
-from tillmark.errors import ConcurrentWriteError, OverlappingRunError, WorkflowError
+from tillmark.errors import JOB_ERRORS, ConcurrentWriteError, OverlappingRunError, WorkflowError, first_line
 from tillmark.functions import utc
 from tillmark.operators.changes import ChangeWindow
 from tillmark.plans import control
-from tillmark.plans.audit import JOB_ERRORS, first_line
 from tillmark.plans.build import BuildError, BuildResult, build
 from tillmark.plans.snapshot import Snapshot, as_snapshot
 from tillmark.plans.suite import Policy, integrity_checks
@@ -87,7 +86,7 @@ class Workflow:
 
     def state(self) -> RunState | None:
         """The latest run; None before the first."""
-        _, entry = self._journal.latest()
+        entry = self._journal.latest()
         return RunState(**entry) if entry else None
 
     def initialize(self, run_time: datetime) -> BuildResult:

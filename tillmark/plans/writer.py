@@ -1,39 +1,24 @@
 """Writing the six tables: from scratch the first time, by merging afterwards."""
 
-import threading
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillmark.operators.changes import Windows, changed_keys, require_windows, unknown_keys
-from tillmark.operators.frames import union_all
+from tillmark.operators.changes import Windows, require_windows
 from tillmark.operators.joins import fits_broadcast
 from tillmark.plans import models
-from tillmark.plans.catalog import TRACKS, Model, described, track_of
-from tillmark.plans.snapshot import Snapshot, missing_flag, stamp_column
-from tillmark.sources.schemas import CUSTOMER, PRODUCT, SALES, Source
+from tillmark.plans.catalog import TRACKS, Model, Track, track_of
+from tillmark.plans.increments import sales_to_revisit
+from tillmark.plans.snapshot import LOOKUPS, Snapshot
+from tillmark.sources.schemas import SALES, Source
 from tillmark.sources.scratch import Scratch
+from tillmark.sources.tables import Write
 from tillmark.sources.warehouse import Warehouse
 
-# Customers last: their columns are the wider ones, and rows left in customer order compress and sum best.
-_JOIN_ORDER = (PRODUCT, CUSTOMER)
-
-
-@dataclass(frozen=True)
-class Write:
-    """What a run did to a table: the rows it wrote, and the rows the table held before, if it existed."""
-
-    written: DataFrame
-    before: DataFrame | None
-    merged: bool
-
 
 class TableWriter:
-    """Writes the given tables for one run.
+    """Drafts the next version of the given tables for one run. Publishing the drafts is up to the caller.
 
     A parking or enriched table that exists is merged into, unless ``full_refresh`` is set. Merging into
     an enriched table needs the ``windows`` of the sources it reads. Summaries are always replaced.
@@ -42,104 +27,67 @@ class TableWriter:
     def __init__(
         self,
         tables: Collection[Model],
-        snapshot: Snapshot,
         warehouse: Warehouse,
         run_time: datetime,
-        scratch: Scratch,
         windows: Windows | None = None,
         full_refresh: bool = False,
     ):
-        self._snapshot = snapshot
-        self._warehouse = warehouse
         self._run_time = run_time
-        self._scratch = scratch
-        self._windows = windows
         self._tables = {model: model.table(warehouse) for model in tables}
-        self._before = {model: table.read() for model, table in self._tables.items() if table.exists()}
-        self._lookups = {model: lookups for model in tables if (lookups := _lookups_of(model))}
-        self._merging = set() if full_refresh else self._before.keys() & self._lookups.keys()
-        self._all_lookups = [s for s in _JOIN_ORDER if any(s in lookups for lookups in self._lookups.values())]
-        self._is_incremental = self._merging == self._lookups.keys()
-        self._windowed = {s for track in TRACKS if track.sales in self._merging for s in (SALES, *track.required)}
-        require_windows(windows, self._windowed)
-        self._shared: DataFrame | None = None
-        self._sharing = threading.Lock()
-
-    def write(self, model: Model, ids_may_repeat: bool = False) -> Write:
-        """Write one table. A summary reads its enriched table as stored."""
-        track, merging = track_of(model), model in self._merging
+        self._per_sale = [model for model in tables if model is not track_of(model).summary]
+        self._merging = [model for model in self._per_sale if not full_refresh and self._tables[model].exists()]
+        windowed = {source for track in TRACKS if track.sales in self._merging for source in (SALES, *track.required)}
+        self._windows = require_windows(windows, windowed)
+
+    def resolve(self, snapshot: Snapshot, scratch: Scratch) -> dict[Model, DataFrame]:
+        """For each parking and enriched table, the sales to make it from, joined to the lookups it needs.
+
+        Broadcast joins are cheap enough to repeat for each table. Joins that shuffle are done once for
+        all tables and, in an incremental run, only for the sales that can matter.
+        """
+        columns = {name for model in self._per_sale for name in self._lookup_columns(model)}
+        lookups = [lookup for lookup in LOOKUPS if any(lookup in _lookups_of(model) for model in self._per_sale)]
+        if all(fits_broadcast(snapshot.lookup(lookup, columns)) for lookup in lookups):
+            return {m: snapshot.resolve(*_lookups_of(m), columns=self._lookup_columns(m)) for m in self._per_sale}
+        sales = snapshot.staged(SALES)
+        if self._merging == self._per_sale:
+            parking = {track.lookup: self._parked(track) for track in TRACKS if track.parking in self._merging}
+            sales = sales_to_revisit(snapshot, self._windows, parking, scratch)
+        resolved = snapshot.resolve(*lookups, columns=columns, part=sales)
+        return dict.fromkeys(self._per_sale, scratch.save(resolved) if len(self._per_sale) > 1 else resolved)
+
+    def draft(self, model: Model, resolved: DataFrame) -> Write:
+        """Write a parking or enriched table from what :meth:`resolve` gave for it."""
+        track, table, merging = track_of(model), self._tables[model], model in self._merging
         if model is track.parking:
-            previous = self._before[model] if merging else None
-            rows = models.parking_rows(track, self._resolved(model), self._run_time, previous).hint("rebalance")
-        elif model is track.sales:
-            rows = models.enriched_rows(track, self._resolved(model), self._run_time, self._windows if merging else None)
+            previous = self._parked(track) if merging else None
+            rows = models.parking_rows(track, resolved, self._run_time, previous).hint("rebalance")
         else:
-            rows = models.summary_rows(track, track.sales.table(self._warehouse).read(), self._run_time, ids_may_repeat)
-        table = self._tables[model]
-        store = table.merge if merging else table.replace
-        return Write(store(described(rows)), self._before.get(model), merging)
-
-    def saved_status(self) -> DataFrame | None:
-        """Every sale with both missing flags, if this run has to save these rows anyway."""
-        is_whole = len(self._all_lookups) == len(_JOIN_ORDER) and not self._is_incremental
-        return self._resolved_once() if is_whole and self._joins_shuffle else None
-
-    def _resolved(self, model: Model) -> DataFrame:
-        """Broadcast joins are cheap enough to repeat for each table; joins that shuffle are not."""
-        return self._resolved_once() if self._joins_shuffle else self._snapshot.resolve(*self._lookups[model])
-
-    @cached_property
-    def _joins_shuffle(self) -> bool:
-        return not all(fits_broadcast(self._snapshot.lookup(lookup)) for lookup in self._all_lookups)
-
-    def _resolved_once(self) -> DataFrame:
-        """The sales joined to their lookups for all tables; in an incremental run, only those that can matter."""
-        with self._sharing:
-            if self._shared is None:
-                lookups = self._all_lookups
-                sales = self._scratch.save(self._sales_to_revisit()) if self._is_incremental else None
-                attributes = (name for track in TRACKS if track.sales in self._tables for name in track.attributes)
-                stamps = (stamp_column(lookup) for lookup in lookups if lookup in self._windowed)
-                resolved = self._snapshot.resolve(*lookups, sales=sales).selectExpr(
-                    *SALES.columns, *attributes, *map(missing_flag, lookups), *stamps
-                )
-                self._shared = self._scratch.save(resolved) if len(self._lookups) > 1 else resolved
-            return self._shared
-
-    def _sales_to_revisit(self) -> DataFrame:
-        """The sales that changed, name a changed or unknown lookup row, or were parked before.
-
-        The ids to look out for are saved first, so that their size is known. While they fit a broadcast,
-        this is a single scan of the sales without a shuffle, however large the lookups are.
-        """
-        all_sales = rows = self._snapshot.staged(SALES)
-        parked = {track.lookup: self._before[track.parking] for track in TRACKS if track.parking in self._merging}
-        revisit = self._windows[SALES.name].contains() if self._windowed else F.lit(False)
-        for lookup in self._all_lookups:
-            staged, flag, watched = self._snapshot.staged(lookup), f"watch_{lookup.name}", []
-            if lookup in self._windowed:
-                watched.append(changed_keys(staged, lookup.key, self._windows[lookup.name]))
-            if lookup in parked:
-                watched.append(unknown_keys(all_sales, staged, lookup.key))
-                revisit |= F.isnull(lookup.key)
-            ids = self._scratch.save(union_all(watched).hint("rebalance"))
-            rows = self._snapshot.joiner.left_join(rows, ids.withColumn(flag, F.lit(True)), lookup.key)
-            revisit |= F.col(flag)
-        if parked:
-            ids = union_all(table.selectExpr(SALES.key, "true AS was_parked") for table in parked.values())
-            rows = rows.join(ids.distinct(), SALES.key, "left")
-            revisit |= F.col("was_parked")
-        return rows.where(revisit).selectExpr(*SALES.columns)
+            rows = models.enriched_rows(track, resolved, self._run_time, self._windows if merging else None)
+        return table.draft_merge(rows) if merging else table.draft_replacement(rows)
+
+    def draft_summary(self, track: Track, enriched: DataFrame, ids_may_repeat: bool) -> Write:
+        """Write a summary from the whole of its enriched table."""
+        rows = models.summary_rows(track, enriched, self._run_time, ids_may_repeat)
+        return self._tables[track.summary].draft_replacement(rows)
+
+    def _parked(self, track: Track) -> DataFrame:
+        return self._tables[track.parking].read()
+
+    def _lookup_columns(self, model: Model) -> tuple[str, ...]:
+        track = track_of(model)
+        return models.lookup_columns(track, windowed=model in self._merging) if model is track.sales else ()
 
 
 def write_table(
     model: Model, snapshot: Snapshot, warehouse: Warehouse, run_time: datetime, windows: Windows | None = None
 ) -> Write:
-    """Bring a single table up to date, without checks."""
+    """Bring a single parking or enriched table up to date, without checks."""
+    writer = TableWriter([model], warehouse, run_time, windows)
     with Scratch(warehouse.spark, model.name) as scratch:
-        return TableWriter([model], snapshot, warehouse, run_time, scratch, windows).write(model)
+        return writer.draft(model, writer.resolve(snapshot, scratch)[model]).publish()
 
 
 def _lookups_of(model: Model) -> tuple[Source, ...]:
     track = track_of(model)
-    return {track.parking: (track.lookup,), track.sales: track.required, track.summary: ()}[model]
+    return track.required if model is track.sales else (track.lookup,)

@@ -13,7 +13,7 @@ _USES = "-- uses:"
 
 
 def equivalent_sql(name: str) -> str:
-    """``sql/<name>.sql`` as one statement, with the files that its ``-- uses:`` line names as common table expressions."""
+    """``sql/<name>.sql`` as one statement. The files that its ``-- uses:`` line names go into a WITH clause."""
     texts: dict[str, str] = {}
 
     def include(part: str) -> None:

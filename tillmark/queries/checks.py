@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.operators.checks import AcceptedValues, Relationship, Unique
+from tillmark.functions import utc
+from tillmark.operators.checks import AcceptedValues, Check, Relationship, Unique
 from tillmark.operators.compare import profile_differences, row_differences
 from tillmark.operators.frames import from_records, stack, union_all
 from tillmark.operators.summaries import summary_mismatches
 from tillmark.plans import audit
 from tillmark.plans.build import build
-from tillmark.plans.catalog import BY_CUSTOMER, BY_PRODUCT, CUSTOMER_PARKING, STAGING_VIEWS, TABLES, Track
+from tillmark.plans.catalog import BY_CUSTOMER, BY_PRODUCT, CUSTOMER_PARKING, STAGING_VIEWS, TABLES, TRACKS, Track
+from tillmark.plans.relations import open_relations
 from tillmark.plans.suite import select_checks
 from tillmark.queries.dataset import FIRST_RUN, QUARTER_RUN, QUARTER_WINDOWS, Dataset
 from tillmark.session import concurrently, together
@@ -22,22 +24,23 @@ _COMPARISON = {"key": SALES.key, "ignore": ["loaded_at"], "sides": ("incremental
 def check_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all checks on the tables that the quarter's run leaves, and record the report."""
     data = Dataset(spark, data_dir)
-    return audit.audit(_unchecked_builds(data), data.warehouse).select(*_CHECK_COLUMNS, "failures", "status")
+    audit.audit(_build_both_runs(data), data.warehouse, FOLLOW_UP_RUN)
+    report = audit.results_table(data.warehouse).read().where(F.col("run_time") == utc.literal(FOLLOW_UP_RUN))
+    return report.select(*_CHECK_COLUMNS, "failures", "status")
 
 
 def store_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the staging views, keeping the violations; each offender in the audit tables, under its check."""
     data = Dataset(spark, data_dir)
-    checks = {check.name: check for check in select_checks(relations=[view.name for view in STAGING_VIEWS])}
-    report = audit.audit(data.initial, data.warehouse, checks.values(), store_failures=True)
+    checks = select_checks(relations=[view.name for view in STAGING_VIEWS])
+    results = audit.audit(data.initial, data.warehouse, FIRST_RUN, checks, keep_failures=True)
 
-    def offenders(name: str) -> DataFrame:
-        check = checks[name]
+    def offenders(check: Check) -> DataFrame:
         stored = audit.failures_table(data.warehouse, check).read()
         labels = (f"'{text}' AS {n}" for n, text in zip(_CHECK_COLUMNS, (check.relation, check.column, check.kind)))
         return stored.selectExpr(*labels, f"cast({stored.columns[0]} AS string) AS offender")
 
-    failed = [row.check_name for row in report.where(F.col("status") != audit.PASS).collect()]
+    failed = [result.check for result in results if result.status != audit.PASS]
     nothing = from_records(spark, [], ", ".join(f"{name} string" for name in (*_CHECK_COLUMNS, "offender")))
     return union_all([nothing, *concurrently(spark, offenders, failed)])
 
@@ -76,7 +79,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows without a parent, over all declared relationships, after the quarter's run."""
     data = Dataset(spark, data_dir)
-    relations = audit.open_relations(_unchecked_builds(data), data.warehouse)
+    relations = open_relations(_build_both_runs(data), data.warehouse)
 
     def orphans(check: Relationship) -> DataFrame:
         rows = check.violations(relations)
@@ -130,15 +133,19 @@ def compare_output_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_differences(data.merged_sales(BY_CUSTOMER), data.rebuilt_sales(BY_CUSTOMER), **_COMPARISON)
 
 
-def _unchecked_builds(data: Dataset) -> str:
-    """Write the tables of the first and the quarter's run, and return the location of the updated sources."""
-    warehouse = data.warehouse
+def _build_both_runs(data: Dataset) -> str:
+    """Write the tables of the first and the quarter's run, and return the location of the updated sources.
+
+    The first run's summaries would be replaced unread, and the checks that no table depends on come afterwards.
+    """
+    warehouse, merged_tables = data.warehouse, [model for track in TRACKS for model in (track.parking, track.sales)]
     _, location = together(
         data.spark,
-        lambda: build(data.initial, warehouse, FIRST_RUN, select=TABLES, checks=()),
+        lambda: build(data.initial, warehouse, FIRST_RUN, select=merged_tables, checks=()),
         lambda: data.store_sources(data.current),
     )
-    build(location, warehouse, QUARTER_RUN, windows=QUARTER_WINDOWS, select=TABLES, checks=())
+    key_checks = select_checks(kinds=[Unique.kind], relations=[track.sales.name for track in TRACKS])
+    build(location, warehouse, QUARTER_RUN, windows=QUARTER_WINDOWS, select=TABLES, checks=key_checks)
     return location
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.operators.changes import ChangeWindow
 from tillmark.operators.merge import apply_updates, upsert
 from tillmark.plans.catalog import Track
-from tillmark.plans.models import enriched_rows, summary_from_sources
+from tillmark.plans.models import enriched_from_sources, summary_from_sources
 from tillmark.plans.snapshot import Snapshot
 from tillmark.session import concurrently
 from tillmark.sources.parquet import read_declared, read_updates, source_table
@@ -89,7 +89,7 @@ class Dataset:
 
     def first_sales(self, track: Track) -> DataFrame:
         """The enriched sales of the first run."""
-        return enriched_rows(track, self.initial.resolve(*track.required), FIRST_RUN)
+        return enriched_from_sources(track, self.initial, FIRST_RUN)
 
     def first_summary(self, track: Track) -> DataFrame:
         """The summary of the first run."""
@@ -97,15 +97,15 @@ class Dataset:
 
     def quarter_changes(self, track: Track) -> DataFrame:
         """The enriched sales that the quarter's run merges."""
-        return enriched_rows(track, self.current.resolve(*track.required), QUARTER_RUN, QUARTER_WINDOWS)
+        return enriched_from_sources(track, self.current, QUARTER_RUN, QUARTER_WINDOWS)
 
     def merged_sales(self, track: Track) -> DataFrame:
         """The enriched sales as the first run and the quarter's run leave them."""
-        return upsert(self.first_sales(track), self.quarter_changes(track), SALES.key)
+        return upsert(self.first_sales(track), self.scratch.save(self.quarter_changes(track)), SALES.key)
 
     def rebuilt_sales(self, track: Track) -> DataFrame:
         """The enriched sales that a full refresh would give instead."""
-        return enriched_rows(track, self.current.resolve(*track.required), QUARTER_RUN)
+        return enriched_from_sources(track, self.current, QUARTER_RUN)
 
     def _with_updates(self, source: Source) -> DataFrame:
         rows = self.initial.raw(source)

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tillmark.operators.frames import stack
 from tillmark.operators.merge import apply_updates
 from tillmark.plans import catalog, models
-from tillmark.plans.catalog import BY_CUSTOMER, BY_PRODUCT, TRACKS, Model, Track, described
-from tillmark.plans.maintenance import backfill, refresh_touched_summary
+from tillmark.plans.catalog import BY_CUSTOMER, BY_PRODUCT, TRACKS, Model, Track
+from tillmark.plans.increments import affected_routes
+from tillmark.plans.maintenance import backfill, outcomes, refresh_touched_summary
+from tillmark.plans.relations import offer_view
 from tillmark.plans.snapshot import Snapshot
-from tillmark.plans.writer import Write, write_table
+from tillmark.plans.writer import write_table
 from tillmark.queries.dataset import (
     BACKFILL_WINDOWS,
     FIRST_RUN,
@@ -22,6 +24,7 @@ from tillmark.queries.dataset import (
 from tillmark.session import together
 from tillmark.sources.loading import batch_numbers
 from tillmark.sources.schemas import BATCH, CHANGING_SOURCES, CUSTOMER, PRODUCT, SALES, STAMP, Source
+from tillmark.sources.tables import Write
 
 
 def stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,7 @@ def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of every sale with its customer and its two missing flags."""
-    return catalog.STATUS.offer(models.status_rows(Dataset(spark, data_dir).initial))
+    return offer_view(catalog.STATUS.name, models.status_rows(Dataset(spark, data_dir).initial))
 
 
 def park_missing_customer_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +60,8 @@ def park_missing_product_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def park_missing_customer_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the inherited customer parking table up to date with the current sources."""
     data = Dataset(spark, data_dir)
-    table = catalog.CUSTOMER_PARKING.table(data.warehouse)
-    table.replace(described(data.inherited_parking()))
-    write_table(catalog.CUSTOMER_PARKING, data.current, data.warehouse, QUARTER_RUN)
-    return table.read()
+    catalog.CUSTOMER_PARKING.table(data.warehouse).replace(data.inherited_parking())
+    return write_table(catalog.CUSTOMER_PARKING, data.current, data.warehouse, QUARTER_RUN).after
 
 
 def park_missing_product_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def changed_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def affected_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that the customer enrichment must revisit, and why, given the inherited parking table."""
     data = Dataset(spark, data_dir)
-    routes = models.affected_routes(data.current, QUARTER_WINDOWS, {CUSTOMER: data.inherited_parking()})
+    routes = affected_routes(data.current, QUARTER_WINDOWS, {CUSTOMER: data.inherited_parking()})
     return routes.withColumnRenamed("recovered_customer", "is_recovered")
 
 
@@ -114,7 +115,7 @@ def affected_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         parked = models.parking_rows(track, data.initial.resolve(track.lookup), FIRST_RUN)
         return data.current.staged(SALES).join(parked.select(SALES.key), SALES.key, "left_semi")
 
-    return models.affected_routes(data.current, QUARTER_WINDOWS, {track.lookup: parking(track) for track in TRACKS})
+    return affected_routes(data.current, QUARTER_WINDOWS, {track.lookup: parking(track) for track in TRACKS})
 
 
 def customer_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,12 +130,12 @@ def product_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_sales_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the affected sales into the stored customer sales. The other rows keep their load time."""
-    return _merged(Dataset(spark, data_dir), BY_CUSTOMER)
+    return _both_runs(Dataset(spark, data_dir), BY_CUSTOMER).after
 
 
 def product_sales_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the affected sales into the stored product sales. The other rows keep their load time."""
-    return _merged(Dataset(spark, data_dir), BY_PRODUCT)
+    return _both_runs(Dataset(spark, data_dir), BY_PRODUCT).after
 
 
 def backfill_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +179,7 @@ def product_summary_affected_refresh(spark: SparkSession, data_dir: str) -> Data
 
 
 def _staging_view(spark: SparkSession, data_dir: str, view: Model) -> DataFrame:
-    return view.offer(Snapshot.at(spark, data_dir).staged(catalog.STAGING_VIEWS[view]))
+    return offer_view(view.name, Snapshot.at(spark, data_dir).staged(catalog.STAGING_VIEWS[view]))
 
 
 def _first_run(data: Dataset, model: Model) -> DataFrame:
@@ -190,23 +191,18 @@ def _both_runs(data: Dataset, track: Track) -> Write:
     return write_table(track.sales, data.current, data.warehouse, QUARTER_RUN, QUARTER_WINDOWS)
 
 
-def _merged(data: Dataset, track: Track) -> DataFrame:
-    _both_runs(data, track)
-    return track.sales.table(data.warehouse).read()
-
-
 def _backfilled(data: Dataset, track: Track) -> DataFrame:
     _both_runs(data, track)
-    return backfill(track, data.current, data.warehouse, FOLLOW_UP_RUN, BACKFILL_WINDOWS)
+    return outcomes(backfill(track, data.current, data.warehouse, FOLLOW_UP_RUN, BACKFILL_WINDOWS))
 
 
 def _first_summary(data: Dataset, track: Track) -> DataFrame:
-    return track.summary.table(data.warehouse).replace(described(data.first_summary(track)))
+    return track.summary.table(data.warehouse).replace(data.first_summary(track))
 
 
 def _rebuilt_summary(data: Dataset, track: Track) -> DataFrame:
     summary = models.summary_rows(track, data.merged_sales(track), QUARTER_RUN)
-    return track.summary.table(data.warehouse).replace(described(summary))
+    return track.summary.table(data.warehouse).replace(summary)
 
 
 def _refreshed_summary(data: Dataset, track: Track) -> DataFrame:

@@ -75,7 +75,7 @@ def price_variance_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of customers per category, for each month and for all time."""
-    return sales.distinct_buyers(Dataset(spark, data_dir).initial.known_sales(CUSTOMER, PRODUCT))
+    return sales.distinct_buyers(Dataset(spark, data_dir).initial.known_sales(CUSTOMER, PRODUCT, columns=["category"]))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,13 @@
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmark.errors import WatermarkError
 from tillmark.functions import money, utc
-from tillmark.operators.frames import from_records, stack
-from tillmark.operators.watermarks import CONTROL_KEY, WATERMARK
+from tillmark.operators.frames import from_records
+from tillmark.operators.watermarks import CONTROL_KEY
 from tillmark.plans.build import BuildError, BuildResult, build
-from tillmark.plans.catalog import CUSTOMER_PARKING, PRODUCT_PARKING, PRODUCT_SALES, TABLES, TRACKS, Model
+from tillmark.plans.catalog import CUSTOMER_PARKING, PRODUCT_PARKING, PRODUCT_SALES
 from tillmark.plans.control import ControlTable, publish_all_windows
 from tillmark.plans.suite import every_check
 from tillmark.plans.workflow import Workflow
@@ -29,43 +28,35 @@ from tillmark.sources.loading import batch_numbers, upsert_batch, upsert_batches
 from tillmark.sources.parquet import source_table
 from tillmark.sources.schemas import BATCH, CHANGING_SOURCES, SALES, Source
 
-_RUN_TIME_COLUMNS = {"parked_at", "loaded_at", "updated_at"}
+_TOTALS = ("table_name", "row_count", "total_quantity", "total_amount")
 
 
 def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check all models for the first time; the size and totals of each stored table."""
-    warehouse = Dataset(spark, data_dir).warehouse
-    result = build(data_dir, warehouse, FIRST_RUN)
-    return loads.table_totals({model: write.written for model, write in result.writes.items()})
+    return _stored_totals(build(data_dir, Dataset(spark, data_dir).warehouse, FIRST_RUN)).select(*_TOTALS)
 
 
 def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the first build with the quarter's run; each table's totals, and the rows inserted and updated."""
-    data = Dataset(spark, data_dir)
-    result, _ = _first_and_quarter_builds(data)
-    changes = loads.key_changes(result.writes).selectExpr(
-        "table_name", "keys_new AS rows_inserted", "keys_rewritten AS rows_updated"
-    )
-    return loads.table_totals(_stored(data)).join(changes, "table_name")
+    result, _ = _first_and_quarter_builds(Dataset(spark, data_dir))
+    report = _stored_totals(result).join(loads.key_changes(result.writes), "table_name")
+    return report.selectExpr(*_TOTALS, "keys_new AS rows_inserted", "keys_rewritten AS rows_updated")
 
 
 def full_refresh_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild everything over the quarter's state; per table the keys that this drops and adds."""
     data = Dataset(spark, data_dir)
     _, location = _first_and_quarter_builds(data)
-    writes = build(location, data.warehouse, FOLLOW_UP_RUN, full_refresh=True).writes
-    oldest = {
-        model.name: write.written.agg(F.min(*_RUN_TIME_COLUMNS & set(model.columns)).alias("oldest_run_time"))
-        for model, write in writes.items()
-    }
-    changes = loads.key_changes(writes).selectExpr(
+    result = build(location, data.warehouse, FOLLOW_UP_RUN, full_refresh=True)
+    report = _stored_totals(result).join(loads.key_changes(result.writes), "table_name")
+    return report.selectExpr(
         "table_name",
         "keys_unwritten + keys_rewritten AS rows_before",
-        "keys_new + keys_rewritten AS rows_after",
+        "row_count AS rows_after",
         "keys_unwritten AS keys_dropped",
         "keys_new AS keys_added",
+        "oldest_run_time",
     )
-    return changes.join(stack(oldest, "table_name"), "table_name")
 
 
 def bootstrap_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +96,7 @@ def workflow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         concurrently(spark, lambda s: upsert_batch(source_table(spark, location, s), updates[s], batch_no), updates)
         result = workflow.run(run_after(batch_no))
         marks = {f"{name}_watermark": mark for name, mark in workflow.control.watermarks(PIPELINE).items()}
-        return {"batch_no": batch_no, **marks, **_run_figures(data, result)}
+        return {"batch_no": batch_no, **marks, **loads.run_figures(result.writes).first().asDict()}
 
     return from_records(
         spark,
@@ -162,8 +153,8 @@ def workflow_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return PRODUCT_SALES.table(data.warehouse).read().withColumn("sales_watermark", utc.literal(watermark))
 
 
-def _stored(data: Dataset) -> dict[Model, DataFrame]:
-    return {model: model.table(data.warehouse).read() for model in TABLES}
+def _stored_totals(result: BuildResult) -> DataFrame:
+    return loads.table_totals({model: write.after for model, write in result.writes.items()})
 
 
 def _first_and_quarter_builds(data: Dataset) -> tuple[BuildResult, str]:
@@ -187,13 +178,3 @@ def _deliver(data: Dataset, location: str, batches: str) -> None:
         upsert_batches(source_table(data.spark, location, source), data.updates(source).where(batches))
 
     concurrently(data.spark, upsert, CHANGING_SOURCES)
-
-
-def _run_figures(data: Dataset, result: BuildResult) -> dict:
-    figures = {}
-    for track in TRACKS:
-        name, parking = track.lookup.name, track.parking.table(data.warehouse).read()
-        figures[f"{name}_rows_merged"] = result.writes[track.sales].written.groupBy().count()
-        figures[f"{name}_parked"] = parking.where("NOT is_resolved").groupBy().count()
-        figures[f"{name}_total"] = result.writes[track.summary].written.agg(money.total("total_sales_amount"))
-    return dict(zip(figures, concurrently(data.spark, lambda figure: figure.collect()[0][0], figures.values())))

@@ -5,17 +5,14 @@ from pyspark.sql import functions as F
 
 from tillmark.functions import money
 from tillmark.operators.frames import stack
-from tillmark.operators.sketches import column_profile, dominant_values
-from tillmark.operators.versions import late_rows, update_kinds, version_history
-from tillmark.plans.staging import clean
+from tillmark.operators.versions import late_rows, update_kinds
+from tillmark.plans.history import store_history
 from tillmark.queries.dataset import Dataset
+from tillmark.reports import profiles
 from tillmark.sources import loading
 from tillmark.sources.export import PERSONAL_COLUMNS, export_sample
 from tillmark.sources.parquet import source_table
-from tillmark.sources.schemas import CHANGING_SOURCES, CUSTOMER, PRODUCT, SALES, SOURCES, STAMP, Source
-
-# A key dominates from 1% of the sales on; cutting a little lower leaves room for the sketch's error.
-DOMINANT_SHARE = 0.0075
+from tillmark.sources.schemas import CHANGING_SOURCES, CUSTOMER, PRODUCT, SALES, Source
 
 
 def load_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +22,7 @@ def load_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each source after all deliveries, for a quick comparison with the sending system."""
-    current = Dataset(spark, data_dir).current
-    return loading.row_counts({source.table: current.raw(source) for source in SOURCES}).orderBy("table_name")
+    return profiles.source_sizes(Dataset(spark, data_dir).current)
 
 
 def apply_source_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +76,12 @@ def product_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column of the three large sources."""
-    initial = Dataset(spark, data_dir).initial
-    return stack({source.table: column_profile(initial.raw(source)) for source in CHANGING_SOURCES}, "table_name")
+    return profiles.source_columns(Dataset(spark, data_dir).initial)
 
 
 def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products and stores that hold an outsized share of the sales."""
-    sales = Dataset(spark, data_dir).initial.raw(SALES)
-    return dominant_values(sales, ("customer_id", "product_id", "store_id"), DOMINANT_SHARE)
+    return profiles.dominant_keys(Dataset(spark, data_dir).initial)
 
 
 def export_anonymized_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +100,4 @@ def _upserted(data: Dataset, source: Source) -> DataFrame:
 
 
 def _history(data: Dataset, source: Source) -> DataFrame:
-    tracked = [name for name in source.columns if name not in (source.key, STAMP)]
-    versions = version_history(data.initial.staged(source), clean(data.updates(source), source), source.key, tracked)
-    table = data.warehouse.table("history", f"{source.name}_versions", description=f"Every version of each {source.name}.")
-    return table.replace(versions)
+    return store_history(source, data.initial.raw(source), data.updates(source), data.warehouse)

@@ -28,14 +28,14 @@ def stream_parking_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     streams = data.update_stream(SALES), data.update_stream(CUSTOMER)
     parking.hold_and_release(*streams, data.initial.raw(CUSTOMER), data.warehouse).awaitTermination()
-    return parking.parking_table(data.warehouse).read()
+    return parking.read_parked_sales(data.warehouse)
 
 
 def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per product, in which a corrected sale counts in its latest version only."""
     data = Dataset(spark, data_dir)
     totals.total_by_product(data.update_stream(SALES), data.initial, data.warehouse).awaitTermination()
-    return totals.product_totals_table(data.warehouse).read()
+    return totals.read_product_totals(data.warehouse)
 
 
 def stream_daily_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:

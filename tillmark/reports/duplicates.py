@@ -31,5 +31,9 @@ def customer_clusters(customers: DataFrame, scratch: Scratch) -> DataFrame:
     return (
         customers.select("customer_id")
         .join(linked, "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(cluster_id, customer_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size")
+        .selectExpr(
+            "customer_id",
+            "coalesce(cluster_id, customer_id) AS cluster_id",
+            "coalesce(cluster_size, 1) AS cluster_size",
+        )
     )

@@ -8,54 +8,60 @@ from pyspark.sql import functions as F
 from tillmark.functions import money, utc
 from tillmark.functions.logic import any_of
 from tillmark.operators import watermarks
-from tillmark.operators.frames import stack
+from tillmark.operators.compare import id_overlaps
+from tillmark.operators.frames import group_by_frame, stack, union_all
 from tillmark.operators.quantiles import exact_medians
 from tillmark.plans.catalog import TRACKS, Model, Track, track_of
 from tillmark.plans.snapshot import Snapshot, missing_flag
-from tillmark.plans.writer import Write
 from tillmark.sources.schemas import SALES
+from tillmark.sources.tables import Write
 
 
 def table_totals(tables: Mapping[Model, DataFrame]) -> DataFrame:
-    """Per built table its ``row_count``, ``total_quantity`` and ``total_amount``. Parked sales have no amount."""
+    """Per built table its ``row_count``, ``total_quantity``, ``total_amount`` and ``oldest_run_time``.
 
-    def totals(model: Model, rows: DataFrame) -> DataFrame:
+    Parked sales have no amount.
+    """
+
+    def figures(model: Model, rows: DataFrame) -> DataFrame:
         track = track_of(model)
-        quantity, amount = {
-            track.parking: ("quantity", F.lit(None).cast(money.SALE_AMOUNT)),
-            track.sales: ("quantity", "sales_amount"),
-            track.summary: ("total_quantity", "total_sales_amount"),
+        quantity, amount, run_time = {
+            track.parking: ("quantity", f"cast(NULL AS {money.SALE_AMOUNT})", "parked_at"),
+            track.sales: ("quantity", "sales_amount", "loaded_at"),
+            track.summary: ("total_quantity", "total_sales_amount", "updated_at"),
         }[model]
-        return rows.agg(
-            F.expr("count(*) AS row_count"),
-            F.sum(quantity).alias("total_quantity"),
-            money.total(amount).alias("total_amount"),
-        )
+        return rows.selectExpr("1 AS one", f"{quantity} AS quantity", f"{amount} AS amount", f"{run_time} AS run_time")
 
-    return stack({model.name: totals(model, rows) for model, rows in tables.items()}, "table_name")
+    return group_by_frame({model.name: figures(model, rows) for model, rows in tables.items()}, "table_name").agg(
+        F.count("one").alias("row_count"),
+        F.sum("quantity").alias("total_quantity"),
+        money.total("amount").alias("total_amount"),
+        F.min("run_time").alias("oldest_run_time"),
+    )
 
 
 def key_changes(writes: Mapping[Model, Write]) -> DataFrame:
-    """Per rewritten table, how the keys that a run wrote relate to those it found.
+    """Per table, how the keys that a run wrote relate to those it found.
 
     ``keys_new`` were only written, ``keys_rewritten`` found and written, and ``keys_unwritten`` only
     found: a merge keeps those, and a replacement drops them.
     """
+    overlaps = id_overlaps({model.name: (write.before, write.written) for model, write in writes.items()}, "table_name")
+    return overlaps.toDF("table_name", "keys_unwritten", "keys_rewritten", "keys_new")
 
-    def changes(key: str, write: Write) -> DataFrame:
-        found, written = write.before.selectExpr(key, "1 AS side"), write.written.selectExpr(key, "2 AS side")
-        return (
-            found.union(written)
-            .groupBy(key)
-            .agg(F.expr("bit_or(side) AS sides"))
-            .selectExpr(
-                "count_if(sides = 1) AS keys_unwritten",
-                "count_if(sides = 2) AS keys_new",
-                "count_if(sides = 3) AS keys_rewritten",
-            )
-        )
 
-    return stack({model.name: changes(model.key, write) for model, write in writes.items()}, "table_name")
+def run_figures(writes: Mapping[Model, Write]) -> DataFrame:
+    """A whole build in one row. Per lookup: the enriched rows it wrote, the sales still parked, and the grand total."""
+    parts, figures = [], []
+    for track in TRACKS:
+        merged, parked, total = (f"{track.lookup.name}_{figure}" for figure in ("rows_merged", "parked", "total"))
+        parts += [
+            writes[track.sales].written.selectExpr(f"1 AS {merged}"),
+            writes[track.parking].after.where("NOT is_resolved").selectExpr(f"1 AS {parked}"),
+            writes[track.summary].after.selectExpr(f"total_sales_amount AS {total}"),
+        ]
+        figures += [F.count(merged).alias(merged), F.count(parked).alias(parked), money.total(total).alias(total)]
+    return union_all(parts, fill_missing=True).agg(*figures)
 
 
 def stale_rows(track: Track, enriched: DataFrame, snapshot: Snapshot) -> DataFrame:
@@ -104,7 +110,8 @@ def backlog(snapshot: Snapshot) -> DataFrame:
                 F.max("sales_date").alias("last_sale_date"),
             )
         )
-        return per_id.join(snapshot.raw(track.lookup).select(key), key, "left_anti").withColumnRenamed(key, "missing_id")
+        unknown = per_id.join(snapshot.staged(track.lookup).select(key), key, "left_anti")
+        return unknown.withColumnRenamed(key, "missing_id")
 
     return stack({track.lookup.name: waiting(track) for track in TRACKS}, "lookup_name")
 

@@ -1,0 +1,38 @@
+"""Parquet folders that are bucketed by a key, so that joins on it don't shuffle them.
+
+Spark knows about buckets only through its catalog, so such a folder is declared as an external table.
+"""
+
+import hashlib
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+BYTES_PER_BUCKET = 256 * 1024 * 1024
+MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
+
+
+def bucket_count(size: int) -> int | None:
+    """A power of two, so that it changes only when the bytes double; None for too few bytes to gain."""
+    count = 2 ** math.ceil(math.log2(max(size / BYTES_PER_BUCKET, 1)))
+    return min(count, MAX_BUCKETS) if count >= MIN_BUCKETS else None
+
+
+def write_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write rows that are already partitioned like the buckets; otherwise every task writes to every bucket."""
+    rows.write.bucketBy(buckets, key).saveAsTable(_catalog_name(path), format="parquet", path=path)
+
+
+def read_buckets(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int) -> DataFrame:
+    """Read what :func:`write_buckets` wrote, also in a session whose catalog has never heard of it."""
+    name, location = _catalog_name(path), path.replace("'", r"\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
+        f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    return spark.table(name)
+
+
+def _catalog_name(path: str) -> str:
+    return f"tillmark_{hashlib.sha224(path.encode()).hexdigest()}"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.text import pseudonym
-from tillmark.operators.joins import left_join_lookup
+from tillmark.operators.joins import key_set, semi_join_lookup
 from tillmark.session import concurrently
 from tillmark.sources.parquet import read_declared
 from tillmark.sources.schemas import CUSTOMER, PRODUCT, SALES, Source
@@ -39,10 +39,9 @@ def export_sample(
         return read_declared(spark, folder, source.table, source.schema)
 
     masked = customers.where(picked).withColumns({name: pseudonym(name, secret) for name in PERSONAL_COLUMNS})
-    kept_ids = customers.where(picked).selectExpr(CUSTOMER.key, "true AS is_kept")
-    their_sales = left_join_lookup(sales.where(picked), kept_ids, CUSTOMER.key, SALES.key).where("is_kept")
+    their_sales = semi_join_lookup(sales.where(picked), customers.where(picked), CUSTOMER.key, SALES.key)
     written_customers, written_sales = concurrently(spark, write, ((CUSTOMER, masked), (SALES, their_sales)))
-    named = products.join(written_sales.select(PRODUCT.key).distinct(), PRODUCT.key, "left_semi")
+    named = products.join(key_set(written_sales, PRODUCT.key), PRODUCT.key, "left_semi")
     return {CUSTOMER: written_customers, SALES: written_sales, PRODUCT: write((PRODUCT, named))}
 
 

@@ -1,5 +1,7 @@
 """Loading CSV extracts, laid out as ``<folder>/<source name>/<file>``, into typed raw tables.
 
+A source's folder may have subfolders, and may be named like a partition: ``source_name=sales``.
+
 A file is UTF-8, starts with a header, and holds one row per line in the order of the source's columns.
 Fields may be double-quoted, with inner quotes doubled; an empty field is null. A line with another
 number of fields, or with a field that is no value of its type, goes to the source's quarantine.
@@ -63,12 +65,18 @@ def parse_lines(lines: DataFrame, source: Source) -> DataFrame:
         .withColumn("fields", fields)
         .withColumns({c.name: parse_field(F.col(f"fields.{c.name}"), c.dataType) for c in source.schema})
     )
-    unreadable = " ".join(f"WHEN {name} IS NULL AND fields.{name} IS NOT NULL THEN 'bad {name}'" for name in source.columns)
+    unreadable = " ".join(f"WHEN {c} IS NULL AND fields.{c} IS NOT NULL THEN 'bad {c}'" for c in source.columns)
     problem = F.expr(f"CASE WHEN fields.miscounted IS NOT NULL THEN 'wrong number of fields' {unreadable} END")
     rejected_text = F.when(F.isnotnull("problem"), F.col("line_text"))
     return typed.withColumn("problem", problem).withColumn("line_text", rejected_text).drop("fields")
 
 
+def create_tables(lines: DataFrame, source: Source, warehouse: Warehouse) -> None:
+    """Start the tables that :func:`load_lines` writes, so that they can be read before the first file lands."""
+    for table, rows in _outputs(parse_lines(lines, source), source, warehouse):
+        table.create(rows.schema)
+
+
 def load_lines(lines: DataFrame, source: Source, warehouse: Warehouse, step: Step | None = None) -> None:
     """Parse lines once and write the raw table and the quarantine: replacing them, or appending a stream's step."""
 
@@ -80,10 +88,7 @@ def load_lines(lines: DataFrame, source: Source, warehouse: Warehouse, step: Ste
             table.append(rows, step)
 
     with persisted(parse_lines(lines, source)) as parsed:
-        loaded = parsed.where("problem IS NULL").selectExpr(*source.columns, "file_name")
-        rejected = parsed.where("problem IS NOT NULL").selectExpr(*_QUARANTINE_COLUMNS).hint("rebalance")
-        outputs = (raw_table(warehouse, source), loaded), (quarantine_table(warehouse, source), rejected)
-        concurrently(warehouse.spark, store, outputs)
+        concurrently(warehouse.spark, store, _outputs(parsed, source, warehouse))
 
 
 def ingest_source(folder: str, source: Source, warehouse: Warehouse) -> DataFrame:
@@ -115,6 +120,12 @@ def ingest_folder(folder: str, warehouse: Warehouse, sources: Sequence[Source] =
     return ledger
 
 
+def _outputs(parsed: DataFrame, source: Source, warehouse: Warehouse) -> list[tuple[Table, DataFrame]]:
+    loaded = parsed.where("problem IS NULL").selectExpr(*source.columns, "file_name")
+    rejected = parsed.where("problem IS NOT NULL").selectExpr(*_QUARANTINE_COLUMNS).hint("rebalance")
+    return [(raw_table(warehouse, source), loaded), (quarantine_table(warehouse, source), rejected)]
+
+
 def _ledger(folder: str, warehouse: Warehouse, sources: Sequence[Source]) -> DataFrame:
     """Count the lines in the files and, independently, the rows in the stored tables."""
     text = warehouse.spark.read.text(folder, recursiveFileLookup=True)
@@ -143,7 +154,8 @@ def _origin(files: DataFrame, folder: str) -> tuple[Column, Column]:
     root = FileSystem(files.sparkSession, folder).uri_path(folder) + "/"
     path = F.col("_metadata.file_path")
     relative = F.substr(path, F.instr(path, root) + len(root))
-    source_name, file_name = F.substring_index(relative, "/", 1), F.substr(relative, F.instr(relative, "/") + 1)
+    source_name = F.substring_index(F.substring_index(relative, "/", 1), "source_name=", -1)
+    file_name = F.substr(relative, F.instr(relative, "/") + 1)
 
     def unescaped(name: Column) -> Column:
         return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)

@@ -23,6 +23,11 @@ class FileSystem:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def names(self, folder: str) -> list[str]:
+        """What lies directly in a folder; nothing if there is no such folder."""
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the matches of a glob pattern."""
         matches = self._fs.globStatus(self._path(pattern))
@@ -48,17 +53,11 @@ class FileSystem:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.exists(path) and self.rename(draft, path):
+        if not self.exists(path) and self._fs.rename(self._path(draft), self._path(path)):
             return True
         self.delete(draft)
         return False
 
-    def make_folder(self, path: str) -> None:
-        self._fs.mkdirs(self._path(path))
-
-    def rename(self, path: str, new_path: str) -> bool:
-        return self._fs.rename(self._path(path), self._path(new_path))
-
     def delete(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 
@@ -74,12 +73,10 @@ class Journal:
         self._files = files
         self._folder = folder
 
-    def latest(self) -> tuple[int, dict[str, Any] | None]:
-        """The highest number and its entry; ``(0, None)`` for an empty journal."""
+    def latest(self) -> dict[str, Any] | None:
+        """The entry with the highest number; None for an empty journal."""
         name = self._files.last_name(f"{self._folder}/*.json")
-        if name is None:
-            return 0, None
-        return int(name.removesuffix(".json")), json.loads(self._files.read_text(f"{self._folder}/{name}"))
+        return json.loads(self._files.read_text(f"{self._folder}/{name}")) if name else None
 
     def publish(self, number: int, entry: dict[str, Any]) -> None:
         if not self._files.create(f"{self._folder}/{number:012d}.json", json.dumps(entry, indent=1)):

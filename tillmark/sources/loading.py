@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from tillmark.errors import TillmarkError
 from tillmark.functions.logic import any_of, names_where
-from tillmark.operators.frames import from_records, stack, union_all
+from tillmark.operators.frames import from_records, union_all
 from tillmark.operators.merge import latest_per_key, require_one_version_per_batch
-from tillmark.session import concurrently
+from tillmark.session import concurrently, together
 from tillmark.sources.parquet import read_extract, source_table
 from tillmark.sources.schemas import BATCH, SOURCES, Source
-from tillmark.sources.tables import Table
+from tillmark.sources.tables import Table, Write
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each table."""
-    return stack({name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}, "table_name")
+    numbered = union_all(rows.selectExpr(f"{number} AS number") for number, rows in enumerate(tables.values()))
+    counts = numbered.selectExpr(*(f"count_if(number = {number}) AS `{name}`" for number, name in enumerate(tables)))
+    return counts.unpivot([], None, "table_name", "row_count")
 
 
 def refused_table(spark: SparkSession, location: str, source: Source) -> Table:
@@ -56,18 +58,22 @@ def batch_numbers(updates: Iterable[DataFrame]) -> list[int]:
     return sorted(row[BATCH] for row in numbers.collect())
 
 
-def upsert_batch(table: Table, updates: DataFrame, batch_no: int) -> DataFrame:
-    """Merge one delivery into a source table, and return its rows as written.
+def upsert_batch(table: Table, updates: DataFrame, batch_no: int) -> Write:
+    """Merge one delivery into a source table.
 
     Copies count once, and differing rows for one id fail the merge. Applying it again changes nothing.
     """
-    return table.merge(updates.where(F.col(BATCH) == batch_no).drop(BATCH).distinct())
+    return table.draft_merge(updates.where(F.col(BATCH) == batch_no).drop(BATCH).distinct()).publish()
 
 
-def upsert_batches(table: Table, updates: DataFrame) -> DataFrame:
+def upsert_batches(table: Table, updates: DataFrame) -> None:
     """Catch up on many deliveries in one merge, with the same result as merging them in order."""
-    require_one_version_per_batch(updates, table.key, table.path)
-    return table.merge(latest_per_key(updates, table.key).drop(BATCH))
+    _, merge = together(
+        table.spark,
+        lambda: require_one_version_per_batch(updates, table.key, table.path),
+        lambda: table.draft_merge(latest_per_key(updates, table.key).drop(BATCH)),
+    )
+    merge.publish()
 
 
 def apply_deliveries(spark: SparkSession, updates: Mapping[Source, DataFrame], location: str) -> DataFrame:
@@ -93,10 +99,9 @@ def apply_deliveries(spark: SparkSession, updates: Mapping[Source, DataFrame], l
 
 
 def _verified_upsert(table: Table, updates: DataFrame, batch_no: int) -> dict[str, int]:
-    before = table.read()
-    written = upsert_batch(table, updates, batch_no)
-    replaced = before.join(written.select(table.key), table.key, "left_semi")
-    counts = _count(before=before, written=written, replaced=replaced, after=table.read())
+    merge = upsert_batch(table, updates, batch_no)
+    replaced = merge.before.join(merge.written.select(table.key), table.key, "left_semi")
+    counts = _count(before=merge.before, written=merge.written, replaced=replaced, after=table.read())
     inserted = counts["written"] - counts["replaced"]
     if counts["after"] != counts["before"] + inserted:
         raise TillmarkError(f"batch {batch_no} doesn't add up in {table.path}: {counts}")

@@ -5,21 +5,21 @@ goes to a new folder below ``data/``, and a small file in ``versions/`` then nam
 make up the table. An interrupted write leaves the previous version as it was. Nothing is deleted here.
 """
 
-import math
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property, partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.errors import MissingTableError, SchemaError
-from tillmark.operators.frames import union_all
-from tillmark.operators.joins import fits_broadcast
-from tillmark.operators.merge import latest_per_key, require_unique_keys
+from tillmark.operators.joins import fits_broadcast, key_set
+from tillmark.operators.merge import require_unique_keys, upsert
+from tillmark.sources.buckets import bucket_count, read_buckets, write_buckets
 from tillmark.sources.files import FileSystem, Journal
+from tillmark.sources.glossary import described
 
 # Merged rows stay in change folders beside the base until they reach this share of its size.
 MAX_CHANGE_SHARE = 0.5
@@ -27,11 +27,6 @@ MAX_CHANGE_SHARE = 0.5
 # A change folder is combined with the later ones unless it is this many times as large as they are.
 CHANGE_SIZE_RATIO = 4
 
-BYTES_PER_BUCKET = 256 * 1024 * 1024
-MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
-
-_REMOVED, _SEQUENCE = "_removed", "_sequence"
-
 
 class Step(NamedTuple):
     """One micro-batch of one stream. A table ignores a step that it has already taken."""
@@ -57,8 +52,36 @@ class Version:
         return step is not None and self.steps.get(step.stream, -1) >= step.number
 
 
+@dataclass(frozen=True)
+class Write:
+    """A replacement or a merge whose files are complete. Readers see it once it is published.
+
+    ``written`` has the rows that it brought, as stored.
+    """
+
+    table: "Table"
+    old: Version
+    new: Version
+    written: DataFrame
+    is_merge: bool = False
+
+    @cached_property
+    def before(self) -> DataFrame:
+        """The table's rows without this write; none if it creates the table."""
+        return self.table.read(self.old) if self.old.number else self.written.limit(0)
+
+    @cached_property
+    def after(self) -> DataFrame:
+        """The table's rows with this write, whether it is published or not."""
+        return self.table.read(self.new) if self.is_merge else self.written
+
+    def publish(self, step: Step | None = None) -> "Write":
+        self.table.publish(self.new, step)
+        return self
+
+
 class Table:
-    """The table stored at ``path``. Merging needs a ``key``, which is never null and never repeats."""
+    """The table stored at ``path``. Merging needs a ``key``, which is the first column."""
 
     def __init__(self, spark: SparkSession, path: str, key: str | None = None, description: str | None = None):
         self.spark = spark
@@ -70,70 +93,71 @@ class Table:
 
     def version(self) -> Version:
         """The current version; number 0 before the first write."""
-        _, entry = self._journal.latest()
-        return Version(**entry) if entry else Version()
+        return Version(**self._journal.latest() or {})
 
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys``. Later writes don't change the result."""
-        return self._read(self.version(), keys)
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Later writes don't change the result."""
+        return self._rows(version or self.version())
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``rows``."""
+        keys = key_set(rows, self.key)
+        return self._rows(self.version(), lambda part: part.join(keys, self.key, "left_semi"))
+
+    def create(self, schema: StructType) -> None:
+        """Start the table without rows, unless it exists."""
+        if not self.exists():
+            self.publish(Version(schema=schema.jsonValue()))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._replace(self.version(), rows)
+        return self.draft_replacement(rows).publish().written
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the table by a function of itself. Refused if another write comes in between."""
-        current = self.version()
-        return self._replace(current, change(self._read(current)))
+        old = self.version()
+        return self.draft_replacement(change(self.read(old)), old).publish().written
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows to a table without a key."""
-        current = self.version()
-        if self.key or current.key:
+        old = self.version()
+        if self.key or old.key:
             raise SchemaError(f"{self.path} has a key; merge into it instead of appending")
-        if not current.includes(step):
-            current = self._accepting(current, rows)
-            self._publish(replace(current, base=current.base | self._write(rows)), step)
+        if not old.includes(step):
+            rows = self._fitting(old, rows)
+            self.publish(replace(old, schema=rows.schema.jsonValue(), base=old.base | self._write(rows)), step)
+
+    def merge(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Insert or replace ``rows`` by key, and keep all other rows."""
+        if not self.version().includes(step):
+            self.draft_merge(rows).publish(step)
 
-    def merge(self, rows: DataFrame, step: Step | None = None, remove: DataFrame | None = None) -> DataFrame:
-        """Insert or replace ``rows`` by key, drop the keys in ``remove`` and keep all other rows.
+    def draft_replacement(self, rows: DataFrame, old: Version | None = None) -> Write:
+        """:meth:`replace`, short of publishing."""
+        old, rows = old or self.version(), described(rows)
+        new = replace(old, schema=rows.schema.jsonValue(), base=self._write(rows), buckets=None, changes={})
+        return Write(self, old, new, self.read(new))
 
-        Only the changes are written; the base is rewritten once enough of them have gathered. A null
-        or repeated key fails the merge and leaves the table as it was. Returns ``rows`` as stored.
+    def draft_merge(self, rows: DataFrame) -> Write:
+        """:meth:`merge`, short of publishing. A null or repeated key fails it.
+
+        Only the merged rows are written; the others are rewritten once enough changes have gathered.
         """
-        current = self.version()
         if self.key is None:
             raise SchemaError(f"merging into {self.path} needs a key")
-        if current.includes(step):
-            return rows
-        current = self._accepting(current, rows)
-        if remove is not None and current.base:
-            rows = rows.unionByName(remove.select(self.key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
-        folder = self._write(rows)
-        written = self._scan_changes(current, *folder)
+        old = self.version()
+        rows = self._fitting(old, rows)
+        new, folder = replace(old, schema=rows.schema.jsonValue(), key=self.key), self._write(rows)
+        written = self._scan(new, *folder)
         require_unique_keys(written, self.key, self.path)
-        if current.base:
-            self._publish(self._tidied(replace(current, changes=current.changes | folder)), step)
-        else:
-            self._publish(replace(current, base=folder), step)
-        return written.where(f"{_REMOVED} IS NULL").drop(_REMOVED)
-
-    def _replace(self, current: Version, rows: DataFrame) -> DataFrame:
-        fresh = replace(current, schema=rows.schema.jsonValue(), base=self._write(rows), buckets=None, changes={})
-        return self._read(self._publish(fresh))
-
-    def _accepting(self, current: Version, rows: DataFrame) -> Version:
-        if current.schema is None:
-            return replace(current, schema=rows.schema.jsonValue())
-        stored, given = StructType.fromJson(current.schema).simpleString(), rows.schema.simpleString()
-        if stored != given:
-            raise SchemaError(f"{self.path} holds {stored} and must be replaced to hold {given}")
-        return replace(current, key=self.key)
+        new = self._tidied(replace(new, changes=old.changes | folder)) if old.base else replace(new, base=folder)
+        return Write(self, old, new, written, is_merge=True)
 
-    def _publish(self, version: Version, step: Step | None = None) -> Version:
+    def publish(self, version: Version, step: Step | None = None) -> None:
+        """Make a changed copy of the current version the next one. Refused if it is current no longer."""
         version = replace(
             version,
             number=version.number + 1,
@@ -142,87 +166,77 @@ class Table:
             steps=version.steps | ({step.stream: step.number} if step else {}),
         )
         self._journal.publish(version.number, asdict(version))
-        return version
 
-    def _read(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
+    def compact(self) -> str:
+        """Rewrite the table as one folder that any Parquet reader can use, and return its path."""
+        old = self.version()
+        new = self._folded(old, in_buckets=old.buckets is not None)
+        self.publish(new)
+        return self._data_path(*new.base)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders outside the current version. They can be removed while no job uses the table."""
+        current = self.version()
+        unused = set(self._files.names(f"{self.path}/data")) - {*current.base, *current.changes}
+        return sorted(map(self._data_path, unused))
+
+    def _fitting(self, version: Version, rows: DataFrame) -> DataFrame:
+        given = rows.schema.simpleString()
+        if version.schema and (stored := StructType.fromJson(version.schema).simpleString()) != given:
+            raise SchemaError(f"{self.path} holds {stored} and must be replaced to hold {given}")
+        return described(rows)
+
+    def _rows(self, version: Version, prepare: Callable[[DataFrame], DataFrame] = lambda part: part) -> DataFrame:
+        """The base with the changes upserted, both having gone through ``prepare`` first."""
         if version.schema is None:
             raise MissingTableError(f"no table has been written to {self.path}")
-        if keys is None:
-            return self._combined(version, lambda part: part)
-        return self._combined(version, lambda part: part.join(keys.select(version.key), version.key, "left_semi"))
-
-    def _combined(self, version: Version, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The base with the changes applied, each having gone through ``prepare`` first."""
-        base = prepare(self._scan_buckets(version) if version.buckets else self._scan(version.schema, *version.base))
-        if not version.changes:
-            return base
-        changes = prepare(self._latest_changes(version))
-        unchanged = base.join(changes.selectExpr(version.key), version.key, "left_anti")
-        return changes.where(f"{_REMOVED} IS NULL").drop(_REMOVED).unionByName(unchanged)
-
-    def _latest_changes(self, version: Version) -> DataFrame:
-        parts = [self._scan_changes(version, folder) for folder in version.changes]
-        if len(parts) == 1:
-            return parts[0]
-        numbered = union_all(part.withColumn(_SEQUENCE, F.lit(n)) for n, part in enumerate(parts))
-        return latest_per_key(numbered, version.key, _SEQUENCE).drop(_SEQUENCE)
+        base = prepare(self._base(version))
+        return upsert(base, prepare(self._changes(version)), version.key) if version.changes else base
+
+    def _base(self, version: Version) -> DataFrame:
+        if not version.buckets:
+            return self._scan(version, *version.base)
+        schema = StructType.fromJson(version.schema)
+        return read_buckets(self.spark, self._data_path(*version.base), schema, version.key, version.buckets)
+
+    def _changes(self, version: Version) -> DataFrame:
+        return reduce(partial(upsert, key=version.key), (self._scan(version, folder) for folder in version.changes))
 
     def _tidied(self, version: Version) -> Version:
         """Keep reads cheap: fold large changes into the base, and combine change folders of similar size.
 
-        A reader must never have to shuffle the base. So once the changed keys outgrow a broadcast, the
+        A reader should never have to shuffle the base. So once the changed keys outgrow a broadcast, the
         base is rewritten in buckets by key, and later changes are joined to it bucket by bucket.
         """
-        stored, pending = sum(version.base.values()), sum(version.changes.values())
-        changed_keys = self._scan_changes(version, *version.changes).select(self.key)
-        needs_buckets = not version.buckets and not fits_broadcast(changed_keys)
-        if needs_buckets or pending > stored * MAX_CHANGE_SHARE:
-            buckets = _bucket_count(stored + pending) if needs_buckets or version.buckets else None
-            rows = self._combined(version, lambda part: part.repartition(buckets, self.key) if buckets else part)
-            return replace(version, base=self._write(rows, buckets), buckets=buckets, changes={})
+        if not version.buckets and not fits_broadcast(self._changes(version).select(version.key)):
+            return self._folded(version, in_buckets=True)
+        if sum(version.changes.values()) > sum(version.base.values()) * MAX_CHANGE_SHARE:
+            return self._folded(version, in_buckets=version.buckets is not None)
         older = list(version.changes.items())
         recent = [older.pop()]
         while older and older[-1][1] < CHANGE_SIZE_RATIO * sum(size for _, size in recent):
             recent.insert(0, older.pop())
         if len(recent) == 1:
             return version
-        combined = self._write(self._latest_changes(replace(version, changes=dict(recent))))
+        combined = self._write(self._changes(replace(version, changes=dict(recent))))
         return replace(version, changes=dict(older) | combined)
 
-    def _write(self, rows: DataFrame, buckets: int | None = None) -> dict[str, int]:
+    def _folded(self, version: Version, in_buckets: bool) -> Version:
+        buckets = bucket_count(sum((version.base | version.changes).values())) if in_buckets else None
+        rows = self._rows(version, lambda part: part.repartition(buckets, version.key) if buckets else part)
+        return replace(version, base=self._write(rows, version.key, buckets), buckets=buckets, changes={})
+
+    def _write(self, rows: DataFrame, key: str | None = None, buckets: int | None = None) -> dict[str, int]:
         folder = uuid.uuid4().hex
         path = self._data_path(folder)
         if buckets:
-            rows.write.bucketBy(buckets, self.key).saveAsTable(_catalog_name(folder), format="parquet", path=path)
+            write_buckets(rows, path, key, buckets)
         else:
             rows.write.parquet(path)
         return {folder: self._files.size(path)}
 
-    def _scan(self, schema: dict[str, Any], *folders: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*map(self._data_path, folders))
-
-    def _scan_changes(self, version: Version, *folders: str) -> DataFrame:
-        return self._scan(StructType.fromJson(version.schema).add(_REMOVED, "boolean").jsonValue(), *folders)
-
-    def _scan_buckets(self, version: Version) -> DataFrame:
-        """Spark knows about buckets only through its catalog, so the folder is declared as an external table."""
-        (folder,) = version.base
-        name, location = _catalog_name(folder), self._data_path(folder).replace("'", r"\'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({StructType.fromJson(version.schema).toDDL()}) USING parquet "
-            f"CLUSTERED BY ({version.key}) INTO {version.buckets} BUCKETS LOCATION '{location}'"
-        )
-        return self.spark.table(name)
+    def _scan(self, version: Version, *folders: str) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*map(self._data_path, folders))
 
     def _data_path(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
-
-
-def _bucket_count(size: int) -> int | None:
-    """A power of two, so that it changes only when the table doubles; None for a table too small to gain."""
-    count = 2 ** math.ceil(math.log2(max(size / BYTES_PER_BUCKET, 1)))
-    return min(count, MAX_BUCKETS) if count >= MIN_BUCKETS else None
-
-
-def _catalog_name(folder: str) -> str:
-    return f"tillmark_{folder}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.sources.extracts import load_lines, read_lines
+from tillmark.sources.extracts import create_tables, load_lines, read_lines
 from tillmark.sources.schemas import Source
 from tillmark.sources.tables import Step
 from tillmark.sources.warehouse import Warehouse
@@ -19,4 +19,5 @@ def ingest_extracts(
         load_lines(lines, source, warehouse, step)
 
     lines = read_lines(file_reader(warehouse.spark, files_per_batch), folder)
+    create_tables(lines, source, warehouse)
     return start(f"ingest_{source.name}", lines, warehouse, load, every)

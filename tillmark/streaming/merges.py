@@ -4,13 +4,13 @@ Each stored row remembers its ``batch_no`` and yields only to a higher one. That
 micro-batch harmless, and a delivery that arrives out of order as well.
 """
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmark.functions import utc
 from tillmark.functions.logic import any_of
+from tillmark.operators.joins import key_set
 from tillmark.operators.merge import latest_per_key, newer_than
 from tillmark.plans.catalog import Track
 from tillmark.plans.models import enriched_rows
@@ -41,7 +41,11 @@ def upsert_source(
     table = current_table(warehouse, source)
     if not table.exists():
         table.replace(initial.withColumn(BATCH, F.lit(None).cast("int")))
-    return start(f"upsert_{source.name}", updates, warehouse, lambda batch, step: _merge_newest(table, batch, step), every)
+
+    def process(batch: DataFrame, step: Step) -> None:
+        table.merge(newer_than(latest_per_key(batch, source.key), table.read_matching(batch), source.key), step)
+
+    return start(f"upsert_{source.name}", updates, warehouse, process, every)
 
 
 def enrich_sales(
@@ -55,19 +59,14 @@ def enrich_sales(
     flags = [missing_flag(lookup) for lookup in track.required]
 
     def process(batch: DataFrame, step: Step) -> None:
-        resolved, now = lookups.resolve(*track.required, sales=batch), datetime.now(timezone.utc)
-        valid = enriched_rows(track, resolved, now, also=[BATCH])
+        resolved = lookups.resolve_updates(batch, *track.required, columns=track.attributes)
+        valid = latest_per_key(enriched_rows(track, resolved, utc.now(), also=[BATCH]), SALES.key)
+        if enriched.exists():
+            valid = newer_than(valid, enriched.read_matching(batch), SALES.key)
         parked = resolved.where(any_of(flags)).selectExpr(*SALES.columns, BATCH, *flags).distinct()
         if set_aside.exists():
-            seen = set_aside.read().join(batch.select(SALES.key).distinct(), SALES.key, "left_semi")
+            seen = set_aside.read().join(key_set(batch, SALES.key), SALES.key, "left_semi")
             parked = parked.join(seen.select(SALES.key, BATCH), [SALES.key, BATCH], "left_anti").select(parked.columns)
-        together(warehouse.spark, lambda: _merge_newest(enriched, valid, step), lambda: set_aside.append(parked, step))
+        together(warehouse.spark, lambda: enriched.merge(valid, step), lambda: set_aside.append(parked, step))
 
     return start(f"enrich_{track.lookup.name}_sales", updates, warehouse, process, every)
-
-
-def _merge_newest(table: Table, versions: DataFrame, step: Step) -> None:
-    newest = latest_per_key(versions, table.key)
-    if table.exists():
-        newest = newer_than(newest, table.read(keys=versions.select(table.key).distinct()), table.key)
-    table.merge(newest, step)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.operators.joins import left_join_lookup
+from tillmark.operators.joins import left_join_lookup, semi_join_lookup
 from tillmark.sources.schemas import BATCH, CUSTOMER, SALES
 from tillmark.sources.scratch import Scratch
 from tillmark.sources.tables import Step, Table
@@ -17,8 +17,13 @@ from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming.runner import LAYER, start
 
 
-def parking_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(LAYER, "waiting_sales", SALES.key, "Streamed sales that have ever lacked their customer.")
+def read_parked_sales(warehouse: Warehouse) -> DataFrame:
+    """The streamed sales that have ever had to wait for their customer.
+
+    A row has the sale's latest ``customer_id``, the first delivery after which it was missing, and the
+    delivery that resolved it, if it ``is_resolved``.
+    """
+    return _states_table(warehouse).read().where("parked_batch_no IS NOT NULL")
 
 
 def hold_and_release(
@@ -28,12 +33,8 @@ def hold_and_release(
     warehouse: Warehouse,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep :func:`parking_table` current. ``customers`` are those known from the start; waiting never expires.
-
-    A row has the sale's latest ``customer_id``, the first delivery after which it was missing, and the
-    delivery that resolved it, if it ``is_resolved``.
-    """
-    parking = parking_table(warehouse)
+    """Keep :func:`read_parked_sales` current. ``customers`` are those known from the start; waiting never expires."""
+    states = _states_table(warehouse)
     events = warehouse.table(LAYER, "waiting_events", description="Versions of sales, and arrivals of new customers.")
     initially_known = customers.selectExpr(CUSTOMER.key, "true AS is_known")
 
@@ -46,10 +47,7 @@ def hold_and_release(
         with Scratch(batch.sparkSession, "waiting-sales") as scratch:
             touched = scratch.save(_touched_sales(batch, versions))
             their_versions = scratch.save(versions.join(touched, SALES.key, "left_semi").distinct())
-            states = parking_states(their_versions, arrivals)
-            parking.merge(
-                states.where("parked_batch_no IS NOT NULL"), step, remove=states.where("parked_batch_no IS NULL")
-            )
+            states.merge(parking_states(their_versions, arrivals), step)
 
     both = sales_updates.select(SALES.key, CUSTOMER.key, BATCH).unionByName(
         customer_updates.select(CUSTOMER.key, BATCH), allowMissingColumns=True
@@ -57,11 +55,15 @@ def hold_and_release(
     return start("waiting_sales", both, warehouse, process, every)
 
 
+def _states_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(LAYER, "waiting_sales", SALES.key, "Streamed sales that have ever named a new customer.")
+
+
 def _touched_sales(batch: DataFrame, versions: DataFrame) -> DataFrame:
     """The sales in the micro-batch, and those with a version that waited for a customer in it."""
-    arrived = batch.where("sales_id IS NULL").selectExpr(CUSTOMER.key, "true AS has_arrived").distinct()
-    waiting = left_join_lookup(versions.where("is_new_customer"), arrived, CUSTOMER.key, SALES.key)
-    return waiting.where("has_arrived").select(SALES.key).union(batch.select(SALES.key).dropna()).distinct()
+    arrived = batch.where("sales_id IS NULL").select(CUSTOMER.key).distinct()
+    released = semi_join_lookup(versions.where("is_new_customer"), arrived, CUSTOMER.key, SALES.key)
+    return released.select(SALES.key).union(batch.select(SALES.key).dropna()).distinct()
 
 
 def parking_states(versions: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def quarantine_table(warehouse: Warehouse) -> Table:
 
 
 def screen_sales(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each delivered row to one of the two tables; a quarantined one with ``null_columns`` and ``broken_rules``."""
+    """Append each delivered row to one of the two tables; the quarantine adds ``null_columns`` and ``broken_rules``."""
     passed, quarantine = passed_table(warehouse), quarantine_table(warehouse)
     nulls = {name: F.isnull(name) for name in SALES.columns}
     rules = {name: F.expr(condition) for name, condition in SALE_RULES.items()}
@@ -53,5 +53,7 @@ def screening_tally(warehouse: Warehouse) -> DataFrame:
             F.expr("count_if(breaks_rules) AS rows_breaking_rules"),
             F.expr("count_if(has_nulls OR breaks_rules) AS rows_quarantined"),
         )
-        .selectExpr("*", "rows_read - rows_quarantined AS rows_passed", "if(rows_quarantined = 0, 'PASS', 'FAIL') AS status")
+        .selectExpr(
+            "*", "rows_read - rows_quarantined AS rows_passed", "if(rows_quarantined = 0, 'PASS', 'FAIL') AS status"
+        )
     )

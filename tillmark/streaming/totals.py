@@ -6,50 +6,54 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.functions import money, utc
 from tillmark.operators.merge import latest_per_key
-from tillmark.plans.snapshot import Snapshot
-from tillmark.sources.schemas import BATCH, CUSTOMER, PRODUCT, SALES, STAMP
+from tillmark.plans.snapshot import LOOKUPS, Snapshot
+from tillmark.sources.schemas import BATCH, PRODUCT, SALES, STAMP
 from tillmark.sources.scratch import Scratch
 from tillmark.sources.tables import Step, Table
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming.runner import LAYER, start, state_on_disk
 
 
-def product_totals_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(LAYER, "product_totals", PRODUCT.key, "Running totals over each sale's latest version.")
-
-
 def total_by_product(
     updates: DataFrame, snapshot: Snapshot, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`product_totals_table` current, starting from the snapshot's sales.
+    """Keep :func:`read_product_totals` current, starting from the snapshot's sales.
 
     A sale counts in its latest version, if the snapshot knows its customer and its product. A second
     table remembers what each sale contributes, so that a correction can withdraw the earlier share.
     """
-    totals = product_totals_table(warehouse)
+    totals = _product_totals_table(warehouse)
     shares = warehouse.table(LAYER, "sale_shares", SALES.key, "What each sale contributes to the product totals.")
     if not totals.exists():
-        initial = snapshot.known_sales(CUSTOMER, PRODUCT).withColumn(BATCH, F.lit(None).cast("int"))
+        initial = snapshot.known_sales(*LOOKUPS).withColumn(BATCH, F.lit(None).cast("int"))
         totals.replace(_sum_up(_signed(shares.replace(_shares(initial)), 1)))
 
     def process(batch: DataFrame, step: Step) -> None:
         with Scratch(batch.sparkSession, "product-totals") as scratch:
-            arrived = _shares(latest_per_key(snapshot.resolve(CUSTOMER, PRODUCT, sales=batch), SALES.key))
-            stored = shares.read(keys=batch.select(SALES.key).distinct())
+            arrived = _shares(latest_per_key(snapshot.resolve_updates(batch, *LOOKUPS), SALES.key))
+            stored = shares.read_matching(batch)
             pairs = scratch.save(
                 arrived.join(stored.selectExpr(SALES.key, "struct(*) AS earlier"), SALES.key, "left").where(
                     f"earlier.{BATCH} IS NULL OR earlier.{BATCH} < {BATCH}"
                 )
             )
             moves = _signed(pairs, 1).unionByName(_signed(pairs.select("earlier.*"), -1))
-            updated = _sum_up(moves.unionByName(totals.read(keys=moves.select(PRODUCT.key).distinct())))
             # The totals go first: a replay finds their step taken, and still sees the earlier shares.
-            totals.merge(updated.where("total_orders > 0"), step, remove=updated.where("total_orders = 0"))
+            totals.merge(_sum_up(moves.unionByName(totals.read_matching(moves))), step)
             shares.merge(pairs.drop("earlier"), step)
 
     return start("product_totals", updates, warehouse, process, every)
 
 
+def read_product_totals(warehouse: Warehouse) -> DataFrame:
+    """The stored totals of the products that have sales now."""
+    return _product_totals_table(warehouse).read().where("total_orders > 0")
+
+
+def _product_totals_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(LAYER, "product_totals", PRODUCT.key, "Running totals over each sale's latest version.")
+
+
 def _shares(resolved: DataFrame) -> DataFrame:
     """What each sale adds to which product; to none, if it lacks a lookup."""
     return resolved.select(
