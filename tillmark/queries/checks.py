@@ -13,7 +13,7 @@ from tillmark.plans.build import build
 from tillmark.plans.catalog import BY_CUSTOMER, BY_PRODUCT, CUSTOMER_PARKING, STAGING_VIEWS, TABLES, TRACKS, Track
 from tillmark.plans.relations import open_relations
 from tillmark.plans.suite import select_checks
-from tillmark.queries.dataset import FIRST_RUN, QUARTER_RUN, QUARTER_WINDOWS, Dataset
+from tillmark.queries.dataset import FIRST_RUN, FOLLOW_UP_RUN, QUARTER_RUN, QUARTER_WINDOWS, Dataset
 from tillmark.session import concurrently, together
 from tillmark.sources.schemas import CHANGING_SOURCES, CUSTOMER, PRODUCT, SALES, SOURCES
 
