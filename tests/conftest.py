@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import odd_retailer
+from tests.support.sessions import FOREIGN, NO_BROADCAST
 from tillmark.session import session_builder
 from tillmark.sources.warehouse import Warehouse
 
@@ -34,6 +36,11 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    return str(odd_retailer.write(tmp_path_factory.mktemp("odd")))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), "test")
@@ -55,12 +62,11 @@ def configure(spark):
 
 @pytest.fixture
 def no_broadcast(configure):
-    """Treat every table as too large to broadcast."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for setting in NO_BROADCAST.items():
+        configure(*setting)
 
 
 @pytest.fixture
 def foreign_session(configure):
-    """A session far from UTC, with summer time, in which a plain cast turns a bad value into null."""
-    configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    configure("spark.sql.ansi.enabled", "false")
+    for setting in FOREIGN.items():
+        configure(*setting)

@@ -1,12 +1,5 @@
 import pytest
 
-from tests.support import odd_retailer
-
-
-@pytest.fixture(scope="session")
-def odd_folder(tmp_path_factory):
-    return str(odd_retailer.write(tmp_path_factory.mktemp("odd")))
-
 
 @pytest.fixture(params=["usual", "odd"])
 def data_dir(request, data_root):

@@ -129,3 +129,15 @@ def test_a_large_table_is_bucketed_so_that_reads_shuffle_only_its_changes(spark,
     assert table.version().buckets and table.version().changes
     assert plan_of(stored).count("Exchange hashpartitioning") == 1
     assert keyed(stored, "text") == FIRST_ROWS | {1: "second", 2: "third", 5000: "new"}
+
+
+def test_many_appends_do_not_pile_up_folders(monkeypatch, warehouse, rows):
+    monkeypatch.setattr("tillmark.sources.tables.MAX_APPENDED_FOLDERS", 3)
+    log = warehouse.table("layer", "log")
+    log.append(rows({key: f"first {key}" for key in range(10_000)}))
+    (large_folder,) = log.version().base
+    for key in range(10_000, 10_006):
+        log.append(rows({key: "x"}))
+
+    assert len(log.version().base) <= 3 and large_folder in log.version().base
+    assert ids(log.read()) == list(range(10_006))

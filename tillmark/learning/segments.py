@@ -24,10 +24,11 @@ def segment_customers(summary: DataFrame, as_of: date, scratch: Scratch, segment
         .dropna()
     )
     logs = [F.expr(f"log1p(greatest({name}, 0))") for name in FEATURES]
-    count, *scales = customers.agg(F.count("*"), *(F.struct(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
-    if count == 0:
+    scales = customers.agg(*(F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in logs)).first()
+    standardized = [(x - mean) / deviation for x, (mean, deviation) in zip(logs, scales) if deviation]
+    if not standardized:
+        # No feature varies, and k-means needs at least two different points.
         return customers.withColumn("segment", F.lit(0))
-    standardized = ((x - mean) / (deviation or 1.0) for x, (mean, deviation) in zip(logs, scales))
     points = customers.withColumn("point", array_to_vector(F.array(*standardized)))
     kmeans = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, featuresCol="point", predictionCol="segment")
     return kmeans.fit(points).transform(points).drop("point")

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillmark.functions import money
 from tillmark.functions.id_blocks import bit_of, block_of
@@ -43,19 +44,23 @@ def row_differences(
 def profile(rows: DataFrame, key: str, sums: Sequence[str] = (), ignore: Sequence[str] = ()) -> DataFrame:
     """``metric`` and ``value``: the row count, the distinct keys, the ``sums`` and each column's nulls.
 
-    The distinct keys are counted apart, so that only the key column is shuffled.
+    All come from one scan. They are taken per block of ids, or per key if that is no number, and then added up.
     """
+    quoted = f"`{key}`"
+    is_number = isinstance(rows.schema[key].dataType, IntegralType)
+    block, bit = (block_of(quoted), bit_of(quoted)) if is_number else (quoted, f"int({quoted} IS NOT NULL)")
     metrics = {
         "row_count": "count(*)",
-        **{f"sum_{name}": f"coalesce(sum(`{name}`), 0)" for name in sums},
+        "distinct_keys": f"bit_count(bit_or({bit}))",
+        **{f"sum_{name}": f"sum(`{name}`)" for name in sums},
         **{f"nulls_{name}": f"count_if(`{name}` IS NULL)" for name in rows.columns if name not in ignore},
     }
-
-    def measured(aggregates: dict[str, str]) -> DataFrame:
-        wide = rows.selectExpr(*(f"cast({sql} AS {money.REPORT_AMOUNT}) AS `{n}`" for n, sql in aggregates.items()))
-        return wide.unpivot([], None, "metric", "value")
-
-    return measured(metrics).unionByName(measured({"distinct_keys": f"count(DISTINCT `{key}`)"}))
+    return (
+        rows.groupBy(F.expr(block))
+        .agg(*(F.expr(sql).alias(name) for name, sql in metrics.items()))
+        .selectExpr(*(f"cast(coalesce(sum(`{name}`), 0) AS {money.REPORT_AMOUNT}) AS `{name}`" for name in metrics))
+        .unpivot([], None, "metric", "value")
+    )
 
 
 def profile_differences(

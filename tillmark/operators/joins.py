@@ -53,17 +53,19 @@ class LookupJoiner:
         self._profiling = threading.Lock()
 
     def left_join(self, rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-        """Every row, with the columns of the lookup row that has its key; nulls where there is none.
+        """Every row, followed by the columns of the lookup row that has its key; nulls where there is none.
 
         A lookup within the broadcast limit is broadcast; facts within it, such as a micro-batch, first
         cut the lookup down to their keys. Otherwise the rows of each hot key are dealt out over several
         tasks, and only the lookup rows of these keys are repeated to meet them.
         """
         if fits_broadcast(lookup):
-            return rows.join(F.broadcast(lookup), key, "left")
-        if fits_broadcast(self._facts):
-            return rows.join(lookup.join(key_set(self._facts, key), key, "left_semi"), key, "left")
-        return self._salted_join(rows, lookup, key)
+            joined = rows.join(F.broadcast(lookup), key, "left")
+        elif fits_broadcast(self._facts):
+            joined = rows.join(lookup.join(key_set(self._facts, key), key, "left_semi"), key, "left")
+        else:
+            joined = self._salted_join(rows, lookup, key)
+        return joined.selectExpr(*dict.fromkeys((*rows.columns, *lookup.columns)))
 
     def hot_keys(self, key: str) -> dict[object, int]:
         """The keys that would overload a task, each with the number of slices it needs.
@@ -110,13 +112,13 @@ def left_join_lookup(facts: DataFrame, lookup: DataFrame, key: str, *spread_by:
 def semi_join_lookup(facts: DataFrame, lookup: DataFrame, key: str, *spread_by: str) -> DataFrame:
     """The facts whose key is in the lookup, which holds each key once."""
     found = lookup.selectExpr(key, f"true AS {_FOUND}")
-    return left_join_lookup(facts, found, key, *spread_by).where(_FOUND).selectExpr(*facts.columns)
+    return left_join_lookup(facts, found, key, *spread_by).where(_FOUND).drop(_FOUND)
 
 
 def anti_join_lookup(facts: DataFrame, lookup: DataFrame, key: str, *spread_by: str) -> DataFrame:
     """The facts whose key is null or not in the lookup, which holds each key once."""
     found = lookup.selectExpr(key, f"true AS {_FOUND}")
-    return left_join_lookup(facts, found, key, *spread_by).where(F.isnull(_FOUND)).selectExpr(*facts.columns)
+    return left_join_lookup(facts, found, key, *spread_by).where(F.isnull(_FOUND)).drop(_FOUND)
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

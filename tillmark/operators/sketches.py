@@ -24,7 +24,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """
     names = rows.columns
     partial = _merge_groups(rows).agg(
-        F.expr("count(*) AS all_rows"),
+        F.expr("count(_merge_group) AS all_rows"),
         *(F.expr(f"count(`{name}`) AS filled_{n}") for n, name in enumerate(names)),
         *(
             F.expr(f"theta_sketch_agg(if(`{name}` IS NULL, NULL, xxhash64(`{name}`)), {DISTINCT_SKETCH_BITS})").alias(
@@ -36,8 +36,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr("coalesce(sum(all_rows), 0) AS row_count"),
-            F.expr(f"coalesce(sum(all_rows - filled_{n}), 0) AS null_count"),
+            F.expr("sum(all_rows) AS row_count"),
+            F.expr(f"sum(all_rows - filled_{n}) AS null_count"),
             F.expr(f"theta_sketch_estimate(theta_union_agg(sketch_{n}, {DISTINCT_SKETCH_BITS})) AS distinct_estimate"),
         )
         for n, name in enumerate(names)
@@ -49,7 +49,7 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     """``column_name``, ``key_value`` and ``rows_estimate`` of the non-null values in over ``share`` of the rows."""
     most_possible = int(1 / share) + 1
     partial = _merge_groups(rows).agg(
-        F.expr("count(*) AS all_rows"),
+        F.expr("count(_merge_group) AS all_rows"),
         *(F.expr(f"approx_top_k_accumulate(`{name}`, {TRACKED_VALUES}) AS `{name}`") for name in columns),
     )
     merged = partial.selectExpr(
@@ -68,4 +68,7 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
 
 
 def _merge_groups(rows: DataFrame) -> GroupedData:
-    return rows.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_merge_group")
+    """The rows by ``_merge_group``, plus one row of nulls: merging fails where there is no sketch at all."""
+    grouped = rows.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
+    nulls = rows.sparkSession.sql("SELECT int(NULL) AS _merge_group")
+    return grouped.unionByName(nulls, allowMissingColumns=True).groupBy("_merge_group")

@@ -10,6 +10,9 @@ from tillmark.functions.logic import any_of
 
 MEASURES = ("total_orders", "total_quantity", "total_sales_amount", "first_sale_date", "last_sale_date")
 
+# The columns of enriched sales that the measures are taken from.
+MEASURED_COLUMNS = ("sales_id", "sales_date", "quantity", "sales_amount")
+
 
 def measures(amount_type: str = money.SUMMARY_AMOUNT, ids_may_repeat: bool = False) -> list[Column]:
     """The aggregates named in ``MEASURES``. An order is a distinct ``sales_id``.

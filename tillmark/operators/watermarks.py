@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions import utc
@@ -94,29 +94,25 @@ def pending_rows(control: DataFrame, sources: SourceRows) -> DataFrame:
     Rows are counted per hour, and per stamp only in the hours that hold a watermark. Running totals
     over these counts answer for all watermarks in one scan, without pairing rows with watermarks.
     """
-    hour = F.expr(f"struct(source_name, unix_micros(stamp) div {utc.MICROS_PER_HOUR} AS number) AS hour")
-    marks = control.selectExpr("source_name", f"{WATERMARK} AS stamp").dropna().select(hour, "stamp")
+    columns = "source_name", f"unix_micros(stamp) div {utc.MICROS_PER_HOUR} AS hour", "stamp"
+    marks = control.withColumnRenamed(WATERMARK, "stamp").selectExpr(*columns).dropna()
     stamps = stack({name: rows.selectExpr(f"{STAMP} AS stamp") for name, rows in sources.items()}, "source_name")
     marked_hours = marks.selectExpr("hour", "true AS is_marked").distinct()
-    rows = left_join_lookup(stamps.dropna().select(hour, "stamp"), marked_hours, "hour", "stamp")
+    rows = left_join_lookup(stamps.dropna().selectExpr(*columns), marked_hours, "hour", "stamp")
     counts = (
-        rows.selectExpr("hour", "if(is_marked, stamp, NULL) AS stamp", "1L AS n", "false AS is_mark")
-        .unionByName(marks.selectExpr("hour", "stamp", "0L AS n", "true AS is_mark"))
-        .groupBy("hour", "stamp")
+        rows.selectExpr("source_name", "hour", "if(is_marked, stamp, NULL) AS stamp", "1L AS n", "false AS is_mark")
+        .unionByName(marks.selectExpr("*", "0L AS n", "true AS is_mark"))
+        .groupBy("source_name", "hour", "stamp")
         .agg(F.sum("n").alias("n"), F.max("is_mark").alias("is_mark"))
     )
 
-    def later(window: WindowSpec) -> Column:
-        return F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    same_hour = counts.withColumn("in_same_hour", later(Window.partitionBy("hour").orderBy(F.desc("stamp"))))
-    later_hours = (
-        counts.groupBy("hour")
-        .agg(F.sum("n").alias("n"))
-        .select("hour", later(Window.partitionBy("hour.source_name").orderBy(F.desc("hour.number"))).alias("in_later"))
-    )
+    latest_first = Window.partitionBy("source_name", "hour").orderBy(F.desc("stamp"))
+    later_hours = Window.partitionBy("source_name").orderBy(F.desc("hour")).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        same_hour.where("is_mark")
-        .join(later_hours, "hour")
-        .selectExpr("hour.source_name", "stamp AS watermark_start", "in_same_hour + in_later AS pending_rows")
+        counts.withColumn("rest_of_hour", F.sum("n").over(latest_first))
+        .withColumn("whole_hour", F.when(F.lead("n").over(latest_first).isNull(), F.col("rest_of_hour")))
+        .where("is_mark OR whole_hour IS NOT NULL")
+        .withColumn("in_later_hours", F.coalesce(F.sum("whole_hour").over(later_hours), F.lit(0)))
+        .where("is_mark")
+        .selectExpr("source_name", "stamp AS watermark_start", "rest_of_hour - n + in_later_hours AS pending_rows")
     )

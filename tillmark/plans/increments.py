@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.logic import any_of, holds
 from tillmark.operators.changes import Windows, changed_keys, unknown_keys
 from tillmark.operators.frames import union_all
-from tillmark.operators.joins import semi_join_lookup
+from tillmark.operators.joins import fits_broadcast, semi_join_lookup
 from tillmark.plans.snapshot import LOOKUPS, Snapshot
 from tillmark.session import concurrently
 from tillmark.sources.schemas import SALES, Source
@@ -21,31 +21,33 @@ Parking = Mapping[Source, DataFrame]
 def sales_to_revisit(snapshot: Snapshot, windows: Windows, parking: Parking, scratch: Scratch) -> DataFrame:
     """The sales that changed, name a changed lookup row, lack a lookup in ``parking``, or were parked before.
 
-    Only the sources in ``windows`` can change. The ids to look out for are saved first, so that their size
-    is known. While they fit a broadcast, the sales are filtered without a shuffle, however large the lookups are.
+    Only the sources in ``windows`` can change. A small lookup is asked which ids are in order. Of a large
+    one, the few ids that aren't are saved first, so that their size is known. While these fit a broadcast,
+    the sales are filtered in one scan without a shuffle, however large the lookups are.
     """
     sales = snapshot.staged(SALES)
     lookups = [lookup for lookup in LOOKUPS if lookup.name in windows or lookup in parking]
 
-    def watched_ids(lookup: Source) -> DataFrame:
-        rows, ids = snapshot.staged(lookup), []
-        if lookup.name in windows:
-            ids.append(changed_keys(rows, lookup.key, windows[lookup.name]))
+    def screen(lookup: Source) -> tuple[DataFrame, str]:
+        """Flagged ids to join to the sales, and the condition that then picks a sale."""
+        rows, key, flag = snapshot.staged(lookup), lookup.key, f"_{lookup.name}_listed"
+        is_changed = windows[lookup.name].contains() if lookup.name in windows else F.lit(False)
+        in_order = rows.where(~holds(is_changed)).selectExpr(key, f"true AS {flag}")
+        if fits_broadcast(in_order):
+            return in_order, f"{flag} IS NULL"
+        watched = rows.where(is_changed).select(key)
         if lookup in parking:
-            ids.append(unknown_keys(sales, rows, lookup.key))
-        return scratch.save(union_all(ids).hint("rebalance"))
+            watched = watched.union(unknown_keys(sales, rows, key))
+        return scratch.save(watched.hint("rebalance")).withColumn(flag, F.lit(True)), f"{flag} OR {key} IS NULL"
 
-    flagged, reasons = sales, [F.isnull(lookup.key) for lookup in parking]
-    if SALES.name in windows:
-        reasons.append(windows[SALES.name].contains())
+    flagged, reasons = sales, [windows[SALES.name].contains()] if SALES.name in windows else []
     if parking:
-        parked = union_all(table.selectExpr(SALES.key, "true AS was_parked") for table in parking.values())
+        parked = union_all(table.selectExpr(SALES.key, "true AS _was_parked") for table in parking.values())
         flagged = flagged.join(parked.distinct(), SALES.key, "left")
-        reasons.append("was_parked")
-    for lookup, ids in zip(lookups, concurrently(sales.sparkSession, watched_ids, lookups)):
-        flag = f"has_watched_{lookup.name}"
-        flagged = snapshot.joiner.left_join(flagged, ids.withColumn(flag, F.lit(True)), lookup.key)
-        reasons.append(flag)
+        reasons.append("_was_parked")
+    for lookup, (ids, reason) in zip(lookups, concurrently(sales.sparkSession, screen, lookups)):
+        flagged = snapshot.joiner.left_join(flagged, ids, lookup.key)
+        reasons.append(reason)
     return flagged.where(any_of(reasons)).selectExpr(*SALES.columns)
 
 

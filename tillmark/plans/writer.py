@@ -42,19 +42,22 @@ class TableWriter:
     def resolve(self, snapshot: Snapshot, scratch: Scratch) -> dict[Model, DataFrame]:
         """For each parking and enriched table, the sales to make it from, joined to the lookups it needs.
 
-        Broadcast joins are cheap enough to repeat for each table. Joins that shuffle are done once for
-        all tables and, in an incremental run, only for the sales that can matter.
+        An incremental run first picks out the sales that can matter, and joins only these, once for all
+        tables. A run over all sales also joins once, unless the lookups can be broadcast: repeating such
+        joins for each table costs less than saving their result.
         """
         columns = {name for model in self._per_sale for name in self._lookup_columns(model)}
         lookups = [lookup for lookup in LOOKUPS if any(lookup in _lookups_of(model) for model in self._per_sale)]
-        if all(fits_broadcast(snapshot.lookup(lookup, columns)) for lookup in lookups):
+        is_incremental, is_shared = self._merging == self._per_sale, len(self._per_sale) > 1
+        is_cheap = all(fits_broadcast(snapshot.lookup(lookup, columns)) for lookup in lookups)
+        if is_cheap and not (is_incremental and is_shared):
             return {m: snapshot.resolve(*_lookups_of(m), columns=self._lookup_columns(m)) for m in self._per_sale}
         sales = snapshot.staged(SALES)
-        if self._merging == self._per_sale:
+        if is_incremental:
             parking = {track.lookup: self._parked(track) for track in TRACKS if track.parking in self._merging}
             sales = sales_to_revisit(snapshot, self._windows, parking, scratch)
         resolved = snapshot.resolve(*lookups, columns=columns, part=sales)
-        return dict.fromkeys(self._per_sale, scratch.save(resolved) if len(self._per_sale) > 1 else resolved)
+        return dict.fromkeys(self._per_sale, scratch.save(resolved) if is_shared else resolved)
 
     def draft(self, model: Model, resolved: DataFrame) -> Write:
         """Write a parking or enriched table from what :meth:`resolve` gave for it."""

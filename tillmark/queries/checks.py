@@ -7,7 +7,7 @@ from tillmark.functions import utc
 from tillmark.operators.checks import AcceptedValues, Check, Relationship, Unique
 from tillmark.operators.compare import profile_differences, row_differences
 from tillmark.operators.frames import from_records, stack, union_all
-from tillmark.operators.summaries import summary_mismatches
+from tillmark.operators.summaries import MEASURED_COLUMNS, summary_mismatches
 from tillmark.plans import audit
 from tillmark.plans.build import build
 from tillmark.plans.catalog import BY_CUSTOMER, BY_PRODUCT, CUSTOMER_PARKING, STAGING_VIEWS, TABLES, TRACKS, Track
@@ -155,4 +155,5 @@ def _broken_rules(check_name: str, rows: DataFrame) -> DataFrame:
 
 
 def _outdated_summary(data: Dataset, track: Track) -> DataFrame:
-    return summary_mismatches(data.first_summary(track), data.merged_sales(track), track.lookup.key)
+    key = track.lookup.key
+    return summary_mismatches(data.first_summary(track), data.merged_sales(track, (key, *MEASURED_COLUMNS)), key)

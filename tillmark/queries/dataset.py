@@ -5,7 +5,7 @@ deliveries since then in ``sales_updates``, ``customer_updates`` and ``product_u
 parking table ``prior_parked_sales``; and the control table ``source_watermarks``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 from functools import cached_property
 
@@ -99,9 +99,10 @@ class Dataset:
         """The enriched sales that the quarter's run merges."""
         return enriched_from_sources(track, self.current, QUARTER_RUN, QUARTER_WINDOWS)
 
-    def merged_sales(self, track: Track) -> DataFrame:
-        """The enriched sales as the first run and the quarter's run leave them."""
-        return upsert(self.first_sales(track), self.scratch.save(self.quarter_changes(track)), SALES.key)
+    def merged_sales(self, track: Track, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """The enriched sales as the first run and the quarter's run leave them, or only these ``columns``."""
+        changes = self.scratch.save(self.quarter_changes(track).selectExpr(*columns))
+        return upsert(self.first_sales(track).selectExpr(*columns), changes, SALES.key)
 
     def rebuilt_sales(self, track: Track) -> DataFrame:
         """The enriched sales that a full refresh would give instead."""

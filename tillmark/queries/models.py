@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.functions.logic import any_of
 from tillmark.operators.frames import stack
+from tillmark.operators.joins import key_set
 from tillmark.operators.merge import apply_updates
 from tillmark.plans import catalog, models
-from tillmark.plans.catalog import BY_CUSTOMER, BY_PRODUCT, TRACKS, Model, Track
+from tillmark.plans.catalog import BY_CUSTOMER, BY_PRODUCT, Model, Track
 from tillmark.plans.increments import affected_routes
 from tillmark.plans.maintenance import backfill, outcomes, refresh_touched_summary
 from tillmark.plans.relations import offer_view
-from tillmark.plans.snapshot import Snapshot
+from tillmark.plans.snapshot import Snapshot, missing_flag
 from tillmark.plans.writer import write_table
 from tillmark.queries.dataset import (
     BACKFILL_WINDOWS,
@@ -109,13 +111,16 @@ def affected_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def affected_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that the product enrichment must revisit, and by which of its five routes."""
     data = Dataset(spark, data_dir)
+    ids, flags = [source.key for source in CHANGING_SOURCES], [missing_flag(lookup) for lookup in BY_PRODUCT.required]
+    incomplete = data.scratch.save(data.initial.resolve(*BY_PRODUCT.required).where(any_of(flags)).select(*ids, *flags))
 
-    def parking(track: Track) -> DataFrame:
-        """The sales that the first run parked, with the current values that the next parking merge gives them."""
-        parked = models.parking_rows(track, data.initial.resolve(track.lookup), FIRST_RUN)
-        return data.current.staged(SALES).join(parked.select(SALES.key), SALES.key, "left_semi")
+    def parking(lookup: Source) -> DataFrame:
+        """The sales that the first run parked, with the current ids that the next parking merge gives them."""
+        parked = incomplete.where(missing_flag(lookup)).select(*ids)
+        their_updates = data.updates(SALES).select(*ids, BATCH).join(key_set(parked, SALES.key), SALES.key, "left_semi")
+        return apply_updates(parked, their_updates, SALES.key)
 
-    return affected_routes(data.current, QUARTER_WINDOWS, {track.lookup: parking(track) for track in TRACKS})
+    return affected_routes(data.current, QUARTER_WINDOWS, {lookup: parking(lookup) for lookup in BY_PRODUCT.required})
 
 
 def customer_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:

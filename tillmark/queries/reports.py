@@ -34,7 +34,7 @@ def stale_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current sale and its amount by month: loaded into the customer sales, outdated, parked or missed."""
     data = Dataset(spark, data_dir)
-    return loads.reconciliation(BY_CUSTOMER, data.merged_sales(BY_CUSTOMER), data.current)
+    return loads.reconciliation(BY_CUSTOMER, data.merged_sales(BY_CUSTOMER, (SALES.key, "sales_amount")), data.current)
 
 
 def parking_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

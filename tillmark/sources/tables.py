@@ -21,11 +21,11 @@ from tillmark.sources.buckets import bucket_count, read_buckets, write_buckets
 from tillmark.sources.files import FileSystem, Journal
 from tillmark.sources.glossary import described
 
-# Merged rows stay in change folders beside the base until they reach this share of its size.
-MAX_CHANGE_SHARE = 0.5
+# A folder is combined with the later ones unless it is this many times as large as they are together.
+SIZE_RATIO = 4
 
-# A change folder is combined with the later ones unless it is this many times as large as they are.
-CHANGE_SIZE_RATIO = 4
+# Appended folders cost a reader little, so they are combined only beyond this number.
+MAX_APPENDED_FOLDERS = 32
 
 
 class Step(NamedTuple):
@@ -126,9 +126,14 @@ class Table:
         old = self.version()
         if self.key or old.key:
             raise SchemaError(f"{self.path} has a key; merge into it instead of appending")
-        if not old.includes(step):
-            rows = self._fitting(old, rows)
-            self.publish(replace(old, schema=rows.schema.jsonValue(), base=old.base | self._write(rows)), step)
+        if old.includes(step):
+            return
+        rows = self._fitting(old, rows)
+        new = replace(old, schema=rows.schema.jsonValue(), base=old.base | self._write(rows))
+        large, small = _split_by_size(new.base)
+        if len(new.base) > MAX_APPENDED_FOLDERS and len(small) > 1:
+            new = replace(new, base=large | self._write(self._scan(new, *small)))
+        self.publish(new, step)
 
     def merge(self, rows: DataFrame, step: Step | None = None) -> None:
         """Insert or replace ``rows`` by key, and keep all other rows."""
@@ -203,23 +208,19 @@ class Table:
         return reduce(partial(upsert, key=version.key), (self._scan(version, folder) for folder in version.changes))
 
     def _tidied(self, version: Version) -> Version:
-        """Keep reads cheap: fold large changes into the base, and combine change folders of similar size.
+        """Keep reads cheap: fold changes into a base that they outweigh, and combine small change folders.
 
         A reader should never have to shuffle the base. So once the changed keys outgrow a broadcast, the
         base is rewritten in buckets by key, and later changes are joined to it bucket by bucket.
         """
         if not version.buckets and not fits_broadcast(self._changes(version).select(version.key)):
             return self._folded(version, in_buckets=True)
-        if sum(version.changes.values()) > sum(version.base.values()) * MAX_CHANGE_SHARE:
+        if sum(version.changes.values()) > sum(version.base.values()):
             return self._folded(version, in_buckets=version.buckets is not None)
-        older = list(version.changes.items())
-        recent = [older.pop()]
-        while older and older[-1][1] < CHANGE_SIZE_RATIO * sum(size for _, size in recent):
-            recent.insert(0, older.pop())
-        if len(recent) == 1:
+        large, small = _split_by_size(version.changes)
+        if len(small) == 1:
             return version
-        combined = self._write(self._changes(replace(version, changes=dict(recent))))
-        return replace(version, changes=dict(older) | combined)
+        return replace(version, changes=large | self._write(self._changes(replace(version, changes=small))))
 
     def _folded(self, version: Version, in_buckets: bool) -> Version:
         buckets = bucket_count(sum((version.base | version.changes).values())) if in_buckets else None
@@ -240,3 +241,12 @@ class Table:
 
     def _data_path(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
+
+
+def _split_by_size(folders: dict[str, int]) -> tuple[dict[str, int], dict[str, int]]:
+    """The earlier folders, which are large enough to stay, and the latest ones, which are worth combining."""
+    large = list(folders.items())
+    small = [large.pop()]
+    while large and large[-1][1] < SIZE_RATIO * sum(size for _, size in small):
+        small.insert(0, large.pop())
+    return dict(large), dict(small)

@@ -13,6 +13,9 @@ from tillmark.sources.tables import Step, Table
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming.runner import LAYER, start, state_on_disk
 
+# The number of tasks over which the copies of one change are spread.
+SALTS = 256
+
 
 def total_by_product(
     updates: DataFrame, snapshot: Snapshot, warehouse: Warehouse, every: str | None = None
@@ -85,11 +88,13 @@ def _sum_up(parts: DataFrame) -> DataFrame:
 def count_store_changes(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep :func:`read_store_changes` current: the distinct changes per store and UTC day of their stamp.
 
-    There is no event-time watermark, because no change may be dropped for being late.
+    There is no event-time watermark, because no change may be dropped for being late. A stream's
+    ``dropDuplicates`` folds nothing before its shuffle, so heaps of copies are first thinned in salted groups.
     """
     counts = (
         updates.where(f"{STAMP} IS NOT NULL")
-        .select(SALES.key, BATCH, "store_id", "quantity", STAMP)
+        .select(SALES.key, BATCH, "store_id", "quantity", STAMP, (F.spark_partition_id() % SALTS).alias("salt"))
+        .dropDuplicates([SALES.key, BATCH, "salt"])
         .dropDuplicates([SALES.key, BATCH])
         .groupBy("store_id", utc.date_of(STAMP).alias("change_date"))
         .agg(
