@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support.rows import frame, keyed
-from tillmark.operators.compare import id_overlaps, merge_outcomes, profile_differences, row_differences
+from tillmark.operators.compare import id_overlaps, merge_outcomes, profile, profile_differences, row_differences
 
 SCHEMA = "id bigint, name string, amount int, loaded int"
 
@@ -40,6 +40,12 @@ def test_profiles_of_an_empty_output_are_zero(left):
     }
 
 
+@pytest.mark.parametrize("key, distinct", [("id", 5), ("name", 4), ("amount", 3)])
+def test_distinct_keys_of_any_type_leave_out_null(left, right, key, distinct):
+    metrics = keyed(profile(left.union(right), key), "value")
+    assert (metrics["row_count"], metrics["distinct_keys"]) == (8, distinct)
+
+
 def test_id_overlaps_are_counted_for_every_pair_even_an_empty_one(left, right):
     overlaps = id_overlaps({"both": (left, right), "none": (left.limit(0), right.limit(0))}, "pair")
     assert keyed(overlaps, "only_left", "in_both", "only_right") == {"both": (1, 3, 1), "none": (0, 0, 0)}

@@ -26,6 +26,10 @@ def test_every_strategy_gives_the_plain_left_join(spark, configure, facts, looku
     assert bag(left_join_lookup(facts, lookup, "key", "id")) == bag(facts.join(lookup, "key", "left"))
 
 
+def test_the_facts_keep_their_first_column(facts, lookup):
+    assert left_join_lookup(facts.select("id", "key"), lookup, "key", "id").columns == ["id", "key", "name"]
+
+
 def test_semi_and_anti_joins_split_the_facts(no_broadcast, facts, lookup):
     assert bag(semi_join_lookup(facts, lookup, "key", "id")) == bag(facts.join(lookup, "key", "left_semi"))
     assert bag(anti_join_lookup(facts, lookup, "key", "id")) == bag(facts.join(lookup, "key", "left_anti"))

@@ -147,3 +147,10 @@ def test_planted_entry_errors_are_the_only_suspects(spark, scratch):
 
     suspects = keyed(scores.where("is_suspect"), "main_cause")
     assert suspects == {1001: "price", 1002: "quantity", 1003: "discount", 1004: "price"}
+
+
+def test_missing_values_and_a_few_cents_off_a_cheap_article_are_not_suspect(spark, scratch):
+    usual = [sale(n, unit_price="1.49", discount_amount="0.00") for n in range(300)]
+    harmless = [usual[0] | odd for odd in ({"unit_price": "0.99"}, {"unit_price": None}, {"quantity": None})]
+    products = frame(spark, PRODUCT.schema, [product(1, unit_price="1.49")])
+    assert anomaly_scores(frame(spark, SALES.schema, usual + harmless), products, scratch).where("is_suspect").isEmpty()

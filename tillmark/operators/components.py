@@ -43,4 +43,4 @@ def _are_stars(links: DataFrame) -> bool:
     """Whether every node either has one link, to a lower node, or has only higher neighbours."""
     ends = links.selectExpr("inline(array(struct(high AS node, 1 AS down), struct(low AS node, 0 AS down)))")
     degrees = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("links"))
-    return degrees.where("down > 0 AND links > 1").isEmpty()
+    return degrees.where("down > 0 AND links > 1").count() == 0

@@ -34,6 +34,12 @@ def count_failures(spark: SparkSession, checks: Sequence[Check], relations: Rela
     return counted | listed
 
 
+def failing(spark: SparkSession, checks: Sequence[Check], relations: Relations) -> list[Check]:
+    """The checks that have violations. Finding that out shuffles far less than listing the violations does."""
+    failures = count_failures(spark, checks, relations)
+    return [check for check in checks if failures[check]]
+
+
 def _by_listing(checks: Sequence[Check], relations: Relations) -> dict[Check, int]:
     violations = [check.violations(relations).selectExpr(f"{n} AS number") for n, check in enumerate(checks)]
     counts = dict(union_all(violations).groupBy("number").count().collect()) if checks else {}

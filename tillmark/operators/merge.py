@@ -36,7 +36,7 @@ def newer_than(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 def require_unique_keys(rows: DataFrame, key: str, target: str) -> None:
     """Refuse rows among which a key is null or repeats: a merge couldn't tell which one to keep."""
-    offender = rows.groupBy(key).count().where(f"count > 1 OR {key} IS NULL").first()
+    offender = rows.groupBy(key).count().where(f"count > 1 OR {key} IS NULL").orderBy(key).first()
     if offender is not None:
         raise MergeError(f"cannot merge into {target}: {key} {offender[key]} occurs in {offender['count']} row(s)")
 
@@ -44,7 +44,7 @@ def require_unique_keys(rows: DataFrame, key: str, target: str) -> None:
 def require_one_version_per_batch(updates: DataFrame, key: str, target: str) -> None:
     """Refuse a delivery with differing rows for one key. Exact copies are fine."""
     versions = updates.groupBy(key, BATCH).agg(F.expr("min(struct(*)) <=> max(struct(*)) AS agree"))
-    offender = versions.where("NOT agree").first()
+    offender = versions.where("NOT agree").orderBy(key, BATCH).first()
     if offender is not None:
         raise MergeError(
             f"cannot merge into {target}: batch {offender[BATCH]} has differing rows for {key} {offender[key]}"

@@ -5,7 +5,7 @@ Sketches are merged in two levels, so that no task has to read one from every in
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 MERGE_GROUPS = 256
@@ -13,8 +13,8 @@ MERGE_GROUPS = 256
 # 2 ** 13 entries give a standard error of about 1.1%, and exact counts below that many values.
 DISTINCT_SKETCH_BITS = 13
 
-# A count from a sketch of this many values is off by at most 0.1% of the rows.
-TRACKED_VALUES = 3000
+# A sketch that tracks and reports this many values is off by less than 0.2% of the rows.
+TRACKED_VALUES, REPORTED_VALUES = 3000, 1000
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """
     names = rows.columns
     partial = _merge_groups(rows).agg(
-        F.expr("count(_merge_group) AS all_rows"),
+        F.expr("count(*) AS all_rows"),
         *(F.expr(f"count(`{name}`) AS filled_{n}") for n, name in enumerate(names)),
         *(
             F.expr(f"theta_sketch_agg(if(`{name}` IS NULL, NULL, xxhash64(`{name}`)), {DISTINCT_SKETCH_BITS})").alias(
@@ -36,8 +36,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr("sum(all_rows) AS row_count"),
-            F.expr(f"sum(all_rows - filled_{n}) AS null_count"),
+            F.expr("coalesce(sum(all_rows), 0) AS row_count"),
+            F.expr(f"coalesce(sum(all_rows - filled_{n}), 0) AS null_count"),
             F.expr(f"theta_sketch_estimate(theta_union_agg(sketch_{n}, {DISTINCT_SKETCH_BITS})) AS distinct_estimate"),
         )
         for n, name in enumerate(names)
@@ -47,28 +47,21 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def dominant_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """``column_name``, ``key_value`` and ``rows_estimate`` of the non-null values in over ``share`` of the rows."""
-    most_possible = int(1 / share) + 1
     partial = _merge_groups(rows).agg(
-        F.expr("count(_merge_group) AS all_rows"),
-        *(F.expr(f"approx_top_k_accumulate(`{name}`, {TRACKED_VALUES}) AS `{name}`") for name in columns),
-    )
-    merged = partial.selectExpr(
-        "sum(all_rows) AS all_rows",
-        *(
-            f"approx_top_k_estimate(approx_top_k_combine(`{name}`, {TRACKED_VALUES}), {most_possible}) AS `{name}`"
-            for name in columns
-        ),
+        F.expr("count(*) AS group_rows"),
+        *(F.expr(f"approx_top_k(`{name}`, {REPORTED_VALUES}, {TRACKED_VALUES}) AS `{name}`") for name in columns),
     )
+    all_rows = F.sum("group_rows").over(Window.partitionBy("column_name"))
     return (
-        merged.unpivot("all_rows", None, "column_name", "frequent")
+        partial.unpivot("group_rows", list(columns), "column_name", "frequent")
+        .withColumn("all_rows", all_rows)
         .select("all_rows", "column_name", F.inline("frequent"))
-        .where(F.col("item").isNotNull() & (F.col("count") > F.col("all_rows") * share))
-        .selectExpr("column_name", "item AS key_value", "count AS rows_estimate")
+        .groupBy("all_rows", "column_name", F.col("item").alias("key_value"))
+        .agg(F.sum("count").alias("rows_estimate"))
+        .where(F.isnotnull("key_value") & (F.col("rows_estimate") > F.col("all_rows") * share))
+        .drop("all_rows")
     )
 
 
 def _merge_groups(rows: DataFrame) -> GroupedData:
-    """The rows by ``_merge_group``, plus one row of nulls: merging fails where there is no sketch at all."""
-    grouped = rows.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
-    nulls = rows.sparkSession.sql("SELECT int(NULL) AS _merge_group")
-    return grouped.unionByName(nulls, allowMissingColumns=True).groupBy("_merge_group")
+    return rows.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_merge_group")

@@ -23,7 +23,8 @@ def sales_to_revisit(snapshot: Snapshot, windows: Windows, parking: Parking, scr
 
     Only the sources in ``windows`` can change. A small lookup is asked which ids are in order. Of a large
     one, the few ids that aren't are saved first, so that their size is known. While these fit a broadcast,
-    the sales are filtered in one scan without a shuffle, however large the lookups are.
+    the sales are filtered in one scan without a shuffle, however large the lookups are. Beyond that, only
+    the sales' ids are shuffled for each lookup, and their whole rows at most once.
     """
     sales = snapshot.staged(SALES)
     lookups = [lookup for lookup in LOOKUPS if lookup.name in windows or lookup in parking]
@@ -41,13 +42,17 @@ def sales_to_revisit(snapshot: Snapshot, windows: Windows, parking: Parking, scr
         return scratch.save(watched.hint("rebalance")).withColumn(flag, F.lit(True)), f"{flag} OR {key} IS NULL"
 
     flagged, reasons = sales, [windows[SALES.name].contains()] if SALES.name in windows else []
-    if parking:
-        parked = union_all(table.selectExpr(SALES.key, "true AS _was_parked") for table in parking.values())
-        flagged = flagged.join(parked.distinct(), SALES.key, "left")
-        reasons.append("_was_parked")
+    picked_by_id = [table.select(SALES.key) for table in parking.values()]
     for lookup, (ids, reason) in zip(lookups, concurrently(sales.sparkSession, screen, lookups)):
-        flagged = snapshot.joiner.left_join(flagged, ids, lookup.key)
-        reasons.append(reason)
+        if fits_broadcast(ids):
+            flagged = snapshot.joiner.left_join(flagged, ids, lookup.key)
+            reasons.append(reason)
+        else:
+            narrow = snapshot.joiner.left_join(sales.select(SALES.key, lookup.key), ids, lookup.key)
+            picked_by_id.append(narrow.where(reason).select(SALES.key))
+    if picked_by_id:
+        flagged = flagged.join(union_all(picked_by_id).distinct().withColumn("_picked", F.lit(True)), SALES.key, "left")
+        reasons.append("_picked")
     return flagged.where(any_of(reasons)).selectExpr(*SALES.columns)
 
 

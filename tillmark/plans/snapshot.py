@@ -84,7 +84,7 @@ class Snapshot:
         return self._resolve(self.joiner, self.staged(SALES) if part is None else part, lookups, columns)
 
     def resolve_updates(self, updates: DataFrame, *lookups: Source, columns: Collection[str] = ()) -> DataFrame:
-        """:meth:`resolve` for sales from outside the snapshot, such as a micro-batch."""
+        """:meth:`resolve` for sales from outside the snapshot, such as a micro-batch with its copies folded."""
         return self._resolve(LookupJoiner(updates, SALES.key), updates, lookups, columns)
 
     def known_sales(self, *lookups: Source, columns: Collection[str] = ()) -> DataFrame:

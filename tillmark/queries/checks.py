@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillmark.functions import utc
 from tillmark.operators.checks import AcceptedValues, Check, Relationship, Unique
 from tillmark.operators.compare import profile_differences, row_differences
+from tillmark.operators.counting import failing
 from tillmark.operators.frames import from_records, stack, union_all
 from tillmark.operators.summaries import MEASURED_COLUMNS, summary_mismatches
 from tillmark.plans import audit
@@ -63,7 +64,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     tables = {source.table: data.initial.raw(source) for source in SOURCES}
     tables |= {source.updates_table: data.updates(source) for source in CHANGING_SOURCES}
-    checks = [Unique(name, rows.columns[0]) for name, rows in tables.items()]
+    checks = failing(spark, [Unique(source.table, source.key) for source in SOURCES], tables.get)
+    checks += [Unique(source.updates_table, source.key) for source in CHANGING_SOURCES]
     checks += [Unique(CUSTOMER.table, "customer_code"), Unique(PRODUCT.table, "product_code")]
     return union_all(
         check.violations(tables.get).selectExpr(
@@ -90,7 +92,9 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{check.column} AS missing_value",
         )
 
-    return union_all(concurrently(spark, orphans, select_checks(kinds=[Relationship.kind])))
+    broken = failing(spark, select_checks(kinds=[Relationship.kind]), relations)
+    nothing = from_records(spark, [], "relation_name string, column_name string, row_id bigint, missing_value bigint")
+    return union_all([nothing, *concurrently(spark, orphans, broken)])
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 -- The summaries here are fresh aggregations themselves, so their two rules find nothing.
+-- Column checks are derived from the cells, so this holds only while every relation has rows.
 -- uses: check_relationships
 WITH flagged AS (
     SELECT sales_id, c.customer_id IS NULL AS is_missing_customer, p.product_id IS NULL AS is_missing_product

@@ -58,15 +58,21 @@ def enrich_sales(
     enriched, set_aside = enriched_table(warehouse, track), set_aside_table(warehouse, track)
     flags = [missing_flag(lookup) for lookup in track.required]
 
-    def process(batch: DataFrame, step: Step) -> None:
-        resolved = lookups.resolve_updates(batch, *track.required, columns=track.attributes)
+    def merge_valid(batch: DataFrame, resolved: DataFrame, step: Step) -> None:
         valid = latest_per_key(enriched_rows(track, resolved, utc.now(), also=[BATCH]), SALES.key)
         if enriched.exists():
             valid = newer_than(valid, enriched.read_matching(batch), SALES.key)
-        parked = resolved.where(any_of(flags)).selectExpr(*SALES.columns, BATCH, *flags).distinct()
+        enriched.merge(valid, step)
+
+    def park(batch: DataFrame, resolved: DataFrame, step: Step) -> None:
+        parked = resolved.where(any_of(flags)).selectExpr(*SALES.columns, BATCH, *flags)
         if set_aside.exists():
             seen = set_aside.read().join(key_set(batch, SALES.key), SALES.key, "left_semi")
             parked = parked.join(seen.select(SALES.key, BATCH), [SALES.key, BATCH], "left_anti").select(parked.columns)
-        together(warehouse.spark, lambda: enriched.merge(valid, step), lambda: set_aside.append(parked, step))
+        set_aside.append(parked.hint("rebalance"), step)
+
+    def process(batch: DataFrame, step: Step) -> None:
+        resolved = lookups.resolve_updates(batch.distinct(), *track.required, columns=track.attributes)
+        together(warehouse.spark, lambda: merge_valid(batch, resolved, step), lambda: park(batch, resolved, step))
 
     return start(f"enrich_{track.lookup.name}_sales", updates, warehouse, process, every)

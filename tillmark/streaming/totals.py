@@ -33,7 +33,7 @@ def total_by_product(
 
     def process(batch: DataFrame, step: Step) -> None:
         with Scratch(batch.sparkSession, "product-totals") as scratch:
-            arrived = _shares(latest_per_key(snapshot.resolve_updates(batch, *LOOKUPS), SALES.key))
+            arrived = _shares(snapshot.resolve_updates(latest_per_key(batch, SALES.key), *LOOKUPS))
             stored = shares.read_matching(batch)
             pairs = scratch.save(
                 arrived.join(stored.selectExpr(SALES.key, "struct(*) AS earlier"), SALES.key, "left").where(
@@ -93,7 +93,7 @@ def count_store_changes(updates: DataFrame, warehouse: Warehouse, every: str | N
     """
     counts = (
         updates.where(f"{STAMP} IS NOT NULL")
-        .select(SALES.key, BATCH, "store_id", "quantity", STAMP, (F.spark_partition_id() % SALTS).alias("salt"))
+        .select(SALES.key, BATCH, "store_id", "quantity", STAMP, F.floor(F.rand(seed=0) * SALTS).alias("salt"))
         .dropDuplicates([SALES.key, BATCH, "salt"])
         .dropDuplicates([SALES.key, BATCH])
         .groupBy("store_id", utc.date_of(STAMP).alias("change_date"))
