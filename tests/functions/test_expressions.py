@@ -57,11 +57,13 @@ def test_only_spaces_are_trimmed_from_addresses(evaluate):
 
 
 def test_full_name_is_null_if_a_part_is(evaluate):
-    assert evaluate(lambda x: text.full_name(x, F.lit("Lee")), ["Jo", "", None]) == {"Jo": "Jo Lee", "": " Lee", None: None}
+    names = evaluate(lambda x: text.full_name(x, F.lit("Lee")), ["Jo", "", None])
+    assert names == {"Jo": "Jo Lee", "": " Lee", None: None}
 
 
 def test_conditions_on_null_do_not_hold(evaluate):
-    assert evaluate(lambda x: holds(any_of([x < 0, "x > 9"])), [-1, 5, None], "int") == {-1: True, 5: False, None: False}
+    flags = evaluate(lambda x: holds(any_of([x < 0, "x > 9"])), [-1, 5, None], "int")
+    assert flags == {-1: True, 5: False, None: False}
     assert evaluate(lambda x: names_where({"a": x > 0, "b": x > 1}), [1, None], "int") == {1: ["a"], None: []}
 
 

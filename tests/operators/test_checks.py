@@ -23,8 +23,14 @@ CHECKS = (
 
 @pytest.fixture
 def relations(spark):
-    children = [(1, 10, "a"), (2, 11, "a"), (3, 11, "A"), (4, None, ""), (5, 10, None), (6, 10, None), (7, 10, "it's\\")]
-    return {"child": frame(spark, SCHEMA, children), "parent": frame(spark, "parent_id bigint", [(10,), (10,)])}.get
+    rows = [(1, 10, "a"), (2, 11, "a"), (3, 11, "A"), (4, None, ""), (5, 10, None), (6, 10, None), (7, 10, "it's\\")]
+    return {"child": frame(spark, SCHEMA, rows), "parent": frame(spark, "parent_id bigint", [(10,), (10,)])}.get
+
+
+@pytest.fixture(params=["one by one", "in blocks"])
+def either_census(request, monkeypatch):
+    if request.param == "in blocks":
+        monkeypatch.setattr("tillmark.operators.census.SMALL_TABLE_BYTES", -1)
 
 
 def test_empty_text_is_not_null(relations):
@@ -60,14 +66,14 @@ def test_sale_rules_allow_free_goods_and_ignore_null_operands(spark):
     }
 
 
-def test_an_orphan_among_neighbouring_ids_counts_once(spark):
+def test_an_orphan_among_neighbouring_ids_counts_once(spark, either_census):
     tables = {"child": spark.range(200), "parent": spark.range(200).where("id NOT IN (5, 70, 71)")}
     check = Relationship("child", "id", "parent")
     assert count_failures(spark, [check], tables.get)[check] == 3
 
 
 @pytest.mark.parametrize("rows, ids_repeat", [(0, False), (150, False), (150, True)])
-def test_counts_equal_the_number_of_violations_listed(spark, rows, ids_repeat):
+def test_counts_equal_the_number_of_violations_listed(spark, either_census, rows, ids_repeat):
     chance = random.Random(rows)
     values = [None, -(2**63), 2**63 - 1, *range(-100, 100)]
 

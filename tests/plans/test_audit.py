@@ -20,7 +20,8 @@ def test_the_suite_has_its_151_checks_under_distinct_names():
 def test_checks_are_selected_by_kind_relation_and_name():
     selected = select_checks(kinds=["unique"], relations=["stg_product_source"])
     assert [check.column for check in selected] == ["product_id", "product_code"]
-    assert [check.relation for check in select_checks(names=["product_parking_state"])] == ["park_sales_missing_product"]
+    (optional,) = select_checks(names=["product_parking_state"])
+    assert optional.relation == "park_sales_missing_product"
 
 
 @pytest.mark.parametrize("criterion", ["kinds", "names", "relations"])

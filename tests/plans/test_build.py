@@ -109,7 +109,8 @@ def test_a_model_that_breaks_down_does_not_stop_the_independent_ones(spark, ware
 
 def test_without_a_blocking_key_check_a_repeated_sale_is_still_one_order(spark, warehouse):
     sources, tables = snapshot_of(spark, [sale(1), sale(1), sale(2)]), [CUSTOMER_SALES, CUSTOMER_SUMMARY]
-    result = failed_build(sources, warehouse, FIRST_RUN, select=tables, checks=[Unique(CUSTOMER_SALES.name, "sales_id")])
+    key_check = Unique(CUSTOMER_SALES.name, "sales_id")
+    result = failed_build(sources, warehouse, FIRST_RUN, select=tables, checks=[key_check])
     assert with_status(result, SKIP) == [CUSTOMER_SUMMARY]
 
     build(sources, warehouse, FIRST_RUN, select=[CUSTOMER_SUMMARY], checks=())

@@ -117,7 +117,7 @@ def test_compacting_gives_one_plain_folder_and_deletes_nothing(spark, table, row
     assert (table.version().key, table.version().description) == ("id", "Some things.")
 
 
-def test_a_large_table_is_bucketed_so_that_reads_shuffle_only_its_changes(spark, monkeypatch, no_broadcast, table, rows):
+def test_a_large_table_is_bucketed_and_reads_shuffle_only_its_changes(spark, monkeypatch, no_broadcast, table, rows):
     monkeypatch.setattr(buckets, "BYTES_PER_BUCKET", 1500)
     table.merge(rows({1: "second"}))
     table.merge(rows({2: "third", 5000: "new"}))

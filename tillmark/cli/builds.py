@@ -3,13 +3,16 @@
 from collections import Counter
 from collections.abc import Sequence
 
-from tillmark.cli.command import FAILURE, LOOKUP, RUN_TIME, WINDOWS, Job, argument, command
+from tillmark.cli.command import FAILURE, LOOKUP, OUTPUT, RUN_TIME, WINDOWS, Job, argument, command
+from tillmark.operators.changes import require_windows
 from tillmark.operators.checks import KINDS, Check
 from tillmark.plans import maintenance
 from tillmark.plans.audit import PASS, SKIP, CheckResult, audit
 from tillmark.plans.build import BuildError, BuildResult, build
-from tillmark.plans.catalog import MODELS, Model, select_models
+from tillmark.plans.catalog import MODELS, TRACKS, Model, select_models
+from tillmark.plans.increments import affected_routes
 from tillmark.plans.suite import POLICIES, SUITE, select_checks
+from tillmark.sources.schemas import SALES
 
 BLOCKING = argument(
     "--blocking",
@@ -76,6 +79,14 @@ def backfill(job: Job) -> None:
     maintenance.outcomes(merge).groupBy("outcome").count().show()
 
 
+@command("affected", LOOKUP, WINDOWS, *OUTPUT)
+def affected(job: Job) -> None:
+    """List the sales that a run with these windows would revisit for one enriched table, and why."""
+    windows = require_windows(job.options.windows, (SALES, *job.track.required))
+    parking = {track.lookup: job.stored(track.parking) for track in TRACKS if track.lookup in job.track.required}
+    job.emit(affected_routes(job.snapshot, windows, parking))
+
+
 @command("list-models", *_MODEL_SELECTION)
 def list_models(job: Job) -> None:
     """List the models that a selection would build, in order."""
@@ -113,4 +124,4 @@ def _selected_checks(job: Job) -> list[Check]:
     return select_checks(job.options.kind, job.options.name, job.options.relation)
 
 
-COMMANDS = (build_models, check, backfill, list_models, list_checks)
+COMMANDS = (build_models, check, backfill, affected, list_models, list_checks)

@@ -2,13 +2,22 @@
 
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from tillmark.cli.command import OUTPUT, SOURCES_BY_NAME, Job, argument, command
 from tillmark.plans.history import history_table, store_history
+from tillmark.reports import deliveries
 from tillmark.sources import loading
 from tillmark.sources.export import export_sample
 from tillmark.sources.extracts import ingest_folder
 from tillmark.sources.parquet import read_extract, read_updates
-from tillmark.sources.schemas import BATCH, CHANGING_SOURCES, CUSTOMER, PRODUCT, SALES
+from tillmark.sources.schemas import BATCH, CHANGING_SOURCES, CUSTOMER, PRODUCT, SALES, SOURCES, Source
+
+_DELIVERIES = (
+    argument("folder", help="holds sales_updates.parquet, customer_updates.parquet and product_updates.parquet"),
+    argument("--batch", type=int, help="take only this delivery"),
+)
+_PREVIEWS = {"late-rows": deliveries.late_rows_by_source, "update-kinds": deliveries.update_kinds_by_source}
 
 
 @command("load-sources", argument("folder", help="holds each source as <table>.parquet"), *OUTPUT)
@@ -17,23 +26,25 @@ def load_sources(job: Job) -> None:
     job.emit(loading.load_sources(job.spark, job.options.folder, job.source_location))
 
 
-@command(
-    "apply-deliveries",
-    argument("folder", help="holds sales_updates.parquet, customer_updates.parquet and product_updates.parquet"),
-    argument("--batch", type=int, help="apply only this delivery"),
-    *OUTPUT,
-)
+@command("apply-deliveries", *_DELIVERIES, *OUTPUT)
 def apply_deliveries(job: Job) -> None:
     """Merge deliveries of new and corrected rows into the source tables, in order."""
-    wanted = "true" if job.options.batch is None else f"{BATCH} = {job.options.batch}"
-    updates = {source: read_updates(job.spark, job.options.folder, source).where(wanted) for source in CHANGING_SOURCES}
-    job.emit(loading.apply_deliveries(job.spark, updates, job.source_location))
+    job.emit(loading.apply_deliveries(job.spark, _deliveries(job), job.source_location))
+
 
+@command("preview-deliveries", argument("name", choices=_PREVIEWS), *_DELIVERIES, *OUTPUT)
+def preview_deliveries(job: Job) -> None:
+    """Before deliveries are applied, list the rows that no window will select, or count what really changes."""
+    job.emit(_PREVIEWS[job.options.name](job.snapshot, _deliveries(job)))
 
-@command("ingest", argument("folder", help="holds the files in the folders sales, customer and product"), *OUTPUT)
+
+@command("ingest", argument("folder", help="holds the files of each source in <folder>/<source name>"), *OUTPUT)
 def ingest(job: Job) -> None:
-    """Load a folder of CSV extracts into the raw tables, and account for every line."""
-    job.emit(ingest_folder(job.options.folder, job.warehouse))
+    """Load a folder of CSV extracts into the raw tables, and account for every line.
+
+    The layer <target>_raw can then be given as --sources.
+    """
+    job.emit(ingest_folder(job.options.folder, job.warehouse, SOURCES))
 
 
 @command(
@@ -63,4 +74,9 @@ def export(job: Job) -> None:
     loading.row_counts({source.table: rows for source, rows in exported.items()}).show(truncate=False)
 
 
-COMMANDS = (load_sources, apply_deliveries, ingest, history, export)
+def _deliveries(job: Job) -> dict[Source, DataFrame]:
+    wanted = "true" if job.options.batch is None else f"{BATCH} = {job.options.batch}"
+    return {source: read_updates(job.spark, job.options.folder, source).where(wanted) for source in CHANGING_SOURCES}
+
+
+COMMANDS = (load_sources, apply_deliveries, preview_deliveries, ingest, history, export)

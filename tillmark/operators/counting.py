@@ -1,37 +1,27 @@
-"""Counting the violations of many checks with one scan of each relation and one shuffle.
+"""Counting the violations of many checks in a few Spark queries."""
 
-Row, unique and relationship checks are all answered by a *census*: an aggregation that counts how often
-each relation holds each value of a column. Repeats and orphans both follow from it. There is no join, a
-parent is read once for all its children, and a hot value shrinks to one row per task before the shuffle.
-"""
+from collections.abc import Mapping, Sequence
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
-
-from tillmark.functions.id_blocks import bit_of, block_of
-from tillmark.operators.checks import Check, Relations, Relationship, RowCheck, Unique
+from tillmark.operators.census import Census
+from tillmark.operators.checks import Check, Relations
 from tillmark.operators.frames import union_all
 from tillmark.session import concurrently, together
 
-_ALWAYS, _NO_VALUE, _ONE_BIT = "true", "0L", "1L"
-
 
 def count_failures(spark: SparkSession, checks: Sequence[Check], relations: Relations) -> Mapping[Check, int]:
     """For each check, exactly the number of rows that its ``violations`` would return.
 
-    The census takes keys that are whole numbers. Checks on other keys, and cross-checks, list their violations.
+    A census answers most checks at once. Only the others, and those it leaves open, list their violations.
     """
     names = {name for check in checks for name in check.reads}
     opened = dict(zip(names, concurrently(spark, relations, names))).__getitem__
-    in_census = [check for check in checks if isinstance(check, RowCheck) or _is_on_numbers(check, opened)]
+    in_census = [check for check in checks if Census.can_answer(check, opened)]
     others = [check for check in checks if check not in in_census]
-    counted, listed = together(spark, lambda: _by_census(in_census, opened), lambda: _by_listing(others, opened))
-    return counted | listed
+    counted, listed = together(spark, Census(in_census, opened).take, lambda: _count_listed(others, opened))
+    left_open = [check for check, count in counted.items() if count is None]
+    return counted | listed | _count_listed(left_open, opened)
 
 
 def failing(spark: SparkSession, checks: Sequence[Check], relations: Relations) -> list[Check]:
@@ -40,117 +30,7 @@ def failing(spark: SparkSession, checks: Sequence[Check], relations: Relations)
     return [check for check in checks if failures[check]]
 
 
-def _by_listing(checks: Sequence[Check], relations: Relations) -> dict[Check, int]:
+def _count_listed(checks: Sequence[Check], relations: Relations) -> dict[Check, int]:
     violations = [check.violations(relations).selectExpr(f"{n} AS number") for n, check in enumerate(checks)]
     counts = dict(union_all(violations).groupBy("number").count().collect()) if checks else {}
     return {check: counts.get(n, 0) for n, check in enumerate(checks)}
-
-
-def _by_census(checks: Sequence[Check], relations: Relations) -> dict[Check, int]:
-    """A relation's own ids hardly ever repeat, so they wouldn't shrink before the shuffle.
-
-    They are counted in blocks instead. That is exact unless an id does repeat; only then are the
-    checks on it counted again, by listing their violations.
-    """
-    unique_id = {check: Unique(check.relation, check.column) for check in checks if _is_on_own_id(check, relations)}
-    counts = _Census([*checks, *unique_id.values()], relations).take() if checks else {}
-    counts |= _by_listing([check for check, unique in unique_id.items() if counts[unique]], relations)
-    return {check: counts[check] for check in checks}
-
-
-def _is_on_numbers(check: Check, relations: Relations) -> bool:
-    types = (relations(name).schema[check.column].dataType for name in check.reads)
-    return isinstance(check, Unique | Relationship) and all(isinstance(found, IntegralType) for found in types)
-
-
-def _is_on_own_id(check: Check, relations: Relations) -> bool:
-    return _is_on_numbers(check, relations) and relations(check.relation).columns[0] == check.column
-
-
-class _Topic(NamedTuple):
-    """What is counted, as SQL: the rows that meet ``condition``, by ``value``. A lone value is a block of one bit."""
-
-    condition: str = _ALWAYS
-    value: str = _NO_VALUE
-    bit: str = _ONE_BIT
-
-
-class _Census:
-    """Counts, for each topic that the checks raise, the rows of the relations concerned: its holders.
-
-    Per topic and value, ``rows_n`` is how many rows the n-th holder has there, and ``bits_n`` says which
-    ids of the block these are.
-    """
-
-    def __init__(self, checks: Sequence[Check], relations: Relations):
-        self._relations = relations
-        self._holders: dict[_Topic, list[DataFrame]] = defaultdict(list)
-        self._answers = {check: self._enlist(check) for check in checks}
-        self._numbers = {topic: number for number, topic in enumerate(self._holders)}
-
-    def take(self) -> dict[Check, int]:
-        relations = dict.fromkeys(rows for holders in self._holders.values() for rows in holders)
-        places = range(max(map(len, self._holders.values())))
-        formulas = list(dict.fromkeys(formula for _, formula in self._answers.values()))
-        one_row_per_topic = (
-            union_all(map(self._entries, relations))
-            .where("topic IS NOT NULL AND value IS NOT NULL")
-            .groupBy("topic", "value")
-            .agg(
-                *(F.expr(f"count_if(holder = {n}) AS rows_{n}") for n in places),
-                *(F.expr(f"bit_or(if(holder = {n}, bit, 0)) AS bits_{n}") for n in places),
-            )
-            .groupBy("topic")
-            .agg(*(F.expr(f"sum({formula})") for formula in formulas))
-        )
-        totals = {(topic, f): n for topic, *sums in one_row_per_topic.collect() for f, n in zip(formulas, sums)}
-        return {check: totals.get((self._numbers[topic], f), 0) for check, (topic, f) in self._answers.items()}
-
-    def _enlist(self, check: Check) -> tuple[_Topic, str]:
-        """The check's topic and, as SQL, how many violations one of its values stands for."""
-        in_blocks = _is_on_own_id(check, self._relations)
-        if isinstance(check, RowCheck):
-            topic = _Topic(condition=check.violated)
-        elif in_blocks:
-            topic = _Topic(value=block_of(check.column), bit=bit_of(check.column))
-        else:
-            topic = _Topic(value=f"bigint({check.column})")
-
-        own, *parent = (self._place(topic, self._relations(name)) for name in check.reads)
-        if isinstance(check, RowCheck):
-            return topic, f"rows_{own}"
-        if isinstance(check, Unique):
-            return topic, f"int(rows_{own} > bit_count(bits_{own}))"
-        orphans = f"bit_count(bits_{own} & ~bits_{parent[0]})"
-        return topic, orphans if in_blocks else f"{orphans} * rows_{own}"
-
-    def _place(self, topic: _Topic, rows: DataFrame) -> int:
-        holders = self._holders[topic]
-        if rows not in holders:
-            holders.append(rows)
-        return holders.index(rows)
-
-    def _entries(self, rows: DataFrame) -> DataFrame:
-        """One entry per row and topic that it counts for. Most rows break no rule, and count for their keys only."""
-        places = [holders.index(rows) if rows in holders else -1 for holders in self._holders.values()]
-        topics = {number: topic for topic, number in self._numbers.items() if places[number] >= 0}
-        keys = {number: topic for number, topic in topics.items() if topic.condition == _ALWAYS}
-
-        offends = " OR ".join(f"({topic.condition})" for number, topic in topics.items() if number not in keys)
-        topics_met = _array(f"if({topic.condition}, {number}, NULL)" for number, topic in topics.items())
-        exploded = rows.selectExpr("*", f"explode(if({offends or 'false'}, {topics_met}, {_array(keys)})) AS _topic")
-        return exploded.selectExpr(
-            "_topic AS topic",
-            f"{_array(places)}[_topic] AS holder",
-            f"{_by_topic({number: topic.value for number, topic in keys.items()}, _NO_VALUE)} AS value",
-            f"{_by_topic({number: topic.bit for number, topic in keys.items()}, _ONE_BIT)} AS bit",
-        )
-
-
-def _array(elements: Iterable[object]) -> str:
-    return f"array({', '.join(map(str, elements))})"
-
-
-def _by_topic(results: Mapping[int, str], otherwise: str) -> str:
-    cases = " ".join(f"WHEN {number} THEN {result}" for number, result in results.items())
-    return f"CASE _topic {cases} ELSE {otherwise} END" if cases else otherwise

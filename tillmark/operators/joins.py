@@ -22,6 +22,7 @@ PROFILE_BYTES = 1024 * 1024
 MIN_PROFILE_FRACTION = 1e-3
 
 _SLICES, _SALT, _FOUND = "_slices", "_salt", "_found"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -82,10 +83,9 @@ class LookupJoiner:
         fraction = max(MIN_PROFILE_FRACTION, PROFILE_BYTES / max(estimated_bytes(self._facts.select(key)), 1))
         # Unlike a random sample, a filter on a hash is pushed below any joins that the facts are made with.
         sample = self._facts.where(F.isnotnull(key) & (F.abs(F.xxhash64(key, *self._spread_by) / 2.0**63) <= fraction))
-        # The rollup adds the grand total, as the count of the null key.
-        counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(all_slices + 1))
-        total = counts.pop(None, 0)
-        return {value: math.ceil(n * all_slices / total) for value, n in counts.items() if n * all_slices > total}
+        counts = sample.groupBy(key).count()
+        slices = F.ceil(F.col("count") * all_slices / counts.select(F.sum("count")).scalar())
+        return dict(counts.select(key, slices.alias(_SLICES)).where(f"{_SLICES} > 1").collect())
 
     def _salted_join(self, rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
         schema = StructType().add(key, self._facts.schema[key].dataType).add(_SLICES, "integer")
@@ -126,4 +126,5 @@ def _broadcast_limit(rows: DataFrame) -> int:
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    setting = rows.sparkSession.conf.get
+    return int(setting(_INITIAL_PARTITIONS, None) or setting("spark.sql.shuffle.partitions"))

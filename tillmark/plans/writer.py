@@ -42,18 +42,20 @@ class TableWriter:
     def resolve(self, snapshot: Snapshot, scratch: Scratch) -> dict[Model, DataFrame]:
         """For each parking and enriched table, the sales to make it from, joined to the lookups it needs.
 
-        An incremental run first picks out the sales that can matter, and joins only these, once for all
-        tables. A run over all sales also joins once, unless the lookups can be broadcast: repeating such
-        joins for each table costs less than saving their result.
+        Several tables share one saved join, which in an incremental run takes in only the sales that can matter.
+        Saving all sales pays only if a lookup's keys outgrow a broadcast, so that every table would shuffle.
         """
         columns = {name for model in self._per_sale for name in self._lookup_columns(model)}
         lookups = [lookup for lookup in LOOKUPS if any(lookup in _lookups_of(model) for model in self._per_sale)]
         is_incremental, is_shared = self._merging == self._per_sale, len(self._per_sale) > 1
-        is_cheap = all(fits_broadcast(snapshot.lookup(lookup, columns)) for lookup in lookups)
-        if is_cheap and not (is_incremental and is_shared):
+
+        def can_broadcast(wanted: Collection[str]) -> bool:
+            return all(fits_broadcast(snapshot.lookup(lookup, wanted)) for lookup in lookups)
+
+        if not is_incremental and can_broadcast(wanted=()):
             return {m: snapshot.resolve(*_lookups_of(m), columns=self._lookup_columns(m)) for m in self._per_sale}
         sales = snapshot.staged(SALES)
-        if is_incremental:
+        if is_incremental and (is_shared or not can_broadcast(columns)):
             parking = {track.lookup: self._parked(track) for track in TRACKS if track.parking in self._merging}
             sales = sales_to_revisit(snapshot, self._windows, parking, scratch)
         resolved = snapshot.resolve(*lookups, columns=columns, part=sales)

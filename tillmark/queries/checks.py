@@ -10,12 +10,11 @@ from tillmark.operators.counting import failing
 from tillmark.operators.frames import from_records, stack, union_all
 from tillmark.operators.summaries import MEASURED_COLUMNS, summary_mismatches
 from tillmark.plans import audit
-from tillmark.plans.build import build
-from tillmark.plans.catalog import BY_CUSTOMER, BY_PRODUCT, CUSTOMER_PARKING, STAGING_VIEWS, TABLES, TRACKS, Track
+from tillmark.plans.catalog import BY_CUSTOMER, BY_PRODUCT, CUSTOMER_PARKING, STAGING_VIEWS, Track
 from tillmark.plans.relations import open_relations
 from tillmark.plans.suite import select_checks
-from tillmark.queries.dataset import FIRST_RUN, FOLLOW_UP_RUN, QUARTER_RUN, QUARTER_WINDOWS, Dataset
-from tillmark.session import concurrently, together
+from tillmark.queries.dataset import FIRST_RUN, FOLLOW_UP_RUN, Dataset
+from tillmark.session import concurrently
 from tillmark.sources.schemas import CHANGING_SOURCES, CUSTOMER, PRODUCT, SALES, SOURCES
 
 _CHECK_COLUMNS = ("relation_name", "column_name", "check_type")
@@ -25,7 +24,7 @@ _COMPARISON = {"key": SALES.key, "ignore": ["loaded_at"], "sides": ("incremental
 def check_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all checks on the tables that the quarter's run leaves, and record the report."""
     data = Dataset(spark, data_dir)
-    audit.audit(_build_both_runs(data), data.warehouse, FOLLOW_UP_RUN)
+    audit.audit(data.build_quarter_state(), data.warehouse, FOLLOW_UP_RUN)
     report = audit.results_table(data.warehouse).read().where(F.col("run_time") == utc.literal(FOLLOW_UP_RUN))
     return report.select(*_CHECK_COLUMNS, "failures", "status")
 
@@ -81,7 +80,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows without a parent, over all declared relationships, after the quarter's run."""
     data = Dataset(spark, data_dir)
-    relations = open_relations(_build_both_runs(data), data.warehouse)
+    relations = open_relations(data.build_quarter_state(), data.warehouse)
 
     def orphans(check: Relationship) -> DataFrame:
         rows = check.violations(relations)
@@ -137,22 +136,6 @@ def compare_output_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_differences(data.merged_sales(BY_CUSTOMER), data.rebuilt_sales(BY_CUSTOMER), **_COMPARISON)
 
 
-def _build_both_runs(data: Dataset) -> str:
-    """Write the tables of the first and the quarter's run, and return the location of the updated sources.
-
-    The first run's summaries would be replaced unread, and the checks that no table depends on come afterwards.
-    """
-    warehouse, merged_tables = data.warehouse, [model for track in TRACKS for model in (track.parking, track.sales)]
-    _, location = together(
-        data.spark,
-        lambda: build(data.initial, warehouse, FIRST_RUN, select=merged_tables, checks=()),
-        lambda: data.store_sources(data.current),
-    )
-    key_checks = select_checks(kinds=[Unique.kind], relations=[track.sales.name for track in TRACKS])
-    build(location, warehouse, QUARTER_RUN, windows=QUARTER_WINDOWS, select=TABLES, checks=key_checks)
-    return location
-
-
 def _broken_rules(check_name: str, rows: DataFrame) -> DataFrame:
     (check,) = select_checks(names=[check_name])
     return check.violations(lambda _: rows).select(SALES.key, *check.conditions)

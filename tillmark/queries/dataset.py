@@ -12,11 +12,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.changes import ChangeWindow
+from tillmark.operators.checks import Unique
 from tillmark.operators.merge import apply_updates, upsert
-from tillmark.plans.catalog import Track
+from tillmark.plans.build import build
+from tillmark.plans.catalog import TABLES, TRACKS, Track
 from tillmark.plans.models import enriched_from_sources, summary_from_sources
 from tillmark.plans.snapshot import Snapshot
-from tillmark.session import concurrently
+from tillmark.session import concurrently, together
 from tillmark.sources.parquet import read_declared, read_updates, source_table
 from tillmark.sources.schemas import CHANGING_SOURCES, CONTROL_SCHEMA, PARKING_SCHEMA, SALES, SOURCES, Source
 from tillmark.sources.scratch import Scratch, new_folder
@@ -61,6 +63,9 @@ class Dataset:
     def updates(self, source: Source) -> DataFrame:
         return read_updates(self.spark, self.folder, source)
 
+    def all_updates(self) -> dict[Source, DataFrame]:
+        return {source: self.updates(source) for source in CHANGING_SOURCES}
+
     def update_stream(self, source: Source) -> DataFrame:
         """The deliveries as a stream. A file source wants a folder or a pattern, hence the braces."""
         return stream_updates(self.spark, f"{self.folder}/{{{source.updates_table}.parquet}}", source)
@@ -87,6 +92,22 @@ class Dataset:
         concurrently(self.spark, lambda s: source_table(self.spark, location, s).replace(snapshot.raw(s)), sources)
         return location
 
+    def build_quarter_state(self) -> str:
+        """Store the tables that the first and the quarter's run leave, and return the location of the updated sources.
+
+        This is for jobs that start from there. Left out is what cannot change these tables: the first
+        run's summaries, which would be replaced unread, and all checks but those on the enriched keys.
+        """
+        warehouse, merged = self.warehouse, [model for track in TRACKS for model in (track.parking, track.sales)]
+        _, location = together(
+            self.spark,
+            lambda: build(self.initial, warehouse, FIRST_RUN, select=merged, checks=()),
+            lambda: self.store_sources(self.current),
+        )
+        key_checks = [Unique(track.sales.name, SALES.key) for track in TRACKS]
+        build(location, warehouse, QUARTER_RUN, windows=QUARTER_WINDOWS, select=TABLES, checks=key_checks)
+        return location
+
     def first_sales(self, track: Track) -> DataFrame:
         """The enriched sales of the first run."""
         return enriched_from_sources(track, self.initial, FIRST_RUN)

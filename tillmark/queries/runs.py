@@ -38,7 +38,12 @@ def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the first build with the quarter's run; each table's totals, and the rows inserted and updated."""
-    result, _ = _first_and_quarter_builds(Dataset(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse
+    _, location = together(
+        spark, lambda: build(data.initial, warehouse, FIRST_RUN), lambda: data.store_sources(data.current)
+    )
+    result = build(location, warehouse, QUARTER_RUN, windows=QUARTER_WINDOWS)
     report = _stored_totals(result).join(loads.key_changes(result.writes), "table_name")
     return report.selectExpr(*_TOTALS, "keys_new AS rows_inserted", "keys_rewritten AS rows_updated")
 
@@ -46,8 +51,7 @@ def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild everything over the quarter's state; per table the keys that this drops and adds."""
     data = Dataset(spark, data_dir)
-    _, location = _first_and_quarter_builds(data)
-    result = build(location, data.warehouse, FOLLOW_UP_RUN, full_refresh=True)
+    result = build(data.build_quarter_state(), data.warehouse, FOLLOW_UP_RUN, full_refresh=True)
     report = _stored_totals(result).join(loads.key_changes(result.writes), "table_name")
     return report.selectExpr(
         "table_name",
@@ -90,7 +94,7 @@ def workflow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     location = _initialize(data)
     workflow = Workflow(location, data.warehouse, PIPELINE)
-    updates = {source: data.updates(source) for source in CHANGING_SOURCES}
+    updates = data.all_updates()
 
     def deliver_and_run(batch_no: int) -> dict:
         concurrently(spark, lambda s: upsert_batch(source_table(spark, location, s), updates[s], batch_no), updates)
@@ -157,15 +161,6 @@ def _stored_totals(result: BuildResult) -> DataFrame:
     return loads.table_totals({model: write.after for model, write in result.writes.items()})
 
 
-def _first_and_quarter_builds(data: Dataset) -> tuple[BuildResult, str]:
-    """The quarter's build, and the location of the updated sources that it read."""
-    warehouse = data.warehouse
-    _, location = together(
-        data.spark, lambda: build(data.initial, warehouse, FIRST_RUN), lambda: data.store_sources(data.current)
-    )
-    return build(location, warehouse, QUARTER_RUN, windows=QUARTER_WINDOWS), location
-
-
 def _initialize(data: Dataset) -> str:
     """Make the first build, set the watermarks, and return the location of sources that take deliveries."""
     workflow = Workflow(data.initial, data.warehouse, PIPELINE)

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions import money
-from tillmark.operators.frames import stack
-from tillmark.operators.versions import late_rows, update_kinds
 from tillmark.plans.history import store_history
 from tillmark.queries.dataset import Dataset
-from tillmark.reports import profiles
+from tillmark.reports import deliveries, profiles
 from tillmark.sources import loading
 from tillmark.sources.export import PERSONAL_COLUMNS, export_sample
 from tillmark.sources.parquet import source_table
@@ -29,7 +27,7 @@ def apply_source_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries one by one into the stored sources; the verified counts per delivery and table."""
     data = Dataset(spark, data_dir)
     location = data.store_sources(data.initial, CHANGING_SOURCES)
-    return loading.apply_deliveries(spark, {source: data.updates(source) for source in CHANGING_SOURCES}, location)
+    return loading.apply_deliveries(spark, data.all_updates(), location)
 
 
 def upsert_sales_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,18 +48,13 @@ def upsert_product_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rows that no watermark window will ever select."""
     data = Dataset(spark, data_dir)
-    late = {
-        s.name: late_rows(data.initial.raw(s), data.updates(s), s.key).withColumnRenamed(s.key, "source_id")
-        for s in CHANGING_SOURCES
-    }
-    return stack(late, "source_name")
+    return deliveries.late_rows_by_source(data.initial, data.all_updates())
 
 
 def update_kinds_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and delivery, how many rows really change and how many cause a merge for nothing."""
     data = Dataset(spark, data_dir)
-    kinds = {s.name: update_kinds(data.initial.raw(s), data.updates(s), s.key) for s in CHANGING_SOURCES}
-    return stack(kinds, "source_name")
+    return deliveries.update_kinds_by_source(data.initial, data.all_updates())
 
 
 def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where each task's part of the smaller side is measured to fit, it is hashed and the sales aren't sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew from the adaptive planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # The default timestamp encoding has no Parquet statistics, so a window filter could skip nothing.

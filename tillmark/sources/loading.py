@@ -63,7 +63,7 @@ def upsert_batch(table: Table, updates: DataFrame, batch_no: int) -> Write:
 
     Copies count once, and differing rows for one id fail the merge. Applying it again changes nothing.
     """
-    return table.draft_merge(updates.where(F.col(BATCH) == batch_no).drop(BATCH).distinct()).publish()
+    return _draft_batch(table, updates, batch_no).publish()
 
 
 def upsert_batches(table: Table, updates: DataFrame) -> None:
@@ -79,17 +79,19 @@ def upsert_batches(table: Table, updates: DataFrame) -> None:
 def apply_deliveries(spark: SparkSession, updates: Mapping[Source, DataFrame], location: str) -> DataFrame:
     """Merge each delivery in turn into the source tables at ``location``.
 
-    Returns the rows inserted and updated and the resulting size, per delivery and table, after
-    verifying that the stored table grew by exactly the rows inserted.
+    Returns the rows inserted and updated and the resulting size, per delivery and table. A merge is
+    published only if the stored table grows by exactly the rows inserted.
     """
     batches = batch_numbers(updates.values())
 
     def apply_in_order(source: Source) -> list[dict]:
-        table = source_table(spark, location, source)
-        return [
-            {"batch_no": batch_no, "table_name": source.table, **_verified_upsert(table, updates[source], batch_no)}
-            for batch_no in batches
-        ]
+        table, records = source_table(spark, location, source), []
+        row_count = table.read().count()
+        for batch_no in batches:
+            counts = _verified_upsert(table, updates[source], batch_no, row_count)
+            records.append({"batch_no": batch_no, "table_name": source.table, **counts})
+            row_count = counts["row_count"]
+        return records
 
     return from_records(
         spark,
@@ -98,13 +100,17 @@ def apply_deliveries(spark: SparkSession, updates: Mapping[Source, DataFrame], l
     )
 
 
-def _verified_upsert(table: Table, updates: DataFrame, batch_no: int) -> dict[str, int]:
-    merge = upsert_batch(table, updates, batch_no)
-    replaced = merge.before.join(merge.written.select(table.key), table.key, "left_semi")
-    counts = _count(before=merge.before, written=merge.written, replaced=replaced, after=table.read())
+def _draft_batch(table: Table, updates: DataFrame, batch_no: int) -> Write:
+    return table.draft_merge(updates.where(F.col(BATCH) == batch_no).drop(BATCH).distinct())
+
+
+def _verified_upsert(table: Table, updates: DataFrame, batch_no: int, rows_before: int) -> dict[str, int]:
+    merge = _draft_batch(table, updates, batch_no)
+    counts = _count(written=merge.written, replaced=table.read_matching(merge.written), after=merge.after)
     inserted = counts["written"] - counts["replaced"]
-    if counts["after"] != counts["before"] + inserted:
-        raise TillmarkError(f"batch {batch_no} doesn't add up in {table.path}: {counts}")
+    if counts["after"] != rows_before + inserted:
+        raise TillmarkError(f"batch {batch_no} doesn't add up in {table.path}, which held {rows_before} rows: {counts}")
+    merge.publish()
     return {"rows_inserted": inserted, "rows_updated": counts["replaced"], "row_count": counts["after"]}
 
 

@@ -122,18 +122,20 @@ class Table:
         return self.draft_replacement(change(self.read(old)), old).publish().written
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows to a table without a key."""
+        """Add rows to a table without a key. Others may append while these are being written."""
         old = self.version()
         if self.key or old.key:
             raise SchemaError(f"{self.path} has a key; merge into it instead of appending")
         if old.includes(step):
             return
         rows = self._fitting(old, rows)
-        new = replace(old, schema=rows.schema.jsonValue(), base=old.base | self._write(rows))
+        folder, old = self._write(rows), self.version()
+        new = replace(old, schema=rows.schema.jsonValue(), base=old.base | folder)
         large, small = _split_by_size(new.base)
         if len(new.base) > MAX_APPENDED_FOLDERS and len(small) > 1:
             new = replace(new, base=large | self._write(self._scan(new, *small)))
-        self.publish(new, step)
+        if not old.includes(step):
+            self.publish(new, step)
 
     def merge(self, rows: DataFrame, step: Step | None = None) -> None:
         """Insert or replace ``rows`` by key, and keep all other rows."""
