@@ -12,7 +12,7 @@ from tillmark.operators.changes import ChangeWindow
 from tillmark.plans.audit import FAIL, CheckResult
 from tillmark.plans.build import BuildError, BuildResult
 from tillmark.plans.control import ControlTable
-from tillmark.plans.suite import SUITE
+from tillmark.plans.suite import SUITE, every_check, integrity_checks
 from tillmark.plans.workflow import Workflow
 from tillmark.sources.schemas import CONTROL_SCHEMA
 
@@ -23,10 +23,11 @@ BAD_ROWS = BuildError(BuildResult("run", SECOND_RUN, {}, [CheckResult(SUITE[0],
 @pytest.fixture
 def builds(monkeypatch):
     """``calls`` has each build's run time and windows. The builds first raise the ``errors``, one each."""
-    log = SimpleNamespace(calls=[], errors=[])
+    log = SimpleNamespace(calls=[], policies=[], errors=[])
 
-    def stand_in(sources, warehouse, run_time, windows=None, **options):
+    def stand_in(sources, warehouse, run_time, blocking, windows=None, full_refresh=False):
         log.calls.append((run_time, windows))
+        log.policies.append(blocking)
         if log.errors:
             raise log.errors.pop(0)
 
@@ -38,7 +39,8 @@ def builds(monkeypatch):
 def process(spark, warehouse, builds):
     """Gives the workflow as a new process would see it, knowing only what is stored."""
     ControlTable(warehouse).table.replace(frame(spark, CONTROL_SCHEMA, [("shop", *row) for row in STARTS.items()]))
-    return lambda sources=sports_shop.after_delivery(spark): Workflow(sources, warehouse, "shop", retries=2)
+    delivered = sports_shop.after_delivery(spark)
+    return lambda sources=delivered, **settings: Workflow(sources, warehouse, "shop", retries=2, **settings)
 
 
 def test_each_window_starts_where_the_last_one_ended(spark, warehouse, builds):
@@ -104,6 +106,18 @@ def test_a_repair_keeps_the_captured_windows_although_newer_rows_have_arrived(sp
     assert (process().state().status, process().state().failed_checks) == ("succeeded", [])
 
 
+def test_a_strict_run_is_repaired_strictly_unless_told_otherwise(process, builds):
+    builds.errors = [BAD_ROWS] * 2
+    process(blocking="all").prepare(SECOND_RUN)
+    for task in process().build, process().repair:
+        with pytest.raises(BuildError):
+            task()
+
+    process().repair(blocking="integrity")
+
+    assert builds.policies == [every_check, every_check, integrity_checks]
+
+
 def test_a_refused_capture_builds_nothing_and_leaves_nothing_to_repair(spark, process, builds):
     with pytest.raises(WatermarkError):
         process(snapshot_of(spark, [sale(1, stamp="2020-01-01")])).run(SECOND_RUN)

@@ -4,10 +4,13 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from tillmark import __version__
 from tillmark.cli import builds, inspection, loads, reports, streams, workflow
 from tillmark.cli.command import FAILURE, Job
-from tillmark.errors import TillmarkError
+from tillmark.errors import TillmarkError, first_line
+from tillmark.plans.build import BuildError
 
 COMMANDS = tuple(c for module in (loads, builds, workflow, streams, reports, inspection) for c in module.COMMANDS)
 
@@ -16,8 +19,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     try:
         return options.command.run(Job(options)) or 0
-    except TillmarkError as error:
-        print(f"tillmark: {error}", file=sys.stderr)
+    except (TillmarkError, AnalysisException) as error:
+        if isinstance(error, BuildError):
+            builds.print_build(error.result)
+        print(f"tillmark: {first_line(error)}", file=sys.stderr)
         return FAILURE
 
 

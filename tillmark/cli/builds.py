@@ -8,16 +8,16 @@ from tillmark.operators.changes import require_windows
 from tillmark.operators.checks import KINDS, Check
 from tillmark.plans import maintenance
 from tillmark.plans.audit import PASS, SKIP, CheckResult, audit
-from tillmark.plans.build import BuildError, BuildResult, build
+from tillmark.plans.build import BuildResult, build
 from tillmark.plans.catalog import MODELS, TRACKS, Model, select_models
 from tillmark.plans.increments import affected_routes
-from tillmark.plans.suite import POLICIES, SUITE, select_checks
+from tillmark.plans.suite import DEFAULT_POLICY, POLICIES, SUITE, select_checks
 from tillmark.sources.schemas import SALES
 
 BLOCKING = argument(
     "--blocking",
     choices=POLICIES,
-    default="integrity",
+    default=DEFAULT_POLICY,
     help="which failed checks stop the build: all, or only repeated keys and wrong summaries (the default)",
 )
 _KEEP_FAILURES = argument("--store-failures", action="store_true", help="keep the violating rows in audit tables")
@@ -45,21 +45,17 @@ _CHECK_SELECTION = (
 )
 def build_models(job: Job) -> None:
     """Build and check the models. Only the first build and a full refresh can do without --windows."""
-    try:
-        result = build(
-            job.snapshot,
-            job.warehouse,
-            job.run_time,
-            full_refresh=job.options.full_refresh,
-            windows=job.options.windows,
-            select=_selected_models(job),
-            checks=() if job.options.no_checks else SUITE,
-            blocking=POLICIES[job.options.blocking],
-            keep_failures=job.options.store_failures,
-        )
-    except BuildError as error:
-        print_build(error.result)
-        raise
+    result = build(
+        job.snapshot,
+        job.warehouse,
+        job.run_time,
+        full_refresh=job.options.full_refresh,
+        windows=job.options.windows,
+        select=_selected_models(job),
+        checks=() if job.options.no_checks else SUITE,
+        blocking=POLICIES[job.options.blocking],
+        keep_failures=job.options.store_failures,
+    )
     print_build(result)
 
 

@@ -12,13 +12,12 @@ from tillmark.plans.workflow import Workflow
 
 _PIPELINE = argument("pipeline", help="the job's name in the control table")
 _RETRIES = argument("--retries", type=int, default=2, help="further attempts at a build that broke down (default: 2)")
-_BUILDING = (_PIPELINE, BLOCKING, _RETRIES)
 
 
-@command("initialize", *_BUILDING, RUN_TIME)
+@command("initialize", _PIPELINE, BLOCKING, RUN_TIME)
 def initialize(job: Job) -> None:
     """Build everything from scratch and set the watermarks to the newest stamps that this build saw."""
-    print_build(_building_workflow(job).initialize(job.run_time))
+    print_build(_workflow(job).initialize(job.run_time))
 
 
 @command("bootstrap", _PIPELINE)
@@ -27,22 +26,22 @@ def bootstrap(job: Job) -> None:
     _workflow(job).control.bootstrap(job.options.pipeline, job.snapshot)
 
 
-@command("run", *_BUILDING, RUN_TIME)
+@command("run", _PIPELINE, BLOCKING, _RETRIES, RUN_TIME)
 def run(job: Job) -> None:
     """One whole run: capture the windows, build with them, and advance the watermarks if that succeeded."""
-    print_build(_building_workflow(job).run(job.run_time))
+    print_build(_workflow(job).run(job.run_time))
 
 
-@command("prepare", _PIPELINE, RUN_TIME)
+@command("prepare", _PIPELINE, BLOCKING, RUN_TIME)
 def prepare(job: Job) -> None:
     """First task of a run: validate the control rows, then store the windows and print them as JSON."""
     print(json.dumps(window_values(_workflow(job).prepare(job.run_time).windows)))
 
 
-@command("build-prepared", *_BUILDING)
+@command("build-prepared", _PIPELINE, _RETRIES)
 def build_prepared(job: Job) -> None:
     """Second task of a run: build with the stored windows."""
-    print_build(_building_workflow(job).build())
+    print_build(_workflow(job).build())
 
 
 @command("advance", _PIPELINE)
@@ -51,10 +50,16 @@ def advance(job: Job) -> None:
     _workflow(job).advance()
 
 
-@command("repair", *_BUILDING, RUN_TIME)
+@command(
+    "repair",
+    _PIPELINE,
+    argument("--blocking", choices=POLICIES, help="which failed checks stop the build (default: as in the failed run)"),
+    _RETRIES,
+    RUN_TIME,
+)
 def repair(job: Job) -> None:
     """Build and advance the failed run again, with the windows that it captured."""
-    print_build(_building_workflow(job).repair(job.run_time))
+    print_build(_workflow(job).repair(job.run_time, job.options.blocking))
 
 
 @command("abandon", _PIPELINE, argument("reason", help="recorded as the run's error"))
@@ -76,12 +81,9 @@ def status(job: Job) -> None:
 
 
 def _workflow(job: Job) -> Workflow:
-    return Workflow(job.source_location, job.warehouse, job.options.pipeline)
-
-
-def _building_workflow(job: Job) -> Workflow:
-    options = job.options
-    return Workflow(job.source_location, job.warehouse, options.pipeline, POLICIES[options.blocking], options.retries)
+    options = vars(job.options)
+    settings = {name: options[name] for name in ("blocking", "retries") if options.get(name) is not None}
+    return Workflow(job.source_location, job.warehouse, job.options.pipeline, **settings)
 
 
 COMMANDS = (initialize, bootstrap, run, prepare, build_prepared, advance, repair, abandon, status)

@@ -96,6 +96,7 @@ def integrity_checks(check: Check) -> bool:
 
 
 POLICIES: dict[str, Policy] = {"all": every_check, "integrity": integrity_checks}
+DEFAULT_POLICY = "integrity"
 
 
 def select_checks(

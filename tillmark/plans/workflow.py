@@ -16,7 +16,7 @@ from tillmark.operators.changes import ChangeWindow
 from tillmark.plans import control
 from tillmark.plans.build import BuildError, BuildResult, build
 from tillmark.plans.snapshot import Snapshot, as_snapshot
-from tillmark.plans.suite import Policy, integrity_checks
+from tillmark.plans.suite import DEFAULT_POLICY, POLICIES
 from tillmark.sources.files import FileSystem, Journal
 from tillmark.sources.warehouse import Warehouse
 
@@ -28,11 +28,12 @@ PENDING, RUNNING, SUCCEEDED, FAILED, SKIPPED = "pending", "running", "succeeded"
 
 @dataclass
 class RunState:
-    """One run as stored. ``bounds`` holds each source's captured start and end as UTC text."""
+    """One run as stored. ``blocking`` names its check policy; ``bounds`` has each source's window as UTC text."""
 
     entry: int
     run_no: int
     run_time: str
+    blocking: str
     tasks: dict[str, str] = field(default_factory=lambda: dict.fromkeys(TASKS, PENDING))
     bounds: dict[str, list[str | None]] = field(default_factory=dict)
     build_attempts: int = 0
@@ -64,7 +65,8 @@ class RunState:
 class Workflow:
     """The runs of one pipeline. A build that breaks down is tried ``retries`` more times with the same windows.
 
-    A build that fails only by its checks is not retried: the same rows would fail them again.
+    A build that fails by its checks is not retried: the same rows would fail them again. ``blocking`` names
+    the policy for the runs started here. It is stored with the run, so a repair is never more lenient by accident.
     """
 
     def __init__(
@@ -72,14 +74,14 @@ class Workflow:
         sources: Snapshot | str,
         warehouse: Warehouse,
         pipeline: str,
-        blocking: Policy = integrity_checks,
+        blocking: str = DEFAULT_POLICY,
         retries: int = 2,
     ):
         self.pipeline = control.pipeline_name(pipeline)
         self.control = control.ControlTable(warehouse)
         self._sources = sources
         self._warehouse = warehouse
-        self._blocking = blocking
+        self._blocking = _known_policy(blocking)
         self._retries = retries
         folder = f"{warehouse.layer_path(control.LAYER)}/runs/pipeline={self.pipeline}"
         self._journal = Journal(FileSystem(warehouse.spark, folder), folder)
@@ -94,7 +96,7 @@ class Workflow:
         state, snapshot = self._new_run(run_time), self._snapshot()
         state.tasks[PREPARE] = SKIPPED
         with self._task(state, BUILD):
-            result = build(snapshot, self._warehouse, run_time, full_refresh=True, blocking=self._blocking)
+            result = build(snapshot, self._warehouse, run_time, full_refresh=True, blocking=POLICIES[state.blocking])
         with self._task(state, ADVANCE):
             self.control.bootstrap(self.pipeline, snapshot)
         return result
@@ -146,22 +148,27 @@ class Workflow:
         state.fail(reason)
         self._save(state)
 
-    def repair(self, run_time: datetime | None = None) -> BuildResult:
-        """Build and advance the failed run again with its stored windows, whatever has arrived since."""
+    def repair(self, run_time: datetime | None = None, blocking: str | None = None) -> BuildResult:
+        """Build and advance the failed run again with its stored windows, whatever has arrived since.
+
+        The run keeps its time and its check policy, unless others are given.
+        """
         state = self._latest_run()
         self._refuse_overlap(state)
         if state.status != FAILED or state.tasks[PREPARE] != SUCCEEDED:
             raise WorkflowError(f"run {state.run_no} of {self.pipeline} has no captured windows awaiting repair")
         state.tasks |= {BUILD: PENDING, ADVANCE: PENDING}
-        state.run_time, state.failed_checks, state.error = utc.iso_text(run_time or state.run_time), [], None
+        state.run_time = utc.iso_text(run_time or state.run_time)
+        state.blocking = _known_policy(blocking or state.blocking)
+        state.failed_checks, state.error = [], None
         result = self.build(state)
         self.advance(state)
         return result
 
     def _attempt_build(self, state: RunState) -> BuildResult:
         state.build_attempts += 1
-        run_time = utc.instant(state.run_time)
-        return build(self._snapshot(), self._warehouse, run_time, windows=state.windows, blocking=self._blocking)
+        run_time, blocking = utc.instant(state.run_time), POLICIES[state.blocking]
+        return build(self._snapshot(), self._warehouse, run_time, windows=state.windows, blocking=blocking)
 
     def _snapshot(self) -> Snapshot:
         return as_snapshot(self._warehouse.spark, self._sources)
@@ -169,9 +176,9 @@ class Workflow:
     def _new_run(self, run_time: datetime) -> RunState:
         last = self.state()
         if last is None:
-            return RunState(0, 1, utc.iso_text(run_time))
+            return RunState(0, 1, utc.iso_text(run_time), self._blocking)
         self._refuse_overlap(last)
-        return RunState(last.entry, last.run_no + 1, utc.iso_text(run_time))
+        return RunState(last.entry, last.run_no + 1, utc.iso_text(run_time), self._blocking)
 
     def _latest_run(self) -> RunState:
         if state := self.state():
@@ -206,3 +213,9 @@ class Workflow:
         except ConcurrentWriteError as error:
             state.entry -= 1
             raise OverlappingRunError(f"another process has taken over {self.pipeline}") from error
+
+
+def _known_policy(name: str) -> str:
+    if name not in POLICIES:
+        raise WorkflowError(f"no such check policy: {name!r}; choose from {', '.join(POLICIES)}")
+    return name

@@ -11,7 +11,6 @@ from tillmark.operators.watermarks import CONTROL_KEY
 from tillmark.plans.build import BuildError, BuildResult, build
 from tillmark.plans.catalog import CUSTOMER_PARKING, PRODUCT_PARKING, PRODUCT_SALES
 from tillmark.plans.control import ControlTable, publish_all_windows
-from tillmark.plans.suite import every_check
 from tillmark.plans.workflow import Workflow
 from tillmark.queries.dataset import (
     FIRST_RUN,
@@ -116,7 +115,7 @@ def workflow_failure_safety(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     location = _initialize(data)
     _deliver(data, location, "true")
-    workflow = Workflow(location, data.warehouse, PIPELINE, blocking=every_check)
+    workflow = Workflow(location, data.warehouse, PIPELINE, blocking="all")
     with suppress(BuildError, WatermarkError):
         workflow.run(QUARTER_RUN)
     run, stored = workflow.state(), workflow.control.watermarks(PIPELINE)
