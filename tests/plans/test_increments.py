@@ -1,15 +1,16 @@
 """What an incremental run picks up, what it leaves behind, and how that is repaired."""
 
+import random
 from itertools import product as combinations
 
 import pytest
 
-from tests.support.rows import customer, frame, ids, keyed, plan_of, product, sale, snapshot_of
+from tests.support.rows import bag, customer, frame, ids, keyed, plan_of, product, sale, snapshot_of
 from tillmark.errors import MergeError, MissingTableError
 from tillmark.functions import utc
 from tillmark.operators.changes import ChangeWindow
 from tillmark.plans import maintenance, models
-from tillmark.plans.catalog import BY_CUSTOMER, CUSTOMER_PARKING, CUSTOMER_SALES, CUSTOMER_SUMMARY
+from tillmark.plans.catalog import BY_CUSTOMER, BY_PRODUCT, CUSTOMER_PARKING, CUSTOMER_SALES, CUSTOMER_SUMMARY
 from tillmark.plans.increments import affected_routes, sales_to_revisit
 from tillmark.plans.writer import write_table
 from tillmark.reports import loads
@@ -89,6 +90,22 @@ def test_late_and_stale_rows_are_left_by_a_merge_and_a_backfill_loads_the_late_o
     assert keyed(maintenance.outcomes(backfilled), "outcome") == {4: "inserted", 5: "inserted"}
 
 
+@pytest.mark.parametrize("track", [BY_CUSTOMER, BY_PRODUCT], ids=["customer", "product"])
+def test_without_late_rows_or_lost_lookups_merging_equals_rebuilding(spark, warehouse, track):
+    chance, sales, customers, products = random.Random(4), {}, {}, {}
+    for month in 2, 3, 4, 5:
+        stamp = f"2026-{month:02}-01"
+        sales |= {n: sale(n, n % 9 or None, n % 7, stamp, quantity=month) for n in chance.sample(range(60), 15)}
+        customers |= {n: customer(n, stamp, last_name=f"As of {month}") for n in chance.sample(range(9), 3)}
+        products |= {n: product(n, stamp, category=f"As of {month}") for n in chance.sample(range(7), 3)}
+        snapshot = snapshot_of(spark, sales.values(), customers.values(), products.values())
+        windows = dict.fromkeys(WINDOWS, ChangeWindow(f"2026-{month - 1:02}-01", stamp))
+        merged = write_table(track.sales, snapshot, warehouse, utc.instant(stamp), windows).after
+
+    rebuilt = bag(models.enriched_from_sources(track, snapshot, FIRST_RUN).drop("loaded_at"))
+    assert rebuilt and bag(merged.drop("loaded_at")) == rebuilt
+
+
 def test_a_sale_that_occurs_twice_fails_the_merge(spark, warehouse):
     write_table(CUSTOMER_SALES, snapshot_of(spark, [sale(1)]), warehouse, FIRST_RUN)
     with pytest.raises(MergeError, match="sales_id 2"):

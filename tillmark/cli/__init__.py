@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from tillmark import __version__
-from tillmark.cli import builds, inspection, loads, reports, streams, workflow
+from tillmark.cli import builds, inspection, loads, queries, reports, streams, workflow
 from tillmark.cli.command import FAILURE, Job
 from tillmark.errors import TillmarkError, first_line
 from tillmark.plans.build import BuildError
 
-COMMANDS = tuple(c for module in (loads, builds, workflow, streams, reports, inspection) for c in module.COMMANDS)
+_MODULES = (loads, builds, workflow, streams, reports, inspection, queries)
+COMMANDS = tuple(command for module in _MODULES for command in module.COMMANDS)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -81,7 +81,12 @@ class Command:
 
     @property
     def summary(self) -> str:
-        return self.run.__doc__.partition("\n")[0]
+        return summary_of(self.run)
+
+
+def summary_of(function: Callable) -> str:
+    """The first line of a docstring."""
+    return function.__doc__.partition("\n")[0]
 
 
 def command(name: str, *arguments: Argument) -> Callable[[Callable[[Job], int | None]], Command]:

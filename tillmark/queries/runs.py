@@ -36,7 +36,10 @@ def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the first build with the quarter's run; each table's totals, and the rows inserted and updated."""
+    """Follow the first build with the quarter's run; each table's totals, and the rows inserted and updated.
+
+    A row counts as updated if the run wrote its key again, whether or not a value changed.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse
     _, location = together(
@@ -48,7 +51,10 @@ def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild everything over the quarter's state; per table the keys that this drops and adds."""
+    """Rebuild everything over the quarter's state; per table the keys that this drops and adds.
+
+    It drops resolved parking rows and the stale rows that merges leave behind, and adds the late rows they miss.
+    """
     data = Dataset(spark, data_dir)
     result = build(data.build_quarter_state(), data.warehouse, FOLLOW_UP_RUN, full_refresh=True)
     report = _stored_totals(result).join(loads.key_changes(result.writes), "table_name")
@@ -89,7 +95,10 @@ def check_watermark_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workflow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the workflow after each delivery; per run its watermarks, merged rows, open parking and totals."""
+    """Run the workflow after each delivery; per run its watermarks, merged rows, open parking and totals.
+
+    The tables and watermarks stay in storage between runs, so each window starts where the last one ended.
+    """
     data = Dataset(spark, data_dir)
     location = _initialize(data)
     workflow = Workflow(location, data.warehouse, PIPELINE)
@@ -111,7 +120,10 @@ def workflow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workflow_failure_safety(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the workflow with every check blocking; per source its window and the watermark stored afterwards."""
+    """Run the workflow with every check blocking; per source its window and the watermark stored afterwards.
+
+    A failure is reported as ``run_status`` and not raised. The stored watermarks are then still the windows' starts.
+    """
     data = Dataset(spark, data_dir)
     location = _initialize(data)
     _deliver(data, location, "true")
@@ -139,7 +151,8 @@ def workflow_failure_safety(spark: SparkSession, data_dir: str) -> DataFrame:
 def workflow_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a run that stopped after its parking merges, although two more deliveries have arrived.
 
-    Returns the stored product sales, and the sales watermark that the repair stored.
+    Returns the stored product sales, and the sales watermark that the repair stored. That is the end captured
+    before the stop, so the next run's window still covers the later deliveries.
     """
     data = Dataset(spark, data_dir)
     location = _initialize(data)

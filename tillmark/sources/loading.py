@@ -31,7 +31,7 @@ def load_sources(spark: SparkSession, extract_folder: str, location: str) -> Dat
     """Create or replace the five source tables at ``location`` from Parquet extracts.
 
     Every column is required, so a row with a null is set aside. Returns the rows read, loaded and
-    refused per table, after verifying against the stored tables that none went missing.
+    refused per table. A table is published only if its stored files show that no row went missing.
     """
 
     def load(source: Source) -> dict:
@@ -39,13 +39,13 @@ def load_sources(spark: SparkSession, extract_folder: str, location: str) -> Dat
         nulls = {name: F.isnull(name) for name in source.columns}
         incomplete = any_of(nulls.values())
         refused = extract.where(incomplete).withColumn("null_columns", names_where(nulls)).hint("rebalance")
-        counts = _count(
-            rows_read=extract,
-            rows_refused=refused_table(spark, location, source).replace(refused),
-            rows_loaded=source_table(spark, location, source).replace(extract.where(~incomplete)),
-        )
+        refusals = refused_table(spark, location, source).draft_replacement(refused)
+        loaded = source_table(spark, location, source).draft_replacement(extract.where(~incomplete))
+        counts = _count(rows_read=extract, rows_refused=refusals.written, rows_loaded=loaded.written)
         if counts["rows_read"] != counts["rows_loaded"] + counts["rows_refused"]:
             raise TillmarkError(f"the load of {source.table} doesn't add up: {counts}")
+        refusals.publish()
+        loaded.publish()
         return {"table_name": source.table, **counts}
 
     loads = concurrently(spark, load, sorted(SOURCES, key=lambda source: source.table))
