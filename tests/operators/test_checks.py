@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tests.support.rows import bag, frame, ids, keyed, sale
+from tillmark.operators.census import Census
 from tillmark.operators.checks import AcceptedValues, CrossCheck, NotNull, Relationship, Rules, Unique
 from tillmark.operators.counting import count_failures
 from tillmark.plans.suite import SALE_RULES
@@ -70,6 +71,7 @@ def test_an_orphan_among_neighbouring_ids_counts_once(spark, either_census):
     tables = {"child": spark.range(200), "parent": spark.range(200).where("id NOT IN (5, 70, 71)")}
     check = Relationship("child", "id", "parent")
     assert count_failures(spark, [check], tables.get)[check] == 3
+    assert Census([check], tables.get).take() == {check: 3}
 
 
 @pytest.mark.parametrize("rows, ids_repeat", [(0, False), (150, False), (150, True)])

@@ -1,7 +1,15 @@
 """Incremental sales enrichment on Spark.
 
-``tillmark.plans.build`` builds the tables, ``tillmark.plans.workflow`` runs that build between
+:func:`build` builds the tables of a :class:`Warehouse`, a :class:`Workflow` runs that build between
 watermarks, and ``python -m tillmark`` offers both on the command line.
 """
 
+from tillmark.operators.changes import ChangeWindow
+from tillmark.plans.build import build
+from tillmark.plans.snapshot import Snapshot
+from tillmark.plans.workflow import Workflow
+from tillmark.session import session_builder
+from tillmark.sources.warehouse import Warehouse
+
+__all__ = ["ChangeWindow", "Snapshot", "Warehouse", "Workflow", "build", "session_builder"]
 __version__ = "0.1.0"

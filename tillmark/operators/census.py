@@ -70,14 +70,10 @@ class Census:
         if not self._topics:
             return {}
         formulas = list(dict.fromkeys(map(self._formula, self._topics)))
-        one_row_per_topic = self._holdings().groupBy("topic").agg(*(F.sum(F.expr(formula)) for formula in formulas))
-        totals = {number: dict(zip(formulas, sums)) for number, *sums in one_row_per_topic.collect()}
-
-        def finding(check: Check, topic: _Topic) -> int | None:
-            count = totals.get(self._numbers[topic], {}).get(self._formula(check), 0)
-            return count if count == 0 or topic.bit == _ONE_BIT else None
-
-        return {check: finding(check, topic) for check, topic in self._topics.items()}
+        sums = (F.expr(f"if(every(({formula}) IS NOT NULL), sum({formula}), NULL)") for formula in formulas)
+        one_row_per_topic = self._holdings().groupBy("topic").agg(*sums).collect()
+        found = {(number, formula): n for number, *counts in one_row_per_topic for formula, n in zip(formulas, counts)}
+        return {c: found.get((self._numbers[topic], self._formula(c)), 0) for c, topic in self._topics.items()}
 
     def _topic_of(self, check: Check) -> _Topic:
         if isinstance(check, RowCheck):
@@ -88,13 +84,15 @@ class Census:
         return _Topic(value=f"bigint({check.column})")
 
     def _formula(self, check: Check) -> str:
-        """As SQL, how many violations one row of :meth:`_holdings` stands for."""
+        """As SQL, how many violations one row of :meth:`_holdings` stands for; null if a block leaves that open."""
         own, *parent = (self._holders[self._topics[check]].index(self._relations(name)) for name in check.reads)
+        rows, ids = f"rows_{own}", f"bit_count(bits_{own})"
         if isinstance(check, Unique):
-            return f"int(rows_{own} > bit_count(bits_{own}))"
+            return f"CASE WHEN {rows} = {ids} THEN 0 WHEN {ids} = 1 THEN 1 END"
         if isinstance(check, Relationship):
-            return f"if((bits_{own} & ~bits_{parent[0]}) = 0, 0, rows_{own})"
-        return f"rows_{own}"
+            unknown = f"bit_count(bits_{own} & ~bits_{parent[0]})"
+            return f"CASE WHEN {unknown} = 0 OR {rows} = {ids} THEN {unknown} WHEN {unknown} = {ids} THEN {rows} END"
+        return rows
 
     def _holdings(self) -> DataFrame:
         relations = dict.fromkeys(rows for holders in self._holders.values() for rows in holders)

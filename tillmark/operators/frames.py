@@ -6,6 +6,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -41,8 +42,8 @@ def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], sche
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of a block that reads them several times. Lost parts are recomputed."""
+    """Keep rows in memory for a block that reads them several times. What doesn't fit, or is lost, is recomputed."""
     try:
-        yield rows.persist()
+        yield rows.persist(StorageLevel(useDisk=False, useMemory=True, useOffHeap=False, deserialized=True))
     finally:
         rows.unpersist()

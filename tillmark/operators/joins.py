@@ -5,13 +5,13 @@ shapes and only when the shuffle reports exact block sizes. Salting doesn't depe
 """
 
 import math
-import threading
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.operators.frames import from_records
+from tillmark.session import once_per_item
 
 # A hot key is cut into slices of at most this share of an average shuffle partition.
 SLICE_SHARE = 0.25
@@ -50,8 +50,7 @@ class LookupJoiner:
     def __init__(self, facts: DataFrame, *spread_by: str):
         self._facts = facts
         self._spread_by = spread_by
-        self._hot_keys: dict[str, dict[object, int]] = {}
-        self._profiling = threading.Lock()
+        self._hot_keys = once_per_item(self._profile)
 
     def left_join(self, rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
         """Every row, followed by the columns of the lookup row that has its key; nulls where there is none.
@@ -73,10 +72,7 @@ class LookupJoiner:
 
         The number of shuffle partitions bounds how many there can be, whatever the size of the data.
         """
-        with self._profiling:
-            if key not in self._hot_keys:
-                self._hot_keys[key] = self._profile(key)
-            return self._hot_keys[key]
+        return self._hot_keys(key)
 
     def _profile(self, key: str) -> dict[object, int]:
         all_slices = math.ceil(_shuffle_partitions(self._facts) / SLICE_SHARE)

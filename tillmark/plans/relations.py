@@ -1,14 +1,12 @@
 """Sources, views and stored tables by name, for checks and for Spark SQL."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame
 
 from tillmark.operators.checks import Relations
 from tillmark.plans.catalog import MODELS, STAGING_VIEWS, STATUS, TABLES
 from tillmark.plans.models import status_rows
 from tillmark.plans.snapshot import Snapshot, as_snapshot
-from tillmark.session import concurrently
+from tillmark.session import concurrently, once_per_item
 from tillmark.sources.glossary import described
 from tillmark.sources.schemas import SOURCES
 from tillmark.sources.warehouse import Warehouse
@@ -22,7 +20,7 @@ def open_relations(sources: Snapshot | str, warehouse: Warehouse) -> Relations:
     """Gives the rows of each name in ``RELATION_NAMES``. A table is opened when it is first asked for."""
     snapshot = as_snapshot(warehouse.spark, sources)
 
-    @cache
+    @once_per_item
     def relation(name: str) -> DataFrame:
         if name in _SOURCE_TABLES:
             return snapshot.raw(_SOURCE_TABLES[name])

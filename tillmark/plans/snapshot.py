@@ -1,7 +1,7 @@
 """The sources as one run sees them, and the sales joined to their lookups."""
 
 from collections.abc import Callable, Collection, Iterable, Mapping
-from functools import cache, cached_property
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.text import full_name
 from tillmark.operators.joins import LookupJoiner
 from tillmark.plans.staging import stage
+from tillmark.session import once_per_item
 from tillmark.sources.parquet import read_source
 from tillmark.sources.schemas import CHANGING_SOURCES, CUSTOMER, PRODUCT, SALES, STAMP, Source
 
@@ -41,9 +42,9 @@ class Snapshot:
     """Each source is opened once, on first use, so that all models of a run see the same rows."""
 
     def __init__(self, read: Callable[[Source], DataFrame]):
-        self._raw = cache(read)
-        self._staged = cache(lambda source: stage(self.raw(source), source))
-        self._lookup = cache(self._lookup_rows)
+        self._raw = once_per_item(read)
+        self._staged = once_per_item(lambda source: stage(self.raw(source), source))
+        self._lookup = once_per_item(self._lookup_rows)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Snapshot":

@@ -3,8 +3,10 @@
 Results never depend on these defaults: times are handled as UTC and bad casts fail in any session.
 """
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,3 +56,14 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """:func:`concurrently` for actions that have nothing in common."""
     return concurrently(spark, lambda action: action(), actions)
+
+
+def once_per_item(function: Callable[[Item], Result]) -> Callable[[Item], Result]:
+    """Like ``functools.cache``, but threads that ask for the same item at the same time share one call."""
+    cached, locks = cache(function), {}
+
+    def call(item: Item) -> Result:
+        with locks.setdefault(item, threading.Lock()):
+            return cached(item)
+
+    return call

@@ -12,8 +12,12 @@ from tillmark.sources.warehouse import Warehouse
 
 LAYER = "streams"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A micro-batch then saves only what it changed, and snapshots are taken in the background.
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -54,12 +58,12 @@ def start(
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state off the heap, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Streams started in this block keep their state off the heap. What the session has set itself is kept."""
+    defaults = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    for name, value in defaults.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in defaults:
+            spark.conf.unset(name)

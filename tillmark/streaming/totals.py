@@ -13,9 +13,6 @@ from tillmark.sources.tables import Step, Table
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming.runner import LAYER, start, state_on_disk
 
-# The number of tasks over which the copies of one change are spread.
-SALTS = 256
-
 
 def total_by_product(
     updates: DataFrame, snapshot: Snapshot, warehouse: Warehouse, every: str | None = None
@@ -88,27 +85,26 @@ def _sum_up(parts: DataFrame) -> DataFrame:
 def count_store_changes(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep :func:`read_store_changes` current: the distinct changes per store and UTC day of their stamp.
 
-    There is no event-time watermark, because no change may be dropped for being late. A stream's
-    ``dropDuplicates`` folds nothing before its shuffle, so heaps of copies are first thinned in salted groups.
+    Spark's state remembers when each change was first and last seen, so a redelivery is told from a new
+    change. Unlike ``dropDuplicates``, such an aggregation folds heaps of copies before the shuffle.
+    There is no event-time watermark, because no change may be dropped for being late.
     """
-    counts = (
+    table = _store_changes_table(warehouse)
+    changes = (
         updates.where(f"{STAMP} IS NOT NULL")
-        .select(SALES.key, BATCH, "store_id", "quantity", STAMP, F.floor(F.rand(seed=0) * SALTS).alias("salt"))
-        .dropDuplicates([SALES.key, BATCH, "salt"])
-        .dropDuplicates([SALES.key, BATCH])
-        .groupBy("store_id", utc.date_of(STAMP).alias("change_date"))
-        .agg(
-            F.count("*").alias("change_count"),
-            F.sum("quantity").alias("total_quantity"),
-            F.max(STAMP).alias("latest_stamp"),
-        )
-        # As a struct the key is never null, even for changes without a store.
-        .selectExpr("struct(store_id, change_date) AS store_day", "change_count", "total_quantity", "latest_stamp")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(SALES.key, BATCH, "store_id", "quantity", STAMP)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
-    table = _store_changes_table(warehouse)
+
+    def process(batch: DataFrame, step: Step) -> None:
+        with Scratch(batch.sparkSession, "store-changes") as scratch:
+            # Even a replayed micro-batch must be computed, for Spark to save its state.
+            added = scratch.save(_add_counts(_as_counts(batch.where("is_new"))))
+            table.merge(_add_counts(added.unionByName(table.read_matching(added))) if table.exists() else added, step)
+
     with state_on_disk(warehouse.spark):
-        # The rows are whole counts, so a replay may merge them again; it must, for Spark to save its state.
-        return start("store_changes", counts, warehouse, lambda changed, _: table.merge(changed), every, "update")
+        return start("store_changes", changes, warehouse, process, every, "update")
 
 
 def read_store_changes(warehouse: Warehouse) -> DataFrame:
@@ -118,3 +114,19 @@ def read_store_changes(warehouse: Warehouse) -> DataFrame:
 
 def _store_changes_table(warehouse: Warehouse) -> Table:
     return warehouse.table(LAYER, "store_changes", "store_day", "How many changes each store sent per day.")
+
+
+def _as_counts(changes: DataFrame) -> DataFrame:
+    # As a struct the key is never null, even for changes without a store.
+    store_day = F.struct("store_id", utc.date_of(STAMP).alias("change_date"))
+    return changes.withColumn("store_day", store_day).selectExpr(
+        "store_day", "1L AS change_count", "quantity AS total_quantity", f"{STAMP} AS latest_stamp"
+    )
+
+
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("store_day").agg(
+        F.sum("change_count").alias("change_count"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.max("latest_stamp").alias("latest_stamp"),
+    )
