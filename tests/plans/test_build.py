@@ -63,6 +63,16 @@ def test_a_repeated_run_changes_nothing_and_a_full_refresh_erases_the_history(sp
     assert [loaded_at for *_, loaded_at in enriched] == [THIRD_RUN] * 7
 
 
+def test_an_incremental_build_also_checks_the_sales_that_it_does_not_revisit(spark, warehouse):
+    build(snapshot_of(spark, [sale(1)]), warehouse, FIRST_RUN, checks=())
+    late_copy, check = snapshot_of(spark, [sale(1), sale(1)]), Unique(catalog.STATUS.name, "sales_id")
+
+    result = failed_build(late_copy, warehouse, SECOND_RUN, windows=WINDOWS, checks=[check])
+
+    assert result.failed_checks == [check.name]
+    assert [model.table(warehouse).version().number for model in catalog.TABLES] == [1] * 6
+
+
 def test_a_repeated_lookup_key_stops_everything_made_from_it(spark, warehouse):
     sources = snapshot_of(spark, [sale(1)], customers=[customer(1), customer(1)])
 

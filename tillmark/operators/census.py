@@ -28,6 +28,7 @@ from tillmark.functions.id_blocks import bit_of, block_of
 from tillmark.operators.checks import Check, Relations, Relationship, RowCheck, Unique
 from tillmark.operators.frames import union_all
 from tillmark.operators.joins import estimated_bytes
+from tillmark.session import concurrently
 
 # The ids of a table up to this size, such as the stores, are counted one by one.
 SMALL_TABLE_BYTES = 64 * 1024
@@ -95,10 +96,10 @@ class Census:
         return rows
 
     def _holdings(self) -> DataFrame:
-        relations = dict.fromkeys(rows for holders in self._holders.values() for rows in holders)
+        relations = list(dict.fromkeys(rows for holders in self._holders.values() for rows in holders))
         places = range(max(map(len, self._holders.values())))
         return (
-            union_all(map(self._entries, relations))
+            union_all(concurrently(relations[0].sparkSession, self._entries, relations))
             .where("topic IS NOT NULL AND value IS NOT NULL")
             .groupBy("topic", "value")
             .agg(

@@ -19,7 +19,7 @@ def count_failures(spark: SparkSession, checks: Sequence[Check], relations: Rela
     opened = dict(zip(names, concurrently(spark, relations, names))).__getitem__
     in_census = [check for check in checks if Census.can_answer(check, opened)]
     others = [check for check in checks if check not in in_census]
-    counted, listed = together(spark, Census(in_census, opened).take, lambda: _count_listed(others, opened))
+    counted, listed = together(spark, lambda: Census(in_census, opened).take(), lambda: _count_listed(others, opened))
     left_open = [check for check, count in counted.items() if count is None]
     return counted | listed | _count_listed(left_open, opened)
 

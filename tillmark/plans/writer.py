@@ -39,6 +39,11 @@ class TableWriter:
         windowed = {source for track in TRACKS if track.sales in self._merging for source in (SALES, *track.required)}
         self._windows = require_windows(windows, windowed)
 
+    @property
+    def is_incremental(self) -> bool:
+        """Whether every parking and enriched table is merged into, so that only a part of the sales is needed."""
+        return self._merging == self._per_sale
+
     def resolve(self, snapshot: Snapshot, scratch: Scratch) -> dict[Model, DataFrame]:
         """For each parking and enriched table, the sales to make it from, joined to the lookups it needs.
 
@@ -47,15 +52,15 @@ class TableWriter:
         """
         columns = {name for model in self._per_sale for name in self._lookup_columns(model)}
         lookups = [lookup for lookup in LOOKUPS if any(lookup in _lookups_of(model) for model in self._per_sale)]
-        is_incremental, is_shared = self._merging == self._per_sale, len(self._per_sale) > 1
+        is_shared = len(self._per_sale) > 1
 
         def can_broadcast(wanted: Collection[str]) -> bool:
             return all(fits_broadcast(snapshot.lookup(lookup, wanted)) for lookup in lookups)
 
-        if not is_incremental and can_broadcast(wanted=()):
+        if not self.is_incremental and can_broadcast(wanted=()):
             return {m: snapshot.resolve(*_lookups_of(m), columns=self._lookup_columns(m)) for m in self._per_sale}
         sales = snapshot.staged(SALES)
-        if is_incremental and (is_shared or not can_broadcast(columns)):
+        if self.is_incremental and (is_shared or not can_broadcast(columns)):
             parking = {track.lookup: self._parked(track) for track in TRACKS if track.parking in self._merging}
             sales = sales_to_revisit(snapshot, self._windows, parking, scratch)
         resolved = snapshot.resolve(*lookups, columns=columns, part=sales)
