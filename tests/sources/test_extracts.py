@@ -1,5 +1,8 @@
+import pytest
+
 from tests.support.extract_files import MALFORMED, WELL_FORMED, write_extract
 from tests.support.rows import bag, keyed
+from tillmark.errors import TillmarkError
 from tillmark.sources.extracts import ingest_folder, ingest_source, quarantine_table, raw_table
 from tillmark.sources.schemas import PRODUCT, SALES
 
@@ -35,3 +38,20 @@ def test_every_line_of_a_folder_is_accounted_for_and_a_rerun_loads_nothing_twice
         ("Product", "a.csv", 7, 1, 0, 6),
     }
     assert [raw_table(warehouse, source).read().count() for source in (PRODUCT, SALES)] == [6, 0]
+
+
+def test_a_blank_first_line_costs_no_row(configure, warehouse, tmp_path):
+    configure("spark.sql.files.minPartitionNum", "1")
+    (tmp_path / "in" / "product").mkdir(parents=True)
+    for name in "abc":
+        (tmp_path / "in" / "product" / name).write_text("\n1,P,first,Tools,1.50,1,\n\n2,P,second,Tools,1.50,1,\n")
+    assert set(bag(ingest_folder(str(tmp_path / "in"), warehouse))) == {("product", name, 4, 2, 2, 0) for name in "abc"}
+
+
+@pytest.mark.parametrize("name", ["_b.csv", "2022/.b.csv", "_old/b.csv"])
+def test_a_file_that_spark_would_hide_is_refused(warehouse, tmp_path, name):
+    write_extract(tmp_path / "in" / "product" / "a.csv", WELL_FORMED)
+    write_extract(tmp_path / "in" / "product" / name, WELL_FORMED)
+    with pytest.raises(TillmarkError, match=name.removesuffix("/b.csv")):
+        ingest_folder(str(tmp_path / "in"), warehouse)
+    assert not raw_table(warehouse, PRODUCT).exists()

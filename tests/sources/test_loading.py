@@ -2,12 +2,13 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql.types import StructType
 
 from tests.support.rows import bag, customer, frame, ids, keyed, product, region, sale, write_parquet
 from tillmark.errors import MergeError, SchemaError
 from tillmark.functions import utc
 from tillmark.sources import loading
-from tillmark.sources.parquet import conform, read_source, source_table
+from tillmark.sources.parquet import conform, read_source, read_updates, source_table
 from tillmark.sources.schemas import CUSTOMER, PRODUCT, REGION, SALES, STAMP, STORE
 
 AS_TEXT = ", ".join(f"{name.upper()} string" for name in PRODUCT.columns)
@@ -37,6 +38,37 @@ def test_an_extract_without_a_declared_column_is_refused(spark, tmp_path):
         read_source(spark, str(tmp_path), SALES)
 
 
+@pytest.mark.parametrize(
+    ("name", "whole", "too_fine"),
+    [("quantity", "2.0D", "2.7D"), ("quantity", "2.0", "2.7"), ("unit_price", "1.1F", "1.239F"), ("unit_price", "'1.10'", "'1.239'")],
+)
+def test_a_number_may_change_its_type_but_not_lose_a_digit(spark, foreign_session, name, whole, too_fine):
+    rows = frame(spark, SALES.schema, [sale(1)]).drop(name)
+    assert conform(rows.selectExpr("*", f"{whole} AS {name}"), SALES).first()[name] in (2, Decimal("1.10"))
+    with pytest.raises(PySparkException, match=f"{name} does not fit"):
+        conform(rows.selectExpr("*", f"{too_fine} AS {name}"), SALES).collect()
+
+
+@pytest.mark.parametrize("lacking_file", [0, 2])
+def test_a_delivery_without_a_column_fails_and_changes_nothing(spark, tmp_path, sales_table, lacking_file):
+    def deliver(number, schema, discount):
+        rows = [sale(1, discount_amount=discount, batch_no=number)]
+        write_parquet(tmp_path / "in put" / "sales_updates.parquet" / f"[{number}].parquet", schema, rows)
+
+    def apply():
+        loading.apply_deliveries(spark, {SALES: read_updates(spark, str(tmp_path / "in put"), SALES)}, str(tmp_path))
+
+    deliver(1, SALES.updates_schema, None)
+    deliver(lacking_file, StructType([c for c in SALES.updates_schema if c.name != "discount_amount"]), "5.00")
+    with pytest.raises(SchemaError, match="lacks the columns discount_amount"):
+        apply()
+    assert keyed(sales_table.read(), "discount_amount") == {1: 1, 2: 1}
+
+    deliver(lacking_file, SALES.updates_schema, None)
+    apply()
+    assert keyed(sales_table.read(), "discount_amount") == {1: None, 2: 1}
+
+
 def test_loading_sets_incomplete_rows_aside_and_replaces_earlier_rows(spark, tmp_path, sales_table):
     extracts = {
         SALES: [sale(5, 99, order_number=""), sale(6, None, quantity=None)],

@@ -5,10 +5,11 @@ import pytest
 
 from tests.support.rows import frame, ids, keyed, plan_of
 from tillmark.errors import JOB_ERRORS, ConcurrentWriteError, MergeError, MissingTableError, SchemaError
-from tillmark.sources import buckets
-from tillmark.sources.tables import Step, Table
+from tillmark.sources.files import FileSystem, Journal
+from tillmark.sources.tables import RANGE_BITS, Step, Table
 
-FIRST_ROWS = {n: f"first {n}" for n in range(1000)}
+RECENT = 5 << RANGE_BITS
+FIRST_ROWS = {n: f"first {n}" for n in (*range(1000), RECENT, RECENT + 1)}
 
 
 @pytest.fixture
@@ -40,21 +41,25 @@ def test_a_table_cannot_be_read_before_it_is_created(warehouse, rows):
 
 
 def test_merges_of_any_size_behave_like_updating_a_dict(table, rows):
-    chance, expected, layouts = random.Random(1), dict(FIRST_ROWS), set()
-    for run, size in enumerate([300, 1, 0, 2, 900, 3]):
-        changes = {key: chance.choice([None, f"run {run} {key}"]) for key in chance.sample(range(1200), size)}
+    chance, expected = random.Random(1), dict(FIRST_ROWS)
+    keys = [*range(-100, 1100), *range(RECENT - 50, RECENT + 50), -(2**63), 2**63 - 1]
+    for run, size in enumerate([300, 1, 0, 2, len(keys), 3]):
+        changes = {key: chance.choice([None, f"run {run} {key}"]) for key in chance.sample(keys, size)}
         table.merge(rows(changes))
         expected |= changes
-        layouts.add(len(table.version().changes))
         assert keyed(table.read(), "text") == expected
-    assert layouts == {0, 1, 2}
 
 
-def test_a_small_merge_leaves_the_stored_files_alone(table, rows):
-    base = table.version().base
-    table.merge(rows({1: "changed", 5000: "new"}))
-    assert table.version().base == base
-    assert keyed(table.read_matching(rows({1: "", 2: "", -1: ""})), "text") == {1: "changed", 2: "first 2"}
+def test_recent_ids_read_and_rewrite_only_their_own_partition(table, rows):
+    (older, recent), batch = table.version().folders, rows({RECENT: "changed", RECENT + 2: "new"})
+    matching = table.read_matching(batch)
+    assert keyed(matching, "text") == {RECENT: f"first {RECENT}"}
+    assert [recent in file for file in matching.inputFiles()] == [True]
+
+    table.merge(batch)
+
+    assert older in table.version().folders
+    assert f"{table.path}/data/{recent}" in table.unused_folders()
 
 
 @pytest.mark.parametrize("keys", [(1, 1), (None,)])
@@ -106,38 +111,41 @@ def test_a_step_is_taken_once_per_stream(warehouse, rows):
     assert ids(log.read()) == [0, 2, 3]
 
 
-def test_compacting_gives_one_plain_folder_and_deletes_nothing(spark, table, rows):
+def test_any_parquet_reader_finds_the_rows_at_the_location(spark, table, rows):
     table.merge(rows({1: "changed"}))
-    assert table.unused_folders() == []
-
-    folder = Table(spark, table.path).compact()
+    stored = spark.read.parquet(table.location())
+    assert stored.columns == ["id", "text"]
+    assert keyed(stored, "text") == FIRST_ROWS | {1: "changed"}
 
-    assert keyed(spark.read.parquet(folder), "text") == FIRST_ROWS | {1: "changed"}
-    assert [Path(path).is_dir() for path in table.unused_folders()] == [True, True]
-    assert (table.version().key, table.version().description) == ("id", "Some things.")
 
-
-def test_a_large_table_is_bucketed_and_reads_shuffle_only_its_changes(spark, monkeypatch, no_broadcast, table, rows):
-    monkeypatch.setattr(buckets, "BYTES_PER_BUCKET", 1500)
+def test_reading_is_a_plain_scan_and_leaves_the_catalog_unchanged(spark, no_broadcast, table, rows):
+    known = spark.sql("SHOW TABLES").collect()
     table.merge(rows({1: "second"}))
     table.merge(rows({2: "third", 5000: "new"}))
-    for known in spark.catalog.listTables(pattern="tillmark_*"):
-        spark.sql(f"DROP TABLE {known.name}")
 
     stored = table.read()
 
-    assert table.version().buckets and table.version().changes
-    assert plan_of(stored).count("Exchange hashpartitioning") == 1
+    assert not [step for step in ("Join", "Exchange") if step in plan_of(stored)]
     assert keyed(stored, "text") == FIRST_ROWS | {1: "second", 2: "third", 5000: "new"}
+    assert spark.sql("SHOW TABLES").collect() == known
 
 
-def test_many_appends_do_not_pile_up_folders(monkeypatch, warehouse, rows):
-    monkeypatch.setattr("tillmark.sources.tables.MAX_APPENDED_FOLDERS", 3)
+def test_compacting_joins_appended_folders_keeps_partitions_and_deletes_nothing(spark, warehouse, table, rows):
     log = warehouse.table("layer", "log")
-    log.append(rows({key: f"first {key}" for key in range(10_000)}))
-    (large_folder,) = log.version().base
-    for key in range(10_000, 10_006):
+    for key in range(3):
         log.append(rows({key: "x"}))
+    assert log.unused_folders() == []
+
+    assert ids(spark.read.parquet(log.compact())) == [0, 1, 2]
+    assert [Path(path).is_dir() for path in log.unused_folders()] == [True] * 3
+    assert keyed(spark.read.parquet(Table(spark, table.path).compact()), "text") == FIRST_ROWS
+    version = table.version()
+    assert (version.key, version.description, len(version.folders)) == ("id", "Some things.", 2)
+
 
-    assert len(log.version().base) <= 3 and large_folder in log.version().base
-    assert ids(log.read()) == list(range(10_006))
+def test_a_journal_finds_its_latest_entry_at_any_length(spark, tmp_path):
+    journal = Journal(FileSystem(spark, str(tmp_path)), str(tmp_path))
+    assert journal.latest() is None
+    for number in range(1, 19):
+        journal.publish(number, {"number": number})
+        assert journal.latest() == {"number": number}

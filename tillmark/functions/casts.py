@@ -2,7 +2,15 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    FractionalType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tillmark.functions import utc
 
@@ -13,14 +21,20 @@ def strict_cast(value: Column, type_name: str, label: str) -> Column:
 
 
 def convert_column(name: str, stored: DataType, declared: DataType) -> Column:
-    """A column in its declared type. Times without a zone are taken as UTC."""
+    """A column in its declared type. Times without a zone are taken as UTC, and no number may lose a digit."""
     value, type_name = F.col(name), declared.simpleString()
     if stored == declared:
         return value
+    if isinstance(declared, TimestampType) and isinstance(stored, TimestampNTZType):
+        return utc.from_wall_clock(value)
     if isinstance(declared, TimestampType):
         return _or_fail(utc.try_parse(value.cast("string")), value, type_name, name)
     if isinstance(declared, DateType) and isinstance(stored, TimestampType):
         return utc.date_of(value)
+    if isinstance(declared, NumericType) and isinstance(stored, FractionalType | StringType):
+        converted, exact_type = value.try_cast(type_name), "double" if isinstance(stored, StringType) else stored
+        is_exact = converted.try_cast(exact_type) == value.try_cast(exact_type)
+        return _or_fail(F.when(is_exact, converted), value, type_name, name)
     return strict_cast(value, type_name, name)
 
 

@@ -19,6 +19,11 @@ def unless_blank(text: Column) -> Column:
     return F.when(F.trim(text) != "", text)
 
 
+def sql_string(text: str) -> str:
+    """The text as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def pseudonym(column: str, secret: str) -> Column:
     """A stand-in that is equal exactly where the originals are equal; null stays null.
 

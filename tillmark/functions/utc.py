@@ -5,8 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+MICROS_PER_DAY = 86_400_000_000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _NAMES_A_ZONE = r":[0-9.]+ *[A-Za-z+-]"
@@ -49,6 +48,11 @@ def wall_clock(timestamp: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), F.expr("timestamp_ntz'1970-01-01'"))
 
 
+def from_wall_clock(time: Column) -> Column:
+    """The inverse of :func:`wall_clock`."""
+    return F.timestamp_seconds((time - F.expr("timestamp_ntz'1970-01-01'")).cast("decimal(20,6)"))
+
+
 def date_of(timestamp: Column | str) -> Column:
     """The UTC date of an instant. Midnight belongs to the day it starts."""
     return wall_clock(timestamp).cast("date")

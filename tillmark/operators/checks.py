@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.logic import any_of, holds
+from tillmark.functions.text import sql_string
 from tillmark.operators.joins import anti_join_lookup, key_set
 
 # Gives the rows of a relation by its name.
@@ -171,6 +172,4 @@ class CrossCheck(Check):
 
 
 def _sql_literal(value: str | bool | int) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
+    return sql_string(value) if isinstance(value, str) else str(value)

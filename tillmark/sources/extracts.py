@@ -5,20 +5,23 @@ A source's folder may have subfolders, and may be named like a partition: ``sour
 A file is UTF-8, starts with a header, and holds one row per line in the order of the source's columns.
 Fields may be double-quoted, with inner quotes doubled; an empty field is null. A line with another
 number of fields, or with a field that is no value of its type, goes to the source's quarantine.
+A folder with data under a name that Spark hides, such as ``_b.csv``, is refused.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillmark.errors import TillmarkError
 from tillmark.functions.fields import parse_field
 from tillmark.operators.frames import persisted, union_all
+from tillmark.operators.joins import key_set
 from tillmark.session import concurrently
 from tillmark.sources.files import FileSystem
 from tillmark.sources.schemas import CHANGING_SOURCES, Source
+from tillmark.sources.scratch import Scratch
 from tillmark.sources.tables import Step, Table
 from tillmark.sources.warehouse import Warehouse
 
@@ -38,22 +41,23 @@ def quarantine_table(warehouse: Warehouse, source: Source | None) -> Table:
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``source_name``, ``file_name`` and ``line_text`` of all lines but headers and blank ones.
+    """Every line's ``source_name``, ``file_name`` and ``line_text``, and if it is ``in_first_split`` of its file."""
+    lines = reader.text(folder, recursiveFileLookup=True)
+    in_first_split = F.expr("_metadata.file_block_start = 0 AS in_first_split")
+    return lines.select(*_origin(lines, folder), F.col("value").alias("line_text"), in_first_split)
 
-    The CSV source skips those, even in files split over many tasks. It is told to keep each line in one
-    piece, because a quarantined line must be stored as it came.
+
+def mark_skipped(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lines of :func:`read_lines` with ``is_skipped``, which holds for blank ones and for each file's very first.
+
+    Spark's CSV reader would take the first line that isn't blank for the header, and so could swallow a row.
+    A task reads its splits in order, and the same way each time, so numbering its rows finds the real first lines.
     """
-    lines = reader.csv(
-        folder,
-        schema="line_text string, unsplit string",
-        header=True,
-        encoding="UTF-8",
-        sep="\x1f",
-        quote="",
-        columnNameOfCorruptRecord="unsplit",
-        recursiveFileLookup=True,
-    )
-    return lines.select(*_origin(lines, folder), F.coalesce("unsplit", "line_text").alias("line_text"))
+    numbered = lines.withColumn("_line", F.monotonically_increasing_id())
+    headers = numbered.where("in_first_split").groupBy("source_name", "file_name").agg(F.min("_line").alias("_line"))
+    flagged = key_set(scratch.save(headers), "_line").withColumn("_is_header", F.lit(True))
+    is_skipped = F.isnotnull("_is_header") | ~F.col("line_text").rlike(r"[^\x00-\x20]")
+    return numbered.join(flagged, "_line", "left").select(*lines.columns[:3], is_skipped.alias("is_skipped"))
 
 
 def parse_lines(lines: DataFrame, source: Source) -> DataFrame:
@@ -78,7 +82,7 @@ def create_tables(lines: DataFrame, source: Source, warehouse: Warehouse) -> Non
 
 
 def load_lines(lines: DataFrame, source: Source, warehouse: Warehouse, step: Step | None = None) -> None:
-    """Parse lines once and write the raw table and the quarantine: replacing them, or appending a stream's step."""
+    """Parse what :func:`mark_skipped` leaves; replace the raw table and the quarantine, or append a stream's step."""
 
     def store(output: tuple[Table, DataFrame]) -> None:
         table, rows = output
@@ -87,13 +91,15 @@ def load_lines(lines: DataFrame, source: Source, warehouse: Warehouse, step: Ste
         else:
             table.append(rows, step)
 
-    with persisted(parse_lines(lines, source)) as parsed:
+    with persisted(parse_lines(lines.where("NOT is_skipped"), source)) as parsed:
         concurrently(warehouse.spark, store, _outputs(parsed, source, warehouse))
 
 
 def ingest_source(folder: str, source: Source, warehouse: Warehouse) -> DataFrame:
     """Make a source's raw table mirror its files in the folder, and return the table."""
-    load_lines(read_lines(warehouse.spark.read, folder), source, warehouse)
+    lines = _read_folder(warehouse.spark, folder).where(F.col("source_name") == source.name)
+    with Scratch(warehouse.spark, "headers") as scratch:
+        load_lines(mark_skipped(lines, scratch), source, warehouse)
     return raw_table(warehouse, source).read()
 
 
@@ -103,34 +109,40 @@ def ingest_folder(folder: str, warehouse: Warehouse, sources: Sequence[Source] =
     Returns the stored ledger: per file, the lines read, skipped, loaded and rejected. The job fails if
     a line is unaccounted for. To load only new files, see ``tillmark.streaming.extracts``.
     """
-    lines = read_lines(warehouse.spark.read, folder)
 
     def load(source: Source | None) -> None:
         if source is not None:
             load_lines(lines, source, warehouse)
         else:
-            strays = lines.where(~F.col("source_name").isin([known.name for known in sources]))
+            is_known = F.col("source_name").isin([known.name for known in sources])
+            strays = lines.where(~is_known & ~F.col("is_skipped")).drop("is_skipped")
             quarantine_table(warehouse, None).replace(strays.withColumn("problem", F.lit("unknown source")))
 
-    concurrently(warehouse.spark, load, (*sources, None))
     table = warehouse.table(LAYER, "extract_ledger", description="What became of the lines of each extract file.")
-    ledger = table.replace(_ledger(folder, warehouse, sources))
+    with Scratch(warehouse.spark, "headers") as scratch:
+        lines = mark_skipped(_read_folder(warehouse.spark, folder), scratch)
+        concurrently(warehouse.spark, load, (*sources, None))
+        ledger = table.replace(_ledger(lines, warehouse, sources))
     if unbalanced := ledger.where("lines_read <> lines_skipped + lines_loaded + lines_rejected").first():
         raise TillmarkError(f"lines are unaccounted for; did a file change during the load? {unbalanced}")
     return ledger
 
 
+def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    if hidden := FileSystem(spark, folder).hidden_data(folder):
+        raise TillmarkError(f"Spark skips names that start with _ or a dot; rename or remove {', '.join(hidden)}")
+    return read_lines(spark.read, folder)
+
+
 def _outputs(parsed: DataFrame, source: Source, warehouse: Warehouse) -> list[tuple[Table, DataFrame]]:
     loaded = parsed.where("problem IS NULL").selectExpr(*source.columns, "file_name")
     rejected = parsed.where("problem IS NOT NULL").selectExpr(*_QUARANTINE_COLUMNS).hint("rebalance")
     return [(raw_table(warehouse, source), loaded), (quarantine_table(warehouse, source), rejected)]
 
 
-def _ledger(folder: str, warehouse: Warehouse, sources: Sequence[Source]) -> DataFrame:
+def _ledger(lines: DataFrame, warehouse: Warehouse, sources: Sequence[Source]) -> DataFrame:
     """Count the lines in the files and, independently, the rows in the stored tables."""
-    text = warehouse.spark.read.text(folder, recursiveFileLookup=True)
-    kind = F.when(F.col("value").rlike(r"[^\x00-\x20]"), "filled").otherwise("blank")
-    parts = [text.select(*_origin(text, folder), kind.alias("kind"))]
+    parts = [lines.selectExpr("source_name", "file_name", "if(is_skipped, 'skipped', 'parsed') AS kind")]
     for source in sources:
         loaded = raw_table(warehouse, source).read()
         parts.append(loaded.selectExpr(f"'{source.name}' AS source_name", "file_name", "'loaded' AS kind"))
@@ -141,8 +153,8 @@ def _ledger(folder: str, warehouse: Warehouse, sources: Sequence[Source]) -> Dat
         union_all(parts)
         .groupBy("source_name", "file_name")
         .agg(
-            F.expr("count_if(kind IN ('filled', 'blank')) AS lines_read"),
-            F.expr("count_if(kind = 'blank') + least(count_if(kind = 'filled'), 1) AS lines_skipped"),
+            F.expr("count_if(kind IN ('skipped', 'parsed')) AS lines_read"),
+            F.expr("count_if(kind = 'skipped') AS lines_skipped"),
             F.expr("count_if(kind = 'loaded') AS lines_loaded"),
             F.expr("count_if(kind = 'rejected') AS lines_rejected"),
         )

@@ -1,13 +1,18 @@
 """Paths and small state files on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tillmark.errors import ConcurrentWriteError
 
+# Names that Spark hides, apart from its own markers and checksums. It does read a partition such as ``_day=1``.
+_HIDDEN_DATA = re.compile(r"_(?!SUCCESS$)[^=]*|\.(?!.*\.crc$).*")
+
 
 class FileSystem:
     """The few operations that Spark's readers and writers don't offer, on the file system holding ``root``."""
@@ -19,19 +24,22 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
-
     def names(self, folder: str) -> list[str]:
         """What lies directly in a folder; nothing if there is no such folder."""
         entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else ()
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the matches of a glob pattern."""
-        matches = self._fs.globStatus(self._path(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def hidden_data(self, folder: str) -> list[str]:
+        """What isn't empty below a folder and yet is skipped by Spark's readers, for starting with ``_`` or ``.``."""
+        level, found = folder, []
+        while self._fs.globStatus(self._path(f"{level}/*")):
+            paths = (entry.getPath() for entry in self._fs.globStatus(self._path(f"{level}/[_.]*")))
+            found += [path for path in paths if _HIDDEN_DATA.fullmatch(path.getName())]
+            level += "/*"
+        return [path.toString() for path in found if self._fs.getContentSummary(path).getLength()]
+
+    def absolute(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
 
     def uri_path(self, path: str) -> str:
         """The absolute path, escaped as it is in Spark's ``_metadata.file_path``."""
@@ -73,11 +81,23 @@ class Journal:
         self._files = files
         self._folder = folder
 
+    def has(self, number: int) -> bool:
+        return self._files.exists(self._entry_path(number))
+
     def latest(self) -> dict[str, Any] | None:
-        """The entry with the highest number; None for an empty journal."""
-        name = self._files.last_name(f"{self._folder}/*.json")
-        return json.loads(self._files.read_text(f"{self._folder}/{name}")) if name else None
+        """The entry with the highest number; None for an empty journal.
+
+        Numbers run from 1 without gaps, so bisection finds it without listing a folder that only ever grows.
+        """
+        beyond = 1
+        while self.has(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not self.has(number))
+        return json.loads(self._files.read_text(self._entry_path(number))) if number else None
 
     def publish(self, number: int, entry: dict[str, Any]) -> None:
-        if not self._files.create(f"{self._folder}/{number:012d}.json", json.dumps(entry, indent=1)):
+        if not self._files.create(self._entry_path(number), json.dumps(entry, indent=1)):
             raise ConcurrentWriteError(f"another writer published entry {number} of {self._folder} first")
+
+    def _entry_path(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"

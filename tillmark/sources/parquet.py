@@ -4,11 +4,19 @@ Declaring a column as ``timestamp`` makes Spark take times stored without a zone
 involved, so window filters still reach the Parquet scan.
 """
 
+import re
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tillmark.errors import SchemaError
 from tillmark.functions.casts import convert_column
+from tillmark.functions.logic import names_where
+from tillmark.sources.files import FileSystem
+from tillmark.sources.names import declare_table
 from tillmark.sources.schemas import Source
 from tillmark.sources.tables import Table
 
@@ -19,8 +27,14 @@ def read_declared(spark: SparkSession, folder: str, name: str, schema: StructTyp
 
 
 def read_updates(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    """All delivered versions of a source's rows, with their ``batch_no``."""
-    return read_declared(spark, folder, source.updates_table, source.updates_schema)
+    """All delivered versions of a source's rows, with their ``batch_no``, as strictly as :func:`read_extract`.
+
+    Every single file must have all columns, since the nulls of a missing one would overwrite stored values.
+    """
+    rows = _read_in_utc(spark, folder, source.updates_table)
+    if len(files := rows.inputFiles()) > 1:
+        require_columns(spark, files, source.updates_schema.names)
+    return _converted(rows, source.updates_schema, source.updates_table)
 
 
 def read_extract(spark: SparkSession, folder: str, source: Source) -> DataFrame:
@@ -29,11 +43,28 @@ def read_extract(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     A missing column is refused instead of being read as nulls. A column of another type is
     converted, and a value that doesn't fit fails the job.
     """
-    stored = spark.read.parquet(f"{folder}/{source.table}.parquet").schema
-    in_utc = StructType()
-    for column in stored:
-        in_utc.add(column.name, TimestampType() if isinstance(column.dataType, TimestampNTZType) else column.dataType)
-    return conform(read_declared(spark, folder, source.table, in_utc), source)
+    return conform(_read_in_utc(spark, folder, source.table), source)
+
+
+def require_columns(spark: SparkSession, files: Sequence[str], columns: Sequence[str]) -> None:
+    """Refuse Parquet files, given as URIs, of which any lacks one of the columns. Null values are fine.
+
+    Spark shows the columns of the first file. In the others, it fills in a column's default only where the whole
+    column is absent, so that reading them with and without defaults tells an absent column from a null one.
+    """
+    files = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in files]
+    schema = StructType([column for column in spark.read.parquet(files[0]).schema if column.name.lower() in columns])
+    _refuse_missing(files[0], set(columns) - {name.lower() for name in schema.names})
+    if others := files[1:]:
+        filled = StructType([StructField(c.name, c.dataType, metadata=_any_default(c.dataType)) for c in schema])
+        plain, defaulted = (
+            spark.read.schema(each).parquet(*others).selectExpr("*", "_metadata.file_path AS _file", f"{sign} AS _sign")
+            for each, sign in ((schema, -1), (filled, 1))
+        )
+        absent = names_where({name: F.expr(f"sum(if({name} IS NULL, 0, _sign)) > 0") for name in columns})
+        by_file = plain.union(defaulted).groupBy("_file").agg(absent.alias("absent"))
+        if incomplete := by_file.where("size(absent) > 0").first():
+            _refuse_missing(*incomplete)
 
 
 def source_table(spark: SparkSession, location: str, source: Source) -> Table:
@@ -47,11 +78,42 @@ def read_source(spark: SparkSession, location: str, source: Source) -> DataFrame
     return table.read() if table.exists() else read_extract(spark, location, source)
 
 
+def declare_source(spark: SparkSession, location: str, source: Source, name: str) -> None:
+    """Give what :func:`read_source` reads a name in Spark's catalog."""
+    table = source_table(spark, location, source)
+    if table.exists():
+        table.declare(name)
+    else:
+        schema = _read_in_utc(spark, location, source.table).schema
+        path = FileSystem(spark, location).absolute(f"{location}/{source.table}.parquet")
+        declare_table(spark, name, schema, path, source.description)
+
+
 def conform(rows: DataFrame, source: Source) -> DataFrame:
     """Exactly the declared columns in their declared types. A value that doesn't fit fails the job."""
-    if rows.schema.simpleString() == source.schema.simpleString():
+    return _converted(rows, source.schema, source.table)
+
+
+def _read_in_utc(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    in_utc = StructType()
+    for column in spark.read.parquet(f"{folder}/{name}.parquet").schema:
+        in_utc.add(column.name, TimestampType() if isinstance(column.dataType, TimestampNTZType) else column.dataType)
+    return read_declared(spark, folder, name, in_utc)
+
+
+def _converted(rows: DataFrame, schema: StructType, label: str) -> DataFrame:
+    if rows.schema.simpleString() == schema.simpleString():
         return rows
     stored = {column.name.lower(): column.dataType for column in rows.schema}
-    if missing := [name for name in source.columns if name not in stored]:
-        raise SchemaError(f"{source.table} lacks the columns {', '.join(missing)}")
-    return rows.select(*(convert_column(c.name, stored[c.name], c.dataType).alias(c.name) for c in source.schema))
+    _refuse_missing(label, [name for name in schema.names if name not in stored])
+    return rows.select(*(convert_column(c.name, stored[c.name], c.dataType).alias(c.name) for c in schema))
+
+
+def _refuse_missing(label: str, missing: Collection[str]) -> None:
+    if missing:
+        raise SchemaError(f"{label} lacks the columns {', '.join(sorted(missing))}")
+
+
+def _any_default(data_type: DataType) -> dict[str, str]:
+    value = "2000-01-01" if isinstance(data_type, DateType | TimestampType | TimestampNTZType) else "0"
+    return {"EXISTS_DEFAULT": f"CAST('{value}' AS {data_type.simpleString()})"}

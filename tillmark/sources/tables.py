@@ -3,29 +3,34 @@
 Plain Parquet has no ``MERGE``, and Spark cannot overwrite a folder that it is reading. So every write
 goes to a new folder below ``data/``, and a small file in ``versions/`` then names the folders that
 make up the table. An interrupted write leaves the previous version as it was. Nothing is deleted here.
+
+A table with a key is partitioned by ranges of that key, at every size, and a merge rewrites the
+partitions that it touches. Reading is therefore always a plain Parquet scan.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property, partial, reduce
+from functools import cached_property
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from tillmark.errors import MissingTableError, SchemaError
-from tillmark.operators.joins import fits_broadcast, key_set
+from tillmark.operators.joins import key_set
 from tillmark.operators.merge import require_unique_keys, upsert
-from tillmark.sources.buckets import bucket_count, read_buckets, write_buckets
+from tillmark.session import together
 from tillmark.sources.files import FileSystem, Journal
 from tillmark.sources.glossary import described
+from tillmark.sources.names import declare_table
 
-# A folder is combined with the later ones unless it is this many times as large as they are together.
-SIZE_RATIO = 4
+# A range has about four million ids. Ranges take turns in the partitions, so that sparse ids can't multiply folders.
+RANGE_BITS = 22
+MAX_PARTITIONS = 4096
 
-# Appended folders cost a reader little, so they are combined only beyond this number.
-MAX_APPENDED_FOLDERS = 32
+_PARTITION = "key_range"
 
 
 class Step(NamedTuple):
@@ -37,15 +42,13 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of. ``base`` and ``changes`` map folder names to bytes, oldest first."""
+    """What a table consists of: all rows of its ``folders``, which lie below ``data/``."""
 
     number: int = 0
     schema: dict[str, Any] | None = None
     description: str | None = None
     key: str | None = None
-    base: dict[str, int] = field(default_factory=dict)
-    buckets: int | None = None
-    changes: dict[str, int] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
 
     def includes(self, step: Step | None) -> bool:
@@ -81,13 +84,24 @@ class Write:
 
 
 class Table:
-    """The table stored at ``path``. Merging needs a ``key``, which is the first column."""
+    """The table stored at ``path``. Merging needs a ``key``, which is the first column.
+
+    With a ``catalog_name``, each version is also declared under that name in Spark's catalog as it is published.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: str | None = None, description: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str | None = None,
+        description: str | None = None,
+        catalog_name: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = key
         self._description = description
+        self._catalog_name = catalog_name
         self._files = FileSystem(spark, path)
         self._journal = Journal(self._files, f"{path}/versions")
 
@@ -96,16 +110,17 @@ class Table:
         return Version(**self._journal.latest() or {})
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._journal.has(1)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes don't change the result."""
-        return self._rows(version or self.version())
+        version = version or self.version()
+        return self._scan(version, version.folders)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``rows``."""
-        keys = key_set(rows, self.key)
-        return self._rows(self.version(), lambda part: part.join(keys, self.key, "left_semi"))
+        """The current rows whose key occurs in ``rows``. Only the partitions of these keys are read."""
+        version = self.version()
+        return self._scan(version, self._touched(version, rows)).join(key_set(rows, self.key), self.key, "left_semi")
 
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -122,20 +137,16 @@ class Table:
         return self.draft_replacement(change(self.read(old)), old).publish().written
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows to a table without a key. Others may append while these are being written."""
+        """Add rows, as one more folder, to a table without a key. Others may append while these are being written."""
         old = self.version()
         if self.key or old.key:
             raise SchemaError(f"{self.path} has a key; merge into it instead of appending")
         if old.includes(step):
             return
         rows = self._fitting(old, rows)
-        folder, old = self._write(rows), self.version()
-        new = replace(old, schema=rows.schema.jsonValue(), base=old.base | folder)
-        large, small = _split_by_size(new.base)
-        if len(new.base) > MAX_APPENDED_FOLDERS and len(small) > 1:
-            new = replace(new, base=large | self._write(self._scan(new, *small)))
+        folders, old = self._write(rows), self.version()
         if not old.includes(step):
-            self.publish(new, step)
+            self.publish(replace(old, schema=rows.schema.jsonValue(), folders=old.folders + folders), step)
 
     def merge(self, rows: DataFrame, step: Step | None = None) -> None:
         """Insert or replace ``rows`` by key, and keep all other rows."""
@@ -145,23 +156,25 @@ class Table:
     def draft_replacement(self, rows: DataFrame, old: Version | None = None) -> Write:
         """:meth:`replace`, short of publishing."""
         old, rows = old or self.version(), described(rows)
-        new = replace(old, schema=rows.schema.jsonValue(), base=self._write(rows), buckets=None, changes={})
+        new = replace(old, schema=rows.schema.jsonValue(), folders=self._write(rows, self.key or old.key))
         return Write(self, old, new, self.read(new))
 
     def draft_merge(self, rows: DataFrame) -> Write:
-        """:meth:`merge`, short of publishing. A null or repeated key fails it.
-
-        Only the merged rows are written; the others are rewritten once enough changes have gathered.
-        """
-        if self.key is None:
-            raise SchemaError(f"merging into {self.path} needs a key")
+        """:meth:`merge`, short of publishing. A null or repeated key fails it."""
         old = self.version()
+        if self.key is None or (old.folders and old.key != self.key):
+            raise SchemaError(f"merging into {self.path} needs a key, and the table must have been written with it")
         rows = self._fitting(old, rows)
-        new, folder = replace(old, schema=rows.schema.jsonValue(), key=self.key), self._write(rows)
-        written = self._scan(new, *folder)
-        require_unique_keys(written, self.key, self.path)
-        new = self._tidied(replace(new, changes=old.changes | folder)) if old.base else replace(new, base=folder)
-        return Write(self, old, new, written, is_merge=True)
+        new = replace(old, schema=rows.schema.jsonValue())
+        written = self._scan(new, self._write(rows))
+
+        def rewrite() -> list[str]:
+            touched = self._touched(old, written)
+            fresh = self._write(upsert(self._scan(new, touched), written, self.key), self.key)
+            return [folder for folder in old.folders if folder not in touched] + fresh
+
+        _, folders = together(self.spark, lambda: require_unique_keys(written, self.key, self.path), rewrite)
+        return Write(self, old, replace(new, folders=folders), written, is_merge=True)
 
     def publish(self, version: Version, step: Step | None = None) -> None:
         """Make a changed copy of the current version the next one. Refused if it is current no longer."""
@@ -173,82 +186,70 @@ class Table:
             steps=version.steps | ({step.stream: step.number} if step else {}),
         )
         self._journal.publish(version.number, asdict(version))
+        if self._catalog_name:
+            self.declare(self._catalog_name)
+
+    def declare(self, name: str) -> None:
+        """Point a name in Spark's catalog at the current version."""
+        version = self.version()
+        declare_table(self.spark, name, self._schema(version), self.location(version), version.description)
+
+    def location(self, version: Version | None = None) -> str:
+        """One path, a glob pattern if need be, under which any Parquet reader on Hadoop finds a version's rows."""
+        first, *others = (version or self.version()).folders or ["none"]
+        return self._files.absolute(self._data_path("{" + ",".join((first, *others)) + "}" if others else first))
 
     def compact(self) -> str:
-        """Rewrite the table as one folder that any Parquet reader can use, and return its path."""
-        old = self.version()
-        new = self._folded(old, in_buckets=old.buckets is not None)
-        self.publish(new)
-        return self._data_path(*new.base)
+        """Rewrite the table in large files, as is worthwhile after many appends, and return its :meth:`location`."""
+        self.update(lambda rows: rows if self.version().key else rows.hint("rebalance"))
+        return self.location()
 
     def unused_folders(self) -> list[str]:
         """The data folders outside the current version. They can be removed while no job uses the table."""
-        current = self.version()
-        unused = set(self._files.names(f"{self.path}/data")) - {*current.base, *current.changes}
-        return sorted(map(self._data_path, unused))
+        current = set(self.version().folders)
+        partly_used = {folder.partition("/")[0] for folder in current} - current
+        stored = {*self._files.names(f"{self.path}/data")} - partly_used
+        stored.update(partition for write in partly_used for partition in self._partitions(write))
+        return sorted(map(self._data_path, stored - current))
 
     def _fitting(self, version: Version, rows: DataFrame) -> DataFrame:
         given = rows.schema.simpleString()
-        if version.schema and (stored := StructType.fromJson(version.schema).simpleString()) != given:
+        if version.schema and (stored := self._schema(version).simpleString()) != given:
             raise SchemaError(f"{self.path} holds {stored} and must be replaced to hold {given}")
         return described(rows)
 
-    def _rows(self, version: Version, prepare: Callable[[DataFrame], DataFrame] = lambda part: part) -> DataFrame:
-        """The base with the changes upserted, both having gone through ``prepare`` first."""
-        if version.schema is None:
-            raise MissingTableError(f"no table has been written to {self.path}")
-        base = prepare(self._base(version))
-        return upsert(base, prepare(self._changes(version)), version.key) if version.changes else base
-
-    def _base(self, version: Version) -> DataFrame:
-        if not version.buckets:
-            return self._scan(version, *version.base)
-        schema = StructType.fromJson(version.schema)
-        return read_buckets(self.spark, self._data_path(*version.base), schema, version.key, version.buckets)
-
-    def _changes(self, version: Version) -> DataFrame:
-        return reduce(partial(upsert, key=version.key), (self._scan(version, folder) for folder in version.changes))
-
-    def _tidied(self, version: Version) -> Version:
-        """Keep reads cheap: fold changes into a base that they outweigh, and combine small change folders.
-
-        A reader should never have to shuffle the base. So once the changed keys outgrow a broadcast, the
-        base is rewritten in buckets by key, and later changes are joined to it bucket by bucket.
-        """
-        if not version.buckets and not fits_broadcast(self._changes(version).select(version.key)):
-            return self._folded(version, in_buckets=True)
-        if sum(version.changes.values()) > sum(version.base.values()):
-            return self._folded(version, in_buckets=version.buckets is not None)
-        large, small = _split_by_size(version.changes)
-        if len(small) == 1:
-            return version
-        return replace(version, changes=large | self._write(self._changes(replace(version, changes=small))))
-
-    def _folded(self, version: Version, in_buckets: bool) -> Version:
-        buckets = bucket_count(sum((version.base | version.changes).values())) if in_buckets else None
-        rows = self._rows(version, lambda part: part.repartition(buckets, version.key) if buckets else part)
-        return replace(version, base=self._write(rows, version.key, buckets), buckets=buckets, changes={})
-
-    def _write(self, rows: DataFrame, key: str | None = None, buckets: int | None = None) -> dict[str, int]:
+    def _touched(self, version: Version, rows: DataFrame) -> set[str]:
+        """The version's folders that could hold a key of ``rows``."""
+        numbers = rows.select(_partition_of(rows, self.key)).distinct().collect() if version.folders else ()
+        partitions = {f"{_PARTITION}={number}" for (number,) in numbers}
+        return {folder for folder in version.folders if folder.partition("/")[2] in partitions or "/" not in folder}
+
+    def _write(self, rows: DataFrame, key: str | None = None) -> list[str]:
         folder = uuid.uuid4().hex
-        path = self._data_path(folder)
-        if buckets:
-            write_buckets(rows, path, key, buckets)
-        else:
-            rows.write.parquet(path)
-        return {folder: self._files.size(path)}
+        if key is None:
+            rows.write.parquet(self._data_path(folder))
+            return [folder]
+        dealt = rows.withColumn(_PARTITION, _partition_of(rows, key)).hint("rebalance", _PARTITION)
+        dealt.sortWithinPartitions(_PARTITION, key).write.partitionBy(_PARTITION).parquet(self._data_path(folder))
+        return self._partitions(folder)
 
-    def _scan(self, version: Version, *folders: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*map(self._data_path, folders))
+    def _partitions(self, folder: str) -> list[str]:
+        names = self._files.names(self._data_path(folder))
+        return [f"{folder}/{name}" for name in names if name.startswith(_PARTITION)]
+
+    def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema(version)).parquet(*map(self._data_path, folders))
+
+    def _schema(self, version: Version) -> StructType:
+        if version.schema is None:
+            raise MissingTableError(f"no table has been written to {self.path}")
+        return StructType.fromJson(version.schema)
 
     def _data_path(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
 
-def _split_by_size(folders: dict[str, int]) -> tuple[dict[str, int], dict[str, int]]:
-    """The earlier folders, which are large enough to stay, and the latest ones, which are worth combining."""
-    large = list(folders.items())
-    small = [large.pop()]
-    while large and large[-1][1] < SIZE_RATIO * sum(size for _, size in small):
-        small.insert(0, large.pop())
-    return dict(large), dict(small)
+def _partition_of(rows: DataFrame, key: str) -> Column:
+    """Ids that rise with time keep recent rows together. Keys that aren't whole numbers share one partition."""
+    is_whole = isinstance(rows.schema[key].dataType, IntegralType)
+    return F.expr(f"pmod(coalesce({key if is_whole else 'NULL'}, 0L) >> {RANGE_BITS}, {MAX_PARTITIONS})")

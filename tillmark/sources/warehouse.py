@@ -4,21 +4,40 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tillmark.sources.names import qualified
 from tillmark.sources.tables import Table
 
+CONTROL_LAYER = "control"
+
+# Operators look for the control tables of all targets in this one schema.
+CONTROL_SCHEMA_NAME = "etl"
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The layers ``<root>/<target>_<layer>`` of one target, such as ``dev`` or ``prod``."""
+    """The layers ``<root>/<target>_<layer>`` of one target, such as ``dev`` or ``prod``.
+
+    With ``in_catalog``, whatever is published here is also declared under its :meth:`catalog_name`.
+    """
 
     spark: SparkSession
     root: str
     target: str
+    in_catalog: bool = False
+
+    def schema_name(self, layer: str | None) -> str:
+        """The name of a layer; without a layer, the target's own."""
+        return self.target if layer is None else f"{self.target}_{layer.strip()}"
 
     def layer_path(self, layer: str | None) -> str:
-        """The folder of a layer; without a layer, the target's own folder."""
-        name = self.target if layer is None else f"{self.target}_{layer.strip()}"
-        return f"{self.root.rstrip('/')}/{name}"
+        return f"{self.root.rstrip('/')}/{self.schema_name(layer)}"
+
+    def catalog_name(self, layer: str | None, name: str) -> str:
+        """``<target>_<layer>.<name>``, or for a control table, ``etl.<target>_<name>``."""
+        if layer == CONTROL_LAYER:
+            return qualified(CONTROL_SCHEMA_NAME, f"{self.target}_{name}")
+        return qualified(self.schema_name(layer), name)
 
     def table(self, layer: str | None, name: str, key: str | None = None, description: str | None = None) -> Table:
-        return Table(self.spark, f"{self.layer_path(layer)}/{name}", key, description)
+        catalog_name = self.catalog_name(layer, name) if self.in_catalog else None
+        return Table(self.spark, f"{self.layer_path(layer)}/{name}", key, description, catalog_name)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.sources.extracts import create_tables, load_lines, read_lines
+from tillmark.sources.extracts import create_tables, load_lines, mark_skipped, read_lines
 from tillmark.sources.schemas import Source
+from tillmark.sources.scratch import Scratch
 from tillmark.sources.tables import Step
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming.runner import file_reader, start
@@ -13,10 +14,14 @@ from tillmark.streaming.runner import file_reader, start
 def ingest_extracts(
     folder: str, source: Source, warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Append each new file in ``<folder>/<source name>`` once to the source's raw table and quarantine."""
+    """Append each new file in ``<folder>/<source name>`` once to the source's raw table and quarantine.
+
+    A file whose name starts with ``_`` or a dot counts as still being uploaded, and is loaded once it is renamed.
+    """
 
     def load(lines: DataFrame, step: Step) -> None:
-        load_lines(lines, source, warehouse, step)
+        with Scratch(lines.sparkSession, "headers") as scratch:
+            load_lines(mark_skipped(lines, scratch), source, warehouse, step)
 
     lines = read_lines(file_reader(warehouse.spark, files_per_batch), folder)
     create_tables(lines, source, warehouse)
