@@ -42,3 +42,10 @@ def test_mismatches_cover_both_sides_but_not_null_measures(spark):
     mismatches = summary_mismatches(summary, sales({1: "1.00", 2: "2.01", 3: None, 5: "5.00"}), "key")
 
     assert keyed(mismatches, "problem") == {2: "differs", 4: "no_sales", 5: "not_in_summary"}
+
+
+def test_a_sale_stored_twice_is_expected_as_one_order(spark):
+    sales = frame(spark, SCHEMA, [(1, 7, "a", None, 1, "1.00")] * 2 + [(2, 8, "b", None, 1, "1.00")])
+    counting_sales, counting_rows = summarize(sales, "key", ids_may_repeat=True), summarize(sales, "key")
+    assert keyed(summary_mismatches(counting_sales, sales, "key"), "problem") == {}
+    assert keyed(summary_mismatches(counting_rows, sales, "key"), "problem") == {1: "differs"}

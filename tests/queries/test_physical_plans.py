@@ -36,10 +36,11 @@ def test_with_large_lookups_nothing_but_the_hot_keys_is_broadcast(data, no_broad
     assert set(re.findall(r"BroadcastExchange.*\n[ :+-]*(\w+)", plan)) == {"LocalTableScan"}
 
 
-def test_a_summary_shuffles_once_and_only_partial_totals(data):
-    summary = summary_rows(BY_CUSTOMER, data.first_sales(BY_CUSTOMER), FIRST_RUN)
-    assert shuffle_keys(summary) == ["customer_id"]
-    assert "partial_sum" in plan_of(summary)
+def test_a_summary_adds_the_sales_up_before_anything_is_sorted_or_shuffled(data):
+    plan = plan_of(summary_rows(BY_CUSTOMER, data.first_sales(BY_CUSTOMER), FIRST_RUN))
+    from_first_aggregate = plan[plan.rindex("HashAggregate") :]
+    assert "partial_sum" in from_first_aggregate
+    assert not [step for step in ("Sort", "hashpartitioning") if step in from_first_aggregate]
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, data):

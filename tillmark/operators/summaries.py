@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions import money
+from tillmark.functions.id_blocks import bit_of, block_of
 from tillmark.functions.logic import any_of
 
 MEASURES = ("total_orders", "total_quantity", "total_sales_amount", "first_sale_date", "last_sale_date")
@@ -34,22 +35,40 @@ def summarize(sales: DataFrame, key: str, attributes: Sequence[str] = (), ids_ma
     """One row per key with its measures.
 
     Rows merged at different times can disagree on an attribute; the greatest non-null value is reported.
+    Spark must sort to find the greatest text, so the sales are first added up by key and attributes in a hash table.
     """
     greatest = [F.max(name).alias(name) for name in attributes]
-    return sales.groupBy(key).agg(*greatest, *measures(ids_may_repeat=ids_may_repeat))
+    if ids_may_repeat or not attributes:
+        return sales.groupBy(key).agg(*greatest, *measures(ids_may_repeat=ids_may_repeat))
+    variants = sales.groupBy(key, *attributes).agg(*measures(money.REPORT_AMOUNT))
+    return variants.groupBy(key).agg(
+        *greatest,
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("total_quantity").alias("total_quantity"),
+        money.total("total_sales_amount", money.SUMMARY_AMOUNT).alias("total_sales_amount"),
+        F.min("first_sale_date").alias("first_sale_date"),
+        F.max("last_sale_date").alias("last_sale_date"),
+    )
+
+
+def has_repeated_sales(sales: DataFrame) -> bool:
+    """Whether any ``sales_id`` occurs twice. Finding out shuffles one row per block of ids, not one per sale."""
+    is_repeated = F.expr(f"count(sales_id) > bit_count(bit_or({bit_of('sales_id')})) AS is_repeated")
+    return sales.groupBy(F.expr(block_of("sales_id"))).agg(is_repeated).where("is_repeated").count() > 0
 
 
 def summary_mismatches(summary: DataFrame, sales: DataFrame, key: str) -> DataFrame:
     """The keys for which a summary disagrees with a fresh aggregation of its sales.
 
     ``problem`` is ``not_in_summary``, ``no_sales`` or ``differs``. A measure that is null on either
-    side is no difference; the not-null checks report those, as the unique checks report repeated sales.
+    side is no difference; the not-null checks report those. A sale that is stored twice is one order.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(key, F.struct(*MEASURES).alias(name))
 
-    both = side(summary, "actual").join(side(summarize(sales, key), "expected"), key, "full")
+    expected = summarize(sales, key, ids_may_repeat=has_repeated_sales(sales))
+    both = side(summary, "actual").join(side(expected, "expected"), key, "full")
     problem = (
         F.when(F.isnull("actual"), "not_in_summary")
         .when(F.isnull("expected"), "no_sales")
