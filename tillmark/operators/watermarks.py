@@ -5,9 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions import utc
 from tillmark.operators.frames import stack
-from tillmark.operators.joins import left_join_lookup
 from tillmark.sources.schemas import STAMP
 
 # The characters that a pipeline name may consist of.
@@ -91,28 +89,21 @@ def advance(control: DataFrame, captured: DataFrame) -> DataFrame:
 def pending_rows(control: DataFrame, sources: SourceRows) -> DataFrame:
     """For each stored watermark, as ``watermark_start``, how many rows of its source are stamped after it.
 
-    Rows are counted per hour, and per stamp only in the hours that hold a watermark. Running totals
-    over these counts answer for all watermarks in one scan, without pairing rows with watermarks.
+    Each row finds the last watermark before it by bisection, and is counted there before the shuffle. Running totals
+    over the watermarks then answer for all of them, however many rows share a stamp or an hour.
     """
-    columns = "source_name", f"unix_micros(stamp) div {utc.MICROS_PER_HOUR} AS hour", "stamp"
-    marks = control.withColumnRenamed(WATERMARK, "stamp").selectExpr(*columns).dropna()
-    stamps = stack({name: rows.selectExpr(f"{STAMP} AS stamp") for name, rows in sources.items()}, "source_name")
-    marked_hours = marks.selectExpr("hour", "true AS is_marked").distinct()
-    rows = left_join_lookup(stamps.dropna().selectExpr(*columns), marked_hours, "hour", "stamp")
-    counts = (
-        rows.selectExpr("source_name", "hour", "if(is_marked, stamp, NULL) AS stamp", "1L AS n", "false AS is_mark")
-        .unionByName(marks.selectExpr("*", "0L AS n", "true AS is_mark"))
-        .groupBy("source_name", "hour", "stamp")
-        .agg(F.sum("n").alias("n"), F.max("is_mark").alias("is_mark"))
-    )
+    marks = control.select("source_name", F.col(WATERMARK).alias("watermark_start")).dropna().distinct()
+    steps = F.array(*(F.lit(1 << power) for power in range(marks.count().bit_length(), -1, -1)))
 
-    latest_first = Window.partitionBy("source_name", "hour").orderBy(F.desc("stamp"))
-    later_hours = Window.partitionBy("source_name").orderBy(F.desc("hour")).rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        counts.withColumn("rest_of_hour", F.sum("n").over(latest_first))
-        .withColumn("whole_hour", F.when(F.lead("n").over(latest_first).isNull(), F.col("rest_of_hour")))
-        .where("is_mark OR whole_hour IS NOT NULL")
-        .withColumn("in_later_hours", F.coalesce(F.sum("whole_hour").over(later_hours), F.lit(0)))
-        .where("is_mark")
-        .selectExpr("source_name", "stamp AS watermark_start", "rest_of_hour - n + in_later_hours AS pending_rows")
-    )
+    def last_mark_before(name: str, rows: DataFrame) -> DataFrame:
+        ascending = marks.where(F.col("source_name") == name).select(F.sort_array(F.collect_list("watermark_start")))
+        earlier = F.aggregate(
+            steps, F.lit(0), lambda n, step: F.when(F.get("marks", n + step - 1) < F.col(STAMP), n + step).otherwise(n)
+        )
+        placed = rows.select(STAMP, ascending.scalar().alias("marks"))
+        return placed.select(F.get("marks", earlier - 1).alias("watermark_start"), F.lit(1).alias("n"))
+
+    placed = stack({name: last_mark_before(name, rows) for name, rows in sources.items()}, "source_name")
+    counts = placed.unionByName(marks.withColumn("n", F.lit(0))).groupBy(*marks.columns).agg(F.sum("n").alias("n"))
+    latest_first = Window.partitionBy("source_name").orderBy(F.desc("watermark_start"))
+    return counts.select(*marks.columns, F.sum("n").over(latest_first).alias("pending_rows")).dropna()
