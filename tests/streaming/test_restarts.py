@@ -1,15 +1,18 @@
 """Each job on shuffled files that arrive one at a time, with stops and crashes, against the SQL of its result."""
 
+import os
 import random
+import time
 from contextlib import suppress
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from tests.support.duck import assert_same_rows
 from tests.support.extract_files import MALFORMED, WELL_FORMED, write_extract
-from tests.support.rows import bag
+from tests.support.rows import bag, customer, frame, keyed, write_parquet
 from tillmark.plans.catalog import BY_CUSTOMER
 from tillmark.queries import equivalent_sql
 from tillmark.queries.dataset import Dataset
@@ -22,7 +25,14 @@ from tillmark.streaming.runner import stream_updates
 # The files of each stream that land before the job's first start, and before its second.
 WAVES = ((0, 1), (2,))
 FILES = 3
-MAX_RESTARTS = 3
+MAX_RESTARTS = 6
+YEAR = 365 * 24 * 3600
+
+
+def backdate_if_late(path, number):
+    """The files of the second wave keep a time from a year ago, as restored or moved files do."""
+    if number in WAVES[1]:
+        os.utime(path, (time.time() - YEAR,) * 2)
 
 
 @pytest.fixture
@@ -59,6 +69,7 @@ def follow(spark, odd_folder, tmp_path, catch_up):
         shuffled = random.Random(source.name).sample(range(len(rows)), len(rows))
         (tmp_path / source.name).mkdir(exist_ok=True)
         pq.write_table(rows.take(shuffled[number::FILES]), tmp_path / source.name / f"{number}.parquet")
+        backdate_if_late(tmp_path / source.name / f"{number}.parquet", number)
 
     def run(start_job, *sources):
         for wave in WAVES:
@@ -116,7 +127,19 @@ def test_each_extract_is_loaded_once(catch_up, warehouse, tmp_path):
     for wave in WAVES:
         for number in wave:
             write_extract(tmp_path / "landing" / "product" / f"{number}.csv", [*WELL_FORMED, "", *MALFORMED])
+            backdate_if_late(tmp_path / "landing" / "product" / f"{number}.csv", number)
         catch_up(lambda: extracts.ingest_extracts(str(tmp_path / "landing"), PRODUCT, warehouse, files_per_batch=1))
 
     for table, lines in (raw_table, WELL_FORMED), (quarantine_table, MALFORMED):
         assert bag(table(warehouse, PRODUCT).read(), "file_name") == {(f"{n}.csv",): len(lines) for n in range(FILES)}
+
+
+def test_a_landed_file_without_a_column_stops_the_stream_and_changes_nothing(spark, warehouse, tmp_path):
+    without_flag = StructType([column for column in CUSTOMER.updates_schema if column.name != "is_active"])
+    for number, schema in enumerate((CUSTOMER.updates_schema, without_flag, CUSTOMER.updates_schema)):
+        write_parquet(tmp_path / "landing" / f"{number}.parquet", schema, [customer(number, batch_no=1)])
+    updates, first = stream_updates(spark, str(tmp_path / "landing"), CUSTOMER), frame(spark, CUSTOMER.schema, [customer(1)])
+
+    with pytest.raises(StreamingQueryException, match="1.parquet lacks the columns is_active"):
+        merges.upsert_source(updates, first, CUSTOMER, warehouse).awaitTermination()
+    assert keyed(merges.current_table(warehouse, CUSTOMER).read(), "is_active") == {1: True}

@@ -7,19 +7,20 @@ micro-batch harmless, and a delivery that arrives out of order as well.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillmark.functions import utc
 from tillmark.functions.logic import any_of
-from tillmark.operators.joins import key_set
 from tillmark.operators.merge import latest_per_key, newer_than
 from tillmark.plans.catalog import Track
 from tillmark.plans.models import enriched_rows
 from tillmark.plans.snapshot import Snapshot, missing_flag
 from tillmark.session import together
 from tillmark.sources.schemas import BATCH, SALES, Source
+from tillmark.sources.scratch import Scratch
 from tillmark.sources.tables import Step, Table
 from tillmark.sources.warehouse import Warehouse
-from tillmark.streaming.runner import LAYER, start
+from tillmark.streaming.runner import LAYER, guarded, start
 
 
 def current_table(warehouse: Warehouse, source: Source) -> Table:
@@ -45,7 +46,7 @@ def upsert_source(
     def process(batch: DataFrame, step: Step) -> None:
         table.merge(newer_than(latest_per_key(batch, source.key), table.read_matching(batch), source.key), step)
 
-    return start(f"upsert_{source.name}", updates, warehouse, process, every)
+    return start(f"upsert_{source.name}", guarded(updates, source), warehouse, process, every)
 
 
 def enrich_sales(
@@ -56,6 +57,10 @@ def enrich_sales(
     A version that lacks one removes nothing, and is appended once to :func:`set_aside_table`.
     """
     enriched, set_aside = enriched_table(warehouse, track), set_aside_table(warehouse, track)
+    parked_batches = warehouse.table(
+        LAYER, f"{track.sales.name}_parked_batches", SALES.key, "The deliveries in which each sale was set aside."
+    )
+    parked_batches.create(StructType.fromDDL("sales_id bigint, batches array<int>"))
     flags = [missing_flag(lookup) for lookup in track.required]
 
     def merge_valid(batch: DataFrame, resolved: DataFrame, step: Step) -> None:
@@ -64,15 +69,19 @@ def enrich_sales(
             valid = newer_than(valid, enriched.read_matching(batch), SALES.key)
         enriched.merge(valid, step)
 
-    def park(batch: DataFrame, resolved: DataFrame, step: Step) -> None:
+    def park(resolved: DataFrame, step: Step) -> None:
         parked = resolved.where(any_of(flags)).selectExpr(*SALES.columns, BATCH, *flags)
-        if set_aside.exists():
-            seen = set_aside.read().join(key_set(batch, SALES.key), SALES.key, "left_semi")
-            parked = parked.join(seen.select(SALES.key, BATCH), [SALES.key, BATCH], "left_anti").select(parked.columns)
-        set_aside.append(parked.hint("rebalance"), step)
+        seen = parked_batches.read_matching(parked).select(SALES.key, F.explode("batches").alias(BATCH))
+        unseen = parked.join(seen, seen.columns, "left_anti").select(parked.columns)
+        # The versions go first: a replay finds their step taken, whatever was remembered of them.
+        set_aside.append(unseen.hint("rebalance"), step)
+        all_batches = seen.union(parked.select(seen.columns)).groupBy(SALES.key)
+        parked_batches.merge(all_batches.agg(F.collect_set(BATCH).alias("batches")), step)
 
     def process(batch: DataFrame, step: Step) -> None:
-        resolved = lookups.resolve_updates(batch.distinct(), *track.required, columns=track.attributes)
-        together(warehouse.spark, lambda: merge_valid(batch, resolved, step), lambda: park(batch, resolved, step))
+        joined = lookups.resolve_updates(batch.distinct(), *track.required, columns=track.attributes)
+        with Scratch(batch.sparkSession, "enriched-sales") as scratch:
+            resolved = scratch.save(joined)
+            together(warehouse.spark, lambda: merge_valid(batch, resolved, step), lambda: park(resolved, step))
 
-    return start(f"enrich_{track.lookup.name}_sales", updates, warehouse, process, every)
+    return start(f"enrich_{track.lookup.name}_sales", guarded(updates, SALES), warehouse, process, every)

@@ -3,18 +3,25 @@
 Two streams never advance in step, so the state can't simply follow the rows as they come. Instead the
 job keeps each sale's versions and each new customer's arrival, and works out the state of the sales
 that a micro-batch touches from these. The outcome is that of processing the deliveries in order.
+
+Versions are read and rewritten only in the partitions of the touched sales. What is read whole are
+the two small tables: the arrivals, and the states of the sales that have named a new customer.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillmark.operators.joins import left_join_lookup, semi_join_lookup
+from tillmark.session import together
 from tillmark.sources.schemas import BATCH, CUSTOMER, SALES
 from tillmark.sources.scratch import Scratch
 from tillmark.sources.tables import Step, Table
 from tillmark.sources.warehouse import Warehouse
-from tillmark.streaming.runner import LAYER, start
+from tillmark.streaming.runner import LAYER, guarded, start
+
+_VERSIONS_SCHEMA = f"sales_id bigint, versions array<struct<customer_id bigint, {BATCH} int, is_new_customer boolean>>"
 
 
 def read_parked_sales(warehouse: Warehouse) -> DataFrame:
@@ -23,7 +30,7 @@ def read_parked_sales(warehouse: Warehouse) -> DataFrame:
     A row has the sale's latest ``customer_id``, the first delivery after which it was missing, and the
     delivery that resolved it, if it ``is_resolved``.
     """
-    return _states_table(warehouse).read().where("parked_batch_no IS NOT NULL")
+    return _states_table(warehouse).read().where("parked_batch_no IS NOT NULL").drop("new_customers")
 
 
 def hold_and_release(
@@ -35,22 +42,34 @@ def hold_and_release(
 ) -> StreamingQuery:
     """Keep :func:`read_parked_sales` current. ``customers`` are those known from the start; waiting never expires."""
     states = _states_table(warehouse)
-    events = warehouse.table(LAYER, "waiting_events", description="Versions of sales, and arrivals of new customers.")
+    versions = warehouse.table(LAYER, "sale_versions", SALES.key, "The customer that each version of a sale names.")
+    arrivals = warehouse.table(LAYER, "customer_arrivals", CUSTOMER.key, "The first delivery of each new customer.")
+    versions.create(StructType.fromDDL(_VERSIONS_SCHEMA))
+    arrivals.create(StructType.fromDDL(f"customer_id bigint, {BATCH} int"))
     initially_known = customers.selectExpr(CUSTOMER.key, "true AS is_known")
 
+    def add_versions(sales: DataFrame, step: Step) -> None:
+        every = sales.unionByName(versions.read_matching(sales).select(SALES.key, F.inline("versions")))
+        version = F.struct(CUSTOMER.key, BATCH, "is_new_customer")
+        versions.merge(every.groupBy(SALES.key).agg(F.collect_set(version).alias("versions")), step)
+
+    def add_arrivals(arrived: DataFrame, step: Step) -> None:
+        every = arrived.unionByName(arrivals.read_matching(arrived))
+        arrivals.merge(every.groupBy(CUSTOMER.key).agg(F.min(BATCH).alias(BATCH)), step)
+
     def process(batch: DataFrame, step: Step) -> None:
         flagged = left_join_lookup(batch.distinct(), initially_known, CUSTOMER.key, SALES.key, BATCH)
-        news = flagged.selectExpr(SALES.key, CUSTOMER.key, BATCH, "is_known IS NULL AS is_new_customer")
-        events.append(news.where("sales_id IS NOT NULL OR is_new_customer"), step)
-        history = events.read()
-        versions, arrivals = history.where("sales_id IS NOT NULL"), history.where("sales_id IS NULL")
         with Scratch(batch.sparkSession, "waiting-sales") as scratch:
-            touched = scratch.save(_touched_sales(batch, versions))
-            their_versions = scratch.save(versions.join(touched, SALES.key, "left_semi").distinct())
-            states.merge(parking_states(their_versions, arrivals), step)
-
-    both = sales_updates.select(SALES.key, CUSTOMER.key, BATCH).unionByName(
-        customer_updates.select(CUSTOMER.key, BATCH), allowMissingColumns=True
+            news = scratch.save(flagged.selectExpr(*batch.columns, "is_known IS NULL AS is_new_customer"))
+            sales = news.where("sales_id IS NOT NULL")
+            arrived = news.where("sales_id IS NULL AND is_new_customer").select(CUSTOMER.key, BATCH)
+            together(warehouse.spark, lambda: add_versions(sales, step), lambda: add_arrivals(arrived, step))
+            touched = scratch.save(_touched_sales(sales, arrived, states))
+            their_versions = versions.read_matching(touched).select(SALES.key, F.inline("versions"))
+            states.merge(parking_states(scratch.save(their_versions), arrivals.read()), step)
+
+    both = guarded(sales_updates, SALES, SALES.key, CUSTOMER.key, BATCH).unionByName(
+        guarded(customer_updates, CUSTOMER, CUSTOMER.key, BATCH), allowMissingColumns=True
     )
     return start("waiting_sales", both, warehouse, process, every)
 
@@ -59,11 +78,14 @@ def _states_table(warehouse: Warehouse) -> Table:
     return warehouse.table(LAYER, "waiting_sales", SALES.key, "Streamed sales that have ever named a new customer.")
 
 
-def _touched_sales(batch: DataFrame, versions: DataFrame) -> DataFrame:
-    """The sales in the micro-batch, and those with a version that waited for a customer in it."""
-    arrived = batch.where("sales_id IS NULL").select(CUSTOMER.key).distinct()
-    released = semi_join_lookup(versions.where("is_new_customer"), arrived, CUSTOMER.key, SALES.key)
-    return released.select(SALES.key).union(batch.select(SALES.key).dropna()).distinct()
+def _touched_sales(sales: DataFrame, arrived: DataFrame, states: Table) -> DataFrame:
+    """The sales in the micro-batch, and those with a version that named a customer who arrives in it."""
+    touched = sales.select(SALES.key)
+    if states.exists():
+        waiting = states.read().select(SALES.key, F.explode("new_customers").alias(CUSTOMER.key))
+        released = semi_join_lookup(waiting, arrived.select(CUSTOMER.key).distinct(), CUSTOMER.key, SALES.key)
+        touched = touched.union(released.select(SALES.key))
+    return touched.distinct()
 
 
 def parking_states(versions: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -87,6 +109,7 @@ def parking_states(versions: DataFrame, arrivals: DataFrame) -> DataFrame:
             F.expr("NOT bool_or(waits AND until IS NULL) AS is_resolved"),
             F.expr("max(if(waits, until, NULL)) AS last_wait_end"),
             F.expr("bool_or(is_new_customer) AS could_wait"),
+            F.expr("collect_set(if(is_new_customer, customer_id, NULL)) AS new_customers"),
         )
         .where("could_wait")
         .selectExpr(
@@ -95,5 +118,6 @@ def parking_states(versions: DataFrame, arrivals: DataFrame) -> DataFrame:
             "parked_batch_no",
             "is_resolved",
             "if(is_resolved, last_wait_end, NULL) AS resolved_batch_no",
+            "new_customers",
         )
     )

@@ -4,14 +4,20 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tillmark.sources.schemas import Source
+from tillmark.sources.parquet import require_columns
+from tillmark.sources.schemas import SOURCES, Source
 from tillmark.sources.tables import Step
 from tillmark.sources.warehouse import Warehouse
 
 LAYER = "streams"
 
+# Spark would ignore a file that is a week older than the newest, as moved, synced or restored files often are.
+_ANY_AGE = "365000d"
+_ORIGIN = "_origin"
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -21,8 +27,9 @@ _STATE_ON_DISK = {
 
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of landing files. ``files_per_batch`` spreads a backlog over several micro-batches."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    """A reader of landing files of any age. ``files_per_batch`` spreads a backlog over several micro-batches."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def stream_updates(spark: SparkSession, path: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
@@ -30,6 +37,15 @@ def stream_updates(spark: SparkSession, path: str, source: Source, files_per_bat
     return file_reader(spark, files_per_batch).schema(source.updates_schema).parquet(path)
 
 
+def guarded(updates: DataFrame, source: Source, *columns: str) -> DataFrame:
+    """The updates, or some ``columns`` of them, marked so that :func:`start` refuses a file that lacks a column.
+
+    Spark would read such a column as nulls, and these would overwrite stored values.
+    """
+    origin = F.struct(F.input_file_name().alias("file"), F.lit(source.name).alias("source_name"))
+    return updates.select(*columns or updates.columns, origin.alias(_ORIGIN))
+
+
 def start(
     name: str,
     rows: DataFrame,
@@ -46,7 +62,9 @@ def start(
     def process_step(batch: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, so a new checkpoint's batch 0 isn't mistaken for an old one.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        process(batch, Step(f"{name}:{query_id}", number))
+        if _ORIGIN in batch.columns:
+            _refuse_incomplete_files(batch)
+        process(batch.drop(_ORIGIN), Step(f"{name}:{query_id}", number))
 
     return (
         rows.writeStream.foreachBatch(process_step)
@@ -67,3 +85,10 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in defaults:
             spark.conf.unset(name)
+
+
+def _refuse_incomplete_files(batch: DataFrame) -> None:
+    origins = batch.select(f"{_ORIGIN}.*").where("file <> ''").distinct().collect()
+    for source in SOURCES:
+        if files := [file for file, source_name in origins if source_name == source.name]:
+            require_columns(batch.sparkSession, files, source.updates_schema.names)

@@ -11,7 +11,7 @@ from tillmark.sources.schemas import BATCH, PRODUCT, SALES, STAMP
 from tillmark.sources.scratch import Scratch
 from tillmark.sources.tables import Step, Table
 from tillmark.sources.warehouse import Warehouse
-from tillmark.streaming.runner import LAYER, start, state_on_disk
+from tillmark.streaming.runner import LAYER, guarded, start, state_on_disk
 
 
 def total_by_product(
@@ -42,7 +42,7 @@ def total_by_product(
             totals.merge(_sum_up(moves.unionByName(totals.read_matching(moves))), step)
             shares.merge(pairs.drop("earlier"), step)
 
-    return start("product_totals", updates, warehouse, process, every)
+    return start("product_totals", guarded(updates, SALES), warehouse, process, every)
 
 
 def read_product_totals(warehouse: Warehouse) -> DataFrame:
