@@ -154,3 +154,11 @@ def test_missing_values_and_a_few_cents_off_a_cheap_article_are_not_suspect(spar
     harmless = [usual[0] | odd for odd in ({"unit_price": "0.99"}, {"unit_price": None}, {"quantity": None})]
     products = frame(spark, PRODUCT.schema, [product(1, unit_price="1.49")])
     assert anomaly_scores(frame(spark, SALES.schema, usual + harmless), products, scratch).where("is_suspect").isEmpty()
+
+
+def test_a_lone_cheap_sale_and_frequent_errors_are_suspect_too(spark, scratch):
+    # One price in fifty is typed in cents on purpose.
+    sales = [sale(n, unit_price="10.00" if n % 50 else "1000.00") for n in range(500)] + [sale(500, product_id=2)]
+    products = frame(spark, PRODUCT.schema, [product(1), product(2, unit_price="1000.00")])
+    scores = anomaly_scores(frame(spark, SALES.schema, sales), products, scratch)
+    assert keyed(scores.where("is_suspect"), "main_cause") == dict.fromkeys(range(0, 501, 50), "price")
