@@ -7,7 +7,6 @@ from tillmark.operators.changes import (
     changed_keys,
     parse_windows,
     require_windows,
-    unknown_keys,
     window_values,
 )
 from tillmark.sources.parquet import read_extract
@@ -47,8 +46,3 @@ def test_windows_survive_being_handed_over_as_text():
         "sales_watermark_end": "2025-01-01T11:00:00.000000+00:00",
     }
     assert parse_windows(values) == {"sales": WINDOW}
-
-
-def test_unknown_keys_are_distinct_and_never_null(spark):
-    facts = frame(spark, "key int", [(1,), (2,), (2,), (None,)])
-    assert ids(unknown_keys(facts, frame(spark, "key int", [(1,), (3,)]), "key")) == [2]

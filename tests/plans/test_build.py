@@ -7,11 +7,13 @@ from tests.support.rows import bag, customer, ids, keyed, sale, snapshot_of
 from tests.support.sports_shop import FIRST_RUN, SECOND_RUN, THIRD_RUN, WINDOWS
 from tillmark.errors import SelectionError, WatermarkError
 from tillmark.operators.checks import Unique
+from tillmark.operators.joins import LookupJoiner
 from tillmark.plans import audit, catalog
 from tillmark.plans.audit import ERROR, FAIL, SKIP, WARN
 from tillmark.plans.build import REPLACED, BuildError, build, model_results_table
 from tillmark.plans.catalog import CUSTOMER_PARKING, CUSTOMER_SALES, CUSTOMER_SUMMARY, PRODUCT_SALES, PRODUCT_SUMMARY
 from tillmark.plans.suite import every_check, select_checks
+from tillmark.plans.workflow import Workflow
 from tillmark.sources.tables import Table
 
 CUSTOMER_TABLES = (CUSTOMER_PARKING, CUSTOMER_SALES, CUSTOMER_SUMMARY)
@@ -73,6 +75,38 @@ def test_an_incremental_build_also_checks_the_sales_that_it_does_not_revisit(spa
     assert [model.table(warehouse).version().number for model in catalog.TABLES] == [1] * 6
 
 
+def test_a_build_joins_the_sales_to_each_lookup_once_with_all_checks(spark, warehouse, monkeypatch):
+    joined, left_join = [], LookupJoiner.left_join
+
+    def spy(joiner, rows, lookup, key):
+        joined.append(key)
+        return left_join(joiner, rows, lookup, key)
+
+    monkeypatch.setattr(LookupJoiner, "left_join", spy)
+    # Publishing only defines the status view, without running it.
+    monkeypatch.setattr("tillmark.plans.relations.status_rows", lambda snapshot: spark.range(0))
+    for sources, run_time in (sports_shop.before_delivery, FIRST_RUN), (sports_shop.after_delivery, SECOND_RUN):
+        result = build(sources(spark), warehouse, run_time, windows=WINDOWS)
+        assert [check.status for check in result.checks] == [audit.PASS] * 151
+    assert joined == ["product_id", "customer_id"] * 2
+
+
+def test_a_workflow_stopped_after_parking_leaves_the_other_tables_and_can_be_repaired(spark, warehouse):
+    def stop_after_parking(model):
+        if model is catalog.PRODUCT_PARKING:
+            raise InterruptedError
+
+    Workflow(sports_shop.before_delivery(spark), warehouse, "shop").initialize(FIRST_RUN)
+    workflow = Workflow(sports_shop.after_delivery(spark), warehouse, "shop")
+    with pytest.raises(InterruptedError):
+        Workflow(sports_shop.after_delivery(spark), warehouse, "shop", on_published=stop_after_parking).run(SECOND_RUN)
+
+    assert [model.table(warehouse).version().number for model in catalog.TABLES] == [2, 2, 1, 1, 1, 1]
+    assert (workflow.state().tasks["build"], workflow.control.watermarks("shop")) == ("failed", sports_shop.STARTS)
+    workflow.repair()
+    assert workflow.control.watermarks("shop") == sports_shop.ENDS
+
+
 def test_a_repeated_lookup_key_stops_everything_made_from_it(spark, warehouse):
     sources = snapshot_of(spark, [sale(1)], customers=[customer(1), customer(1)])
 

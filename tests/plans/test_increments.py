@@ -5,17 +5,17 @@ from itertools import product as combinations
 
 import pytest
 
-from tests.support.rows import bag, customer, frame, ids, keyed, plan_of, product, sale, snapshot_of
+from tests.support.rows import bag, customer, frame, ids, keyed, product, sale, snapshot_of
 from tillmark.errors import MergeError, MissingTableError
 from tillmark.functions import utc
 from tillmark.operators.changes import ChangeWindow
 from tillmark.plans import maintenance, models
 from tillmark.plans.catalog import BY_CUSTOMER, BY_PRODUCT, CUSTOMER_PARKING, CUSTOMER_SALES, CUSTOMER_SUMMARY
-from tillmark.plans.increments import affected_routes, sales_to_revisit
+from tillmark.plans.increments import REVISITED, affected_routes, mark_revisited
+from tillmark.plans.snapshot import LOOKUPS, stamp_column
 from tillmark.plans.writer import write_table
 from tillmark.reports import loads
 from tillmark.sources.schemas import CUSTOMER, PRODUCT
-from tillmark.sources.scratch import Scratch
 
 BEFORE, START, END, AFTER = "2025-12-01", "2026-01-01", "2026-02-01", "2026-02-01 00:00:00.000001"
 FIRST_RUN, SECOND_RUN, THIRD_RUN = map(utc.instant, ("2026-01-02", "2026-02-02", "2026-02-03"))
@@ -38,22 +38,12 @@ def test_exactly_the_changed_orphaned_and_parked_sales_are_revisited(spark, conf
     )
     parked = frame(spark, "sales_id bigint", [(n,) for n, (*_, was_parked) in cases.items() if was_parked])
 
-    with Scratch(spark, "test") as scratch:
-        revisited = ids(sales_to_revisit(snapshot, WINDOWS, {CUSTOMER: parked, PRODUCT: parked}, scratch))
+    resolved = snapshot.resolve(*LOOKUPS, columns=[stamp_column(lookup) for lookup in LOOKUPS])
+    marked = mark_revisited(resolved, WINDOWS, {CUSTOMER: parked, PRODUCT: parked})
 
-    assert revisited == [n for n, (c, p, stamp, was) in cases.items() if was or stamp == END or {c, p} & {2, 99, None}]
-
-
-def test_sales_are_picked_without_shuffling_them_even_if_the_lookup_is_too_large_to_broadcast(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "4KB")
-    customers = [customer(n, END if n == 7 else START) for n in range(3000)]
-    snapshot = snapshot_of(spark, [sale(n, customer_id=n) for n in range(3002)], customers)
-    parked = frame(spark, "sales_id bigint", [(9,)])
-
-    with Scratch(spark, "test") as scratch:
-        revisited = sales_to_revisit(snapshot, WINDOWS, {CUSTOMER: parked}, scratch)
-        assert not [step for step in ("SortMergeJoin", "ShuffledHashJoin") if step in plan_of(revisited)]
-        assert ids(revisited) == [7, 9, 3000, 3001]
+    expected = [n for n, (c, p, stamp, was) in cases.items() if was or stamp == END or {c, p} & {2, 99, None}]
+    assert ids(marked.where(REVISITED)) == ids(marked.where("order_number IS NOT NULL")) == expected
+    assert ids(marked.dropna(subset=["is_missing_customer", "is_missing_product"])) == list(cases)
 
 
 def test_a_parked_row_recovers_its_sale_even_if_that_has_moved_on_or_left(spark):

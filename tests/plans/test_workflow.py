@@ -25,7 +25,7 @@ def builds(monkeypatch):
     """``calls`` has each build's run time and windows. The builds first raise the ``errors``, one each."""
     log = SimpleNamespace(calls=[], policies=[], errors=[])
 
-    def stand_in(sources, warehouse, run_time, blocking, windows=None, full_refresh=False):
+    def stand_in(sources, warehouse, run_time, blocking, on_published, windows=None, full_refresh=False):
         log.calls.append((run_time, windows))
         log.policies.append(blocking)
         if log.errors:

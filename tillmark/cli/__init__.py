@@ -32,7 +32,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--version", action="version", version=__version__)
     parser.add_argument("--warehouse", metavar="PATH", help="the folder that holds the layers of all targets")
     parser.add_argument("--target", default="dev", help="the environment, which prefixes the layers (default: dev)")
-    parser.add_argument("--sources", metavar="PATH", help="the source tables (default: the layer <target>_sources)")
+    sources = parser.add_mutually_exclusive_group()
+    sources.add_argument("--sources", metavar="PATH", help="the source tables (default: the layer <target>_sources)")
+    sources.add_argument("--source-schema", metavar="[CATALOG.]SCHEMA", help="read the sources by name instead")
+    parser.add_argument("--publish", action="store_true", help="declare what is written as <target>_<layer>.<name>")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:

@@ -9,7 +9,7 @@ from tillmark.operators.checks import KINDS, Check
 from tillmark.plans import maintenance
 from tillmark.plans.audit import PASS, SKIP, CheckResult, audit
 from tillmark.plans.build import BuildResult, build
-from tillmark.plans.catalog import MODELS, TRACKS, Model, select_models
+from tillmark.plans.catalog import MODELS, TABLES, TRACKS, Model, select_models
 from tillmark.plans.increments import affected_routes
 from tillmark.plans.suite import DEFAULT_POLICY, POLICIES, SUITE, select_checks
 from tillmark.sources.schemas import SALES
@@ -87,7 +87,7 @@ def affected(job: Job) -> None:
 def list_models(job: Job) -> None:
     """List the models that a selection would build, in order."""
     for model in _selected_models(job):
-        print(f"{model.name:30}{model.layer or 'view':10}{model.description}")
+        print(f"{model.name:30}{model.layer:14}{'table' if model in TABLES else 'view':7}{model.description}")
 
 
 @command("list-checks", *_CHECK_SELECTION)

@@ -14,7 +14,7 @@ from tillmark.errors import TillmarkError
 from tillmark.functions import utc
 from tillmark.operators.changes import Windows, parse_windows
 from tillmark.plans.catalog import TRACKS, Model, Track
-from tillmark.plans.snapshot import Snapshot
+from tillmark.plans.snapshot import CatalogSources, Snapshot, as_snapshot
 from tillmark.session import session_builder
 from tillmark.sources.schemas import CHANGING_SOURCES
 from tillmark.sources.warehouse import Warehouse
@@ -42,15 +42,24 @@ class Job:
     def warehouse(self) -> Warehouse:
         if not self.options.warehouse:
             raise TillmarkError("this command needs --warehouse")
-        return Warehouse(self.spark, self.options.warehouse, self.options.target)
+        return Warehouse(self.spark, self.options.warehouse, self.options.target, self.options.publish)
 
     @cached_property
     def source_location(self) -> str:
+        if self.options.source_schema:
+            raise TillmarkError("this command writes the sources, and those of --source-schema are only ever read")
         return self.options.sources or self.warehouse.layer_path("sources")
 
+    @cached_property
+    def sources(self) -> CatalogSources | str:
+        if not self.options.source_schema:
+            return self.source_location
+        catalog, _, schema = self.options.source_schema.rpartition(".")
+        return CatalogSources(catalog or self.spark.catalog.currentCatalog(), schema)
+
     @cached_property
     def snapshot(self) -> Snapshot:
-        return Snapshot.at(self.spark, self.source_location)
+        return as_snapshot(self.spark, self.sources)
 
     @cached_property
     def run_time(self) -> datetime:

@@ -42,7 +42,7 @@ def compare(job: Job) -> int | None:
 
 @command("compact", argument("table", help="the path of a stored table"))
 def compact(job: Job) -> None:
-    """Rewrite a table as a single folder that any Parquet reader can use, and print its path."""
+    """Rewrite a table in large files, and print the path under which Parquet readers find them."""
     print(Table(job.spark, job.options.table).compact())
 
 

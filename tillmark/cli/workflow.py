@@ -83,7 +83,7 @@ def status(job: Job) -> None:
 def _workflow(job: Job) -> Workflow:
     options = vars(job.options)
     settings = {name: options[name] for name in ("blocking", "retries") if options.get(name) is not None}
-    return Workflow(job.source_location, job.warehouse, job.options.pipeline, **settings)
+    return Workflow(job.sources, job.warehouse, job.options.pipeline, **settings)
 
 
 COMMANDS = (initialize, bootstrap, run, prepare, build_prepared, advance, repair, abandon, status)

@@ -66,12 +66,3 @@ def parse_windows(values: Mapping[str, str]) -> Windows:
 def changed_keys(rows: DataFrame, key: str, window: ChangeWindow) -> DataFrame:
     """The keys of the rows stamped inside the window."""
     return rows.where(window.contains()).select(key)
-
-
-def unknown_keys(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """The non-null keys that the facts name and the lookup lacks. Only distinct keys are shuffled."""
-    occurrences = facts.select(key, F.lit(False).alias("known")).unionByName(
-        lookup.select(key, F.lit(True).alias("known"))
-    )
-    keys = occurrences.dropna().groupBy(key).agg(F.max("known").alias("known"))
-    return keys.where("NOT known").select(key)

@@ -17,7 +17,7 @@ from tillmark.operators.checks import Check, Relations, RowCheck
 from tillmark.operators.counting import count_failures
 from tillmark.operators.frames import from_records
 from tillmark.plans.relations import open_relations
-from tillmark.plans.snapshot import Snapshot
+from tillmark.plans.snapshot import Sources
 from tillmark.plans.suite import SUITE, Policy, every_check
 from tillmark.session import concurrently
 from tillmark.sources.scratch import Scratch
@@ -60,7 +60,7 @@ def failures_table(warehouse: Warehouse, check: Check) -> Table:
 
 
 def audit(
-    sources: Snapshot | str,
+    sources: Sources,
     warehouse: Warehouse,
     run_time: datetime,
     checks: Iterable[Check] = SUITE,

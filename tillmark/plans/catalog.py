@@ -12,10 +12,10 @@ from tillmark.sources.warehouse import Warehouse
 
 @dataclass(frozen=True, eq=False)
 class Model:
-    """A view or table that the build produces. Its first column is its key; a view has no layer."""
+    """A view or table that the build produces. Its first column is its key."""
 
     name: str
-    layer: str | None
+    layer: str
     columns: tuple[str, ...]
     inputs: tuple["Model | Source", ...]
     description: str
@@ -33,6 +33,9 @@ class Model:
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.layer, self.name, self.key, self.description)
 
+    def catalog_name(self, warehouse: Warehouse) -> str:
+        return warehouse.catalog_name(self.layer, self.name)
+
 
 @dataclass(frozen=True, eq=False)
 class Track:
@@ -58,16 +61,16 @@ _PRODUCT_ATTRIBUTES = ("product_name", "category")
 _SALE_FACTS = ("sales_date", "quantity", "sales_amount", STAMP, "loaded_at")
 _TOTALS = ("total_orders", "total_quantity", "total_sales_amount", "first_sale_date", "last_sale_date", "updated_at")
 
-STAGED_SALES = Model("stg_sales_source", None, tuple(SALES.columns), (SALES,), "Sales in their standard types.")
+STAGED_SALES = Model("stg_sales_source", "staging", tuple(SALES.columns), (SALES,), "Sales in their standard types.")
 STAGED_CUSTOMERS = Model(
-    "stg_customer_source", None, tuple(CUSTOMER.columns), (CUSTOMER,), "Customers with clean names and addresses."
+    "stg_customer_source", "staging", tuple(CUSTOMER.columns), (CUSTOMER,), "Customers with clean names and addresses."
 )
 STAGED_PRODUCTS = Model(
-    "stg_product_source", None, tuple(PRODUCT.columns), (PRODUCT,), "Products with clean names and categories."
+    "stg_product_source", "staging", tuple(PRODUCT.columns), (PRODUCT,), "Products with clean names and categories."
 )
 STATUS = Model(
     "int_sales_customer_status",
-    None,
+    "intermediate",
     (
         *SALES.columns,
         "customer_code",
@@ -145,7 +148,7 @@ MODELS = {
         PRODUCT_SUMMARY,
     )
 }
-TABLES = tuple(model for model in MODELS.values() if model.layer)
+TABLES = tuple(model for model in MODELS.values() if model not in (*STAGING_VIEWS, STATUS))
 
 
 def track_of(model: Model) -> Track:

@@ -15,9 +15,7 @@ from tillmark.operators.changes import ChangeWindow, Windows, require_windows
 from tillmark.operators.frames import from_records
 from tillmark.plans.snapshot import Snapshot
 from tillmark.sources.schemas import CHANGING_SOURCES
-from tillmark.sources.warehouse import Warehouse
-
-LAYER = "control"
+from tillmark.sources.warehouse import CONTROL_LAYER, Warehouse
 
 _CAUSES = {
     "missing": "has no control row",
@@ -54,7 +52,7 @@ class ControlTable:
     """One row per pipeline and source. Each change is a single write, so watermarks move together or not at all."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table(LAYER, "source_watermarks", description="How far each pipeline has got.")
+        self.table = warehouse.table(CONTROL_LAYER, "source_watermarks", description="How far each pipeline has got.")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -119,5 +117,5 @@ class ControlTable:
 
 def publish_all_windows(control: DataFrame, snapshot: Snapshot, warehouse: Warehouse) -> DataFrame:
     """Capture the windows of every pipeline that isn't refused, and store them for later tasks."""
-    table = warehouse.table(LAYER, "captured_windows", description="The windows fixed by the latest capture.")
+    table = warehouse.table(CONTROL_LAYER, "captured_windows", description="The windows fixed by the latest capture.")
     return table.replace(watermarks.accepted_windows(watermarks.propose_windows(control, snapshot.watermarked())))

@@ -6,54 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.logic import any_of, holds
-from tillmark.operators.changes import Windows, changed_keys, unknown_keys
+from tillmark.operators.changes import Windows, changed_keys
 from tillmark.operators.frames import union_all
-from tillmark.operators.joins import fits_broadcast, semi_join_lookup
-from tillmark.plans.snapshot import LOOKUPS, Snapshot
-from tillmark.session import concurrently
-from tillmark.sources.schemas import SALES, Source
-from tillmark.sources.scratch import Scratch
+from tillmark.operators.joins import semi_join_lookup
+from tillmark.plans.snapshot import LOOKUPS, Snapshot, missing_flag, stamp_column
+from tillmark.sources.schemas import CHANGING_SOURCES, SALES, Source
+
+REVISITED = "is_revisited"
 
 # The parking table of each lookup.
 Parking = Mapping[Source, DataFrame]
 
 
-def sales_to_revisit(snapshot: Snapshot, windows: Windows, parking: Parking, scratch: Scratch) -> DataFrame:
-    """The sales that changed, name a changed lookup row, lack a lookup in ``parking``, or were parked before.
+def mark_revisited(resolved: DataFrame, windows: Windows, parking: Parking) -> DataFrame:
+    """Flag the sales that changed, name a changed lookup row, lack a lookup in ``parking``, or were parked before.
 
-    Only the sources in ``windows`` can change. A small lookup is asked which ids are in order. Of a large
-    one, the few ids that aren't are saved first, so that their size is known. While these fit a broadcast,
-    the sales are filtered in one scan without a shuffle, however large the lookups are. Beyond that, only
-    the sales' ids are shuffled for each lookup, and their whole rows at most once.
+    ``resolved`` needs the stamp of each source in ``windows``. Every sale stays, for the checks on the status model,
+    but those that aren't ``REVISITED`` keep only their id and their missing flags, and so cost little to store.
     """
-    sales = snapshot.staged(SALES)
-    lookups = [lookup for lookup in LOOKUPS if lookup.name in windows or lookup in parking]
-
-    def screen(lookup: Source) -> tuple[DataFrame, str]:
-        """Flagged ids to join to the sales, and the condition that then picks a sale."""
-        rows, key, flag = snapshot.staged(lookup), lookup.key, f"_{lookup.name}_listed"
-        is_changed = windows[lookup.name].contains() if lookup.name in windows else F.lit(False)
-        in_order = rows.where(~holds(is_changed)).selectExpr(key, f"true AS {flag}")
-        if fits_broadcast(in_order):
-            return in_order, f"{flag} IS NULL"
-        watched = rows.where(is_changed).select(key)
-        if lookup in parking:
-            watched = watched.union(unknown_keys(sales, rows, key))
-        return scratch.save(watched.hint("rebalance")).withColumn(flag, F.lit(True)), f"{flag} OR {key} IS NULL"
-
-    flagged, reasons = sales, [windows[SALES.name].contains()] if SALES.name in windows else []
-    picked_by_id = [table.select(SALES.key) for table in parking.values()]
-    for lookup, (ids, reason) in zip(lookups, concurrently(sales.sparkSession, screen, lookups)):
-        if fits_broadcast(ids):
-            flagged = snapshot.joiner.left_join(flagged, ids, lookup.key)
-            reasons.append(reason)
-        else:
-            narrow = snapshot.joiner.left_join(sales.select(SALES.key, lookup.key), ids, lookup.key)
-            picked_by_id.append(narrow.where(reason).select(SALES.key))
-    if picked_by_id:
-        flagged = flagged.join(union_all(picked_by_id).distinct().withColumn("_picked", F.lit(True)), SALES.key, "left")
-        reasons.append("_picked")
-    return flagged.where(any_of(reasons)).selectExpr(*SALES.columns)
+    reasons = [windows[s.name].contains(stamp_column(s)) for s in CHANGING_SOURCES if s.name in windows]
+    rows = resolved
+    if parking:
+        parked = union_all(table.select(SALES.key) for table in parking.values()).distinct()
+        rows = rows.join(parked.withColumn("_was_parked", F.lit(True)), SALES.key, "left")
+        reasons += ["_was_parked", *map(missing_flag, parking)]
+    always = {SALES.key, *map(missing_flag, LOOKUPS)}
+    values = (name if name in always else f"if({REVISITED}, {name}, NULL) AS {name}" for name in resolved.columns)
+    return rows.withColumn(REVISITED, holds(any_of(reasons))).selectExpr(*values, REVISITED)
 
 
 def affected_routes(snapshot: Snapshot, windows: Windows, parking: Parking) -> DataFrame:

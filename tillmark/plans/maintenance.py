@@ -8,9 +8,10 @@ from tillmark.errors import MissingTableError
 from tillmark.operators.changes import Windows
 from tillmark.operators.compare import merge_outcomes
 from tillmark.operators.joins import semi_join_lookup
+from tillmark.operators.summaries import has_repeated_sales
 from tillmark.plans.catalog import Track
 from tillmark.plans.models import summary_rows
-from tillmark.plans.snapshot import Snapshot, as_snapshot
+from tillmark.plans.snapshot import Sources, as_snapshot
 from tillmark.plans.writer import write_table
 from tillmark.sources.schemas import SALES
 from tillmark.sources.scratch import Scratch
@@ -18,9 +19,7 @@ from tillmark.sources.tables import Write
 from tillmark.sources.warehouse import Warehouse
 
 
-def backfill(
-    track: Track, sources: Snapshot | str, warehouse: Warehouse, run_time: datetime, windows: Windows
-) -> Write:
+def backfill(track: Track, sources: Sources, warehouse: Warehouse, run_time: datetime, windows: Windows) -> Write:
     """Replay explicit windows on an enriched table, to load rows that arrived stamped before the watermark.
 
     No watermark moves. The summary follows with the next build, or with :func:`refresh_touched_summary`.
@@ -44,5 +43,6 @@ def refresh_touched_summary(track: Track, merge: Write, warehouse: Warehouse, ru
     replaced = merge.before.join(merge.written.select(SALES.key), SALES.key, "left_semi")
     with Scratch(warehouse.spark, track.summary.name) as scratch:
         touched = scratch.save(merge.written.select(key).union(replaced.select(key)).distinct())
-        fresh = summary_rows(track, semi_join_lookup(merge.after, touched, key, SALES.key), run_time)
+        their_sales = semi_join_lookup(merge.after, touched, key, SALES.key)
+        fresh = summary_rows(track, their_sales, run_time, has_repeated_sales(merge.after))
         return summary.update(lambda stored: stored.join(touched, key, "left_anti").unionByName(fresh))

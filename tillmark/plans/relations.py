@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillmark.operators.checks import Relations
 from tillmark.plans.catalog import MODELS, STAGING_VIEWS, STATUS, TABLES
 from tillmark.plans.models import status_rows
-from tillmark.plans.snapshot import Snapshot, as_snapshot
+from tillmark.plans.snapshot import Sources, as_snapshot
 from tillmark.session import concurrently, once_per_item
 from tillmark.sources.glossary import described
 from tillmark.sources.schemas import SOURCES
@@ -16,7 +16,7 @@ _SOURCE_TABLES = {source.table: source for source in SOURCES}
 RELATION_NAMES = (*_SOURCE_TABLES, *MODELS)
 
 
-def open_relations(sources: Snapshot | str, warehouse: Warehouse) -> Relations:
+def open_relations(sources: Sources, warehouse: Warehouse) -> Relations:
     """Gives the rows of each name in ``RELATION_NAMES``. A table is opened when it is first asked for."""
     snapshot = as_snapshot(warehouse.spark, sources)
 
@@ -39,7 +39,7 @@ def offer_view(name: str, rows: DataFrame) -> DataFrame:
     return view
 
 
-def offer_all_views(sources: Snapshot | str, warehouse: Warehouse) -> list[str]:
+def offer_all_views(sources: Sources, warehouse: Warehouse) -> list[str]:
     """Offer the sources, the views and the tables built so far to Spark SQL, and return their names."""
     relations = open_relations(sources, warehouse)
     unbuilt = {model.name for model in TABLES if not model.table(warehouse).exists()}

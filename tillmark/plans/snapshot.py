@@ -1,23 +1,26 @@
 """The sources as one run sees them, and the sales joined to their lookups."""
 
 from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.errors import MissingTableError
 from tillmark.functions.text import full_name
 from tillmark.operators.joins import LookupJoiner
 from tillmark.plans.staging import stage
 from tillmark.session import once_per_item
-from tillmark.sources.parquet import read_source
+from tillmark.sources.names import qualified
+from tillmark.sources.parquet import conform, read_source
 from tillmark.sources.schemas import CHANGING_SOURCES, CUSTOMER, PRODUCT, SALES, STAMP, Source
 
 # In the order in which to join them when that shuffles: the wide customer columns then travel least.
 LOOKUPS = (PRODUCT, CUSTOMER)
 
 # What a lookup's columns are called next to a sale's, where their own names would clash or mislead.
-_JOINED_NAMES = {
+JOINED_NAMES = {
     CUSTOMER: {"email": "customer_email", "is_active": "customer_is_active", STAMP: "customer_updated_at"},
     PRODUCT: {"unit_price": "list_price", "is_active": "product_is_active", STAMP: "product_updated_at"},
 }
@@ -30,7 +33,7 @@ def missing_flag(lookup: Source) -> str:
 
 def stamp_column(source: Source) -> str:
     """The column of resolved sales that holds the stamp of the sale, or of its lookup row."""
-    return STAMP if source is SALES else _JOINED_NAMES[source][STAMP]
+    return STAMP if source is SALES else JOINED_NAMES[source][STAMP]
 
 
 def with_known(resolved: DataFrame, *lookups: Source) -> DataFrame:
@@ -39,9 +42,13 @@ def with_known(resolved: DataFrame, *lookups: Source) -> DataFrame:
 
 
 class Snapshot:
-    """Each source is opened once, on first use, so that all models of a run see the same rows."""
+    """Each source is opened once, on first use, so that all models of a run see the same rows.
 
-    def __init__(self, read: Callable[[Source], DataFrame]):
+    The ``origin`` is the location or the schema that they come from, if any.
+    """
+
+    def __init__(self, read: Callable[[Source], DataFrame], origin: "CatalogSources | str | None" = None):
+        self.origin = origin
         self._raw = once_per_item(read)
         self._staged = once_per_item(lambda source: stage(self.raw(source), source))
         self._lookup = once_per_item(self._lookup_rows)
@@ -49,11 +56,11 @@ class Snapshot:
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Snapshot":
         """The sources in a folder, each a stored table or a Parquet extract."""
-        return cls(lambda source: read_source(spark, location, source))
+        return cls(lambda source: read_source(spark, location, source), location)
 
     @classmethod
     def of(cls, sources: Mapping[Source, DataFrame]) -> "Snapshot":
-        """Sources from anywhere else, such as catalog tables."""
+        """Sources from anywhere else."""
         return cls(sources.__getitem__)
 
     def raw(self, source: Source) -> DataFrame:
@@ -102,10 +109,33 @@ class Snapshot:
         return sales
 
     def _lookup_rows(self, source: Source) -> DataFrame:
-        rows = self.staged(source).withColumnsRenamed(_JOINED_NAMES[source])
+        rows = self.staged(source).withColumnsRenamed(JOINED_NAMES[source])
         return rows.withColumn("customer_name", full_name("first_name", "last_name")) if source is CUSTOMER else rows
 
 
-def as_snapshot(spark: SparkSession, sources: Snapshot | str) -> Snapshot:
-    """Entry points take their sources as a snapshot or as a location."""
+@dataclass(frozen=True)
+class CatalogSources:
+    """Sources that are known only by name, as ``<catalog>.<schema>.<table>``."""
+
+    catalog: str
+    schema: str
+
+    def name_of(self, source: Source) -> str:
+        return qualified(self.catalog, self.schema, source.table)
+
+    def read(self, spark: SparkSession, source: Source) -> DataFrame:
+        """The table as it is now, in the declared types. A missing table or column is refused."""
+        if not spark.catalog.tableExists(name := self.name_of(source)):
+            raise MissingTableError(f"the catalog has no source table {name}")
+        spark.catalog.refreshTable(name)
+        return conform(spark.table(name), source)
+
+
+# Entry points take their sources as a snapshot, as a schema in a catalog, or as a location.
+Sources = Snapshot | CatalogSources | str
+
+
+def as_snapshot(spark: SparkSession, sources: Sources) -> Snapshot:
+    if isinstance(sources, CatalogSources):
+        return Snapshot(lambda source: sources.read(spark, source), sources)
     return Snapshot.at(spark, sources) if isinstance(sources, str) else sources

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.text import clean_email
 from tillmark.sources.parquet import conform
 from tillmark.sources.schemas import CUSTOMER, PRODUCT, Source
 
 _CLEANUP = {
-    CUSTOMER: {"first_name": F.trim, "last_name": F.trim, "email": clean_email},
-    PRODUCT: {"product_name": F.trim, "category": F.trim},
+    CUSTOMER: {"first_name": "trim({})", "last_name": "trim({})", "email": "lower(trim({}))"},
+    PRODUCT: {"product_name": "trim({})", "category": "trim({})"},
 }
 
 
@@ -21,4 +20,11 @@ def stage(rows: DataFrame, source: Source) -> DataFrame:
 def clean(rows: DataFrame, source: Source) -> DataFrame:
     """Typed rows with names and categories trimmed of spaces, and addresses also in lower case."""
     cleanup = _CLEANUP.get(source)
-    return rows.withColumns({name: cleaned(name) for name, cleaned in cleanup.items()}) if cleanup else rows
+    return rows.withColumns({name: F.expr(sql.format(name)) for name, sql in cleanup.items()}) if cleanup else rows
+
+
+def staged_sql(source: Source, table: str) -> str:
+    """:func:`stage` as a query on a table in the catalog, with the plain casts of SQL."""
+    typed = {column.name: f"cast({column.name} AS {column.dataType.simpleString()})" for column in source.schema}
+    cleaned = typed | {name: sql.format(typed[name]) for name, sql in _CLEANUP.get(source, {}).items()}
+    return f"SELECT {', '.join(f'{sql} AS {name}' for name, sql in cleaned.items())} FROM {table}"

@@ -9,16 +9,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import partial
 
 from tillmark.errors import JOB_ERRORS, ConcurrentWriteError, OverlappingRunError, WorkflowError, first_line
 from tillmark.functions import utc
 from tillmark.operators.changes import ChangeWindow
 from tillmark.plans import control
-from tillmark.plans.build import BuildError, BuildResult, build
-from tillmark.plans.snapshot import Snapshot, as_snapshot
+from tillmark.plans.build import BuildError, BuildResult, Progress, build
+from tillmark.plans.snapshot import Snapshot, Sources, as_snapshot
 from tillmark.plans.suite import DEFAULT_POLICY, POLICIES
 from tillmark.sources.files import FileSystem, Journal
-from tillmark.sources.warehouse import Warehouse
+from tillmark.sources.warehouse import CONTROL_LAYER, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -71,11 +72,12 @@ class Workflow:
 
     def __init__(
         self,
-        sources: Snapshot | str,
+        sources: Sources,
         warehouse: Warehouse,
         pipeline: str,
         blocking: str = DEFAULT_POLICY,
         retries: int = 2,
+        on_published: Progress | None = None,
     ):
         self.pipeline = control.pipeline_name(pipeline)
         self.control = control.ControlTable(warehouse)
@@ -83,7 +85,8 @@ class Workflow:
         self._warehouse = warehouse
         self._blocking = _known_policy(blocking)
         self._retries = retries
-        folder = f"{warehouse.layer_path(control.LAYER)}/runs/pipeline={self.pipeline}"
+        self._build = partial(build, warehouse=warehouse, on_published=on_published)
+        folder = f"{warehouse.layer_path(CONTROL_LAYER)}/runs/pipeline={self.pipeline}"
         self._journal = Journal(FileSystem(warehouse.spark, folder), folder)
 
     def state(self) -> RunState | None:
@@ -96,7 +99,7 @@ class Workflow:
         state, snapshot = self._new_run(run_time), self._snapshot()
         state.tasks[PREPARE] = SKIPPED
         with self._task(state, BUILD):
-            result = build(snapshot, self._warehouse, run_time, full_refresh=True, blocking=POLICIES[state.blocking])
+            result = self._build(snapshot, run_time=run_time, full_refresh=True, blocking=POLICIES[state.blocking])
         with self._task(state, ADVANCE):
             self.control.bootstrap(self.pipeline, snapshot)
         return result
@@ -168,7 +171,7 @@ class Workflow:
     def _attempt_build(self, state: RunState) -> BuildResult:
         state.build_attempts += 1
         run_time, blocking = utc.instant(state.run_time), POLICIES[state.blocking]
-        return build(self._snapshot(), self._warehouse, run_time, windows=state.windows, blocking=blocking)
+        return self._build(self._snapshot(), run_time=run_time, windows=state.windows, blocking=blocking)
 
     def _snapshot(self) -> Snapshot:
         return as_snapshot(self._warehouse.spark, self._sources)

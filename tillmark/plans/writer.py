@@ -6,10 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillmark.operators.changes import Windows, require_windows
-from tillmark.operators.joins import fits_broadcast
 from tillmark.plans import models
 from tillmark.plans.catalog import TRACKS, Model, Track, track_of
-from tillmark.plans.increments import sales_to_revisit
+from tillmark.plans.increments import REVISITED, mark_revisited
 from tillmark.plans.snapshot import LOOKUPS, Snapshot
 from tillmark.sources.schemas import SALES, Source
 from tillmark.sources.scratch import Scratch
@@ -39,39 +38,31 @@ class TableWriter:
         windowed = {source for track in TRACKS if track.sales in self._merging for source in (SALES, *track.required)}
         self._windows = require_windows(windows, windowed)
 
-    @property
-    def is_incremental(self) -> bool:
-        """Whether every parking and enriched table is merged into, so that only a part of the sales is needed."""
-        return self._merging == self._per_sale
+    def resolve(self, snapshot: Snapshot, scratch: Scratch) -> DataFrame | None:
+        """All sales, joined once to each lookup that the parking and enriched tables need; None without such tables.
 
-    def resolve(self, snapshot: Snapshot, scratch: Scratch) -> dict[Model, DataFrame]:
-        """For each parking and enriched table, the sales to make it from, joined to the lookups it needs.
-
-        Several tables share one saved join, which in an incremental run takes in only the sales that can matter.
-        Saving all sales pays only if a lookup's keys outgrow a broadcast, so that every table would shuffle.
+        For several tables the join is saved. If all are merged into, only the sales that can matter are saved whole.
         """
+        if not self._per_sale:
+            return None
         columns = {name for model in self._per_sale for name in self._lookup_columns(model)}
         lookups = [lookup for lookup in LOOKUPS if any(lookup in _lookups_of(model) for model in self._per_sale)]
-        is_shared = len(self._per_sale) > 1
-
-        def can_broadcast(wanted: Collection[str]) -> bool:
-            return all(fits_broadcast(snapshot.lookup(lookup, wanted)) for lookup in lookups)
-
-        if not self.is_incremental and can_broadcast(wanted=()):
-            return {m: snapshot.resolve(*_lookups_of(m), columns=self._lookup_columns(m)) for m in self._per_sale}
-        sales = snapshot.staged(SALES)
-        if self.is_incremental and (is_shared or not can_broadcast(columns)):
+        resolved = snapshot.resolve(*lookups, columns=columns)
+        if len(self._per_sale) == 1:
+            return resolved
+        if self._merging == self._per_sale:
             parking = {track.lookup: self._parked(track) for track in TRACKS if track.parking in self._merging}
-            sales = sales_to_revisit(snapshot, self._windows, parking, scratch)
-        resolved = snapshot.resolve(*lookups, columns=columns, part=sales)
-        return dict.fromkeys(self._per_sale, scratch.save(resolved) if is_shared else resolved)
+            resolved = mark_revisited(resolved, self._windows, parking)
+        return scratch.save(resolved)
 
     def draft(self, model: Model, resolved: DataFrame) -> Write:
-        """Write a parking or enriched table from what :meth:`resolve` gave for it."""
+        """Write a parking or enriched table from what :meth:`resolve` gave."""
         track, table, merging = track_of(model), self._tables[model], model in self._merging
+        if REVISITED in resolved.columns:
+            resolved = resolved.where(REVISITED)
         if model is track.parking:
             previous = self._parked(track) if merging else None
-            rows = models.parking_rows(track, resolved, self._run_time, previous).hint("rebalance")
+            rows = models.parking_rows(track, resolved, self._run_time, previous)
         else:
             rows = models.enriched_rows(track, resolved, self._run_time, self._windows if merging else None)
         return table.draft_merge(rows) if merging else table.draft_replacement(rows)
@@ -95,7 +86,7 @@ def write_table(
     """Bring a single parking or enriched table up to date, without checks."""
     writer = TableWriter([model], warehouse, run_time, windows)
     with Scratch(warehouse.spark, model.name) as scratch:
-        return writer.draft(model, writer.resolve(snapshot, scratch)[model]).publish()
+        return writer.draft(model, writer.resolve(snapshot, scratch)).publish()
 
 
 def _lookups_of(model: Model) -> tuple[Source, ...]:

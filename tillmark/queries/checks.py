@@ -24,7 +24,8 @@ _COMPARISON = {"key": SALES.key, "ignore": ["loaded_at"], "sides": ("incremental
 def check_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all checks on the tables that the quarter's run leaves, and record the report."""
     data = Dataset(spark, data_dir)
-    audit.audit(data.build_quarter_state(), data.warehouse, FOLLOW_UP_RUN)
+    data.build_quarter()
+    audit.audit(data.source_location, data.warehouse, FOLLOW_UP_RUN)
     report = audit.results_table(data.warehouse).read().where(F.col("run_time") == utc.literal(FOLLOW_UP_RUN))
     return report.select(*_CHECK_COLUMNS, "failures", "status")
 
@@ -80,7 +81,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows without a parent, over all declared relationships, after the quarter's run."""
     data = Dataset(spark, data_dir)
-    relations = open_relations(data.build_quarter_state(), data.warehouse)
+    data.build_quarter()
+    relations = open_relations(data.source_location, data.warehouse)
 
     def orphans(check: Relationship) -> DataFrame:
         rows = check.violations(relations)

@@ -7,18 +7,17 @@ parking table ``prior_parked_sales``; and the control table ``source_watermarks`
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.changes import ChangeWindow
-from tillmark.operators.checks import Unique
 from tillmark.operators.merge import apply_updates, upsert
-from tillmark.plans.build import build
-from tillmark.plans.catalog import TABLES, TRACKS, Track
+from tillmark.plans.build import BuildResult, build
+from tillmark.plans.catalog import Track
 from tillmark.plans.models import enriched_from_sources, summary_from_sources
 from tillmark.plans.snapshot import Snapshot
-from tillmark.session import concurrently, together
+from tillmark.session import concurrently, once_per_item, together
 from tillmark.sources.parquet import read_declared, read_updates, source_table
 from tillmark.sources.schemas import CHANGING_SOURCES, CONTROL_SCHEMA, PARKING_SCHEMA, SALES, SOURCES, Source
 from tillmark.sources.scratch import Scratch, new_folder
@@ -59,9 +58,7 @@ class Dataset:
         self.folder = folder
         self.initial = Snapshot(lambda source: read_declared(spark, folder, source.table, source.schema))
         self.current = Snapshot(self._with_updates)
-
-    def updates(self, source: Source) -> DataFrame:
-        return read_updates(self.spark, self.folder, source)
+        self.updates = once_per_item(partial(read_updates, spark, folder))
 
     def all_updates(self) -> dict[Source, DataFrame]:
         return {source: self.updates(source) for source in CHANGING_SOURCES}
@@ -86,27 +83,22 @@ class Dataset:
         """A folder for intermediate results that the returned rows still depend on."""
         return Scratch(self.spark, "query")
 
+    @property
+    def source_location(self) -> str:
+        return self.warehouse.layer_path("sources")
+
     def store_sources(self, snapshot: Snapshot, sources: Iterable[Source] = SOURCES) -> str:
         """Store sources in the warehouse, where deliveries can be merged into them, and return their location."""
-        location = self.warehouse.layer_path("sources")
+        location = self.source_location
         concurrently(self.spark, lambda s: source_table(self.spark, location, s).replace(snapshot.raw(s)), sources)
         return location
 
-    def build_quarter_state(self) -> str:
-        """Store the tables that the first and the quarter's run leave, and return the location of the updated sources.
-
-        This is for jobs that start from there. Left out is what cannot change these tables: the first
-        run's summaries, which would be replaced unread, and all checks but those on the enriched keys.
-        """
-        warehouse, merged = self.warehouse, [model for track in TRACKS for model in (track.parking, track.sales)]
-        _, location = together(
-            self.spark,
-            lambda: build(self.initial, warehouse, FIRST_RUN, select=merged, checks=()),
-            lambda: self.store_sources(self.current),
-        )
-        key_checks = [Unique(track.sales.name, SALES.key) for track in TRACKS]
-        build(location, warehouse, QUARTER_RUN, windows=QUARTER_WINDOWS, select=TABLES, checks=key_checks)
-        return location
+    def build_quarter(self) -> BuildResult:
+        """Make the first build, store the updated sources at ``source_location``, and make the quarter's build."""
+        warehouse = self.warehouse
+        first_build = partial(build, self.initial, warehouse, FIRST_RUN)
+        together(self.spark, first_build, partial(self.store_sources, self.current))
+        return build(self.source_location, warehouse, QUARTER_RUN, windows=QUARTER_WINDOWS)
 
     def first_sales(self, track: Track) -> DataFrame:
         """The enriched sales of the first run."""

@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.queries import checks, models, reports, runs, sources, streams
+from tillmark.queries import checks, models, published, reports, runs, sources, streams
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (runs, checks, sources, models, reports, streams)
+    for module in (runs, published, checks, sources, models, reports, streams)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

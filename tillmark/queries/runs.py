@@ -9,7 +9,7 @@ from tillmark.functions import money, utc
 from tillmark.operators.frames import from_records
 from tillmark.operators.watermarks import CONTROL_KEY
 from tillmark.plans.build import BuildError, BuildResult, build
-from tillmark.plans.catalog import CUSTOMER_PARKING, PRODUCT_PARKING, PRODUCT_SALES
+from tillmark.plans.catalog import PRODUCT_PARKING, PRODUCT_SALES, Model
 from tillmark.plans.control import ControlTable, publish_all_windows
 from tillmark.plans.workflow import Workflow
 from tillmark.queries.dataset import (
@@ -40,12 +40,7 @@ def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row counts as updated if the run wrote its key again, whether or not a value changed.
     """
-    data = Dataset(spark, data_dir)
-    warehouse = data.warehouse
-    _, location = together(
-        spark, lambda: build(data.initial, warehouse, FIRST_RUN), lambda: data.store_sources(data.current)
-    )
-    result = build(location, warehouse, QUARTER_RUN, windows=QUARTER_WINDOWS)
+    result = Dataset(spark, data_dir).build_quarter()
     report = _stored_totals(result).join(loads.key_changes(result.writes), "table_name")
     return report.selectExpr(*_TOTALS, "keys_new AS rows_inserted", "keys_rewritten AS rows_updated")
 
@@ -56,7 +51,8 @@ def full_refresh_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     It drops resolved parking rows and the stale rows that merges leave behind, and adds the late rows they miss.
     """
     data = Dataset(spark, data_dir)
-    result = build(data.build_quarter_state(), data.warehouse, FOLLOW_UP_RUN, full_refresh=True)
+    data.build_quarter()
+    result = build(data.source_location, data.warehouse, FOLLOW_UP_RUN, full_refresh=True)
     report = _stored_totals(result).join(loads.key_changes(result.writes), "table_name")
     return report.selectExpr(
         "table_name",
@@ -157,18 +153,25 @@ def workflow_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     location = _initialize(data)
     _deliver(data, location, f"{BATCH} <= 1")
-    stopped = Workflow(location, data.warehouse, PIPELINE).prepare(run_after(1))
-    parking = (CUSTOMER_PARKING, PRODUCT_PARKING)
-    build(location, data.warehouse, run_after(1), windows=stopped.windows, select=parking, checks=())
+    with suppress(_Stopped):
+        Workflow(location, data.warehouse, PIPELINE, on_published=_stop_after_parking).run(run_after(1))
     _deliver(data, location, f"{BATCH} > 1")
 
     workflow = Workflow(location, data.warehouse, PIPELINE)
-    workflow.abandon("stopped after merging the parking tables")
     workflow.repair(QUARTER_RUN)
     watermark = workflow.control.watermarks(PIPELINE)[SALES.name]
     return PRODUCT_SALES.table(data.warehouse).read().withColumn("sales_watermark", utc.literal(watermark))
 
 
+class _Stopped(Exception):
+    """Ends a build task midway, as an operator or a scheduler might."""
+
+
+def _stop_after_parking(published: Model) -> None:
+    if published is PRODUCT_PARKING:
+        raise _Stopped("stopped after merging the parking tables")
+
+
 def _stored_totals(result: BuildResult) -> DataFrame:
     return loads.table_totals({model: write.after for model, write in result.writes.items()})
 
