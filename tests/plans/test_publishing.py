@@ -51,10 +51,10 @@ def test_a_name_follows_its_table_through_merges_and_replacements(spark, warehou
     assert keyed(spark.table(name), "text") == {7: "wider"}
 
 
-def test_a_managed_table_is_never_replaced_and_unnamed_sources_are_refused(spark, warehouse):
+def test_a_foreign_table_is_never_replaced_and_unnamed_sources_are_refused(spark, warehouse):
     spark.sql(f"CREATE SCHEMA {warehouse.target}")
     spark.range(1).write.saveAsTable(f"{warehouse.target}.theirs")
-    with pytest.raises(SchemaError, match="managed table"):
+    with pytest.raises(SchemaError, match="made elsewhere"):
         warehouse.table(None, "theirs").replace(spark.range(5))
     assert ids(spark.table(f"{warehouse.target}.theirs")) == [0]
     with pytest.raises(TillmarkError, match="location or a schema"):

@@ -6,10 +6,10 @@ watermarks, and ``python -m tillmark`` offers both on the command line.
 
 from tillmark.operators.changes import ChangeWindow
 from tillmark.plans.build import build
-from tillmark.plans.snapshot import Snapshot
+from tillmark.plans.snapshot import CatalogSources, Snapshot
 from tillmark.plans.workflow import Workflow
 from tillmark.session import session_builder
 from tillmark.sources.warehouse import Warehouse
 
-__all__ = ["ChangeWindow", "Snapshot", "Warehouse", "Workflow", "build", "session_builder"]
-__version__ = "0.1.0"
+__all__ = ["CatalogSources", "ChangeWindow", "Snapshot", "Warehouse", "Workflow", "build", "session_builder"]
+__version__ = "0.2.0"

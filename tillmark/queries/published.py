@@ -1,4 +1,8 @@
-"""Builds whose sources and results are known by their names in Spark's catalog."""
+"""Builds whose sources and results are known by their names in Spark's catalog.
+
+These jobs declare the targets ``dev``, ``job`` and ``retail`` and the schema ``dim``. Run them in a session
+with Spark's default catalog, which ends with the application, unless these names are meant to last.
+"""
 
 from dataclasses import replace
 

@@ -11,6 +11,9 @@ from tillmark.errors import SchemaError
 from tillmark.functions.text import sql_string
 from tillmark.sources.glossary import COLUMN_DESCRIPTIONS
 
+_OWN_PROPERTY = "tillmark.declared"
+_OWN_MARK = f"TBLPROPERTIES ('{_OWN_PROPERTY}' = 'true')"
+
 # A view keeps the settings that it was created under, so its casts mean the same to every reader.
 _VIEW_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.ansi.enabled": "true"}
 
@@ -23,16 +26,14 @@ def qualified(*parts: str) -> str:
 def declare_table(spark: SparkSession, name: str, schema: StructType, location: str, description: str | None) -> None:
     """Make ``<schema>.<table>`` stand for Parquet files. While its columns stay the same, it never goes missing."""
     comment, place = sql_string(description or ""), sql_string(location)
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise SchemaError(f"{name} is taken by a view or a managed table")
+    if _is_declared(spark, name):
         if spark.table(name).schema.simpleString() == schema.simpleString():
             spark.sql(f"ALTER TABLE {name} SET LOCATION {place}")
             return
         spark.sql(f"DROP TABLE {name}")
     columns = ", ".join(_column(column.name, column.dataType.simpleString()) for column in schema)
     _create_schema(spark, name)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet COMMENT {comment} LOCATION {place}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet COMMENT {comment} LOCATION {place} {_OWN_MARK}")
 
 
 def declare_view(spark: SparkSession, name: str, columns: tuple[str, ...], query: str, description: str) -> None:
@@ -40,9 +41,19 @@ def declare_view(spark: SparkSession, name: str, columns: tuple[str, ...], query
     session = spark.newSession()
     for setting in _VIEW_SETTINGS.items():
         session.conf.set(*setting)
-    _create_schema(session, name)
+    if not _is_declared(session, name):
+        _create_schema(session, name)
     heading = f"{name} ({', '.join(map(_column, columns))}) COMMENT {sql_string(description)}"
-    session.sql(f"CREATE OR REPLACE VIEW {heading} AS {query}")
+    session.sql(f"CREATE OR REPLACE VIEW {heading} {_OWN_MARK} AS {query}")
+
+
+def _is_declared(spark: SparkSession, name: str) -> bool:
+    """Whether the name is in use already. One that this library didn't declare is refused."""
+    if not spark.catalog.tableExists(name):
+        return False
+    if (_OWN_PROPERTY, "true") not in spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
+        raise SchemaError(f"{name} is taken by a table or view that was made elsewhere")
+    return True
 
 
 def _column(name: str, type_name: str = "") -> str:
