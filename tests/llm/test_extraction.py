@@ -23,6 +23,9 @@ LAYOUTS = [
     f"<body class='sidebar'><form><nav>{LINKS}</nav><div class='has-sidebar'><main>{ARTICLE}</main></div></form>",
     f"<article>{ARTICLE}<div class='ad'>{REMARK}</div><section class='comments'><article>{REMARK}</article></section>",
     f"<article>{ARTICLE}<form>{REMARK}<button>Send</button></form></article><div>{REMARK}</div><footer>{REMARK}",
+    f"<div>{LINKS}</div><div>{ARTICLE.replace('<p>', '<div><p>').replace('</p>', '</p></div>')}</div><div>© Site</div>",
+    f"<div>{LINKS}</div><div>{ARTICLE.replace('</h1>', '</h1><div>')}</div></div><div>{LINKS}© Site</div>",
+    f"<div>{LINKS}</div><div>{ARTICLE.replace('<p>', '').replace('</p>', '<br><br>')}</div><div>Buy one today</div>",
     ARTICLE,
 ]
 

@@ -30,7 +30,7 @@ MAX_TRAINING_PAGES = 5000
 WRAPPER_SHARE = 0.9
 
 _SHALLOW_FEATURES = ("words", "link_density")
-_MARKUP_FEATURES = ("is_title", "in_furniture", "in_content", "in_densest", "page_has_content")
+_MARKUP_FEATURES = ("is_title", "in_furniture", "in_content", "in_densest", "under_title", "has_content", "is_flat")
 _BLOCKS = f"array<struct<text: string, words: int, link_density: double, {': int, '.join(_MARKUP_FEATURES)}: int>>"
 
 # The features of ``block``, which is element ``i`` of ``blocks``. Beyond the page's ends lie empty blocks.
@@ -85,7 +85,10 @@ def _described(page: Page) -> list[tuple]:
     wrappers = _wrappers(page)
     furniture = _with_descendants(page, {each for each in page.elements if each.mark == "furniture"} - wrappers)
     content = _with_descendants(page, {each for each in page.elements if each.mark == "content"} - furniture)
-    densest = _with_descendants(page, _densest(page, furniture, content))
+    densest = _densest(page, furniture, content)
+    titled = _under_title(page, densest)
+    has_menu = any(2 * block.link_words > block.words for block in page.blocks if block.element not in furniture)
+    is_flat = len(densest.blocks) == len(page.blocks) and has_menu and not content
     return [
         (
             block.text,
@@ -94,10 +97,12 @@ def _described(page: Page) -> list[tuple]:
             int(block.element.tag == "h1"),
             int(block.element in furniture),
             int(block.element in content),
-            int(block.element in densest),
+            int(number in densest.blocks),
+            int(number in titled),
             int(bool(content)),
+            int(is_flat),
         )
-        for block in page.blocks
+        for number, block in enumerate(page.blocks)
     ]
 
 
@@ -114,7 +119,7 @@ def _wrappers(page: Page) -> set[Element]:
     titles = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
     found = set()
     for element in reversed(page.elements):
-        first, end = element.first_block, len(page.blocks) if element.end_block is None else element.end_block
+        first, end = element.first_block, element.end_block
         is_article = element.tag == "main" or (element.tag in CONTENT_TAGS and titles[end] > titles[first])
         holds_page = end - first > 1 and words[end] - words[first] >= WRAPPER_SHARE * words[-1] and not titles[first]
         if element in found or is_article or holds_page:
@@ -122,18 +127,31 @@ def _wrappers(page: Page) -> set[Element]:
     return {element for element in found - {None} if element.tag == "form" or element.tag not in FURNITURE_TAGS}
 
 
-def _densest(page: Page, furniture: set[Element], content: set[Element]) -> set[Element]:
+def _densest(page: Page, furniture: set[Element], content: set[Element]) -> Element:
     """The element whose own paragraphs have the most unlinked words, or the ``article`` that it is a part of.
 
-    Words count fourfold where the markup says content, and twice beside the page's title. Ties go to the first.
+    Words count fourfold where the markup says content, and twice beside a title. Ties go to the first.
     """
     weights, titled = Counter(), set()
     for block in page.blocks:
-        if block.element not in furniture:
-            holder = block.element.parent or block.element
+        if (holder := block.element) not in furniture:
+            while len(holder.blocks) == 1 and holder.parent and holder.mark != "content":
+                holder = holder.parent
             weights[holder] += (block.words - block.link_words) * (4 if block.element in content else 1)
             titled |= {holder} if block.element.tag == "h1" else set()
-    best = enclosing = max(weights, key=lambda holder: weights[holder] * (1 + (holder in titled)), default=None)
+    best = max(weights, key=lambda holder: weights[holder] * (1 + (holder in titled)), default=page.elements[0])
+    enclosing = best
     while enclosing and enclosing.tag != "article":
         enclosing = enclosing.parent
-    return {enclosing or best} - {None}
+    return enclosing or best
+
+
+def _under_title(page: Page, densest: Element) -> range:
+    """The blocks from the densest element's title to the end of the element that holds both; none without a title."""
+    titles = [number for number in range(densest.end_block) if page.blocks[number].element.tag == "h1"]
+    if not titles:
+        return range(0)
+    title, common = next((number for number in titles if number in densest.blocks), titles[-1]), densest
+    while title not in common.blocks:
+        common = common.parent
+    return range(title, common.end_block)

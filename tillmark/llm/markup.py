@@ -56,7 +56,11 @@ class Element:
     first_block: int
     mark: str | None = None
     hidden: bool = False
-    end_block: int | None = None
+    end_block: int = 0
+
+    @property
+    def blocks(self) -> range:
+        return range(self.first_block, self.end_block)
 
 
 @dataclass(slots=True)
@@ -110,6 +114,8 @@ class _Reader:
                 self._start(tag, attributes)
         self._text(html[position:])
         self._finish_block()
+        while self._current:
+            self._close()
         return self._page
 
     def _text(self, raw: str) -> None:

@@ -1,7 +1,7 @@
 """A small labelled table of web pages for fitting the block tree where no annotated pages are at hand.
 
-The pages are made up. Each sets an article among the usual furniture, in one of three styles of markup: semantic
-tags, telling class names, or bare ``div`` elements. The words don't matter, since the tree sees only their number.
+The pages are made up. Each sets an article among the usual furniture, in one of four styles of markup: semantic
+tags, telling class names, bare ``div`` elements, or no grouping at all. The tree sees only the number of the words.
 """
 
 import random
@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.frames import from_records
 
-_STYLES = ("semantic", "classes", "bare")
+_STYLES = {"semantic": 3, "classes": 3, "bare": 3, "flat": 1}
 
 
-def example_pages(spark: SparkSession, count: int = 900, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
     """``count`` made-up pages, as ``html`` and its main ``text``."""
     chance = random.Random(seed)
     return from_records(spark, (_PageMaker(chance).page() for _ in range(count)), "html string, text string")
@@ -22,14 +22,19 @@ def example_pages(spark: SparkSession, count: int = 900, seed: int = 0) -> DataF
 class _PageMaker:
     def __init__(self, chance: random.Random):
         self._chance = chance
-        self._style = chance.choice(_STYLES)
+        self._style = chance.choices(list(_STYLES), list(_STYLES.values()))[0]
+        self._is_marked = self._style in ("semantic", "classes")
+        self._clutter = chance.choice((0, 0.3, 0.6, 0.6, 0.9))
         self._main_text: list[str] = []
         self._words_used = 0
 
     def page(self) -> dict[str, str]:
         top = self._some(self._notice, self._masthead, self._menu, self._advert)
-        columns = self._article() + self._some(self._comments, self._sidebar, self._advert, self._form)
-        if self._chance.random() < 0.3:
+        beside = () if self._style == "flat" else (self._comments, self._sidebar, self._advert)
+        columns = self._article() + self._some(*beside, self._form)
+        if self._style == "flat":
+            top += self._menu()
+        elif self._chance.random() < 0.3:
             columns = self._region("main", "main", columns)
         html = f"<html><body>{top}{columns}{self._some(self._footer, self._notice)}</body></html>"
         return {"html": html, "text": "\n".join(self._main_text)}
@@ -39,8 +44,8 @@ class _PageMaker:
         if parts and self._chance.random() < 0.3:
             parts = [self._region("header", "entry-header", parts[0])]
         sections = [self._section() for _ in range(self._chance.choice((1, 1, 2, 3)))]
-        if self._style != "bare" and self._chance.random() < 0.3:
-            sections = [f"<section>{section}</section>" for section in sections]
+        if self._chance.random() < 0.3:
+            sections = [self._region("section", "part", section) for section in sections]
         parts += sections
         if self._chance.random() < 0.2:
             parts.append(self._region("div", "share", self._links(1, 2)))
@@ -54,7 +59,7 @@ class _PageMaker:
             lambda: f"<ul>{''.join(self._main('li', 1, 20) for _ in range(3))}</ul>": 1,
             lambda: f"<blockquote>{self._main('p', 5, 60)}</blockquote>": 1,
             lambda: self._region("div", "related", self._links(3, 9)): 0.3,
-            self._advert: 0.5 * (self._style != "bare"),
+            self._advert: 0.5 * self._is_marked,
         }
         chosen = self._chance.choices(list(makers), list(makers.values()), k=self._chance.randint(0, 7))
         return self._main("p", 1, 120) + "".join(make() for make in chosen)
@@ -103,13 +108,15 @@ class _PageMaker:
 
     def _region(self, tag: str, name: str, inner: str, always_marked: bool = False) -> str:
         """A part of the page, marked in the page's style. Even careful pages leave a few parts unmarked."""
+        if self._style == "flat":
+            return f"<hr>{inner}<hr>"
         if self._style == "bare" or (not always_marked and self._chance.random() < 0.15):
             return f"<div>{inner}</div>"
         tag = tag if self._style == "semantic" else "div"
         return f"<{tag} class='{name}'>{inner}</{tag}>"
 
     def _some(self, *makers) -> str:
-        return "".join(make() for make in makers if self._chance.random() < 0.6)
+        return "".join(make() for make in makers if self._chance.random() < self._clutter)
 
     def _words(self, fewest: int, most: int) -> str:
         first = self._words_used
