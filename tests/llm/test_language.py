@@ -69,6 +69,7 @@ def test_a_tie_goes_to_the_first_language_and_no_labels_give_none(spark):
     twins = labelled(spark, [("b", "same words"), ("a", "same words")])
     assert identify_language(twins, fit_language_filters(twins)).first().lang_pred == "a"
     assert identify_language(twins, fit_language_filters(twins.limit(0))).first().lang_pred == "und"
+    assert sorted(by_id(keep_languages(documents(spark, support.ODD_TEXTS), LanguageFilters.of({})))) == [4, 5, 6]
 
 
 def test_labels_that_cannot_be_languages_are_refused(spark):

@@ -113,7 +113,12 @@ def keep_languages(
     wanted: tuple[str, ...] | None = None,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """The documents that reach ``min_score`` in a wanted language, by default any learned one. ``und`` never stays."""
+    """The documents that reach ``min_score`` in a wanted language, by default any learned one.
+
+    Texts without a letter never stay. If no language is either learned or wanted, all others do.
+    """
+    if not filters.languages and wanted is None:
+        return documents.where(valid_text(text).rlike(r"\p{L}"))
     rows = enclose(documents, guess=_guess(documents, filters, text))
     accepted = [name for name in (filters.languages if wanted is None else wanted) if name != UNDETERMINED]
     return release(rows.where(F.col("guess.language").isin(accepted) & (F.col("guess.score") >= min_score)))

@@ -57,6 +57,7 @@ def near_duplicate_groups(
     text: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
+    grid_bands: int = GRID_BANDS,
 ) -> DataFrame:
     """One row per input row: its id, its ``fingerprint``, and as ``component_id`` the least id that it can reach.
 
@@ -64,7 +65,8 @@ def near_duplicate_groups(
     and are linked like any other. Repeated rows get equal results. A null id joins its group but cannot name it.
     """
     rows = documents.select(F.col(id_column).alias("id"), simhash(text, shingle_words).alias("fingerprint"))
-    return group_fingerprints(rows, max_distance).select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    groups = group_fingerprints(rows, max_distance, grid_bands)
+    return groups.select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -73,11 +75,12 @@ def drop_near_duplicates(
     text: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
+    grid_bands: int = GRID_BANDS,
 ) -> DataFrame:
     """Exactly one row of each of :func:`near_duplicate_groups`: one with the least id, where null comes last."""
     identity = F.struct(F.isnull(id_column), F.col(id_column), F.xxhash64(text))
     rows = documents.select(identity.alias("id"), simhash(text, shingle_words).alias("fingerprint"))
-    kept = _with_roots(rows, max_distance, GRID_BANDS, SLICE_POINTS).groupBy("root").agg(F.min("id").alias("id"))
+    kept = _with_roots(rows, max_distance, grid_bands, SLICE_POINTS).groupBy("root").agg(F.min("id").alias("id"))
     survivors = enclose(documents, id=identity).join(kept, "id", "left_semi")
     others = [F.col("row")[name].cast("string") for name in documents.columns if name != text]
     copy_number = F.row_number().over(Window.partitionBy("id").orderBy(*others))
