@@ -21,7 +21,7 @@ from tillmark.sources.scratch import Scratch
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in none of the languages that the labelled ones teach, and those without a letter.
 
-    Null and empty texts go. A document without a label is judged like any other; if none has one, all go.
+    Null and empty texts go. An unlabelled document is judged like any other; without any label, all with a letter stay.
     """
     return language.keep_languages(docs, language.fit_language_filters(docs))
 
@@ -57,12 +57,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Only the last stage's result stays in ``spark.checkpoint.dir``."""
-    docs = read_table(spark, sf_dir, "documents")
-    with Scratch(spark, "corpus-stages") as intermediate:
-        for name, stage in STAGES:
-            store = Scratch(spark, "corpus") if name == STAGES[-1][0] else intermediate
-            docs = store.save(stage(spark, docs, sf_dir))
-    return docs
+    return _through(len(STAGES), spark, sf_dir, Scratch(spark, "corpus"))
+
+
+def _through(count: int, spark: SparkSession, sf_dir: str, into: Scratch) -> DataFrame:
+    """The result of the first ``count`` stages. A stage's input is removed as soon as its output is stored."""
+    if count == 0:
+        return read_table(spark, sf_dir, "documents")
+    name, stage = STAGES[count - 1]
+    with Scratch(spark, f"before-{name}") as scratch:
+        return into.save(stage(spark, _through(count - 1, spark, sf_dir, scratch), sf_dir))
 
 
 if __name__ == "__main__":
