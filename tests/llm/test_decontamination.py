@@ -65,7 +65,7 @@ def test_a_hash_hit_counts_only_if_the_words_agree(monkeypatch):
 
 def test_documents_or_only_their_spans_are_removed(spark, benchmark):
     rows = documents(spark, [(0, f"É, {text_of(OTHER)}. End"), (1, "clean"), (1, "clean"), (None, None)])
-    assert sorted(map(tuple, drop_contaminated(rows, benchmark).collect()), key=str) == [(1, "clean")] * 2 + [(None, None)]
+    assert sorted(drop_contaminated(rows, benchmark).collect(), key=str) == [(1, "clean")] * 2 + [(None, None)]
     assert dict(cut_contamination(rows, benchmark).collect()) == {0: "É, . End", 1: "clean", None: None}
 
 

@@ -68,7 +68,8 @@ def test_long_and_deep_pages_are_extracted_whole(spark):
 
 
 def test_odd_pages_repeated_rows_and_clashing_columns(spark):
-    rows = pages(spark, [None, "", f"<nav>{LINKS}</nav>", (None, ARTICLE), (None, ARTICLE)]).selectExpr("*", "1 AS text")
+    sources = [None, "", f"<nav>{LINKS}</nav>", (None, ARTICLE), (None, ARTICLE)]
+    rows = pages(spark, sources).selectExpr("*", "1 AS text")
     extracted = extract_main_text(support.with_clashing_columns(rows))
     assert sorted(row.text for row in extracted.collect()) == [""] * 3 + ["\n".join(LINES)] * 2
     assert support.kept_clashing_columns(extracted)

@@ -50,7 +50,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, filters):
 
 def test_the_filter_keeps_known_languages_with_their_repeats_and_columns(spark, filters):
     known = sample("l4", 1, 20)
-    rows = documents(spark, [(0, known), (0, known), (1, sample("l5", 1, 20)), (2, "совсем другой язык здесь"), (3, None)])
+    other, unknown = sample("l5", 1, 20), "совсем другой язык здесь"
+    rows = documents(spark, [(0, known), (0, known), (1, other), (2, unknown), (3, None)])
     assert sorted(row.doc_id for row in keep_languages(rows, filters).collect()) == [0, 0, 1]
     assert [row.doc_id for row in keep_languages(rows, filters, wanted=("l5",)).collect()] == [1]
     assert support.kept_clashing_columns(identify_language(support.with_clashing_columns(rows), filters))
@@ -62,7 +63,8 @@ def test_the_stated_false_positive_rate_is_the_real_one():
     filters = LanguageFilters.of({"large": grams, "small": grams[:100]})
     one_text = np.zeros(len(grams), np.int64)
     assert filters.hits(grams, one_text, 1)[0, 0] == len(grams)
-    assert filters.hits(strangers, one_text, 1)[0] / len(grams) == pytest.approx(filters.false_positive_rates, abs=0.004)
+    measured = filters.hits(strangers, one_text, 1)[0] / len(grams)
+    assert measured == pytest.approx(filters.false_positive_rates, abs=0.004)
 
 
 def test_a_tie_goes_to_the_first_language_and_no_labels_give_none(spark):
@@ -78,7 +80,8 @@ def test_labels_that_cannot_be_languages_are_refused(spark):
 
 
 def test_accuracy_on_held_out_documents(spark, folder):
-    predicted = queries.predicted_languages(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id")
+    corpus = queries.read_table(spark, folder, "documents")
+    predicted = queries.predicted_languages(spark, folder).join(corpus, "doc_id")
     held_out = predicted.where("held_out").collect()
     assert len(held_out) > 200
     assert sum(row.lang == row.lang_pred for row in held_out) >= 0.98 * len(held_out)

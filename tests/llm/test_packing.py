@@ -44,7 +44,8 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(encode, monkeypatch):
 def test_another_kind_of_tokenizer_encodes_whole_texts(spark):
     file, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Some  WORDS, café"
     ids = cut_documents(documents(spark, [text]), tokenizer_file=file, end_id=7).first().ids
-    assert np.frombuffer(ids, "<u4").tolist() == [*Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids, 7]
+    expected = Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ids, "<u4").tolist() == [*expected, 7]
 
 
 @pytest.mark.parametrize("window", [1, 10, 64])
@@ -60,7 +61,8 @@ def test_the_tree_finds_the_tightest_sequence(window):
 
 
 def test_pieces_are_placed_longest_first_and_ties_by_id(spark):
-    pieces = spark.createDataFrame(enumerate([2, 5, 4, 7, 3, 5, 4]), "doc_id long, length long").selectExpr("*", "0 AS start")
+    lengths = enumerate([2, 5, 4, 7, 3, 5, 4])
+    pieces = spark.createDataFrame(lengths, "doc_id long, length long").selectExpr("*", "0 AS start")
     placed = place_pieces(support.with_clashing_columns(pieces), shards=1, window=10)
     places = {row.doc_id: (row.sequence_id, row.offset) for row in placed.collect()}
     assert places == {3: (0, 0), 4: (0, 7), 1: (1, 0), 5: (1, 5), 2: (2, 0), 6: (2, 4), 0: (2, 8)}

@@ -27,7 +27,8 @@ def exactly_repeated(texts):
     """For each text, its words that lie in 50 consecutive words of an earlier one."""
     first_holder, repeated = {}, []
     for number, words in enumerate(map(words_of, texts)):
-        firsts = [at for at in range(len(words) - 49) if first_holder.setdefault(hash((*words[at : at + 50],)), number) < number]
+        windows = (hash(tuple(words[first : first + 50])) for first in range(len(words) - 49))
+        firsts = [first for first, window in enumerate(windows) if first_holder.setdefault(window, number) < number]
         repeated.append({first + step for first in firsts for step in range(50)})
     return repeated
 
@@ -43,7 +44,8 @@ def test_the_first_chain_is_the_best_and_all_anchors_are_used():
         anchors = sorted({(chance.randrange(0, 400, 10), chance.randrange(0, 400, 10)) for _ in range(40)})
         best = {}
         for i, j in anchors:
-            best[i, j] = ANCHOR_SCORE + max([0, *(s - (i - a) - (j - b) for (a, b), s in best.items() if a < i and b < j)])
+            continued = (score - (i - a) - (j - b) for (a, b), score in best.items() if a < i and b < j)
+            best[i, j] = ANCHOR_SCORE + max([0, *continued])
         chains = collinear_chains(anchors + anchors)
         assert ANCHOR_SCORE * len(chains[0]) - sum(chains[0][-1]) + sum(chains[0][0]) == max(best.values())
         assert sorted(anchor for chain in chains for anchor in chain) == anchors
@@ -55,7 +57,8 @@ def test_an_alignment_never_understates_its_edits():
     for seed in range(30):
         source = prose(seed, 120)
         text = edited(source, chance, 0.08)
-        anchors = [(i, j) for i in range(0, len(text) - 4, 7) for j in range(116) if text[i : i + 5] == source[j : j + 5]]
+        places = ((i, j) for i in range(0, len(text) - 4, 7) for j in range(len(source) - 4))
+        anchors = [(i, j) for i, j in places if text[i : i + 5] == source[j : j + 5]]
         _, alignments = align_chain(text, source, collinear_chains(anchors)[0], 0.8)
         assert sum(each.end - each.start for each in alignments) > 0.8 * len(text)
         for each in alignments:

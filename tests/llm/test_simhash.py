@@ -8,7 +8,6 @@ from tests.llm import support
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, text_of
 from tillmark.llm import queries
 from tillmark.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups, simhash
-from tillmark.operators.frames import from_records
 
 
 def plain_fingerprint(text):
@@ -49,7 +48,7 @@ def test_components_equal_those_of_all_pairs(spark, no_broadcast, max_distance,
     values += [0x5555555555555555, 0x555555555555555A, 0xAAAAAAAAAAAAAAAA]
     chance.shuffle(values)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
-    rows = from_records(spark, ({"id": n, "fingerprint": v} for n, v in enumerate(signed)), "id bigint, fingerprint bigint")
+    rows = spark.createDataFrame(enumerate(signed), "id bigint, fingerprint bigint")
     groups = group_fingerprints(rows, max_distance, grid_bands, slice_points)
     assert dict(groups.select("id", "component_id").collect()) == all_pairs_components(values, max_distance)
 
@@ -57,7 +56,8 @@ def test_components_equal_those_of_all_pairs(spark, no_broadcast, max_distance,
 def test_one_row_of_each_group_stays(spark):
     words = prose(1, 3000)
     original, edited, other = text_of(words), text_of(words[:-1], ["changed"]), text_of(prose(2, 50))
-    rows = [(7, edited), (5, original), (5, original), (None, original), (5, other), (None, "alone"), (8, None), (9, "")]
+    rows = [(7, edited), (5, original), (5, original), (None, original), (5, other)]
+    rows += [(None, "alone"), (8, None), (9, "")]
     groups = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id").collect()
     assert sorted(map(tuple, groups), key=str) == [(5, 5)] * 3 + [(7, 5), (8, 8), (9, 8), (None, 5), (None, None)]
     kept = drop_near_duplicates(support.with_clashing_columns(documents(spark, rows)))

@@ -45,7 +45,7 @@ def test_the_longest_rule_decides_and_otherwise_the_list(spark):
         f"http://example.com{long}": ("example.com", long, None, "allow"),
         **dict.fromkeys(("example.net/", "", None), ("", "", None, "allow")),
     }
-    listed = pages(spark, ["http://example.com/bad", "http://example.com/bad", "http://blog.example.net/en/1?q", None, ""])
+    listed = pages(spark, ["http://example.com/bad"] * 2 + ["http://blog.example.net/en/1?q", None, ""])
     judged = judge_urls(pages(spark, list(expected)), listed, RULES).collect()
     assert len(judged) == len(expected)
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in judged} == expected

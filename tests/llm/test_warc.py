@@ -42,7 +42,8 @@ def parsed(record):
 
 
 def derived(spark, records):
-    return {(row.refers_to, row.record_type): parsed(row.record) for row in derive_records(table(spark, records)).collect()}
+    rows = derive_records(table(spark, records)).collect()
+    return {(row.refers_to, row.record_type): parsed(row.record) for row in rows}
 
 
 def test_a_response_gives_two_linked_records_that_keep_its_headers(spark):
