@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support.rows import frame, ids, plan_of, sale, write_parquet
+from tests.support.rows import ids, plan_of, sale, write_parquet
 from tillmark.errors import WatermarkError
 from tillmark.operators.changes import (
     ChangeWindow,

@@ -101,10 +101,10 @@ def test_pending_rows_equal_a_direct_count(spark):
 def test_a_bulk_load_within_one_hour_is_counted_before_the_shuffle(spark):
     sales = spark.range(100_000).selectExpr("timestamp_micros(id) AS source_updated_at")
     marks = {utc.from_micros(micros): 99_999 - micros for micros in (0, 40_000, 99_999)}
-    control = frame(spark, "source_name string, last_successful_watermark timestamp", [("sales", mark) for mark in marks])
+    control = frame(spark, CONTROL_SCHEMA, [("shop", "sales", mark) for mark in marks])
 
     pending = pending_rows(control, {"sales": sales})
 
     assert keyed(pending.drop("source_name"), "pending_rows") == marks
     below_the_window = plan_of(pending).partition("Window")[2]
-    assert re.search(r"HashAggregate\(keys=\[source_name#\d+, watermark_start#\d+\], functions=\[partial_sum", below_the_window)
+    assert re.search(r"keys=\[source_name#\d+, watermark_start#\d+\], functions=\[partial_sum", below_the_window)

@@ -91,8 +91,9 @@ def test_two_targets_are_published_side_by_side(spark, odd_folder):
     reader = spark.newSession()
     for target, query in ("dev", "customer_sales_full"), ("job", "customer_sales_merged"):
         assert_same_rows(reader.table(f"{target}_staging.stg_customer_sales"), odd_folder, equivalent_sql(query))
-        facts = found.where(f"schema_name = '{target}_staging' AND relation_name = 'stg_customer_sales' AND column_no = 4")
-        counted = f"SELECT count(*) AS row_count, count(*) - count(customer_name) AS null_count FROM ({equivalent_sql(query)})"
+        facts = found.where(f"schema_name = '{target}_staging' AND column_name = 'customer_name'")
+        counts = "count(*) AS row_count, count(*) - count(customer_name) AS null_count"
+        counted = f"SELECT {counts} FROM ({equivalent_sql(query)})"
         assert_same_rows(facts.select("row_count", "null_count"), odd_folder, counted)
     assert_same_rows(reader.table("job_staging.stg_sales_source"), odd_folder, equivalent_sql("current_sales"))
     offenders = f"SELECT sales_id FROM ({equivalent_sql('check_sales_rules')})"

@@ -40,7 +40,12 @@ def test_an_extract_without_a_declared_column_is_refused(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "whole", "too_fine"),
-    [("quantity", "2.0D", "2.7D"), ("quantity", "2.0", "2.7"), ("unit_price", "1.1F", "1.239F"), ("unit_price", "'1.10'", "'1.239'")],
+    [
+        ("quantity", "2.0D", "2.7D"),
+        ("quantity", "2.0", "2.7"),
+        ("unit_price", "1.1F", "1.239F"),
+        ("unit_price", "'1.10'", "'1.239'"),
+    ],
 )
 def test_a_number_may_change_its_type_but_not_lose_a_digit(spark, foreign_session, name, whole, too_fine):
     rows = frame(spark, SALES.schema, [sale(1)]).drop(name)

@@ -59,6 +59,7 @@ def test_recent_ids_read_and_rewrite_only_their_own_partition(table, rows):
     table.merge(batch)
 
     assert older in table.version().folders
+    assert [row.id for row in table.read().where(f"id >= {RECENT}").collect()] == [RECENT, RECENT + 1, RECENT + 2]
     assert f"{table.path}/data/{recent}" in table.unused_folders()
 
 

@@ -138,7 +138,8 @@ def test_a_landed_file_without_a_column_stops_the_stream_and_changes_nothing(spa
     without_flag = StructType([column for column in CUSTOMER.updates_schema if column.name != "is_active"])
     for number, schema in enumerate((CUSTOMER.updates_schema, without_flag, CUSTOMER.updates_schema)):
         write_parquet(tmp_path / "landing" / f"{number}.parquet", schema, [customer(number, batch_no=1)])
-    updates, first = stream_updates(spark, str(tmp_path / "landing"), CUSTOMER), frame(spark, CUSTOMER.schema, [customer(1)])
+    updates = stream_updates(spark, str(tmp_path / "landing"), CUSTOMER)
+    first = frame(spark, CUSTOMER.schema, [customer(1)])
 
     with pytest.raises(StreamingQueryException, match="1.parquet lacks the columns is_active"):
         merges.upsert_source(updates, first, CUSTOMER, warehouse).awaitTermination()

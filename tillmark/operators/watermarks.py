@@ -106,4 +106,4 @@ def pending_rows(control: DataFrame, sources: SourceRows) -> DataFrame:
     placed = stack({name: last_mark_before(name, rows) for name, rows in sources.items()}, "source_name")
     counts = placed.unionByName(marks.withColumn("n", F.lit(0))).groupBy(*marks.columns).agg(F.sum("n").alias("n"))
     latest_first = Window.partitionBy("source_name").orderBy(F.desc("watermark_start"))
-    return counts.select(*marks.columns, F.sum("n").over(latest_first).alias("pending_rows")).dropna()
+    return counts.dropna().select(*marks.columns, F.sum("n").over(latest_first).alias("pending_rows"))

@@ -12,15 +12,7 @@ from tillmark.plans.build import BuildError, BuildResult, build
 from tillmark.plans.catalog import PRODUCT_PARKING, PRODUCT_SALES, Model
 from tillmark.plans.control import ControlTable, publish_all_windows
 from tillmark.plans.workflow import Workflow
-from tillmark.queries.dataset import (
-    FIRST_RUN,
-    FOLLOW_UP_RUN,
-    PIPELINE,
-    QUARTER_RUN,
-    QUARTER_WINDOWS,
-    Dataset,
-    run_after,
-)
+from tillmark.queries.dataset import FIRST_RUN, FOLLOW_UP_RUN, PIPELINE, QUARTER_RUN, Dataset, run_after
 from tillmark.reports import loads
 from tillmark.session import concurrently, together
 from tillmark.sources.loading import batch_numbers, upsert_batch, upsert_batches
