@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 
 from tests.support.rows import frame, ids, keyed, plan_of
+from tests.support.sessions import session_with
 from tillmark.errors import JOB_ERRORS, ConcurrentWriteError, MergeError, MissingTableError, SchemaError
 from tillmark.sources.files import FileSystem, Journal
-from tillmark.sources.tables import RANGE_BITS, Step, Table
+from tillmark.sources.tables import RANGE_BITS, RANGE_BITS_SETTING, Step, Table
 
 RECENT = 5 << RANGE_BITS
 FIRST_ROWS = {n: f"first {n}" for n in (*range(1000), RECENT, RECENT + 1)}
@@ -63,6 +64,14 @@ def test_recent_ids_read_and_rewrite_only_their_own_partition(table, rows):
     assert f"{table.path}/data/{recent}" in table.unused_folders()
 
 
+def test_a_table_keeps_the_ranges_that_it_was_replaced_with(spark, table, rows):
+    session = session_with(spark, {RANGE_BITS_SETTING: "8"})
+    Table(session, table.path).compact()
+    table.merge(rows({300: "changed"}))
+    assert len(table.version().folders) == 4
+    assert keyed(table.read(), "text") == FIRST_ROWS | {300: "changed"}
+
+
 @pytest.mark.parametrize("keys", [(1, 1), (None,)])
 def test_a_repeated_or_null_key_fails_the_merge(spark, table, keys):
     with pytest.raises(MergeError):

@@ -26,8 +26,10 @@ from tillmark.sources.files import FileSystem, Journal
 from tillmark.sources.glossary import described
 from tillmark.sources.names import declare_table
 
-# A range has about four million ids. Ranges take turns in the partitions, so that sparse ids can't multiply folders.
+# A range has 2 ** RANGE_BITS ids. Ranges take turns in the partitions, so that sparse ids can't multiply folders.
+# A table of more than 17 billion ids needs wider ranges; it takes them from the setting whenever it is replaced.
 RANGE_BITS = 22
+RANGE_BITS_SETTING = "spark.tillmark.rangeBits"
 MAX_PARTITIONS = 4096
 
 _PARTITION = "key_range"
@@ -48,6 +50,7 @@ class Version:
     schema: dict[str, Any] | None = None
     description: str | None = None
     key: str | None = None
+    range_bits: int = RANGE_BITS
     folders: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
 
@@ -156,7 +159,8 @@ class Table:
     def draft_replacement(self, rows: DataFrame, old: Version | None = None) -> Write:
         """:meth:`replace`, short of publishing."""
         old, rows = old or self.version(), described(rows)
-        new = replace(old, schema=rows.schema.jsonValue(), folders=self._write(rows, self.key or old.key))
+        new = self._next(replace(old, folders=[]), rows)
+        new = replace(new, folders=self._write_partitions(rows, new) if new.key else self._write(rows))
         return Write(self, old, new, self.read(new))
 
     def draft_merge(self, rows: DataFrame) -> Write:
@@ -165,12 +169,12 @@ class Table:
         if self.key is None or (old.folders and old.key != self.key):
             raise SchemaError(f"merging into {self.path} needs a key, and the table must have been written with it")
         rows = self._fitting(old, rows)
-        new = replace(old, schema=rows.schema.jsonValue())
+        new = self._next(old, rows)
         written = self._scan(new, self._write(rows))
 
         def rewrite() -> list[str]:
             touched = self._touched(old, written)
-            fresh = self._write(upsert(self._scan(new, touched), written, self.key), self.key)
+            fresh = self._write_partitions(upsert(self._scan(new, touched), written, self.key), new)
             return [folder for folder in old.folders if folder not in touched] + fresh
 
         _, folders = together(self.spark, lambda: require_unique_keys(written, self.key, self.path), rewrite)
@@ -218,20 +222,27 @@ class Table:
             raise SchemaError(f"{self.path} holds {stored} and must be replaced to hold {given}")
         return described(rows)
 
+    def _next(self, old: Version, rows: DataFrame) -> Version:
+        """The version for a write of ``rows``. The ranges can change only while no earlier rows are kept."""
+        bits = old.range_bits if old.folders else int(self.spark.conf.get(RANGE_BITS_SETTING, str(old.range_bits)))
+        return replace(old, schema=rows.schema.jsonValue(), key=self.key or old.key, range_bits=bits)
+
     def _touched(self, version: Version, rows: DataFrame) -> set[str]:
         """The version's folders that could hold a key of ``rows``."""
-        numbers = rows.select(_partition_of(rows, self.key)).distinct().collect() if version.folders else ()
+        if not version.folders or version.key != self.key:
+            return set(version.folders)
+        numbers = rows.select(_partition_of(rows, version)).distinct().collect()
         partitions = {f"{_PARTITION}={number}" for (number,) in numbers}
-        return {folder for folder in version.folders if folder.partition("/")[2] in partitions or "/" not in folder}
+        return {folder for folder in version.folders if folder.partition("/")[2] in partitions}
 
-    def _write(self, rows: DataFrame, key: str | None = None) -> list[str]:
+    def _write(self, rows: DataFrame, *partition_by: str) -> list[str]:
         folder = uuid.uuid4().hex
-        if key is None:
-            rows.write.parquet(self._data_path(folder))
-            return [folder]
-        dealt = rows.withColumn(_PARTITION, _partition_of(rows, key)).hint("rebalance", _PARTITION)
-        dealt.sortWithinPartitions(_PARTITION, key).write.partitionBy(_PARTITION).parquet(self._data_path(folder))
-        return self._partitions(folder)
+        rows.write.partitionBy(*partition_by).parquet(self._data_path(folder))
+        return self._partitions(folder) if partition_by else [folder]
+
+    def _write_partitions(self, rows: DataFrame, version: Version) -> list[str]:
+        dealt = rows.withColumn(_PARTITION, _partition_of(rows, version)).hint("rebalance", _PARTITION)
+        return self._write(dealt.sortWithinPartitions(_PARTITION, version.key), _PARTITION)
 
     def _partitions(self, folder: str) -> list[str]:
         names = self._files.names(self._data_path(folder))
@@ -249,7 +260,7 @@ class Table:
         return f"{self.path}/data/{folder}"
 
 
-def _partition_of(rows: DataFrame, key: str) -> Column:
+def _partition_of(rows: DataFrame, version: Version) -> Column:
     """Ids that rise with time keep recent rows together. Keys that aren't whole numbers share one partition."""
-    is_whole = isinstance(rows.schema[key].dataType, IntegralType)
-    return F.expr(f"pmod(coalesce({key if is_whole else 'NULL'}, 0L) >> {RANGE_BITS}, {MAX_PARTITIONS})")
+    number = version.key if isinstance(rows.schema[version.key].dataType, IntegralType) else "NULL"
+    return F.expr(f"pmod(coalesce({number}, 0L) >> {version.range_bits}, {MAX_PARTITIONS})")
