@@ -17,17 +17,19 @@ watermarks AS (
     FROM source_rows WHERE NOT is_updated
 ),
 affected AS (
-    SELECT sales_id, s.source_updated_at AS stamp, quantity * s.unit_price - discount_amount AS amount,
+    SELECT sales_id, customer_id, s.product_id, s.source_updated_at AS stamp,
+           quantity * s.unit_price - discount_amount AS amount,
            s.source_updated_at > w.sales OR c.source_updated_at > w.customer AS for_customer,
            p.product_id IS NOT NULL AND (for_customer OR p.source_updated_at > w.product) AS for_product
     FROM watermarks w, current_sales s JOIN current_customers c USING (customer_id)
     LEFT JOIN current_products p ON p.product_id = s.product_id
 ),
 merged AS (
-    FROM (SELECT 'customer' AS lookup, 1 AS run, sales_id, source_updated_at AS stamp, sales_amount FROM customer_sales_full
-          UNION ALL SELECT 'product', 1, sales_id, source_updated_at, sales_amount FROM product_sales_full
-          UNION ALL SELECT 'customer', 2, sales_id, stamp, amount FROM affected WHERE for_customer
-          UNION ALL SELECT 'product', 2, sales_id, stamp, amount FROM affected WHERE for_product)
+    FROM (SELECT 'customer' AS lookup, 1 AS run, sales_id, customer_id AS id, source_updated_at AS stamp, sales_amount
+          FROM customer_sales_full
+          UNION ALL SELECT 'product', 1, sales_id, product_id, source_updated_at, sales_amount FROM product_sales_full
+          UNION ALL SELECT 'customer', 2, sales_id, customer_id, stamp, amount FROM affected WHERE for_customer
+          UNION ALL SELECT 'product', 2, sales_id, product_id, stamp, amount FROM affected WHERE for_product)
     QUALIFY run = max(run) OVER (PARTITION BY lookup, sales_id)
 ),
 all_rows AS (
@@ -41,7 +43,8 @@ all_rows AS (
     UNION ALL SELECT true, 'park_sales_missing_customer', source_updated_at, NULL FROM customer_parking_merged
     UNION ALL SELECT true, 'park_sales_missing_product', source_updated_at, NULL FROM product_parking_merged
     UNION ALL SELECT true, 'stg_' || lookup || '_sales', stamp, sales_amount FROM merged
-    UNION ALL SELECT true, 'rpt_' || lookup || '_sales_summary', TIMESTAMP '2026-04-01', sales_amount FROM merged
+    UNION ALL SELECT true, 'rpt_' || lookup || '_sales_summary', TIMESTAMP '2026-04-01', sum(sales_amount)
+              FROM merged GROUP BY lookup, id
 ),
 readings AS (
     SELECT unnest(['built', 'delivered', 'refreshed']) AS stage, relation_name, unnest([false, is_view, true]) AS is_updated
