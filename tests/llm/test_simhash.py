@@ -53,7 +53,7 @@ def test_components_equal_those_of_all_pairs(spark, no_broadcast, max_distance,
     assert dict(groups.select("id", "component_id").collect()) == all_pairs_components(values, max_distance)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, no_broadcast):
     words = prose(1, 3000)
     original, edited, other = text_of(words), text_of(words[:-1], ["changed"]), text_of(prose(2, 50))
     rows = [(7, edited), (5, original), (5, original), (None, original), (5, other)]
@@ -61,6 +61,7 @@ def test_one_row_of_each_group_stays(spark):
     groups = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id").collect()
     assert sorted(map(tuple, groups), key=str) == [(5, 5)] * 3 + [(7, 5), (8, 8), (9, 8), (None, 5), (None, None)]
     kept = drop_near_duplicates(support.with_clashing_columns(documents(spark, rows)))
+    assert support.plan_of(kept).count("Exchange hashpartitioning(key") == 2
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted([rows[1], *rows[4:7]], key=str)
     assert support.kept_clashing_columns(kept)
 

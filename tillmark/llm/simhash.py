@@ -78,12 +78,15 @@ def drop_near_duplicates(
     grid_bands: int = GRID_BANDS,
 ) -> DataFrame:
     """Exactly one row of each of :func:`near_duplicate_groups`: one with the least id, where null comes last."""
-    identity = F.struct(F.isnull(id_column), F.col(id_column), F.xxhash64(text))
-    rows = documents.select(identity.alias("id"), simhash(text, shingle_words).alias("fingerprint"))
-    kept = _with_roots(rows, max_distance, grid_bands, SLICE_POINTS).groupBy("root").agg(F.min("id").alias("id"))
-    survivors = enclose(documents, id=identity).join(kept, "id", "left_semi")
+    unnamed, own_id = F.isnull(id_column).alias("unnamed"), F.col(id_column).alias("id")
+    # One text column as the key lets the join and the window share a shuffle, even where ids are null.
+    key = F.concat_ws(":", F.xxhash64(text), unnamed, own_id).alias("key")
+    rank = F.struct(unnamed, own_id, key).alias("id")
+    rows = documents.select(rank, simhash(text, shingle_words).alias("fingerprint"))
+    firsts = _with_roots(rows, max_distance, grid_bands, SLICE_POINTS).groupBy("root").agg(F.min("id").alias("first"))
+    survivors = enclose(documents, key=key).join(firsts.select("first.key"), "key", "left_semi")
     others = [F.col("row")[name].cast("string") for name in documents.columns if name != text]
-    copy_number = F.row_number().over(Window.partitionBy("id").orderBy(*others))
+    copy_number = F.row_number().over(Window.partitionBy("key").orderBy(*others))
     return release(survivors.withColumn("copy", copy_number).where("copy = 1"))
 
 
@@ -103,7 +106,9 @@ def _with_roots(rows: DataFrame, max_distance: int, grid_bands: int, slice_point
     spark = rows.sparkSession
     with Scratch(spark, "simhash-links") as scratch:
         rows = scratch.save(rows)
-        distinct = scratch.save(rows.select("fingerprint").dropna().distinct())
+        # Few files hold many fingerprints, and each is about to be multiplied by the number of grids.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        distinct = scratch.save(rows.select("fingerprint").dropna().distinct()).repartition(tasks, "fingerprint")
         tiles = _tiles(_grid_cells(distinct, max_distance, grid_bands), slice_points, scratch)
         links = map_batches(tiles, partial(_link_tiles, max_distance), "node bigint, neighbour bigint")
         roots = component_roots(links, scratch).withColumnRenamed("node", "fingerprint")
