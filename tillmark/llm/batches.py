@@ -14,6 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 18
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def batch_udf(function: Callable, returns: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
@@ -26,18 +29,21 @@ def batch_udf(function: Callable, returns: str, slice_bytes: int = SLICE_BYTES)
     arrow_type = to_arrow_type(result_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = [function(*(column[rows] for column in columns)) for rows in slices(columns[0], slice_bytes)]
-        return pa.concat_arrays([_as_array(part, arrow_type) for part in parts or [[]]])
+        parts = (function(*(column[rows] for column in columns)) for rows in slices(columns[0], slice_bytes))
+        result = pa.chunked_array([_as_array(part, arrow_type) for part in parts], arrow_type).combine_chunks()
+        # Workers are reused, and an idle one would otherwise keep the most that it has ever needed.
+        pa.default_memory_pool().release_unused()
+        return result
 
     apply.__name__ = getattr(function, "func", function).__name__.strip("_<>")
-    _expose_package()
+    _prepare_workers()
     # The optimizer would otherwise copy the call into each filter on its result, and so run it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
 def map_batches(rows: DataFrame, function: Callable, schema) -> DataFrame:
     """``mapInArrow`` with a function of this package."""
-    _expose_package()
+    _prepare_workers()
     return rows.mapInArrow(function, schema)
 
 
@@ -77,14 +83,27 @@ def lists(bounds: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def to_python(values: pa.Array) -> list:
+    """Like ``to_pylist`` for nested arrays without nulls, but with structs as tuples, and several times as fast."""
+    if pa.types.is_struct(values.type):
+        return list(zip(*map(to_python, values.flatten())))
+    if pa.types.is_list(values.type):
+        elements, bounds = to_python(values.flatten()), values.offsets.to_numpy()
+        return [elements[start:end] for start, end in pairwise((bounds - bounds[0]).tolist())]
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _as_array(values, arrow_type: pa.DataType) -> pa.Array:
     if isinstance(values, dict):
         return structs(**{field.name: _as_array(values[field.name], field.type) for field in arrow_type})
     return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 
 
-def _expose_package() -> None:
-    """Let Python workers import the library from where this process found it, even if it isn't installed."""
-    environment = SparkSession.active().sparkContext.environment
+def _prepare_workers() -> None:
+    """Bound the batches unless the session does so itself, and let workers import the library from where it is."""
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))

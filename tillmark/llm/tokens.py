@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
@@ -18,10 +19,11 @@ from tillmark.llm.columns import valid_text
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# Each Python worker remembers the ids of this many words, in about 50 bytes each.
-REMEMBERED_WORDS = 1 << 20
+# Each Python worker remembers the ids of about this many words, or of fewer if they are long.
+REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_ID_BYTES = 16 << 20
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 3 << 20
 _WORDS_PER_CALL = 256
 _SPACE = ord(" ")
 
@@ -93,13 +95,22 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> pa.Array:
         data, bounds = utf8(texts)
         cuts = _word_bounds(data, bounds)
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, _binary(data, cuts)]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(numbered.dictionary[known:])])
-        self._words, self._word_ids = numbered.dictionary[:REMEMBERED_WORDS], word_ids[:REMEMBERED_WORDS]
-        ids, id_bounds = utf8(word_ids.take(numbered.indices[known:]))
+        words = _binary(data, cuts).dictionary_encode()
+        ids, id_bounds = utf8(self._ids_of_distinct(words.dictionary).take(words.indices))
         return _binary(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
+    def _ids_of_distinct(self, words: pa.Array) -> pa.Array:
+        # The remembered words are sought among these few, because a hash table of the many would dwarf them.
+        places = pc.index_in(self._words, value_set=words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_ids = self._encode_words(words.take(new))
+        ids = pa.concat_arrays([self._word_ids.filter(places.is_valid()), new_ids])
+        if len(self._words) < REMEMBERED_WORDS and self._word_ids.nbytes < _REMEMBERED_ID_BYTES:
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Many words go into one call wherever their junction is a safe cut; the tokens' lengths part them again."""
         data, bounds = utf8(words)
