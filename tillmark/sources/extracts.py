@@ -51,9 +51,10 @@ def mark_skipped(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """The lines of :func:`read_lines` with ``is_skipped``, which holds for blank ones and for each file's very first.
 
     Spark's CSV reader would take the first line that isn't blank for the header, and so could swallow a row.
-    A task reads its splits in order, and the same way each time, so numbering its rows finds the real first lines.
+    A task reads each split in order, so numbering its rows finds the real first lines. The numbers are saved,
+    because Spark may split the files differently once the cluster has lost or gained an executor.
     """
-    numbered = lines.withColumn("_line", F.monotonically_increasing_id())
+    numbered = scratch.save(lines.withColumn("_line", F.monotonically_increasing_id()))
     headers = numbered.where("in_first_split").groupBy("source_name", "file_name").agg(F.min("_line").alias("_line"))
     flagged = key_set(scratch.save(headers), "_line").withColumn("_is_header", F.lit(True))
     is_skipped = F.isnotnull("_is_header") | ~F.col("line_text").rlike(r"[^\x00-\x20]")
@@ -124,7 +125,7 @@ def ingest_folder(folder: str, warehouse: Warehouse, sources: Sequence[Source] =
         concurrently(warehouse.spark, load, (*sources, None))
         ledger = table.replace(_ledger(lines, warehouse, sources))
     if unbalanced := ledger.where("lines_read <> lines_skipped + lines_loaded + lines_rejected").first():
-        raise TillmarkError(f"lines are unaccounted for; did a file change during the load? {unbalanced}")
+        raise TillmarkError(f"lines are unaccounted for: {unbalanced}")
     return ledger
 
 
