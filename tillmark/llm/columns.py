@@ -1,13 +1,11 @@
 """Column expressions that the text operators share."""
 
+import codecs
 import string
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.batches import batch_udf
-
 
 def valid_text(text: Column | str) -> Column:
     """The column as a string in which broken UTF-8 has become U+FFFD, so that Python can decode it."""
@@ -35,11 +33,24 @@ def release(enclosed: DataFrame, **outputs: Column) -> DataFrame:
 def replace_spans(text: Column, spans: Column) -> Column:
     """The text with each of ``spans``, structs of ``start``, ``end`` and ``replacement``, replaced.
 
-    Overlapping spans are replaced as one, by the replacement of the first. A text without spans stays in the JVM.
+    Overlapping spans are replaced as one, by the replacement of the first. Null stays null.
     """
-    has_spans = F.size(spans) > 0
-    replaced = batch_udf(_replace_spans, "string")(F.when(has_spans, valid_text(text)), spans)
-    return F.when(has_spans, replaced).otherwise(text)
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], -s["end"], s.alias("span"))))["span"]
+    # With starts and ends each sorted by themselves, what stays lies between a start and the end before it.
+    ends = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
+    # In UTF-32 a piece is found by its offset alone, however many spans a long text has.
+    prepared = F.struct(F.encode(valid_text(text), "UTF-32").alias("wide"), ends.alias("ends"))
+
+    def replaced(own: Column) -> Column:
+        def up_to(span: Column, number: Column) -> Column:
+            done = own["ends"][number]
+            kept = _piece(own["wide"], done, span["start"])
+            return F.when(span["start"] >= done, F.concat(kept, span["replacement"]))
+
+        rest = _piece(own["wide"], F.element_at(own["ends"], -1), F.octet_length(text))
+        return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
+
+    return F.when(F.size(spans) > 0, F.transform(F.array(prepared), replaced)[0]).otherwise(text)
 
 
 def cut_spans(text: Column, spans: Column) -> Column:
@@ -49,14 +60,6 @@ def cut_spans(text: Column, spans: Column) -> Column:
     return replace_spans(text, cuts)
 
 
-def _replace_spans(texts: pa.Array, spans: pa.Array) -> list[str | None]:
-    return [text and _replaced(text, own) for text, own in zip(texts.to_pylist(), spans.to_pylist())]
-
-
-def _replaced(text: str, spans: list[dict]) -> str:
-    parts, done = [], 0
-    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
-        if span["start"] >= done:
-            parts += text[done : span["start"]], span["replacement"]
-        done = max(done, span["end"])
-    return "".join(parts) + text[done:]
+def _piece(wide: Column, start: Column, end: Column) -> Column:
+    """Code points of UTF-32 bytes. The decoder drops a leading byte order mark, so it is given one to drop."""
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
