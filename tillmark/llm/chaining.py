@@ -1,6 +1,7 @@
 """Collinear chaining of the seed matches between two texts, and alignment along a chain.
 
 An anchor ``(i, j)`` says that the same seed starts at word ``i`` of a text and at word ``j`` of its source.
+Texts are sliced all the time, so long ones should be memory views.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -122,6 +123,9 @@ def _extended(text: Sequence[int], source: Sequence[int], core: Alignment, min_i
 def _extension(text: Sequence[int], source: Sequence[int], min_identity: float) -> tuple[int, int, int]:
     """The lengths of the prefixes whose matching words pay best for their edits, and these edits."""
     best, best_gain = (0, 0, 0), 0.0
+    # From two thirds on, only three matching words in a row can pay for an edit. Most seeds have none nearby.
+    if min_identity > 2 / 3 and set(_first_triples(text)).isdisjoint(_first_triples(source)):
+        return best
     for edits, front in enumerate(_wavefronts(text, source)):
         if not front:
             break
@@ -133,6 +137,11 @@ def _extension(text: Sequence[int], source: Sequence[int], min_identity: float)
     return best
 
 
+def _first_triples(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
+    head = words[: 3 * (UNPAID_EDITS + 1)]
+    return zip(head, head[1:], head[2:])
+
+
 def _wavefronts(text: Sequence[int], source: Sequence[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits: how far into the text they get with the source ahead by each shift (Ukkonen, 1985)."""
     front, text_size, source_size = {0: _slide(text, source, 0, 0)}, len(text), len(source)
@@ -148,7 +157,8 @@ def _wavefronts(text: Sequence[int], source: Sequence[int]) -> Iterator[dict[int
 
 def _slide(text: Sequence[int], source: Sequence[int], i: int, j: int) -> int:
     """The first place from ``i`` on at which the text differs from the source from ``j`` on."""
-    while i < len(text) and j < len(source) and text[i] == source[j]:
+    for word, source_word in zip(text[i:], source[j:]):
+        if word != source_word:
+            break
         i += 1
-        j += 1
     return i

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.llm.batches import batch_udf, lists, structs
+from tillmark.llm.batches import batch_udf, lists, structs, to_python
 from tillmark.llm.chaining import Alignment, align_chain, collinear_chains
 from tillmark.llm.columns import cut_spans, enclose, release, valid_text
 from tillmark.llm.words import Words
@@ -63,6 +63,9 @@ class PassageSearch:
         """Any stretch of this many words has a seed."""
         return self.seed_words + self.winnow - 1
 
+    def accepts(self, alignment: Alignment) -> bool:
+        return alignment.end - alignment.start >= self.min_words and alignment.identity >= self.min_identity
+
 
 def find_repeated_passages(
     documents: DataFrame, id_column: str = "doc_id", text: str = "text", search: PassageSearch = PassageSearch()
@@ -188,9 +191,7 @@ def _seed_lists(words: Words, firsts: np.ndarray, hashes: np.ndarray, **more: np
 
 
 def _chain_anchors(anchors: pa.Array) -> list[list[tuple]]:
-    rows = list(zip(*(field.to_numpy().tolist() for field in anchors.flatten().flatten())))
-    bounds = anchors.offsets.to_numpy()
-    return [list(_document_chains(rows[start:end])) for start, end in pairwise(bounds - bounds[0])]
+    return [list(_document_chains(own)) for own in to_python(anchors)]
 
 
 def _document_chains(anchors: list[tuple[int, int, int]]) -> Iterator[tuple]:
@@ -205,18 +206,17 @@ def _align_chains(search: PassageSearch, texts: pa.Array, doc_ids: pa.Array, cha
     codes = memoryview(words.hashes.astype(_CODE))
     anchored, settled = np.zeros((2, len(codes)), bool)
     passages = []
-    for doc_id, own_chains, (start, end) in zip(doc_ids.to_pylist(), chains.to_pylist(), pairwise(words.bounds)):
-        found = []
-        for chain in own_chains:
-            anchored[start:end][[word for word in chain["words"] if word < end - start]] = True
-            if chain["source_id"] == doc_id:
+    for doc_id, own_chains, (start, end) in zip(to_python(doc_ids), to_python(chains), pairwise(words.bounds.tolist())):
+        text, found = codes[start:end], []
+        anchored[[start + word for _, own, *_ in own_chains for word in own if word < len(text)]] = True
+        for source_id, own_words, source_words, first, source_codes in own_chains:
+            if source_id == doc_id:
                 continue
-            anchors = zip(chain["words"], (word - chain["first"] for word in chain["source_words"]))
-            source = memoryview(chain["codes"]).cast(_CODE.char)
-            exact, fuzzy = align_chain(codes[start:end], source, anchors, search.min_identity)
-            for match in exact:
-                settled[start:end][match.start : max(match.end - search.min_words + 1, 0)] = True
-            found += [(each, chain) for each in exact + fuzzy if _is_passage(each, search)]
+            anchors = zip(own_words, (word - first for word in source_words))
+            exact, fuzzy = align_chain(text, memoryview(source_codes).cast(_CODE.char), anchors, search.min_identity)
+            for match in filter(search.accepts, exact):
+                settled[start + match.start : start + match.end - search.min_words + 1] = True
+            found += [(each, source_id, first + each.source_start) for each in filter(search.accepts, exact + fuzzy)]
         passages.append(list(_widest_passages(found, words, start)))
 
     firsts = _borrowed_stretches(words, anchored, search)
@@ -226,18 +226,10 @@ def _align_chains(search: PassageSearch, texts: pa.Array, doc_ids: pa.Array, cha
     return {"passages": passages, "unsettled": unsettled}
 
 
-def _is_passage(alignment: Alignment, search: PassageSearch) -> bool:
-    return alignment.end - alignment.start >= search.min_words and alignment.identity >= search.min_identity
-
-
-def _widest_passages(found: list[tuple[Alignment, dict]], words: Words, origin: int) -> Iterator[tuple]:
+def _widest_passages(found: list[tuple[Alignment, int, int]], words: Words, origin: int) -> Iterator[tuple]:
     """The alignments that lie within no other, as passages. Of equal ones, the closest and then the earliest source."""
-    reach = 0
-    ranked = sorted(
-        (each.start, -each.end, each.edits, chain["source_id"], chain["first"] + each.source_start, each)
-        for each, chain in found
-    )
-    for *_, source_id, source_word, each in ranked:
+    reach, ranked = 0, sorted(found, key=lambda row: (row[0].start, -row[0].end, row[0].edits, row[1:]))
+    for each, source_id, source_word in ranked:
         if each.end > reach:
             reach, n_words = each.end, each.end - each.start
             yield *words.spans(origin + each.start, n_words), n_words, source_id, source_word, each.identity
