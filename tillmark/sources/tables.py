@@ -34,6 +34,9 @@ MAX_PARTITIONS = 4096
 
 _PARTITION = "key_range"
 
+# A range is written in eighths, so that a merge into a single partition still keeps several tasks busy.
+_STRIPE_BITS = 3
+
 
 class Step(NamedTuple):
     """One micro-batch of one stream. A table ignores a step that it has already taken."""
@@ -241,7 +244,9 @@ class Table:
         return self._partitions(folder) if partition_by else [folder]
 
     def _write_partitions(self, rows: DataFrame, version: Version) -> list[str]:
-        dealt = rows.withColumn(_PARTITION, _partition_of(rows, version)).hint("rebalance", _PARTITION)
+        stripe = _range_of(rows, version.key, max(version.range_bits - _STRIPE_BITS, 0), 1 << _STRIPE_BITS)
+        placed = rows.withColumns({_PARTITION: _partition_of(rows, version), "_stripe": stripe})
+        dealt = placed.hint("rebalance", _PARTITION, "_stripe").drop("_stripe")
         return self._write(dealt.sortWithinPartitions(_PARTITION, version.key), _PARTITION)
 
     def _partitions(self, folder: str) -> list[str]:
@@ -261,6 +266,10 @@ class Table:
 
 
 def _partition_of(rows: DataFrame, version: Version) -> Column:
-    """Ids that rise with time keep recent rows together. Keys that aren't whole numbers share one partition."""
-    number = version.key if isinstance(rows.schema[version.key].dataType, IntegralType) else "NULL"
-    return F.expr(f"pmod(coalesce({number}, 0L) >> {version.range_bits}, {MAX_PARTITIONS})")
+    return _range_of(rows, version.key, version.range_bits, MAX_PARTITIONS)
+
+
+def _range_of(rows: DataFrame, key: str, bits: int, count: int) -> Column:
+    """Ids that rise with time keep recent rows together. Keys that aren't whole numbers share one range."""
+    number = key if isinstance(rows.schema[key].dataType, IntegralType) else "NULL"
+    return F.expr(f"pmod(coalesce({number}, 0L) >> {bits}, {count})")
