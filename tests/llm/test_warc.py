@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import json
+import random
+import zlib
 
 import pytest
 from pyspark.errors import PythonException
@@ -77,6 +79,40 @@ def test_encoded_empty_and_long_payloads_are_converted(spark):
     assert [records[f"<urn:test:{number}>", "conversion"][1] for number in range(len(cases))] == list(cases)
 
 
+def test_zipped_payloads_are_converted_whole(spark):
+    long = random.Random(0).randbytes(100_000).hex()
+    cases = {
+        f"one {long} two": (b"".join(gzip.compress(part.encode()) for part in ("one ", long, "", " two")), "gzip"),
+        "padded": (gzip.compress(b"padded") + b"\r\n", "gzip"),
+        "wrapped": (zlib.compress(b"wrapped"), "deflate"),
+        "bare": (zlib.compress(b"bare", wbits=-zlib.MAX_WBITS), "deflate"),
+    }
+    sources = [(body, f"{HTML}\r\nContent-Encoding: {encoding}") for body, encoding in cases.values()]
+    records = derived(spark, [response(number, *source) for number, source in enumerate(sources)])
+    assert [records[f"<urn:test:{number}>", "conversion"][1] for number in range(len(cases))] == list(cases)
+
+
+def test_character_sets_are_read_as_browsers_read_them(spark):
+    cases = {
+        "“5 €”": ("“5 €”".encode("cp1252"), "Content-Type: text/html; charset=ISO-8859-1"),
+        "wide é": ("wide é".encode("utf-16"), HTML),
+        "marked é": ("marked é".encode("utf-8-sig"), "Content-Type: text/html; charset=latin-1"),
+    }
+    records = derived(spark, [response(number, *case) for number, case in enumerate(cases.values())])
+    assert [records[f"<urn:test:{number}>", "conversion"][1] for number in range(len(cases))] == list(cases)
+
+
+def test_a_payload_that_breaks_off_is_reported_and_not_converted_in_part(spark):
+    zipped, chunked = f"{HTML}\r\nContent-Encoding: gzip", f"{HTML}\r\nTransfer-Encoding: chunked"
+    sources = [
+        response("member", gzip.compress(b"one") + gzip.compress(b"two")[:-9], zipped),
+        response("chunk", b"3\r\none\r\nff\r\ntwo", chunked),
+        response("size", b"3\r\none\r\n?\r\ntwo\r\n0\r\n\r\n", chunked),
+    ]
+    rows = derive_records(table(spark, sources)).collect()
+    assert [(row.record_type, "cut short" in row.problem) for row in rows] == [("metadata", True)] * len(sources)
+
+
 def test_what_cannot_be_converted_is_accounted_for(spark):
     sources = [
         None,

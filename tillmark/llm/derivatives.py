@@ -6,6 +6,7 @@ are converted where they lie, without a shuffle.
 """
 
 import base64
+import codecs
 import hashlib
 import re
 import zlib
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.batches import batch_udf
 from tillmark.llm.markup import read_page
-from tillmark.llm.warc import Message, digest, format_record, record_id
+from tillmark.llm.warc import GZIP_MAGIC, Message, digest, format_record, record_id
 
 # A payload that unzips to more than this is reported as a problem, since a crafted one could exhaust any memory.
 MAX_UNZIPPED_BYTES = 256 << 20
@@ -34,6 +35,12 @@ _CHUNK_SIZE = re.compile(rb"\s*+([0-9A-Fa-f]{1,15})[^\n]*\n")
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 # Browsers look this far into a page for its character set.
 _PRESCAN_BYTES = 1024
+# A byte order mark overrules what a page declares.
+_MARKED_CHARSETS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
+# Browsers read these character sets as their supersets, and pages rely on that.
+_SUPERSETS = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gb18030", "euc_kr": "cp949", "shift_jis": "cp932"}
+# Zipped bytes grow about a thousandfold at most, so this many cannot overshoot the limit by much.
+_UNZIP_STEP = 1 << 14
 
 
 def derive_records(records: DataFrame, record: str = "record") -> DataFrame:
@@ -135,13 +142,7 @@ def _plain_text(response: Message, metadata: dict) -> str | None:
     content_type = response.get("content-type", "text/html").lower()
     if "html" not in content_type and not content_type.startswith("text/plain"):
         return None
-    payload = _payload(response)
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, _PRESCAN_BYTES)
-    try:
-        text = payload.decode(declared[1].decode() if declared else "utf-8", errors="replace")
-    except LookupError:
-        text = payload.decode(errors="replace")
-    text = text.encode(errors="replace").decode().removeprefix("\ufeff")
+    text = _decoded(_payload(response), content_type).encode(errors="replace").decode()
     if "html" not in content_type:
         return text
     page = read_page(text)
@@ -149,6 +150,19 @@ def _plain_text(response: Message, metadata: dict) -> str | None:
     return "\n".join(block.text for block in page.blocks)
 
 
+def _decoded(payload: bytes, content_type: str) -> str:
+    """The payload in the character set that its mark, its header or its own markup names; else in UTF-8."""
+    for mark, charset in _MARKED_CHARSETS.items():
+        if payload.startswith(mark):
+            return payload.removeprefix(mark).decode(charset, errors="replace")
+    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, _PRESCAN_BYTES)
+    try:
+        charset = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+        return payload.decode(_SUPERSETS.get(charset, charset), errors="replace")
+    except LookupError:
+        return payload.decode(errors="replace")
+
+
 def _payload(response: Message) -> bytes:
     """The body without its transfer and content encodings."""
     body = response.body
@@ -157,14 +171,32 @@ def _payload(response: Message) -> bytes:
         while (size := _CHUNK_SIZE.match(body, position)) and (length := int(size[1], 16)):
             position = size.end() + length
             chunks.append(body[size.end() : position])
+        if position > len(body) or (not size and body[position:].strip()):
+            raise ValueError("the chunked payload is cut short or damaged")
         body = b"".join(chunks)
     encoding = response.get("content-encoding", "").lower()
     if encoding in ("", "identity"):
         return body
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown content encoding {encoding}")
-    unzipper = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    body = unzipper.decompress(body, MAX_UNZIPPED_BYTES)
-    if not unzipper.eof:
-        raise ValueError("the zipped payload is cut short or too large")
-    return body
+    try:
+        return _unzipped(body, zlib.MAX_WBITS | 32)
+    except zlib.error:
+        if encoding != "deflate":
+            raise
+        # Some servers send deflate without its header.
+        return _unzipped(body, -zlib.MAX_WBITS)
+
+
+def _unzipped(body: bytes, window_bits: int) -> bytes:
+    """The content of a zipped stream and of all gzip members that follow it."""
+    payload, position = bytearray(), 0
+    while position == 0 or body.startswith(GZIP_MAGIC, position):
+        unzipper = zlib.decompressobj(window_bits)
+        while not unzipper.eof:
+            step = body[position : position + _UNZIP_STEP]
+            payload += unzipper.decompress(step)
+            if not step or len(payload) > MAX_UNZIPPED_BYTES:
+                raise ValueError("the zipped payload is cut short or too large")
+            position += len(step) - len(unzipper.unused_data)
+    return bytes(payload)

@@ -14,11 +14,11 @@ from tillmark.llm.batches import map_batches
 
 CRLF = "\r\n"
 RECORD_END = 2 * CRLF
+GZIP_MAGIC = b"\x1f\x8b"
 
 _BATCH_BYTES = 8 << 20
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
-_GZIP_MAGIC = b"\x1f\x8b"
 
 
 class Message:
@@ -86,7 +86,7 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             stored = content.as_buffer()
             stream = io.BufferedReader(pa.BufferReader(stored))
-            for offset, record in _records(path, gzip.open(stream) if stored[:2] == _GZIP_MAGIC else stream):
+            for offset, record in _records(path, gzip.open(stream) if stored[:2] == GZIP_MAGIC else stream):
                 rows.append({"file": path, "offset": offset, "record": record})
                 if (size := size + len(record)) >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows)
