@@ -1,4 +1,6 @@
 import hashlib
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,24 @@ def test_hits_equal_brute_force_however_the_benchmark_is_split(spark, benchmark,
     assert [actual[number][3] for number in (1, 2, 3, 4, 5)] == [True, False, True, False, False]
 
 
+def test_a_benchmark_in_parts_stores_no_copy_of_the_corpus(spark, benchmark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    found = find_contamination(documents(spark, TEXTS, 1), benchmark, max_broadcast_bytes=400)
+    assert found.count() == len(TEXTS)
+    stored = sum(file.stat().st_size for file in set(shared.rglob("*.parquet")) - before)
+    assert 0 < stored < sum(len(text or "") for text in TEXTS) / 20
+
+
+def test_a_benchmark_in_parts_judges_heaps_of_copies_without_a_broadcast_join(spark, benchmark, no_broadcast):
+    texts = [TEXTS[0]] * 300 + [None] * 100 + TEXTS[1:8]
+    rows = support.with_clashing_columns(documents(spark, [(None, text) for text in texts]))
+    found = find_contamination(rows, benchmark, max_broadcast_bytes=400)
+    actual = Counter(str((row.n_words, row.n_hit, row.item_ids, row.contaminated)) for row in found.collect())
+    assert actual == Counter(str(brute_force(text, ITEMS)) for text in texts)
+    assert support.kept_clashing_columns(found)
+
+
 def test_a_hash_hit_counts_only_if_the_words_agree(monkeypatch):
     monkeypatch.setattr("tillmark.llm.hashing.mix", np.zeros_like)
     windows = WindowSet(pa.table({"item_id": ["1"], "text": ["red fox"]}), 13)

@@ -30,6 +30,11 @@ def release(enclosed: DataFrame, **outputs: Column) -> DataFrame:
     return enclosed.select(*kept, *pending.values())
 
 
+def other_values(documents: DataFrame, text: str) -> list[Column]:
+    """The enclosed columns besides the text, as strings, so that they can be hashed and ordered whatever their type."""
+    return [F.col("row")[name].cast("string") for name in documents.columns if name != text]
+
+
 def replace_spans(text: Column, spans: Column) -> Column:
     """The text with each of ``spans``, structs of ``start``, ``end`` and ``replacement``, replaced.
 

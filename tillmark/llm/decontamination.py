@@ -1,7 +1,8 @@
 """Benchmark decontamination: find and remove the passages of test items that have leaked into training text.
 
 Every window of consecutive words of a test item goes into a hash set, which is broadcast. Each document's windows
-are looked up by hash, and a hit counts once its words have been compared. The documents are never shuffled.
+are looked up by hash, and a hit counts once its words have been compared. If one broadcast holds the benchmark, the
+documents are read once and never shuffled.
 """
 
 import math
@@ -11,13 +12,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.errors import TillmarkError
 from tillmark.llm.batches import batch_udf, lists, owners, structs
-from tillmark.llm.columns import cut_spans, enclose, release, valid_text
+from tillmark.llm.columns import cut_spans, enclose, other_values, release, valid_text
 from tillmark.llm.words import Words
+from tillmark.operators.frames import union_all
+from tillmark.operators.joins import left_join_lookup
 from tillmark.sources.scratch import Scratch
 
 WINDOW_WORDS = 13
@@ -47,7 +50,7 @@ def find_contamination(
     are hit.
 
     A benchmark with more text than ``max_broadcast_bytes`` is taken in parts, with one pass over the documents for
-    each. The result is the same. Only a single item beyond that size is refused.
+    each, of which only the hits are stored. The result is the same. Only a single item beyond that size is refused.
 
     Null and empty texts have no words, so they are clean as documents and ignored as items. An item without an id
     hits words but isn't listed. Each row is judged on its whole text, alone, so repeated rows get equal results.
@@ -112,19 +115,43 @@ def _scanned(
     percent: float = CONTAMINATED_PERCENT,
     max_broadcast_bytes: int = MAX_BROADCAST_TEXT_BYTES,
 ) -> DataFrame:
-    spark = documents.sparkSession
-    rows, windows = enclose(documents, found=F.lit(None).cast(_FOUND)), None
-    for part in _parts(benchmark, max_broadcast_bytes):
-        if windows:
-            rows = Scratch(spark, "decontamination").save(rows)
-            windows.destroy()
-        windows = spark.sparkContext.broadcast(WindowSet(part.toArrow(), window_words))
-        scan = batch_udf(partial(_scan_windows, windows), _FOUND)
-        rows = rows.withColumn("found", scan(valid_text(F.col("row")[text]), "found.spans", "found.item_ids"))
+    *earlier, last = _parts(benchmark, max_broadcast_bytes)
+    if earlier:
+        hits = _hits(documents.select(valid_text(text).alias("text")), earlier, window_words)
+        spread = F.xxhash64(F.spark_partition_id(), *other_values(documents, text))
+        rows = enclose(documents, digest=F.sha2(valid_text(text), 256)).withColumn("spread", spread)
+        rows = left_join_lookup(rows, hits, "digest", "spread")
+    else:
+        rows = enclose(documents, found=F.lit(None).cast(_FOUND))
+    windows = _broadcast_windows(last, window_words)
+    rows = rows.withColumn("found", _scan(windows, valid_text(F.col("row")[text]), F.col("found")))
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
     return rows.select("row", "found.*").withColumn("contaminated", contaminated)
 
 
+def _hits(texts: DataFrame, parts: list[DataFrame], window_words: int) -> DataFrame:
+    """The ``digest`` of each distinct text that any of the parts hits, and what they have ``found`` in it."""
+    spark, passes = texts.sparkSession, []
+    with Scratch(spark, "benchmark-passes") as scratch:
+        for part in parts:
+            windows = _broadcast_windows(part, window_words)
+            scanned = texts.withColumn("found", _scan(windows, F.col("text"), F.lit(None).cast(_FOUND)))
+            hit = scanned.where("found.n_hit > 0").select(F.sha2("text", 256).alias("digest"), "found.*")
+            passes.append(scratch.save(hit))
+            windows.destroy()
+        # Copies of a text have equal hits, so a set holds at most one entry per part.
+        found = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids")))
+        return Scratch(spark, "benchmark-hits").save(union_all(passes).groupBy("digest").agg(found.alias("found")))
+
+
+def _broadcast_windows(part: DataFrame, window_words: int) -> Broadcast:
+    return part.sparkSession.sparkContext.broadcast(WindowSet(part.toArrow(), window_words))
+
+
+def _scan(windows: Broadcast, text: Column, earlier: Column) -> Column:
+    return batch_udf(partial(_scan_windows, windows), _FOUND)(text, earlier["spans"], earlier["item_ids"])
+
+
 def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
     """The items in parts, each measured to be within ``max_bytes``. There is always at least one part."""
     items = benchmark.select(F.col("item_id").cast("string"), valid_text("text").alias("text"))
