@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -76,3 +77,11 @@ def test_the_groups_of_the_corpus_equal_those_of_all_pairs(spark, folder):
     values = list(map(plain_fingerprint, texts))
     expected = [(number, f"{values[number]:016x}", root) for number, root in all_pairs_components(values).items()]
     assert sorted(queries.simhash_components(spark, folder).collect()) == expected
+
+
+def test_heaps_of_equal_rows_are_thinned_before_the_texts_are_shuffled(spark, no_broadcast):
+    first, second, third = (text_of(prose(seed, 60)) for seed in range(3))
+    texts = [(None, first)] * 400 + [(7, second)] * 400 + [(5, second), (9, third), (9, third)]
+    kept = drop_near_duplicates(documents(spark, texts, 8))
+    assert sorted(kept.collect(), key=str) == [(5, second), (9, third), (None, first)]
+    assert re.search(r"WindowGroupLimit .*Partial", support.plan_of(kept))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillmark.llm.batches import batch_udf, map_batches, owners, slices
-from tillmark.llm.columns import enclose, release
+from tillmark.llm.columns import enclose, other_values, release
 from tillmark.operators.components import component_roots
 from tillmark.operators.joins import left_join_lookup
 from tillmark.sources.scratch import Scratch
@@ -37,6 +37,9 @@ GRID_BANDS = 3
 # A fuller cell is cut into slices of about this many points, and each pair of slices is searched by itself.
 SLICE_POINTS = 1024
 
+# This many rows with the same id and text are no burden to one task, however small the corpus.
+_FEW_COPIES = 256
+
 _SEGMENTS = 32
 _LOW_BITS = 0x5555555555555555
 
@@ -77,17 +80,28 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     grid_bands: int = GRID_BANDS,
 ) -> DataFrame:
-    """Exactly one row of each of :func:`near_duplicate_groups`: one with the least id, where null comes last."""
+    """Exactly one row of each of :func:`near_duplicate_groups`: one with the least id, where null comes last.
+
+    Rows with the same id and text are told apart by their other columns. However many there are, no task gets them all.
+    """
     unnamed, own_id = F.isnull(id_column).alias("unnamed"), F.col(id_column).alias("id")
     # One text column as the key lets the join and the window share a shuffle, even where ids are null.
     key = F.concat_ws(":", F.xxhash64(text), unnamed, own_id).alias("key")
     rank = F.struct(unnamed, own_id, key).alias("id")
     rows = documents.select(rank, simhash(text, shingle_words).alias("fingerprint"))
-    firsts = _with_roots(rows, max_distance, grid_bands, SLICE_POINTS).groupBy("root").agg(F.min("id").alias("first"))
-    survivors = enclose(documents, key=key).join(firsts.select("first.key"), "key", "left_semi")
-    others = [F.col("row")[name].cast("string") for name in documents.columns if name != text]
-    copy_number = F.row_number().over(Window.partitionBy("key").orderBy(*others))
-    return release(survivors.withColumn("copy", copy_number).where("copy = 1"))
+    rooted = _with_roots(rows, max_distance, grid_bands, SLICE_POINTS)
+    firsts = rooted.groupBy("root").agg(F.min("id").alias("first")).select("first.key")
+    copy_number = F.row_number().over(Window.partitionBy("key").orderBy(*other_values(documents, text)))
+
+    def one_per_key(keyed: DataFrame) -> DataFrame:
+        return keyed.withColumn("copy", copy_number).where("copy = 1").drop("copy")
+
+    candidates = enclose(documents, key=key)
+    if crowded := _crowded_keys(rooted.select("id.key")):
+        # Ahead of the join, Spark applies the limit in each task before it shuffles.
+        is_crowded = F.col("key").isin(crowded)
+        candidates = candidates.where(~is_crowded).union(one_per_key(candidates.where(is_crowded)))
+    return release(one_per_key(candidates.join(firsts, "key", "left_semi")))
 
 
 def group_fingerprints(
@@ -116,6 +130,13 @@ def _with_roots(rows: DataFrame, max_distance: int, grid_bands: int, slice_point
         return Scratch(spark, "simhash").save(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
+def _crowded_keys(keys: DataFrame) -> list[str]:
+    """The repeated keys that would each fill a shuffle partition. There are fewer of them than partitions."""
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = keys.groupBy("key").count().where(F.col("count") > max(keys.count() / tasks, _FEW_COPIES))
+    return [key for key, _ in crowded.collect()]
+
+
 def _point(fingerprint: Column) -> Column:
     """Each segment's bit count in unary (00, 01, 11), so that Manhattan distance is the bit count of an XOR."""
     low, high = fingerprint.bitwiseAND(_LOW_BITS), F.shiftrightunsigned(fingerprint, 1).bitwiseAND(_LOW_BITS)
