@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Only the last stage's result stays in ``spark.checkpoint.dir``."""
+    """Apply the stages to ``documents``. Of their results, only the last stays in ``spark.checkpoint.dir``."""
     return _through(len(STAGES), spark, sf_dir, Scratch(spark, "corpus"))
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, prose, text_of
 from tillmark.llm import queries, tokens
-from tillmark.llm.packing import OpenSequences, assemble_sequences, cut_documents, pack_documents, place_pieces
+from tillmark.llm.packing import OpenSequences, Shards, assemble_sequences, cut_documents, pack_documents, place_pieces
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +63,7 @@ def test_the_tree_finds_the_tightest_sequence(window):
 def test_pieces_are_placed_longest_first_and_ties_by_id(spark):
     lengths = enumerate([2, 5, 4, 7, 3, 5, 4])
     pieces = spark.createDataFrame(lengths, "doc_id long, length long").selectExpr("*", "0 AS start")
-    placed = place_pieces(support.with_clashing_columns(pieces), shards=1, window=10)
+    placed = place_pieces(support.with_clashing_columns(pieces), Shards(1), window=10)
     places = {row.doc_id: (row.sequence_id, row.offset) for row in placed.collect()}
     assert places == {3: (0, 0), 4: (0, 7), 1: (1, 0), 5: (1, 5), 2: (2, 0), 6: (2, 4), 0: (2, 8)}
     assert support.kept_clashing_columns(placed)
@@ -89,6 +89,23 @@ def test_repeated_rows_are_packed_twice_and_an_empty_table_not_at_all(spark):
     assert assemble_sequences(pack_documents(documents(spark, []))).isEmpty()
 
 
+@pytest.mark.parametrize(("hot_id", "hot_text"), [("NULL", "string(id)"), ("7", "string(id)"), ("7", "'same'")])
+def test_a_third_of_the_rows_with_one_id_is_spread_over_the_shards(spark, monkeypatch, hot_id, hot_text):
+    monkeypatch.setattr("tillmark.llm.packing.SHARD_DOCUMENTS", 100)
+    columns = f"if(id % 3 = 0, {hot_id}, id) AS page", f"if(id % 3 = 0, {hot_text}, string(id)) AS text"
+    pieces = pack_documents(spark.range(1000, 4000, numPartitions=20).selectExpr(*columns), "page").collect()
+    assert_gapless(pieces)
+    assert len(pieces) == 3000
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 300
+
+
+def test_documents_with_distinct_ids_are_placed_alike_however_they_are_partitioned(spark, monkeypatch):
+    monkeypatch.setattr("tillmark.llm.packing.SHARD_DOCUMENTS", 20)
+    texts = [text_of(prose(number, number)) for number in range(100)]
+    whole, split = (sorted(pack_documents(documents(spark, texts, partitions)).collect()) for partitions in (1, 5))
+    assert whole == split
+
+
 def test_the_manifest_of_the_corpus_is_exact_and_dense(spark, folder, encode, monkeypatch):
     monkeypatch.setattr("tillmark.llm.packing.SHARD_DOCUMENTS", 400)
     ids = {row.doc_id: [*encode(row.text), 0] for row in queries.read_table(spark, folder, "documents").collect()}

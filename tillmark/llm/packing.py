@@ -9,16 +9,18 @@ past a tree of the open sequences, so no task holds a shard's tokens.
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.llm.batches import batch_udf, lists, map_batches, utf8
 from tillmark.llm.columns import enclose, release
+from tillmark.llm.crowds import crowded_values
 from tillmark.llm.tokens import ID_TYPE, default_tokenizer_file, token_windows
 
 WINDOW = 1024
@@ -30,6 +32,27 @@ SHARD_DOCUMENTS = 4096
 _SEQUENCE_BITS = 32
 
 
+@dataclass(frozen=True)
+class Shards:
+    """How pieces are dealt out: into ``count`` shards, by their id unless its hash is among the ``crowded``."""
+
+    count: int
+    crowded: tuple[int, ...] = ()
+
+    @classmethod
+    def of(cls, documents: DataFrame, id_column: str = "doc_id") -> "Shards":
+        """Shards that each get about ``SHARD_DOCUMENTS`` pieces shorter than the window. Only the ids are read."""
+        rows = documents.count()
+        crowded = crowded_values(documents.select(F.xxhash64(id_column)), rows)
+        return cls(max(1, math.ceil(rows / SHARD_DOCUMENTS)), tuple(crowded))
+
+    def number(self, piece: Column) -> Column:
+        """The shard of a piece. Those of a crowded id go by their content, and equal ones by where they were read."""
+        # Unlike a row's position, its partition is the same when a lost task is run again.
+        salt = F.when(F.xxhash64(piece["doc_id"]).isin(*self.crowded), F.xxhash64(piece, F.spark_partition_id()))
+        return F.pmod(F.xxhash64(piece["doc_id"], piece["start"], piece["length"], salt), F.lit(self.count))
+
+
 def pack_documents(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -40,7 +63,7 @@ def pack_documents(
 ) -> DataFrame:
     """The pieces of :func:`cut_documents`, placed by :func:`place_pieces`."""
     pieces = cut_documents(documents, id_column, text, tokenizer_file, window, end_id)
-    return place_pieces(pieces, shards_for(documents), window)
+    return place_pieces(pieces, Shards.of(documents, id_column), window)
 
 
 def cut_documents(
@@ -66,20 +89,14 @@ def cut_documents(
     return pieces.selectExpr("doc_id", start, length, "doc_tokens", "ids")
 
 
-def shards_for(documents: DataFrame) -> int:
-    """How many shards give each about ``SHARD_DOCUMENTS`` pieces that are shorter than the window."""
-    return max(1, math.ceil(documents.count() / SHARD_DOCUMENTS))
-
-
-def place_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFrame:
+def place_pieces(pieces: DataFrame, shards: Shards, window: int = WINDOW) -> DataFrame:
     """The pieces with ``sequence_id`` and their ``offset`` in that sequence, which is filled from 0 without gaps.
 
     ``pieces`` needs ``doc_id``, ``start``, and a ``length`` from 1 to ``window``; any other length fails the job. Equal
     lengths are placed in the order of ``doc_id`` and ``start``, so a task that is run again places them alike.
-    Sequence ids are unique but not consecutive.
+    Sequence ids are unique but not consecutive. Unless an id is crowded, they don't depend on the input's partitions.
     """
-    shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards))
-    rows = enclose(pieces, shard=shard, length=F.col("length")).repartition("shard")
+    rows = enclose(pieces, length=F.col("length")).withColumn("shard", shards.number(F.col("row"))).repartition("shard")
     rows = rows.sortWithinPartitions("shard", F.desc("length"), "row.doc_id", "row.start", F.xxhash64("row"))
     schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     placed = map_batches(rows, partial(_best_fit, window), schema)

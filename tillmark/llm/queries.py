@@ -49,7 +49,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     pieces = packing.cut_documents(documents)
     manifest = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.place_pieces(manifest, packing.shards_for(documents))
+    return packing.place_pieces(manifest, packing.Shards.of(documents))
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest
 
 from tillmark.llm.batches import batch_udf, map_batches, owners, slices
 from tillmark.llm.columns import enclose, other_values, release
+from tillmark.llm.crowds import crowded_values
 from tillmark.operators.components import component_roots
 from tillmark.operators.joins import left_join_lookup
 from tillmark.sources.scratch import Scratch
@@ -37,9 +38,6 @@ GRID_BANDS = 3
 # A fuller cell is cut into slices of about this many points, and each pair of slices is searched by itself.
 SLICE_POINTS = 1024
 
-# This many rows with the same id and text are no burden to one task, however small the corpus.
-_FEW_COPIES = 256
-
 _SEGMENTS = 32
 _LOW_BITS = 0x5555555555555555
 
@@ -97,7 +95,7 @@ def drop_near_duplicates(
         return keyed.withColumn("copy", copy_number).where("copy = 1").drop("copy")
 
     candidates = enclose(documents, key=key)
-    if crowded := _crowded_keys(rooted.select("id.key")):
+    if crowded := crowded_values(rooted.select("id.key"), rooted.count()):
         # Ahead of the join, Spark applies the limit in each task before it shuffles.
         is_crowded = F.col("key").isin(crowded)
         candidates = candidates.where(~is_crowded).union(one_per_key(candidates.where(is_crowded)))
@@ -130,13 +128,6 @@ def _with_roots(rows: DataFrame, max_distance: int, grid_bands: int, slice_point
         return Scratch(spark, "simhash").save(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
-def _crowded_keys(keys: DataFrame) -> list[str]:
-    """The repeated keys that would each fill a shuffle partition. There are fewer of them than partitions."""
-    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowded = keys.groupBy("key").count().where(F.col("count") > max(keys.count() / tasks, _FEW_COPIES))
-    return [key for key, _ in crowded.collect()]
-
-
 def _point(fingerprint: Column) -> Column:
     """Each segment's bit count in unary (00, 01, 11), so that Manhattan distance is the bit count of an XOR."""
     low, high = fingerprint.bitwiseAND(_LOW_BITS), F.shiftrightunsigned(fingerprint, 1).bitwiseAND(_LOW_BITS)
