@@ -99,6 +99,12 @@ def test_a_third_of_the_rows_with_one_id_is_spread_over_the_shards(spark, monkey
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 300
 
 
+def test_every_task_packs_equally_many_shards(spark):
+    placed = place_pieces(spark.range(2000).selectExpr("id AS doc_id", "0 AS start", "5 AS length"), Shards(24))
+    shards = placed.selectExpr("spark_partition_id() AS task", "sequence_id >> 32").distinct().collect()
+    assert Counter(shard.task for shard in shards) == dict.fromkeys(range(8), 3)
+
+
 def test_documents_with_distinct_ids_are_placed_alike_however_they_are_partitioned(spark, monkeypatch):
     monkeypatch.setattr("tillmark.llm.packing.SHARD_DOCUMENTS", 20)
     texts = [text_of(prose(number, number)) for number in range(100)]

@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,11 +46,16 @@ class Shards:
         crowded = crowded_values(documents.select(F.xxhash64(id_column)), rows)
         return cls(max(1, math.ceil(rows / SHARD_DOCUMENTS)), tuple(crowded))
 
-    def number(self, piece: Column) -> Column:
-        """The shard of a piece. Those of a crowded id go by their content, and equal ones by where they were read."""
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Enclosed pieces with their ``shard``, shuffled so that all tasks get equally many shards, give or take one.
+
+        The pieces of a crowded id go by their content, and equal ones by where they were read.
+        """
         # Unlike a row's position, its partition is the same when a lost task is run again.
-        salt = F.when(F.xxhash64(piece["doc_id"]).isin(*self.crowded), F.xxhash64(piece, F.spark_partition_id()))
-        return F.pmod(F.xxhash64(piece["doc_id"], piece["start"], piece["length"], salt), F.lit(self.count))
+        salt = F.when(F.xxhash64("row.doc_id").isin(*self.crowded), F.xxhash64("row", F.spark_partition_id()))
+        shard = F.pmod(F.xxhash64("row.doc_id", "row.start", "row.length", salt), F.lit(self.count)).cast("int")
+        per_task = max(1, self.count // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return rows.withColumn("shard", shard).repartitionById(math.ceil(self.count / per_task), "shard")
 
 
 def pack_documents(
@@ -96,7 +101,7 @@ def place_pieces(pieces: DataFrame, shards: Shards, window: int = WINDOW) -> Dat
     lengths are placed in the order of ``doc_id`` and ``start``, so a task that is run again places them alike.
     Sequence ids are unique but not consecutive. Unless an id is crowded, they don't depend on the input's partitions.
     """
-    rows = enclose(pieces, length=F.col("length")).withColumn("shard", shards.number(F.col("row"))).repartition("shard")
+    rows = shards.deal(enclose(pieces, length=F.col("length")))
     rows = rows.sortWithinPartitions("shard", F.desc("length"), "row.doc_id", "row.start", F.xxhash64("row"))
     schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     placed = map_batches(rows, partial(_best_fit, window), schema)
