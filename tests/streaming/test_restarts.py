@@ -17,7 +17,7 @@ from tillmark.plans.catalog import BY_CUSTOMER
 from tillmark.queries import equivalent_sql
 from tillmark.queries.dataset import Dataset
 from tillmark.sources.extracts import quarantine_table, raw_table
-from tillmark.sources.schemas import CUSTOMER, PRODUCT, SALES
+from tillmark.sources.schemas import CUSTOMER, PRODUCT, SALES, STAMP
 from tillmark.sources.tables import Table
 from tillmark.streaming import extracts, merges, parking, screening, totals
 from tillmark.streaming.runner import stream_updates
@@ -144,3 +144,18 @@ def test_a_landed_file_without_a_column_stops_the_stream_and_changes_nothing(spa
     with pytest.raises(StreamingQueryException, match="1.parquet lacks the columns is_active"):
         merges.upsert_source(updates, first, CUSTOMER, warehouse).awaitTermination()
     assert keyed(merges.current_table(warehouse, CUSTOMER).read(), "is_active") == {1: True}
+
+
+def test_store_changes_without_their_stamps_are_refused_and_counted_once_mended(spark, warehouse, odd_folder, tmp_path):
+    def count_changes():
+        totals.count_store_changes(stream_updates(spark, str(landing), SALES), warehouse).awaitTermination()
+
+    rows, landing = pq.read_table(f"{odd_folder}/{SALES.updates_table}.parquet"), tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(rows.drop_columns(STAMP), landing / "0.parquet")
+    with pytest.raises(StreamingQueryException, match=f"0.parquet lacks the columns {STAMP}"):
+        count_changes()
+
+    pq.write_table(rows, landing / "0.parquet")
+    count_changes()
+    assert_same_rows(totals.read_store_changes(warehouse), odd_folder, equivalent_sql("stream_daily_store_changes"))

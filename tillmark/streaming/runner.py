@@ -1,12 +1,13 @@
 """Reading landing folders and driving micro-batches."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tillmark.operators.frames import persisted
 from tillmark.sources.parquet import require_columns
 from tillmark.sources.schemas import SOURCES, Source
 from tillmark.sources.tables import Step
@@ -37,10 +38,10 @@ def stream_updates(spark: SparkSession, path: str, source: Source, files_per_bat
     return file_reader(spark, files_per_batch).schema(source.updates_schema).parquet(path)
 
 
-def guarded(updates: DataFrame, source: Source, *columns: str) -> DataFrame:
+def guarded(updates: DataFrame, source: Source, *columns: Column | str) -> DataFrame:
     """The updates, or some ``columns`` of them, marked so that :func:`start` refuses a file that lacks a column.
 
-    Spark would read such a column as nulls, and these would overwrite stored values.
+    Spark would read such a column as nulls, and these would overwrite stored values or be miscounted.
     """
     origin = F.struct(F.input_file_name().alias("file"), F.lit(source.name).alias("source_name"))
     return updates.select(*columns or updates.columns, origin.alias(_ORIGIN))
@@ -62,9 +63,11 @@ def start(
     def process_step(batch: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, so a new checkpoint's batch 0 isn't mistaken for an old one.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if _ORIGIN in batch.columns:
-            _refuse_incomplete_files(batch)
-        process(batch.drop(_ORIGIN), Step(f"{name}:{query_id}", number))
+        # An aggregating stream would otherwise update its state once more for each action on the micro-batch.
+        with persisted(batch) if output_mode == "update" else nullcontext():
+            if _ORIGIN in batch.columns:
+                _refuse_incomplete_files(batch)
+            process(batch.drop(_ORIGIN), Step(f"{name}:{query_id}", number))
 
     return (
         rows.writeStream.foreachBatch(process_step)

@@ -88,6 +88,7 @@ def count_store_changes(updates: DataFrame, warehouse: Warehouse, every: str | N
     Spark's state remembers when each change was first and last seen, so a redelivery is told from a new
     change. Unlike ``dropDuplicates``, such an aggregation folds heaps of copies before the shuffle.
     There is no event-time watermark, because no change may be dropped for being late.
+    A file that lacks a column stops the stream before any of its rows is counted.
     """
     table = _store_changes_table(warehouse)
     changes = (
@@ -96,6 +97,8 @@ def count_store_changes(updates: DataFrame, warehouse: Warehouse, every: str | N
         .groupBy(SALES.key, BATCH, "store_id", "quantity", STAMP)
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
+    # The files' names bypass the aggregation, so that they never enter the state.
+    changes = changes.unionByName(guarded(updates, SALES, F.lit(False).alias("is_new")), allowMissingColumns=True)
 
     def process(batch: DataFrame, step: Step) -> None:
         with Scratch(batch.sparkSession, "store-changes") as scratch:
