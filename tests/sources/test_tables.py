@@ -64,6 +64,17 @@ def test_recent_ids_read_and_rewrite_only_their_own_partition(table, rows):
     assert f"{table.path}/data/{recent}" in table.unused_folders()
 
 
+def test_a_partly_filled_partition_is_written_by_several_tasks_in_sorted_files(spark, configure, warehouse):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = warehouse.table("layer", "newest", "id")
+    stored = table.replace(spark.range(RECENT, RECENT + 40_000))
+    files = [[row.id for row in spark.read.parquet(file).collect()] for file in stored.inputFiles()]
+
+    assert len(table.version().folders) == 1 < len(files) <= 8
+    assert all(keys == sorted(keys) for keys in files)
+    assert sorted(key for keys in files for key in keys) == list(range(RECENT, RECENT + 40_000))
+
+
 def test_a_table_keeps_the_ranges_that_it_was_replaced_with(spark, table, rows):
     session = session_with(spark, {RANGE_BITS_SETTING: "8"})
     Table(session, table.path).compact()

@@ -34,8 +34,10 @@ MAX_PARTITIONS = 4096
 
 _PARTITION = "key_range"
 
-# A range is written in eighths, so that a merge into a single partition still keeps several tasks busy.
-_STRIPE_BITS = 3
+# Runs of 2 ** _RUN_BITS ids take turns in a partition's stripes. So several tasks share even the newest partition,
+# which is only partly filled and gets most merges.
+_RUN_BITS = 12
+_STRIPES = 8
 
 
 class Step(NamedTuple):
@@ -244,7 +246,7 @@ class Table:
         return self._partitions(folder) if partition_by else [folder]
 
     def _write_partitions(self, rows: DataFrame, version: Version) -> list[str]:
-        stripe = _range_of(rows, version.key, max(version.range_bits - _STRIPE_BITS, 0), 1 << _STRIPE_BITS)
+        stripe = _range_of(rows, version.key, _RUN_BITS, _STRIPES)
         placed = rows.withColumns({_PARTITION: _partition_of(rows, version), "_stripe": stripe})
         dealt = placed.hint("rebalance", _PARTITION, "_stripe").drop("_stripe")
         return self._write(dealt.sortWithinPartitions(_PARTITION, version.key), _PARTITION)
