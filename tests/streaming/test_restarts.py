@@ -17,7 +17,7 @@ from tillmark.plans.catalog import BY_CUSTOMER
 from tillmark.queries import equivalent_sql
 from tillmark.queries.dataset import Dataset
 from tillmark.sources.extracts import quarantine_table, raw_table
-from tillmark.sources.schemas import CUSTOMER, PRODUCT, SALES, STAMP
+from tillmark.sources.schemas import BATCH, CUSTOMER, PRODUCT, SALES, STAMP
 from tillmark.sources.tables import Table
 from tillmark.streaming import extracts, merges, parking, screening, totals
 from tillmark.streaming.runner import stream_updates
@@ -159,3 +159,18 @@ def test_store_changes_without_their_stamps_are_refused_and_counted_once_mended(
     pq.write_table(rows, landing / "0.parquet")
     count_changes()
     assert_same_rows(totals.read_store_changes(warehouse), odd_folder, equivalent_sql("stream_daily_store_changes"))
+
+
+def test_sales_without_their_delivery_are_refused_and_screened_once_mended(spark, warehouse, odd_folder, tmp_path):
+    def screen():
+        screening.screen_sales(stream_updates(spark, str(landing), SALES), warehouse).awaitTermination()
+
+    rows, landing = pq.read_table(f"{odd_folder}/{SALES.updates_table}.parquet"), tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(rows.drop_columns(BATCH), landing / "0.parquet")
+    with pytest.raises(StreamingQueryException, match=f"0.parquet lacks the columns {BATCH}"):
+        screen()
+
+    pq.write_table(rows, landing / "0.parquet")
+    screen()
+    assert_same_rows(screening.screening_tally(warehouse), odd_folder, equivalent_sql("stream_sales_checks"))

@@ -10,7 +10,7 @@ from tillmark.session import together
 from tillmark.sources.schemas import BATCH, SALES
 from tillmark.sources.tables import Step, Table
 from tillmark.sources.warehouse import Warehouse
-from tillmark.streaming.runner import LAYER, start
+from tillmark.streaming.runner import LAYER, guarded, start
 
 
 def passed_table(warehouse: Warehouse) -> Table:
@@ -22,7 +22,10 @@ def quarantine_table(warehouse: Warehouse) -> Table:
 
 
 def screen_sales(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each delivered row to one of the two tables; the quarantine adds ``null_columns`` and ``broken_rules``."""
+    """Append each delivered row to one of the two tables; the quarantine adds ``null_columns`` and ``broken_rules``.
+
+    A file that lacks a whole column stops the stream, and is screened once it has been mended.
+    """
     passed, quarantine = passed_table(warehouse), quarantine_table(warehouse)
     nulls = {name: F.isnull(name) for name in SALES.columns}
     rules = {name: F.expr(condition) for name, condition in SALE_RULES.items()}
@@ -33,7 +36,7 @@ def screen_sales(updates: DataFrame, warehouse: Warehouse, every: str | None = N
         good, bad = batch.where(~fails), batch.where(fails).withColumns(findings).hint("rebalance")
         together(warehouse.spark, lambda: passed.append(good, step), lambda: quarantine.append(bad, step))
 
-    return start("screen_sales", updates, warehouse, process, every)
+    return start("screen_sales", guarded(updates, SALES), warehouse, process, every)
 
 
 def screening_tally(warehouse: Warehouse) -> DataFrame:
