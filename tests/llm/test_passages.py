@@ -91,6 +91,30 @@ def test_exact_and_edited_passages_are_cut_from_later_documents(spark):
     assert {number for number, row in rows.items() if row.shares_passage} == {0, 1, 3, 4, 6, 7}
 
 
+def test_bunched_edits_near_an_end_are_aligned_as_long_as_the_whole_stays_close():
+    def alignment(clean_words):
+        source = prose("rough", clean_words + 12)
+        text = [word if place < clean_words or place % 3 else "other" for place, word in enumerate(source)]
+        _, (found,) = align_chain(text + prose(0, 20), source + prose(1, 20), [(0, 0)], 0.8)
+        return found
+
+    assert alignment(45) == (0, 57, 0, 57, 4)
+    assert alignment(6) == (0, 6, 0, 6, 0)
+
+
+def test_nearly_all_short_edited_passages_are_cut_and_nothing_around_them(spark):
+    count, chance = 200, random.Random(4)
+    originals = [prose(f"passage {number}", 60) for number in range(count)]
+    copies = [edited(passage, chance, 0.1) for passage in originals]
+    texts = [text_of(prose(n, 40), passage, prose(f"after {n}", 40)) for n, passage in enumerate(originals + copies)]
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    cuts = [cut_words(text, rows[number].passages) for number, text in enumerate(texts)]
+
+    assert not any(cuts[:count])
+    assert sum(map(bool, cuts[count:])) >= 0.95 * count
+    assert all(cut <= set(range(40, 40 + len(copy))) for cut, copy in zip(cuts[count:], copies))
+
+
 def test_a_passage_is_found_although_each_of_its_seeds_came_first_elsewhere(spark):
     passage = prose("mosaic", 70)
     fragments = [text_of(passage[first : first + 20]) for first in range(0, 60, 10)]

@@ -18,6 +18,9 @@ ANCHOR_SCORE = 128
 UNPAID_EDITS = 4
 MAX_GAP_EDITS = 32
 
+# An alignment of this many words is no accident. Edits bunch, so its ends may have twice their share of them.
+TRUSTED_WORDS = 12
+
 
 class Alignment(NamedTuple):
     """Words ``start`` to ``end`` of a text, and the range of its source that at most ``edits`` edits turn them into."""
@@ -86,7 +89,7 @@ def align_chain(
             joined[-1] = longer
         else:
             joined.append(match)
-    return exact, [_extended(text, source, alignment, min_identity) for alignment in joined]
+    return exact, [_completed(text, source, alignment, min_identity) for alignment in joined]
 
 
 def _exact_matches(text: Sequence[int], source: Sequence[int], chain: Iterable[Anchor]) -> Iterator[Alignment]:
@@ -112,6 +115,15 @@ def _bridged(
     return None
 
 
+def _completed(text: Sequence[int], source: Sequence[int], core: Alignment, min_identity: float) -> Alignment:
+    """The core with the ends that keep ``min_identity`` by themselves, and with rougher ones if the whole keeps it."""
+    close = _extended(text, source, core, min_identity)
+    if close.end - close.start < TRUSTED_WORDS:
+        return close
+    rough = _extended(text, source, close, max(2 * min_identity - 1, 1 / 2))
+    return rough if rough.identity >= min_identity else close
+
+
 def _extended(text: Sequence[int], source: Sequence[int], core: Alignment, min_identity: float) -> Alignment:
     start, end, source_start, source_end, edits = core
     back, source_back, back_edits = _extension(text[:start][::-1], source[:source_start][::-1], min_identity)
@@ -123,8 +135,9 @@ def _extended(text: Sequence[int], source: Sequence[int], core: Alignment, min_i
 def _extension(text: Sequence[int], source: Sequence[int], min_identity: float) -> tuple[int, int, int]:
     """The lengths of the prefixes whose matching words pay best for their edits, and these edits."""
     best, best_gain = (0, 0, 0), 0.0
-    # From two thirds on, only three matching words in a row can pay for an edit. Most seeds have none nearby.
-    if min_identity > 2 / 3 and set(_first_triples(text)).isdisjoint(_first_triples(source)):
+    # Only this many matching words in a row can pay for an edit. Most seeds have none nearby.
+    run = 1 + (min_identity >= 1 / 2) + (min_identity > 2 / 3)
+    if set(_first_runs(text, run)).isdisjoint(_first_runs(source, run)):
         return best
     for edits, front in enumerate(_wavefronts(text, source)):
         if not front:
@@ -137,9 +150,9 @@ def _extension(text: Sequence[int], source: Sequence[int], min_identity: float)
     return best
 
 
-def _first_triples(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
-    head = words[: 3 * (UNPAID_EDITS + 1)]
-    return zip(head, head[1:], head[2:])
+def _first_runs(words: Sequence[int], length: int) -> Iterator[tuple[int, ...]]:
+    head = words[: length * (UNPAID_EDITS + 1)]
+    return zip(*(head, head[1:], head[2:])[:length])
 
 
 def _wavefronts(text: Sequence[int], source: Sequence[int]) -> Iterator[dict[int, int]]:

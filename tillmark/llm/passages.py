@@ -8,7 +8,7 @@
    seeds are therefore joined once more, by a hash of every ``min_words`` words.
 
 So, hash collisions apart, every word is found that lies in ``min_words`` consecutive words of an earlier document.
-An edited passage is found if it shares a seed with the document that had that seed first, which is certain if they
+An edited passage is aligned if it shares a seed with the document that had that seed first, which is certain if they
 have ``seed_words + winnow - 1`` consecutive words in common and likely with far fewer.
 """
 
