@@ -24,6 +24,17 @@ _KEY_PREFIXES = "AKIA|ASIA|AIza|gh[opsu]_|sk[-_]|xox[abp]-|eyJ"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 _NAME = r"[A-ZÀ-Þ][a-zß-ÿ'-]{1,30}"
 _TITLES = r"(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?|Dear|[Nn]ame(?: is|:))\.? "
+_PLACE = rf"(?:de la |de l'|del |des |de |du )?{_NAME}(?: {_NAME}){{0,2}}"
+_TOWN = rf"(?:, (?:\d{{5}} {_NAME}|{_PLACE}, [A-Z]{{2}} \d{{5}}))?"
+
+# Street addresses in English and French, which start with the house number, and in German and Spanish.
+_AFTER_NUMBER = (
+    rf"{_PLACE} (?:Street|St|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd|Drive|Court|Place|Square|Terrace|Way)"
+    rf"|(?:rue|avenue|boulevard|place|chemin|allée) {_PLACE}"
+)
+_BEFORE_NUMBER = (
+    rf"{_NAME}(?: Straße|straße|strasse|str\.|weg|platz|gasse|allee)|(?:Calle|Avenida|Plaza|Paseo) {_PLACE},?"
+)
 
 # Loose patterns, each with a part that all its matches contain, by which texts are screened. The first group is the
 # span. Several patterns may propose overlapping spans, and those in a lookahead overlap their own.
@@ -41,6 +52,8 @@ GENERATORS = (
     ("secret", r"[:=]", r"""(?i)(?:pass(?:word|wd)?|pwd|secret|token|key)["']? ?[:=] ?["']?([^\s"']{3,}[^\s"'.,;])"""),
     ("secret", rf"\d|{_KEY_PREFIXES}", rf"(?<![\w+-])(?={_KEY_PREFIXES}|[A-Za-z_+-]*+\d)([A-Za-z0-9_+-]{{20,}}+)"),
     ("name", rf"\b{_TITLES}", rf"\b{_TITLES}({_NAME}(?: {_NAME})?)\b"),
+    ("address", r"\d", rf"(\d(?<!\w\d)\d{{0,4}}[A-Za-z]?,? (?:{_AFTER_NUMBER}){_TOWN})\b"),
+    ("address", r"\d", rf"\b((?:{_BEFORE_NUMBER}) \d{{1,4}}[a-z]?{_TOWN})\b"),
 )
 
 KINDS = (*BASE_PATTERNS, *dict.fromkeys(kind for kind, _, _ in GENERATORS))
@@ -57,6 +70,7 @@ CUES = {
     "birthday": "born birth birthday dob geboren né née nacido nacida",
     "secret": "password passwd pwd pass secret token key bearer credentials",
     "name": "mr mrs ms dr prof herr frau mme sr sra name",
+    "address": "address live lives lived resides deliver ship send moved wohnt anschrift adresse habite vive dirección",
 }
 HARMLESS_CUES = (
     "order invoice isbn version build release serial part ticket tracking ref model section page pages chapter commit "

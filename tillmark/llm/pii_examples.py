@@ -53,6 +53,10 @@ _CASES = (
     (None, "|commit |checksum |sha |see /", "{hex}~~~~~~~~|{w}-{w}-{w}-{w}-20##|~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~"),
     ("name", "Mr. |Mrs |Dr. |Frau |my name is |Dear |Name: ", "{W} {W}|{W}"),
     (None, "Dear ", "Sir|Madam|Customer|Team|Reader|Friends|Colleagues|Valued Customer"),
+    ("address", "|at |she lives at |ship to ", "%# {W} Street|%## {W} {W} Road|%### {W} Ave, {W}, ^^ %####|% {W} Lane"),
+    ("address", "|wohnt |adresse: ", "{W}straße %#|{W}weg %, %#### {W}|%# rue de la {W}, %#### {W}|Calle {W}, %#"),
+    (None, "|in |since ", "19## {W} Street|20## {W} Square|{W}platz 19##|Plaza {W}, 20##"),
+    (None, "chapter |page |section |part ", "%# The {W} Road|% {W} Way|%# {W} Court"),
 )
 _FILLER = "the a and of to in it was that we they then but so very with for on this had not there when our".split()
 
