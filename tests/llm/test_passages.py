@@ -122,6 +122,26 @@ def test_a_passage_is_found_although_each_of_its_seeds_came_first_elsewhere(spar
     assert {number: row.passages[0][2:] for number, row in rows.items() if row.passages} == {7: (70, 6, 0, 1.0)}
 
 
+def test_an_edited_copy_is_found_although_both_its_halves_came_first_elsewhere(spark):
+    passage = prose("halves", 70)
+    copy = [*passage[:35], "other", *passage[36:]]
+    texts = [text_of(words) for words in (passage[:45], passage[25:], passage[:45], passage[25:], passage, copy)]
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [each[2:] for each in rows[5].passages] == [(70, 4, 0, pytest.approx(69 / 70))]
+    assert {number for number, row in rows.items() if row.shares_passage} == {4, 5}
+
+
+def test_edited_copies_of_passages_made_of_frequent_lines_are_cut(spark):
+    count, chance = 200, random.Random(5)
+    lines = [prose(f"line {number}", 10) for number in range(30)]
+    originals = [text_of(*chance.sample(lines, 7)).split() for _ in range(count)]
+    copies = [[*passage[:35], "other", *passage[36:]] for passage in originals]
+    texts = [text_of(one, other) for one in lines for other in lines] + list(map(text_of, originals + copies))
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    cut = [rows[number] for number in range(len(texts) - count, len(texts))]
+    assert all(row.passages for row in cut)
+
+
 def test_no_exact_repeat_is_lost_among_hot_and_periodic_texts(spark, no_broadcast):
     chance = random.Random(3)
     lines = [prose(number, 9) for number in range(4)] + [["la"] * 30]

@@ -4,12 +4,13 @@
 2. Each seed is joined to its first occurrence in the corpus. A seed that a million documents share thus gives a
    million anchors, and not all their pairs.
 3. The anchors between two documents are chained, and the texts are aligned along each chain.
-4. A repeat escapes this only if each of its seeds first occurred somewhere else. Stretches that consist of such
-   seeds are therefore joined once more, by a hash of every ``min_words`` words.
+4. A repeat escapes this only if each of its seeds first occurred somewhere else. Neighbouring seeds of this kind are
+   therefore paired, alone and with what lies between them, and the pairs are joined, chained and aligned like seeds.
+5. Stretches that consist of such seeds are also joined by a hash of every ``min_words`` words.
 
 So, hash collisions apart, every word is found that lies in ``min_words`` consecutive words of an earlier document.
-An edited passage is aligned if it shares a seed with the document that had that seed first, which is certain if they
-have ``seed_words + winnow - 1`` consecutive words in common and likely with far fewer.
+An edited passage is aligned with each document that was the first to have one of its seeds or pairs. Two texts are
+certain to share a seed if they have ``seed_words + winnow - 1`` consecutive words in common, and likely with far fewer.
 """
 
 from collections import defaultdict
@@ -23,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.llm.batches import batch_udf, lists, structs, to_python
+from tillmark.llm.batches import batch_udf, lists, ranges, structs, to_python
 from tillmark.llm.chaining import Alignment, align_chain, collinear_chains
 from tillmark.llm.columns import cut_spans, enclose, release, valid_text
+from tillmark.llm.hashing import mix
 from tillmark.llm.words import Words
-from tillmark.operators.joins import left_join_lookup
+from tillmark.operators.joins import fits_broadcast, left_join_lookup
 from tillmark.session import prompt_shuffle_cleanup
 from tillmark.sources.scratch import Scratch
 
@@ -38,7 +40,9 @@ _SEED_FIELDS = "seed: bigint, word: int, again: boolean"
 _INDEX = f"struct<codes: binary, seeds: array<struct<{_SEED_FIELDS}>>>"
 _CHAINS = "array<struct<source_id: bigint, words: array<int>, source_words: array<int>>>"
 _PASSAGE = "struct<start: int, end: int, n_words: int, source_id: bigint, source_word: int, identity: double>"
-_ALIGNED = f"struct<passages: array<{_PASSAGE}>, unsettled: array<struct<{_SEED_FIELDS}, start: int, end: int>>>"
+_PAIRS = f"array<struct<{_SEED_FIELDS}, places: array<int>>>"
+_UNSETTLED = f"array<struct<{_SEED_FIELDS}, start: int, end: int>>"
+_ALIGNED = f"struct<passages: array<{_PASSAGE}>, unsettled: {_UNSETTLED}, pairs: {_PAIRS}>"
 
 
 @dataclass(frozen=True)
@@ -82,14 +86,15 @@ def find_repeated_passages(
     spark = documents.sparkSession
     rows = documents.select(F.col(id_column).cast("bigint").alias("doc_id"), valid_text(text).alias("text")).dropna()
     with prompt_shuffle_cleanup(spark), Scratch(spark, "passage-search") as scratch:
-        chains = _chains(rows, search, scratch)
-        align = batch_udf(partial(_align_chains, search), _ALIGNED)
-        outcome = F.xxhash64("text").alias("text_hash"), align("text", "doc_id", "chains").alias("aligned")
-        aligned = scratch.save(rows.join(chains, "doc_id").select("doc_id", *outcome))
-
-        found = aligned.select("doc_id", "text_hash", F.inline("aligned.passages"))
-        unsettled = aligned.select("doc_id", "text_hash", F.inline("aligned.unsettled"))
-        passages = found.distinct().unionByName(_exact_passages(unsettled, search, scratch))
+        describe = batch_udf(partial(_index_texts, search), _INDEX)
+        index = scratch.save(rows.select("doc_id", describe("text").alias("index")).select("doc_id", "index.*"))
+        align = partial(_aligned, rows, index, search, scratch)
+        by_seeds = align(_chains(index.select("doc_id", F.inline("seeds")), scratch), reseed=True)
+        by_pairs = align(_chains(by_seeds.select("doc_id", F.inline("pairs")), scratch).where("doc_id > source_id"))
+
+        found = _outermost(by_seeds.unionByName(by_pairs).select("doc_id", "text_hash", F.inline("passages")))
+        unsettled = by_seeds.select("doc_id", "text_hash", F.inline("unsettled"))
+        passages = found.unionByName(_exact_passages(unsettled, search, scratch)).distinct()
         return Scratch(spark, "passages").save(passages)
 
 
@@ -122,24 +127,45 @@ def remove_repeated_passages(
     )
 
 
-def _chains(rows: DataFrame, search: PassageSearch, into: Scratch) -> DataFrame:
-    """Each document's ``chains``, each with the part of its source that an alignment can reach."""
-    with Scratch(rows.sparkSession, "passage-seeds") as scratch:
-        describe = batch_udf(partial(_index_texts, search), _INDEX)
-        index = scratch.save(rows.select("doc_id", describe("text").alias("index")).select("doc_id", "index.*"))
-        anchors = _anchors(index.select("doc_id", F.inline("seeds")), scratch)
+def _chains(seeds: DataFrame, into: Scratch) -> DataFrame:
+    """One row per chain of anchors between a document and the first holder of some of its seeds."""
+    with Scratch(seeds.sparkSession, "passage-seeds") as scratch:
         anchor = F.struct("source_id", "word", "source_word")
+        anchors = _anchors(seeds, scratch)
+        if "places" in seeds.columns:
+            anchors = anchors.withColumn("word", F.explode("places"))
         anchors = anchors.groupBy("doc_id").agg(F.collect_list(anchor).alias("all"))
         chained = anchors.select("doc_id", batch_udf(_chain_anchors, _CHAINS)("all").alias("chains"))
-        chains = scratch.save(chained.select("doc_id", F.inline("chains")))
+        return into.save(chained.select("doc_id", F.inline("chains")))
 
-        sources = index.select(F.col("doc_id").alias("source_id"), "codes")
-        first = F.greatest(F.array_min("source_words") - search.min_words, F.lit(0))
-        size = F.array_max("source_words") + search.seed_words + search.min_words - first
-        codes = F.substring("codes", first * _CODE.itemsize + 1, size * _CODE.itemsize)
-        chain = F.struct("source_id", "words", "source_words", first.alias("first"), codes.alias("codes"))
-        with_sources = left_join_lookup(chains, sources, "source_id", "doc_id").select("doc_id", chain.alias("chain"))
-        return into.save(with_sources.groupBy("doc_id").agg(F.collect_list("chain").alias("chains")))
+
+def _aligned(
+    rows: DataFrame, index: DataFrame, search: PassageSearch, into: Scratch, chains: DataFrame, reseed: bool = False
+) -> DataFrame:
+    """The ``passages`` along each text's chains. With ``reseed``, also its ``pairs`` and ``unsettled`` stretches."""
+    sources = index.select(F.col("doc_id").alias("source_id"), "codes")
+    if fits_broadcast(wanted := chains.select("source_id")):
+        sources = sources.join(F.broadcast(wanted.distinct()), "source_id", "left_semi")
+    first = F.greatest(F.array_min("source_words") - search.min_words, F.lit(0))
+    size = F.array_max("source_words") + search.seed_words + search.min_words - first
+    codes = F.substring("codes", first * _CODE.itemsize + 1, size * _CODE.itemsize)
+    chain = F.struct("source_id", "words", "source_words", first.alias("first"), codes.alias("codes"))
+    with_sources = left_join_lookup(chains, sources, "source_id", "doc_id").select("doc_id", chain.alias("chain"))
+
+    align = batch_udf(partial(_align_chains, search, reseed), _ALIGNED)
+    outcome = F.xxhash64("text").alias("text_hash"), align("text", "doc_id", "chains").alias("aligned")
+    with Scratch(rows.sparkSession, "passage-excerpts") as scratch:
+        excerpts = scratch.save(with_sources.groupBy("doc_id").agg(F.collect_list("chain").alias("chains")))
+        aligned = rows.join(excerpts, "doc_id").select("doc_id", *outcome)
+        return into.save(aligned.select("doc_id", "text_hash", "aligned.*"))
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other. Of equal ones, the closest and then the earliest source."""
+    order = "start", F.desc("end"), F.desc("identity"), "source_id", "source_word"
+    before = Window.partitionBy("doc_id", "text_hash").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.coalesce(F.max("end").over(before), F.lit(0))
+    return passages.withColumn("reach", reach).where(F.col("end") > F.col("reach")).drop("reach")
 
 
 def _anchors(seeds: DataFrame, scratch: Scratch) -> DataFrame:
@@ -201,14 +227,16 @@ def _document_chains(anchors: list[tuple[int, int, int]]) -> Iterator[tuple]:
     return ((source, *zip(*chain)) for source, own in by_source.items() for chain in collinear_chains(own))
 
 
-def _align_chains(search: PassageSearch, texts: pa.Array, doc_ids: pa.Array, chains: pa.Array) -> dict:
+def _align_chains(search: PassageSearch, reseed: bool, texts: pa.Array, doc_ids: pa.Array, chains: pa.Array) -> dict:
     words = Words(texts)
     codes = memoryview(words.hashes.astype(_CODE))
     anchored, settled = np.zeros((2, len(codes)), bool)
+    explained = np.zeros(len(codes), np.int64)
     passages = []
     for doc_id, own_chains, (start, end) in zip(to_python(doc_ids), to_python(chains), pairwise(words.bounds.tolist())):
         text, found = codes[start:end], []
-        anchored[[start + word for _, own, *_ in own_chains for word in own if word < len(text)]] = True
+        if reseed:
+            anchored[[start + word for _, own, *_ in own_chains for word in own if word < len(text)]] = True
         for source_id, own_words, source_words, first, source_codes in own_chains:
             if source_id == doc_id:
                 continue
@@ -216,14 +244,55 @@ def _align_chains(search: PassageSearch, texts: pa.Array, doc_ids: pa.Array, cha
             exact, fuzzy = align_chain(text, memoryview(source_codes).cast(_CODE.char), anchors, search.min_identity)
             for match in filter(search.accepts, exact):
                 settled[start + match.start : start + match.end - search.min_words + 1] = True
-            found += [(each, source_id, first + each.source_start) for each in filter(search.accepts, exact + fuzzy)]
+            accepted = list(filter(search.accepts, exact + fuzzy))
+            for each in exact + accepted:
+                explained[start + each.start] = max(explained[start + each.start], start + each.end)
+            found += [(each, source_id, first + each.source_start) for each in accepted]
         passages.append(list(_widest_passages(found, words, start)))
 
     firsts = _borrowed_stretches(words, anchored, search)
     firsts = firsts[~settled[firsts]]
     starts, ends = words.spans(firsts, search.min_words)
     unsettled = _seed_lists(words, firsts, words.phrases.of(firsts, firsts + search.min_words), start=starts, end=ends)
-    return {"passages": passages, "unsettled": unsettled}
+    return {"passages": passages, "unsettled": unsettled, "pairs": _seed_pairs(words, anchored, explained, search)}
+
+
+def _seed_pairs(words: Words, anchored: np.ndarray, explained: np.ndarray, search: PassageSearch) -> pa.Array:
+    """Keys for any two borrowed seeds within ``min_words`` words, unless one match already holds both.
+
+    The key of the two alone survives any edits between them. Those with each seed between them, and with all the
+    words between them, are rarer. ``explained`` is the end of the longest match that starts at each word.
+    """
+    seeds = np.flatnonzero(anchored)
+    seeds = seeds[words.fit(seeds, search.seed_words)]
+    hashes = words.phrases.of(seeds, seeds + search.seed_words)
+    # Periodic text picks one seed over and over. The first and the last of such a run stand for it.
+    repeats = (hashes[1:] == hashes[:-1]) & (np.diff(seeds) <= search.winnow) & (np.diff(words.text_of[seeds]) == 0)
+    inner = np.flatnonzero(repeats[1:] & repeats[:-1]) + 1
+    seeds, hashes = np.delete(seeds, inner), np.delete(hashes, inner)
+
+    ends = seeds + search.seed_words
+    nearest = np.searchsorted(ends, np.maximum(np.maximum.accumulate(explained)[seeds], ends), "right")
+    beyond = np.searchsorted(seeds, np.minimum(seeds + search.min_words + 1, words.bounds[words.text_of[seeds] + 1]))
+    counts = np.maximum(beyond - nearest, 0)
+    left, right = np.repeat(np.arange(len(seeds)), counts), ranges(nearest, counts)
+    alone, between = mix(mix(hashes[left]) + hashes[right]), right - left - 1
+    with_seed = mix(np.repeat(alone, between) + hashes[ranges(left + 1, between)])
+    keys = np.concatenate((alone, words.phrases.of(seeds[left], ends[right]), with_seed))
+    firsts = seeds[np.concatenate((left, left, np.repeat(left, between)))]
+    return _pooled_keys(words, firsts, keys)
+
+
+def _pooled_keys(words: Words, firsts: np.ndarray, keys: np.ndarray) -> pa.Array:
+    """Each text's distinct keys, with all their ``places``, so that one that it repeats is joined only once."""
+    order = np.lexsort((firsts, keys, words.text_of[firsts]))
+    places, keys, texts = words.positions(firsts[order]), keys[order], words.text_of[firsts[order]]
+    again = np.zeros(len(keys), bool)
+    again[1:] = (keys[1:] == keys[:-1]) & (texts[1:] == texts[:-1])
+    heads = np.flatnonzero(~again)
+    pooled = lists(np.append(heads, len(keys)), places)
+    entries = structs(seed=keys[heads].view(np.int64), word=places[heads], again=again[heads], places=pooled)
+    return lists(np.searchsorted(texts[heads], np.arange(len(words.bounds))), entries)
 
 
 def _widest_passages(found: list[tuple[Alignment, int, int]], words: Words, origin: int) -> Iterator[tuple]:
