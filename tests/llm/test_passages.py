@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 
@@ -139,7 +140,50 @@ def test_edited_copies_of_passages_made_of_frequent_lines_are_cut(spark):
     texts = [text_of(one, other) for one in lines for other in lines] + list(map(text_of, originals + copies))
     rows = by_id(remove_repeated_passages(documents(spark, texts)))
     cut = [rows[number] for number in range(len(texts) - count, len(texts))]
-    assert all(row.passages for row in cut)
+    assert all(row.passages and row.text == "" for row in cut)
+
+
+def with_run_edited(words, first, kind, length):
+    new = [] if kind == "dropped" else prose("new words", length)
+    return words[:first] + new + words[first + (0 if kind == "inserted" else length) :]
+
+
+def test_a_run_of_dropped_inserted_or_replaced_words_does_not_split_a_passage(spark):
+    cases = list(product(("dropped", "inserted", "replaced"), range(5, 16), (8, 45, 82)))
+    texts = []
+    for number, (kind, length, first) in enumerate(cases):
+        passage = prose(f"clause {number}", 90 + (0 if kind == "inserted" else length))
+        for words in (passage, with_run_edited(passage, first, kind, length)):
+            texts.append(text_of(prose(len(texts), 30), words, prose(f"after {len(texts)}", 30)))
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    copies = range(1, len(texts), 2)
+    assert sum(rows[n].text.split() == prose(n, 30) + prose(f"after {n}", 30) for n in copies) == len(cases)
+
+
+@pytest.mark.parametrize(("gap", "expected"), [(100, [(0, 500, 100)]), (101, [(0, 200, 0), (301, 501, 0)])])
+def test_a_gap_is_crossed_just_if_the_joined_alignment_can_afford_it(gap, expected):
+    source = prose("wide gap", 400 + gap)
+    text = source[:200] + ["other"] * gap + source[-200:]
+    _, found = align_chain(text, source, [(0, 0), (350, 350)], 0.8)
+    assert [(each.start, each.end, each.edits) for each in found] == expected
+
+
+def test_a_match_joins_both_its_neighbours_even_if_all_three_are_too_far_apart():
+    source = prose("three parts", 175)
+    text = source[:45] + ["other"] * 20 + source[65:110] + ["other"] * 20 + source[130:]
+    _, found = align_chain(text, source, [(0, 0), (70, 70), (140, 140)], 0.8)
+    assert {(0, 110, 0, 110, 20), (65, 175, 65, 175, 20)} <= set(found)
+
+
+@pytest.mark.parametrize("block", [3, 4096])
+def test_a_gap_costs_its_edit_distance(monkeypatch, block):
+    monkeypatch.setattr("tillmark.llm.chaining._BLOCK_WORDS", block)
+    chance, left, right = random.Random(6), prose("left", 100), prose("right", 100)
+    for _ in range(300):
+        gap, source_gap = (chance.choices("xyz", k=chance.randint(0, 30)) for _ in range(2))
+        chain = [(0, 0), (150 + len(gap), 150 + len(source_gap))]
+        _, (found,) = align_chain(left + gap + right, left + source_gap + right, chain, 0.8)
+        assert found.edits == edit_distance(gap, source_gap)
 
 
 def test_no_exact_repeat_is_lost_among_hot_and_periodic_texts(spark, no_broadcast):

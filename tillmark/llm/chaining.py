@@ -5,7 +5,8 @@ Texts are sliced all the time, so long ones should be memory views.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 Anchor = tuple[int, int]
@@ -13,14 +14,20 @@ Anchor = tuple[int, int]
 # A gap costs one for each word that it skips in either text, so an anchor pays for a gap of 64 words in both.
 ANCHOR_SCORE = 128
 
-# An alignment goes on through this many edits that matching words haven't paid for, and crosses no gap that takes
-# more than the second number. Text beyond either limit counts as the document's own.
+# An extension goes word by word through this many edits that matching words haven't paid for. A longer run of edits
+# is crossed as a gap, to the next anchor or to the next place where the second number of words match in a row.
 UNPAID_EDITS = 4
-MAX_GAP_EDITS = 32
+RESUMING_WORDS = 4
+
+# In looking for such a place, this many words beyond it are expected to help pay. Longer matches have anchors.
+EXPECTED_WORDS = 50
 
 # An alignment of this many words is no accident. Edits bunch, so its ends may have twice their share of them.
 TRUSTED_WORDS = 12
 
+_BLOCK_WORDS = 4096
+_ROUNDING = 1e-9
+
 
 class Alignment(NamedTuple):
     """Words ``start`` to ``end`` of a text, and the range of its source that at most ``edits`` edits turn them into."""
@@ -31,9 +38,13 @@ class Alignment(NamedTuple):
     source_end: int
     edits: int = 0
 
+    @property
+    def length(self) -> int:
+        return max(self.end - self.start, self.source_end - self.source_start)
+
     @property
     def identity(self) -> float:
-        return 1 - self.edits / max(self.end - self.start, self.source_end - self.source_start)
+        return (self.length - self.edits) / self.length
 
 
 class PrefixMaxima:
@@ -83,13 +94,9 @@ def align_chain(
     text: Sequence[int], source: Sequence[int], chain: Iterable[Anchor], min_identity: float
 ) -> tuple[list[Alignment], list[Alignment]]:
     """The longest exact match through each anchor, and the fuzzy alignments that join and extend these."""
-    exact, joined = list(_exact_matches(text, source, chain)), []
-    for match in exact:
-        if joined and (longer := _bridged(text, source, joined[-1], match, min_identity)):
-            joined[-1] = longer
-        else:
-            joined.append(match)
-    return exact, [_completed(text, source, alignment, min_identity) for alignment in joined]
+    exact = list(_exact_matches(text, source, chain))
+    cores = _joined(text, source, exact, min_identity) if len(exact) > 1 else exact
+    return exact, [each for core in cores for each in _completed(text, source, core, min_identity)]
 
 
 def _exact_matches(text: Sequence[int], source: Sequence[int], chain: Iterable[Anchor]) -> Iterator[Alignment]:
@@ -101,27 +108,114 @@ def _exact_matches(text: Sequence[int], source: Sequence[int], chain: Iterable[A
             yield Alignment(i - before, end, j - before, j + end - i)
 
 
-def _bridged(
-    text: Sequence[int], source: Sequence[int], left: Alignment, right: Alignment, min_identity: float
-) -> Alignment | None:
-    overlap = max(0, left.end - right.start, left.source_end - right.source_start)
-    if overlap >= right.end - right.start:
-        return left
-    gap, source_gap = text[left.end : right.start + overlap], source[left.source_end : right.source_start + overlap]
-    allowed = min(UNPAID_EDITS + int((1 - min_identity) * len(gap)), MAX_GAP_EDITS)
-    for edits, front in enumerate(islice(_wavefronts(gap, source_gap), allowed + 1)):
-        if front.get(len(source_gap) - len(gap)) == len(gap):
-            return left._replace(end=right.end, source_end=right.source_end, edits=left.edits + edits)
-    return None
-
-
-def _completed(text: Sequence[int], source: Sequence[int], core: Alignment, min_identity: float) -> Alignment:
-    """The core with the ends that keep ``min_identity`` by themselves, and with rougher ones if the whole keeps it."""
+def _joined(
+    text: Sequence[int], source: Sequence[int], matches: list[Alignment], min_identity: float
+) -> Iterator[Alignment]:
+    """Each longest run of matches that keeps ``min_identity`` as a whole, however its edits bunch. Runs may overlap."""
+    # Here the edits of a match are those of all the gaps before it.
+    path = matches[:1]
+    for match in matches[1:]:
+        left = path[-1]
+        overlap = max(0, left.end - match.start, left.source_end - match.source_start)
+        if overlap < match.end - match.start:
+            gaps = text[left.end : match.start + overlap], source[left.source_end : match.source_start + overlap]
+            path.append(Alignment(*match[:4], left.edits + _edit_distance(*gaps)))
+
+    # A run can afford its edits if the balance of allowed over spent ones is no lower at its end than at its start.
+    share, taken = 1 - min_identity, 0
+    ahead = list(accumulate((share * each.end - each.edits for each in path[::-1]), max))[::-1]
+    source_ahead = list(accumulate((share * each.source_end - each.edits for each in path[::-1]), max))[::-1]
+    for number, first in enumerate(path):
+        balance, source_balance = (share * word - first.edits - _ROUNDING for word in (first.start, first.source_start))
+        stop = max(taken, number + 1)
+        while stop < len(path) and (ahead[stop] >= balance or source_ahead[stop] >= source_balance):
+            stop += 1
+        if stop > taken:
+            taken, last = stop, path[stop - 1]
+            yield Alignment(first.start, last.end, first.source_start, last.source_end, last.edits - first.edits)
+
+
+def _edit_distance(text: Sequence[int], source: Sequence[int]) -> int:
+    """The least number of edits, computed for a block of the source at a time in the bits of integers (Myers, 1999)."""
+    steps = [1] * len(text)
+    for first in range(0, len(source), _BLOCK_WORDS):
+        block, places = source[first : first + _BLOCK_WORDS], {}
+        for place, word in enumerate(block):
+            places[word] = places.get(word, 0) | 1 << place
+        last, full = len(block) - 1, (1 << len(block)) - 1
+        rises, falls = full, 0
+        for i, word in enumerate(text):
+            step = steps[i]
+            equal = places.get(word, 0) | (step < 0)
+            free = (((equal & rises) + rises) ^ rises) | equal | falls
+            more, fewer = falls | ~(free | rises), rises & free
+            steps[i] = (more >> last & 1) - (fewer >> last & 1)
+            more, fewer = more << 1 | (step > 0), fewer << 1 | (step < 0)
+            rises, falls = (fewer | ~(free | more)) & full, more & free & full
+    return len(source) + sum(steps)
+
+
+def _completed(text: Sequence[int], source: Sequence[int], core: Alignment, min_identity: float) -> list[Alignment]:
+    """The core with the ends that keep ``min_identity`` by themselves, and with rougher ones if the whole keeps it.
+
+    It is followed by the matches nearby that it could not take in.
+    """
     close = _extended(text, source, core, min_identity)
     if close.end - close.start < TRUSTED_WORDS:
-        return close
+        return [close]
+    mirrored = partial(_mirrored, len(text), len(source))
+    close, *after = _resumed(text, source, close if close.identity >= min_identity else core, min_identity)
+    close, *before = map(mirrored, _resumed(text[::-1], source[::-1], mirrored(close), min_identity))
     rough = _extended(text, source, close, max(2 * min_identity - 1, 1 / 2))
-    return rough if rough.identity >= min_identity else close
+    return [rough if rough.identity >= min_identity else close, *before, *after]
+
+
+def _mirrored(size: int, source_size: int, alignment: Alignment) -> Alignment:
+    start, end, source_start, source_end, edits = alignment
+    return Alignment(size - end, size - start, source_size - source_end, source_size - source_start, edits)
+
+
+def _resumed(text: Sequence[int], source: Sequence[int], core: Alignment, min_identity: float) -> list[Alignment]:
+    """The core, carried on over the gaps that it can afford, and then the matches ahead that stay apart from it."""
+    apart = []
+    while True:
+        for match in _matches_ahead(text, source, core, min_identity):
+            gap, source_gap = text[core.end : match.start], source[core.source_end : match.source_start]
+            # A stray phrase is no reason to take in more than twice as many of the document's own words.
+            if len(gap) <= 2 * match.length:
+                edits = core.edits + _edit_distance(gap, source_gap) + match.edits
+                longer = core._replace(end=match.end, source_end=match.source_end, edits=edits)
+                if longer.identity >= min_identity:
+                    core = longer
+                    break
+            apart.append(match)
+        else:
+            return [core, *apart]
+
+
+def _matches_ahead(
+    text: Sequence[int], source: Sequence[int], core: Alignment, min_identity: float
+) -> Iterator[Alignment]:
+    size = _longest_gap(core.length, core.edits, min_identity) + RESUMING_WORDS
+    head, source_head = text[core.end : core.end + size], source[core.source_end : core.source_end + size]
+    places, done = {}, core.end
+    for j, run in enumerate(_runs(source_head, RESUMING_WORDS), core.source_end):
+        places.setdefault(run, j)
+    for i, run in enumerate(_runs(head, RESUMING_WORDS), core.end):
+        if run in places and i >= done:
+            on, source_on, edits = _extension(text[i:], source[places[run] :], min_identity)
+            done = i + on
+            yield Alignment(i, done, places[run], places[run] + source_on, edits)
+
+
+def _longest_gap(length: int, edits: int, min_identity: float) -> int:
+    """The most edits in a row that an alignment can afford once ``EXPECTED_WORDS`` matching words follow them."""
+    spare = (1 - min_identity) * (length + EXPECTED_WORDS) - edits
+    return max(0, int(spare / max(min_identity, _ROUNDING) + _ROUNDING))
+
+
+def _runs(words: Sequence[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*[words[first:] for first in range(length)])
 
 
 def _extended(text: Sequence[int], source: Sequence[int], core: Alignment, min_identity: float) -> Alignment:
