@@ -7,7 +7,7 @@ from tests.llm import support
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, text_of, word_matches, words_of
 from tillmark.llm import queries
 from tillmark.llm.chaining import ANCHOR_SCORE, align_chain, collinear_chains
-from tillmark.llm.passages import PassageSearch, remove_repeated_passages
+from tillmark.llm.passages import PassageSearch, _clipped_chains, remove_repeated_passages
 
 
 def edit_distance(left, right):
@@ -186,6 +186,35 @@ def test_a_gap_costs_its_edit_distance(monkeypatch, block):
         assert found.edits == edit_distance(gap, source_gap)
 
 
+def test_a_passage_is_followed_to_its_ends_however_far_they_are_from_a_seed(spark):
+    def seedless(words):
+        return ["other" if place % 5 == 0 else word for place, word in enumerate(words)]
+
+    texts, lengths = [], [(150, 0), (0, 150), (2000, 2000)]
+    for number, (before, after) in enumerate(lengths):
+        head, middle, tail = (prose(f"{part} {number}", size) for part, size in enumerate((before, 60, after)))
+        for words in (head + middle + tail, seedless(head[::-1])[::-1] + middle + seedless(tail)):
+            texts.append(text_of(prose(len(texts), 300), words, prose(f"after {len(texts)}", 300)))
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    copies = range(1, len(texts), 2)
+    assert [[each.n_words for each in rows[n].passages] for n in copies] == [[210], [210], [4060]]
+    assert all(rows[n].text.split() == prose(n, 300) + prose(f"after {n}", 300) for n in copies)
+
+
+def test_the_chains_of_a_repeated_line_share_one_wider_excerpt(spark, monkeypatch):
+    requests = []
+
+    def counted(*arguments):
+        requests.append((chains := _clipped_chains(*arguments)).count())
+        return chains
+
+    monkeypatch.setattr("tillmark.llm.passages._clipped_chains", counted)
+    texts = [text_of(prose(n, 30), prose("line", 9) * 500, prose(f"after {n}", 30)) for n in range(2)]
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [each.n_words for each in rows[1].passages] == [4500]
+    assert max(requests) == 1
+
+
 def test_no_exact_repeat_is_lost_among_hot_and_periodic_texts(spark, no_broadcast):
     chance = random.Random(3)
     lines = [prose(number, 9) for number in range(4)] + [["la"] * 30]

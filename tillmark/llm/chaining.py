@@ -5,7 +5,7 @@ Texts are sliced all the time, so long ones should be memory views.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -26,6 +26,8 @@ EXPECTED_WORDS = 50
 TRUSTED_WORDS = 12
 
 _BLOCK_WORDS = 4096
+_STRIDE_EDITS = 32
+_SLIDE_WORDS = 16
 _ROUNDING = 1e-9
 
 
@@ -99,6 +101,13 @@ def align_chain(
     return exact, [each for core in cores for each in _completed(text, source, core, min_identity)]
 
 
+@lru_cache(maxsize=1024)
+def look_ahead(length: int, min_identity: float) -> int:
+    """How many words of the source beyond its ends can bear on an alignment of up to ``length`` words."""
+    unpaid = UNPAID_EDITS + int(UNPAID_EDITS / (1 - min_identity)) + 1 if min_identity < 1 else 0
+    return max(unpaid, _longest_gap(length, 0, min_identity) + RESUMING_WORDS)
+
+
 def _exact_matches(text: Sequence[int], source: Sequence[int], chain: Iterable[Anchor]) -> Iterator[Alignment]:
     reached: dict[int, int] = {}
     for i, j in chain:
@@ -158,16 +167,17 @@ def _edit_distance(text: Sequence[int], source: Sequence[int]) -> int:
 def _completed(text: Sequence[int], source: Sequence[int], core: Alignment, min_identity: float) -> list[Alignment]:
     """The core with the ends that keep ``min_identity`` by themselves, and with rougher ones if the whole keeps it.
 
-    It is followed by the matches nearby that it could not take in.
+    It is followed by the matches nearby that it could not take in, and by its extensions that have too many edits.
     """
     close = _extended(text, source, core, min_identity)
     if close.end - close.start < TRUSTED_WORDS:
         return [close]
+    close, *too_rough = [close] if close.identity >= min_identity else [core, close]
     mirrored = partial(_mirrored, len(text), len(source))
-    close, *after = _resumed(text, source, close if close.identity >= min_identity else core, min_identity)
+    close, *after = _resumed(text, source, close, min_identity)
     close, *before = map(mirrored, _resumed(text[::-1], source[::-1], mirrored(close), min_identity))
     rough = _extended(text, source, close, max(2 * min_identity - 1, 1 / 2))
-    return [rough if rough.identity >= min_identity else close, *before, *after]
+    return ([rough] if rough.identity >= min_identity else [close, rough]) + before + after + too_rough
 
 
 def _mirrored(size: int, source_size: int, alignment: Alignment) -> Alignment:
@@ -198,6 +208,8 @@ def _matches_ahead(
 ) -> Iterator[Alignment]:
     size = _longest_gap(core.length, core.edits, min_identity) + RESUMING_WORDS
     head, source_head = text[core.end : core.end + size], source[core.source_end : core.source_end + size]
+    if min(len(head), len(source_head)) < RESUMING_WORDS:
+        return
     places, done = {}, core.end
     for j, run in enumerate(_runs(source_head, RESUMING_WORDS), core.source_end):
         places.setdefault(run, j)
@@ -228,6 +240,17 @@ def _extended(text: Sequence[int], source: Sequence[int], core: Alignment, min_i
 
 def _extension(text: Sequence[int], source: Sequence[int], min_identity: float) -> tuple[int, int, int]:
     """The lengths of the prefixes whose matching words pay best for their edits, and these edits."""
+    if not text or not source:
+        return 0, 0, 0
+    total = last = _stride(text, source, min_identity)
+    while last[2] >= _STRIDE_EDITS:
+        last = _stride(text[total[0] :], source[total[1] :], min_identity)
+        total = tuple(map(sum, zip(total, last)))
+    return total
+
+
+def _stride(text: Sequence[int], source: Sequence[int], min_identity: float) -> tuple[int, int, int]:
+    """An extension's first ``_STRIDE_EDITS`` or so. Wavefronts widen with each edit, so a long one starts anew."""
     best, best_gain = (0, 0, 0), 0.0
     # Only this many matching words in a row can pay for an edit. Most seeds have none nearby.
     run = 1 + (min_identity >= 1 / 2) + (min_identity > 2 / 3)
@@ -239,7 +262,7 @@ def _extension(text: Sequence[int], source: Sequence[int], min_identity: float)
         shift = max(front, key=front.__getitem__)
         if (gain := (1 - min_identity) * (front[shift] + max(shift, 0)) - edits) > best_gain:
             best, best_gain = (front[shift], front[shift] + shift, edits), gain
-        if edits - best[2] == UNPAID_EDITS:
+        if edits - best[2] == UNPAID_EDITS or best[2] >= _STRIDE_EDITS:
             break
     return best
 
@@ -264,8 +287,15 @@ def _wavefronts(text: Sequence[int], source: Sequence[int]) -> Iterator[dict[int
 
 def _slide(text: Sequence[int], source: Sequence[int], i: int, j: int) -> int:
     """The first place from ``i`` on at which the text differs from the source from ``j`` on."""
-    for word, source_word in zip(text[i:], source[j:]):
-        if word != source_word:
-            break
+    shift, step = j - i, _SLIDE_WORDS
+    end = min(len(text), len(source) - shift)
+    if i >= end or text[i] != source[j]:
+        return i
+    while step >= _SLIDE_WORDS:
+        if i + step <= end and text[i : i + step] == source[i + shift : i + shift + step]:
+            i, step = i + step, 2 * step
+        else:
+            step //= 2
+    while i < end and text[i] == source[i + shift]:
         i += 1
     return i

@@ -3,7 +3,8 @@
 1. Winnowing picks a sparse set of seeds, runs of a few words, such that equal stretches of text pick equal seeds.
 2. Each seed is joined to its first occurrence in the corpus. A seed that a million documents share thus gives a
    million anchors, and not all their pairs.
-3. The anchors between two documents are chained, and the texts are aligned along each chain.
+3. The anchors between two documents are chained, and the texts are aligned along each chain. A chain gets an
+   excerpt of its source, and ever wider ones for as long as its alignment comes near their edge.
 4. A repeat escapes this only if each of its seeds first occurred somewhere else. Neighbouring seeds of this kind are
    therefore paired, alone and with what lies between them, and the pairs are joined, chained and aligned like seeds.
 5. Stretches that consist of such seeds are also joined by a hash of every ``min_words`` words.
@@ -25,10 +26,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.llm.batches import batch_udf, lists, ranges, structs, to_python
-from tillmark.llm.chaining import Alignment, align_chain, collinear_chains
+from tillmark.llm.chaining import Alignment, align_chain, collinear_chains, look_ahead
 from tillmark.llm.columns import cut_spans, enclose, release, valid_text
 from tillmark.llm.hashing import mix
 from tillmark.llm.words import Words
+from tillmark.operators.frames import union_all
 from tillmark.operators.joins import fits_broadcast, left_join_lookup
 from tillmark.session import prompt_shuffle_cleanup
 from tillmark.sources.scratch import Scratch
@@ -36,13 +38,20 @@ from tillmark.sources.scratch import Scratch
 # Texts are aligned as 16-bit hashes of their words, which take a third of the space of the words themselves.
 _CODE = np.dtype(np.uint16)
 
+# Each new excerpt of a source has this many times the margin of the one that was too short.
+_WIDENING = 16
+
 _SEED_FIELDS = "seed: bigint, word: int, again: boolean"
 _INDEX = f"struct<codes: binary, seeds: array<struct<{_SEED_FIELDS}>>>"
-_CHAINS = "array<struct<source_id: bigint, words: array<int>, source_words: array<int>>>"
+_CHAIN_FIELDS = "source_id: bigint, words: array<int>, source_words: array<int>"
+_CHAINS = f"array<struct<{_CHAIN_FIELDS}>>"
 _PASSAGE = "struct<start: int, end: int, n_words: int, source_id: bigint, source_word: int, identity: double>"
 _PAIRS = f"array<struct<{_SEED_FIELDS}, places: array<int>>>"
 _UNSETTLED = f"array<struct<{_SEED_FIELDS}, start: int, end: int>>"
-_ALIGNED = f"struct<passages: array<{_PASSAGE}>, unsettled: {_UNSETTLED}, pairs: {_PAIRS}>"
+_ALIGNED = (
+    f"struct<passages: array<{_PASSAGE}>, unsettled: {_UNSETTLED}, pairs: {_PAIRS}, "
+    f"clipped: array<struct<{_CHAIN_FIELDS}, margin: bigint>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -89,10 +98,14 @@ def find_repeated_passages(
         describe = batch_udf(partial(_index_texts, search), _INDEX)
         index = scratch.save(rows.select("doc_id", describe("text").alias("index")).select("doc_id", "index.*"))
         align = partial(_aligned, rows, index, search, scratch)
-        by_seeds = align(_chains(index.select("doc_id", F.inline("seeds")), scratch), reseed=True)
-        by_pairs = align(_chains(by_seeds.select("doc_id", F.inline("pairs")), scratch).where("doc_id > source_id"))
-
-        found = _outermost(by_seeds.unionByName(by_pairs).select("doc_id", "text_hash", F.inline("passages")))
+        by_seeds = align(_chains(index.select("doc_id", F.inline("seeds")), search, scratch), reseed=True)
+        paired = _chains(by_seeds.select("doc_id", F.inline("pairs")), search, scratch).where("doc_id > source_id")
+        aligned, pending = [by_seeds], paired.unionByName(_clipped_chains(by_seeds, scratch))
+        while not pending.isEmpty():
+            aligned.append(align(pending))
+            pending = _clipped_chains(aligned[-1], scratch)
+
+        found = _outermost(union_all(aligned).select("doc_id", "text_hash", F.inline("passages")))
         unsettled = by_seeds.select("doc_id", "text_hash", F.inline("unsettled"))
         passages = found.unionByName(_exact_passages(unsettled, search, scratch)).distinct()
         return Scratch(spark, "passages").save(passages)
@@ -127,7 +140,7 @@ def remove_repeated_passages(
     )
 
 
-def _chains(seeds: DataFrame, into: Scratch) -> DataFrame:
+def _chains(seeds: DataFrame, search: PassageSearch, into: Scratch) -> DataFrame:
     """One row per chain of anchors between a document and the first holder of some of its seeds."""
     with Scratch(seeds.sparkSession, "passage-seeds") as scratch:
         anchor = F.struct("source_id", "word", "source_word")
@@ -136,26 +149,40 @@ def _chains(seeds: DataFrame, into: Scratch) -> DataFrame:
             anchors = anchors.withColumn("word", F.explode("places"))
         anchors = anchors.groupBy("doc_id").agg(F.collect_list(anchor).alias("all"))
         chained = anchors.select("doc_id", batch_udf(_chain_anchors, _CHAINS)("all").alias("chains"))
-        return into.save(chained.select("doc_id", F.inline("chains")))
+        # A long chain can afford long gaps, so its alignment looks further into the source.
+        margin = search.min_words + F.floor((F.array_max("source_words") - F.array_min("source_words")) / 2)
+        return into.save(chained.select("doc_id", F.inline("chains")).withColumn("margin", margin))
+
+
+def _clipped_chains(aligned: DataFrame, into: Scratch) -> DataFrame:
+    """Per document and source, the anchors of the chains whose excerpts were too short, with a wider ``margin``."""
+    return into.save(aligned.select("doc_id", F.inline("clipped")).distinct())
 
 
 def _aligned(
     rows: DataFrame, index: DataFrame, search: PassageSearch, into: Scratch, chains: DataFrame, reseed: bool = False
 ) -> DataFrame:
-    """The ``passages`` along each text's chains. With ``reseed``, also its ``pairs`` and ``unsettled`` stretches."""
+    """The ``passages`` along each text's chains, and the ``clipped`` chains, which need more of their source.
+
+    With ``reseed``, also the ``pairs`` and ``unsettled`` stretches by which the text is searched again.
+    """
     sources = index.select(F.col("doc_id").alias("source_id"), "codes")
     if fits_broadcast(wanted := chains.select("source_id")):
         sources = sources.join(F.broadcast(wanted.distinct()), "source_id", "left_semi")
-    first = F.greatest(F.array_min("source_words") - search.min_words, F.lit(0))
-    size = F.array_max("source_words") + search.seed_words + search.min_words - first
-    codes = F.substring("codes", first * _CODE.itemsize + 1, size * _CODE.itemsize)
-    chain = F.struct("source_id", "words", "source_words", first.alias("first"), codes.alias("codes"))
+    length = F.floor(F.length("codes") / _CODE.itemsize)
+    first = F.greatest(F.array_min("source_words") - F.col("margin"), F.lit(0)).cast("int")
+    stop = F.least(F.array_max("source_words") + search.seed_words + F.col("margin"), length).cast("int")
+    codes = F.substring("codes", first * _CODE.itemsize + 1, (stop - first) * _CODE.itemsize)
+    excerpt = first.alias("first"), (stop < length).alias("goes_on"), codes.alias("codes")
+    chain = F.struct("source_id", "words", "source_words", "margin", *excerpt)
     with_sources = left_join_lookup(chains, sources, "source_id", "doc_id").select("doc_id", chain.alias("chain"))
 
     align = batch_udf(partial(_align_chains, search, reseed), _ALIGNED)
     outcome = F.xxhash64("text").alias("text_hash"), align("text", "doc_id", "chains").alias("aligned")
     with Scratch(rows.sparkSession, "passage-excerpts") as scratch:
         excerpts = scratch.save(with_sources.groupBy("doc_id").agg(F.collect_list("chain").alias("chains")))
+        if not reseed and fits_broadcast(holders := scratch.save(excerpts.select("doc_id"))):
+            rows = rows.join(F.broadcast(holders), "doc_id", "left_semi")
         aligned = rows.join(excerpts, "doc_id").select("doc_id", *outcome)
         return into.save(aligned.select("doc_id", "text_hash", "aligned.*"))
 
@@ -232,29 +259,65 @@ def _align_chains(search: PassageSearch, reseed: bool, texts: pa.Array, doc_ids:
     codes = memoryview(words.hashes.astype(_CODE))
     anchored, settled = np.zeros((2, len(codes)), bool)
     explained = np.zeros(len(codes), np.int64)
-    passages = []
+    passages, clipped = [], []
     for doc_id, own_chains, (start, end) in zip(to_python(doc_ids), to_python(chains), pairwise(words.bounds.tolist())):
-        text, found = codes[start:end], []
+        text, found, at_edges = codes[start:end], [], []
         if reseed:
             anchored[[start + word for _, own, *_ in own_chains for word in own if word < len(text)]] = True
-        for source_id, own_words, source_words, first, source_codes in own_chains:
+        for source_id, own_words, source_words, margin, first, goes_on, source_codes in own_chains:
             if source_id == doc_id:
                 continue
-            anchors = zip(own_words, (word - first for word in source_words))
-            exact, fuzzy = align_chain(text, memoryview(source_codes).cast(_CODE.char), anchors, search.min_identity)
-            for match in filter(search.accepts, exact):
-                settled[start + match.start : start + match.end - search.min_words + 1] = True
-            accepted = list(filter(search.accepts, exact + fuzzy))
-            for each in exact + accepted:
-                explained[start + each.start] = max(explained[start + each.start], start + each.end)
-            found += [(each, source_id, first + each.source_start) for each in accepted]
+            excerpt, anchors = memoryview(source_codes).cast(_CODE.char), list(zip(own_words, source_words))
+            for chain in [anchors] if reseed else collinear_chains(anchors):
+                exact, fuzzy = align_chain(text, excerpt, [(i, j - first) for i, j in chain], search.min_identity)
+                before, after = _near_edges(fuzzy, len(excerpt), search)
+                before, after = before and first > 0, after and goes_on
+                if before or after:
+                    low = 0 if before else min(each.start for each in fuzzy)
+                    high = len(text) if after else max(each.end for each in fuzzy)
+                    at_edges.append((source_id, chain, margin, low, high))
+                for match in filter(search.accepts, exact):
+                    settled[start + match.start : start + match.end - search.min_words + 1] = True
+                accepted = list(filter(search.accepts, exact + fuzzy))
+                for each in exact + accepted:
+                    explained[start + each.start] = max(explained[start + each.start], start + each.end)
+                found += [(each, source_id, first + each.source_start) for each in accepted]
         passages.append(list(_widest_passages(found, words, start)))
+        clipped.append(_wider_requests(at_edges, [each for each, *_ in found], len(text)) if at_edges else [])
 
     firsts = _borrowed_stretches(words, anchored, search)
     firsts = firsts[~settled[firsts]]
     starts, ends = words.spans(firsts, search.min_words)
     unsettled = _seed_lists(words, firsts, words.phrases.of(firsts, firsts + search.min_words), start=starts, end=ends)
-    return {"passages": passages, "unsettled": unsettled, "pairs": _seed_pairs(words, anchored, explained, search)}
+    pairs = _seed_pairs(words, anchored, explained, search)
+    return {"passages": passages, "unsettled": unsettled, "pairs": pairs, "clipped": clipped}
+
+
+def _near_edges(found: list[Alignment], excerpt_size: int, search: PassageSearch) -> tuple[bool, bool]:
+    """Whether an alignment could grow with words before the excerpt, and whether with words after it."""
+    before = after = False
+    for each in found:
+        needed = look_ahead(each.length, search.min_identity)
+        before |= each.source_start < needed
+        after |= excerpt_size - each.source_end < needed
+    return before, after
+
+
+def _wider_requests(at_edges: list[tuple], accepted: list[Alignment], size: int) -> list[tuple]:
+    """The chains that met an edge, pooled by source, unless the words ``low`` to ``high`` open to them are all cut.
+
+    A text that repeats one line has a chain for every repeat. Pooled, they share one excerpt.
+    """
+    uncut = np.ones(size, bool)
+    for each in accepted:
+        uncut[each.start : each.end] = False
+    uncut_before = np.cumsum(np.append(0, uncut))
+    anchors, margins = defaultdict(list), defaultdict(int)
+    for source_id, chain, margin, low, high in at_edges:
+        if uncut_before[high] > uncut_before[low]:
+            anchors[source_id] += chain
+            margins[source_id] = max(margins[source_id], margin * _WIDENING)
+    return [(source_id, *zip(*own), margins[source_id]) for source_id, own in anchors.items()]
 
 
 def _seed_pairs(words: Words, anchored: np.ndarray, explained: np.ndarray, search: PassageSearch) -> pa.Array:
