@@ -120,3 +120,9 @@ def test_the_manifest_of_the_corpus_is_exact_and_dense(spark, folder, encode, mo
         assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4"))
     filled = assert_gapless(pieces)
     assert sum(filled.values()) == sum(map(len, ids.values())) > 0.97 * 1024 * len(filled)
+
+
+def test_the_manifest_takes_its_checksums_from_the_placed_ids(spark, folder):
+    after_placing, _, before_placing = support.plan_of(queries.packed_pieces(spark, folder)).partition("MapInArrow")
+    assert "crc32(" in after_placing and "crc32(" not in before_placing
+    assert "Exchange" in before_placing

@@ -46,10 +46,9 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A manifest of the packed corpus: where each piece of each document lies, with a checksum in place of its ids."""
-    documents = read_table(spark, folder, "documents")
-    pieces = packing.cut_documents(documents)
-    manifest = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.place_pieces(manifest, packing.Shards.of(documents))
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
