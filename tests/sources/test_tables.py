@@ -5,6 +5,7 @@ import pytest
 
 from tests.support.rows import frame, ids, keyed, plan_of
 from tests.support.sessions import session_with
+from tests.support.shuffles import BITMAPS_ONLY, shuffled_ids, watch_writes
 from tillmark.errors import JOB_ERRORS, ConcurrentWriteError, MergeError, MissingTableError, SchemaError
 from tillmark.sources.files import FileSystem, Journal
 from tillmark.sources.tables import RANGE_BITS, RANGE_BITS_SETTING, Step, Table
@@ -170,3 +171,16 @@ def test_a_journal_finds_its_latest_entry_at_any_length(spark, tmp_path):
     for number in range(1, 19):
         journal.publish(number, {"number": number})
         assert journal.latest() == {"number": number}
+
+
+def test_a_merge_into_a_large_table_shuffles_only_the_merged_rows(configure, monkeypatch, table, rows):
+    configure(*BITMAPS_ONLY)
+    written, expected = watch_writes(monkeypatch), dict(FIRST_ROWS)
+    for run, keys in enumerate([[*range(0, 1100, 7), -1, RECENT], range(0, 1000, 5)]):
+        written.clear()
+        table.merge(rows(changes := dict.fromkeys(keys, f"run {run}")))
+        expected |= changes
+        assert keyed(table.read(), "text") == keyed(table.spark.read.parquet(table.location()), "text") == expected
+        shuffled = [each for each in written if shuffled_ids(each) or "REBALANCE" in plan_of(each)]
+        assert sum(each.count() for each in shuffled) == len(changes)
+    assert len(table.version().folders) == 5
