@@ -184,3 +184,9 @@ def test_a_merge_into_a_large_table_shuffles_only_the_merged_rows(configure, mon
         shuffled = [each for each in written if shuffled_ids(each) or "REBALANCE" in plan_of(each)]
         assert sum(each.count() for each in shuffled) == len(changes)
     assert len(table.version().folders) == 5
+
+
+def test_rising_ids_and_times_take_less_than_a_byte_a_row(spark, warehouse):
+    table = warehouse.table("layer", "rising", "id")
+    table.replace(spark.range(RECENT, RECENT + 50_000).selectExpr("id", "timestamp_seconds(id) AS stamp"))
+    assert sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < 50_000
