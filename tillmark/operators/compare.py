@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegralType
 from tillmark.functions import money
 from tillmark.functions.id_blocks import bit_of, block_of
 from tillmark.operators.frames import group_by_frame, stack, union_all
+from tillmark.operators.joins import with_keys
 
 SIDES = ("left", "right")
 
@@ -108,5 +109,5 @@ def merge_outcomes(written: DataFrame, before: DataFrame, key: str, ignore: Sequ
         .when(F.col("_before").eqNullSafe(values), "unchanged")
         .otherwise("corrected")
     )
-    replaced = before.join(written.select(key), key, "left_semi").select(key, values.alias("_before"))
+    replaced = with_keys(before, written, key).select(key, values.alias("_before"))
     return written.join(replaced, key, "left").select(*written.columns, outcome.alias("outcome"))
