@@ -1,4 +1,5 @@
-from tests.support.rows import frame, keyed
+from tests.support.rows import frame, keyed, plan_of
+from tests.support.shuffles import BITMAPS_ONLY
 from tillmark.functions import utc
 from tillmark.operators.parking import park
 
@@ -35,3 +36,14 @@ def test_later_runs_make_every_transition_and_leave_vanished_rows_alone(spark):
     parked = park(current_rows(spark), ["id"], "missing", "why", NOW, previous)
 
     assert keyed(parked, *STATE) == {name: after for name, (_, _, after) in TRANSITIONS.items() if after}
+
+
+def test_a_large_history_is_joined_only_to_rows_that_are_missing_or_were_parked(spark, configure):
+    configure(*BITMAPS_ONLY)
+    now = utc.instant("2026-01-01")
+    previous = park(spark.range(200).selectExpr("id", "true AS missing"), ["id"], "missing", "why", now)
+
+    parked = park(spark.range(5000).selectExpr("id", "id >= 4990 AS missing"), ["id"], "missing", "why", now, previous)
+
+    assert "BroadcastHashJoin" in plan_of(parked).partition("Exchange hashpartitioning(id")[2]
+    assert keyed(parked, "is_resolved") == dict.fromkeys(range(200), True) | dict.fromkeys(range(4990, 5000), False)
