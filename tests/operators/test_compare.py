@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support.rows import frame, keyed
+from tests.support.rows import frame, keyed, plan_of
 from tillmark.operators.compare import id_overlaps, merge_outcomes, profile, profile_differences, row_differences
 
 SCHEMA = "id bigint, name string, amount int, loaded int"
@@ -54,3 +54,9 @@ def test_id_overlaps_are_counted_for_every_pair_even_an_empty_one(left, right):
 def test_merge_outcomes_tell_corrections_from_rewrites(left, right):
     outcomes = keyed(merge_outcomes(right, left, "id", ignore=["loaded"]), "outcome")
     assert outcomes == {1: "unchanged", 2: "unchanged", 3: "corrected", 64: "inserted"}
+
+
+def test_a_profile_shuffles_no_sums_or_null_counts_with_its_keys(spark):
+    plan = plan_of(profile(spark.range(100).selectExpr("id", "id % 7 AS amount"), "id", sums=["amount"]))
+    by_key = [line for line in plan.splitlines() if "Aggregate(keys=[" in line and "keys=[]" not in line]
+    assert by_key and not any("sum(" in line or "count(" in line for line in by_key)

@@ -45,23 +45,24 @@ def row_differences(
 def profile(rows: DataFrame, key: str, sums: Sequence[str] = (), ignore: Sequence[str] = ()) -> DataFrame:
     """``metric`` and ``value``: the row count, the distinct keys, the ``sums`` and each column's nulls.
 
-    All come from one scan. They are taken per block of ids, or per key if that is no number, and then added up.
+    Only the keys are shuffled, in blocks if they are whole numbers. The other metrics are added up within each task,
+    from a scan of their own, since rows that come out of a join rarely share a block with others of their task.
     """
     quoted = f"`{key}`"
     is_number = isinstance(rows.schema[key].dataType, IntegralType)
     block, bit = (block_of(quoted), bit_of(quoted)) if is_number else (quoted, f"int({quoted} IS NOT NULL)")
-    metrics = {
+    blocks = rows.groupBy(F.expr(block)).agg(F.expr(f"bit_count(bit_or({bit})) AS _keys"))
+    additive = {
         "row_count": "count(*)",
-        "distinct_keys": f"bit_count(bit_or({bit}))",
         **{f"sum_{name}": f"sum(`{name}`)" for name in sums},
         **{f"nulls_{name}": f"count_if(`{name}` IS NULL)" for name in rows.columns if name not in ignore},
     }
-    return (
-        rows.groupBy(F.expr(block))
-        .agg(*(F.expr(sql).alias(name) for name, sql in metrics.items()))
-        .selectExpr(*(f"cast(coalesce(sum(`{name}`), 0) AS {money.REPORT_AMOUNT}) AS `{name}`" for name in metrics))
-        .unpivot([], None, "metric", "value")
-    )
+
+    def totals(of: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
+        values = (f"cast(coalesce({sql}, 0) AS {money.REPORT_AMOUNT}) AS `{name}`" for name, sql in metrics.items())
+        return of.selectExpr(*values).unpivot([], None, "metric", "value")
+
+    return totals(rows, additive).unionByName(totals(blocks, {"distinct_keys": "sum(_keys)"}))
 
 
 def profile_differences(
