@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from tests.support.rows import bag, frame, ids, keyed, sale
+from tests.support.rows import bag, frame, ids, keyed, plan_of, sale
+from tests.support.shuffles import BITMAPS_ONLY
 from tillmark.operators.census import Census
 from tillmark.operators.checks import AcceptedValues, CrossCheck, NotNull, Relationship, Rules, Unique
 from tillmark.operators.counting import count_failures
@@ -86,3 +87,15 @@ def test_counts_equal_the_number_of_violations_listed(spark, either_census, rows
     relations = {"child": table(), "parent": table()}.get
     listed = {check: check.violations(relations).count() for check in CHECKS}
     assert dict(count_failures(spark, CHECKS, relations)) == listed
+
+
+def test_orphans_of_a_large_parent_are_listed_without_shuffling_the_children(spark, configure):
+    configure(*BITMAPS_ONLY)
+    relations = {
+        "child": spark.range(1003).selectExpr("id", "nullif(id, 1002) AS other_id"),
+        "parent": spark.range(1000).selectExpr("id", "id AS other_id"),
+    }
+    for column, expected in ("id", [1000, 1001, 1002]), ("other_id", [1000, 1001]):
+        orphans = Relationship("child", column, "parent").violations(relations.get)
+        assert "Exchange" not in plan_of(orphans).partition("Range (0, 1003")[0]
+        assert ids(orphans) == expected
