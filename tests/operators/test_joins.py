@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import bag, plan_of
+from tests.support.shuffles import BITMAPS_ONLY
 from tillmark.operators import joins
 from tillmark.operators.joins import LookupJoiner, anti_join_lookup, key_set, left_join_lookup, semi_join_lookup
 
@@ -57,3 +58,10 @@ def test_keys_beyond_the_limit_are_folded_and_not_broadcast(no_broadcast, facts,
     keys = key_set(facts, "key")
     assert set(bag(keys).values()) == {1}
     assert "Broadcast" not in plan_of(lookup.join(keys, "key", "left_semi"))
+
+
+def test_a_semi_join_with_many_close_keys_does_not_shuffle_the_facts(configure, facts, lookup):
+    configure(*BITMAPS_ONLY)
+    found = semi_join_lookup(facts, lookup, "key", "id")
+    assert "Exchange hashpartitioning(key" not in plan_of(found)
+    assert bag(found) == bag(facts.join(lookup, "key", "left_semi"))

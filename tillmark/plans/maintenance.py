@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillmark.errors import MissingTableError
 from tillmark.operators.changes import Windows
 from tillmark.operators.compare import merge_outcomes
-from tillmark.operators.joins import semi_join_lookup
+from tillmark.operators.joins import semi_join_lookup, with_keys
 from tillmark.operators.summaries import has_repeated_sales
 from tillmark.plans.catalog import Track
 from tillmark.plans.models import summary_rows
@@ -40,7 +40,7 @@ def refresh_touched_summary(track: Track, merge: Write, warehouse: Warehouse, ru
     A key is touched if a merged row names it or did so before. One that has no sales left is removed.
     """
     key, summary = track.lookup.key, track.summary.table(warehouse)
-    replaced = merge.before.join(merge.written.select(SALES.key), SALES.key, "left_semi")
+    replaced = with_keys(merge.before, merge.written, SALES.key)
     with Scratch(warehouse.spark, track.summary.name) as scratch:
         touched = scratch.save(merge.written.select(key).union(replaced.select(key)).distinct())
         their_sales = semi_join_lookup(merge.after, touched, key, SALES.key)
