@@ -248,3 +248,22 @@ def test_the_corpus_loses_all_exact_repeats_and_only_close_passages(spark, folde
             source = set(words_of(texts[each.source_id])[each.source_word :][: 2 * each.n_words])
             assert each.source_id < number and len(words) == each.n_words >= 50
             assert sum(word in source for word in words) >= 0.8 * len(words)
+
+
+def test_a_match_with_nothing_shared_around_it_is_not_extended(monkeypatch):
+    monkeypatch.setattr("tillmark.llm.chaining._extended", lambda *_: pytest.fail("tried to extend"))
+    text, source = ([*range(n, n + 40), *range(20), *range(n + 40, n + 80)] for n in (100, 200))
+    assert align_chain(text, source, [(45, 45)], 0.8) == ([(40, 60, 40, 60, 0)],) * 2
+
+
+@pytest.mark.parametrize("min_identity", [0.4, 0.5, 0.6, 0.8, 1])
+def test_looking_beyond_the_ends_first_changes_no_alignment(monkeypatch, min_identity):
+    chance, line = random.Random(7), list(range(100, 115))
+    texts = [chance.choices(range(12), k=30) + line + chance.choices(range(12), k=30) for _ in range(400)]
+
+    def alignments():
+        return [align_chain(text, source, [(35, 35)], min_identity) for text, source in zip(texts, texts[1:])]
+
+    found = alignments()
+    monkeypatch.setattr("tillmark.llm.chaining._is_complete", lambda *_: False)
+    assert found == alignments()

@@ -65,3 +65,7 @@ def test_a_semi_join_with_many_close_keys_does_not_shuffle_the_facts(configure,
     found = semi_join_lookup(facts, lookup, "key", "id")
     assert "Exchange hashpartitioning(key" not in plan_of(found)
     assert bag(found) == bag(facts.join(lookup, "key", "left_semi"))
+
+
+def test_hot_keys_send_the_facts_through_no_further_join(no_broadcast, facts, lookup):
+    assert plan_of(left_join_lookup(facts, lookup, "key", "id")).count("LeftOuter") == 1

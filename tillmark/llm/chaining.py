@@ -72,6 +72,8 @@ class PrefixMaxima:
 def collinear_chains(anchors: Iterable[Anchor]) -> list[list[Anchor]]:
     """All anchors, in chains that rise in both texts. The first has the best possible score; others take the rest."""
     ordered = sorted(set(anchors), key=lambda anchor: (anchor[0], -anchor[1]))
+    if len(ordered) == 1:
+        return [ordered]
     ranks = {j: rank for rank, j in enumerate(sorted({j for _, j in ordered}))}
     tree, scores, parents = PrefixMaxima(len(ranks)), [], []
     for number, (i, j) in enumerate(ordered):
@@ -169,6 +171,8 @@ def _completed(text: Sequence[int], source: Sequence[int], core: Alignment, min_
 
     It is followed by the matches nearby that it could not take in, and by its extensions that have too many edits.
     """
+    if core.end - core.start >= TRUSTED_WORDS and _is_complete(text, source, core, min_identity):
+        return [core]
     close = _extended(text, source, core, min_identity)
     if close.end - close.start < TRUSTED_WORDS:
         return [close]
@@ -180,6 +184,31 @@ def _completed(text: Sequence[int], source: Sequence[int], core: Alignment, min_
     return ([rough] if rough.identity >= min_identity else [close, rough]) + before + after + too_rough
 
 
+def _is_complete(text: Sequence[int], source: Sequence[int], core: Alignment, min_identity: float) -> bool:
+    """True if a look beyond both ends shows that nothing can be added to the core, as with most repeated lines.
+
+    Any extension needs two matching words in a row nearby, or three further out. So does a match beyond a gap.
+    """
+    if not 1 / 2 <= min_identity <= core.identity:
+        return False
+    start, end, source_start, source_end, edits = core
+    near = 2 * (UNPAID_EDITS + 1)
+    far = max(3 * (UNPAID_EDITS + 1), _longest_gap(core.length, edits, min_identity) + RESUMING_WORDS)
+    for beyond, source_beyond in (text[end:], source[source_end:]), (text[:start][::-1], source[:source_start][::-1]):
+        if beyond and source_beyond:
+            own, other = _listed(beyond[:far]), _listed(source_beyond[:far])
+            if not set(zip(own, own[1:near])).isdisjoint(zip(other, other[1:near])):
+                return False
+            if not set(zip(own, own[1:], own[2:])).isdisjoint(zip(other, other[1:], other[2:])):
+                return False
+    return True
+
+
+def _listed(words: Sequence[int]) -> Sequence[int]:
+    """A memory view unpacks its words anew on each pass over them, and a list doesn't."""
+    return words.tolist() if isinstance(words, memoryview) else words
+
+
 def _mirrored(size: int, source_size: int, alignment: Alignment) -> Alignment:
     start, end, source_start, source_end, edits = alignment
     return Alignment(size - end, size - start, source_size - source_end, source_size - source_start, edits)
@@ -210,6 +239,11 @@ def _matches_ahead(
     head, source_head = text[core.end : core.end + size], source[core.source_end : core.source_end + size]
     if min(len(head), len(source_head)) < RESUMING_WORDS:
         return
+    head, source_head = _listed(head), _listed(source_head)
+    if set(head).isdisjoint(source_head):
+        return
+    if set(_runs(head, RESUMING_WORDS)).isdisjoint(_runs(source_head, RESUMING_WORDS)):
+        return
     places, done = {}, core.end
     for j, run in enumerate(_runs(source_head, RESUMING_WORDS), core.source_end):
         places.setdefault(run, j)
@@ -220,6 +254,7 @@ def _matches_ahead(
             yield Alignment(i, done, places[run], places[run] + source_on, edits)
 
 
+@lru_cache(maxsize=1024)
 def _longest_gap(length: int, edits: int, min_identity: float) -> int:
     """The most edits in a row that an alignment can afford once ``EXPECTED_WORDS`` matching words follow them."""
     spare = (1 - min_identity) * (length + EXPECTED_WORDS) - edits
@@ -254,7 +289,7 @@ def _stride(text: Sequence[int], source: Sequence[int], min_identity: float) ->
     best, best_gain = (0, 0, 0), 0.0
     # Only this many matching words in a row can pay for an edit. Most seeds have none nearby.
     run = 1 + (min_identity >= 1 / 2) + (min_identity > 2 / 3)
-    if set(_first_runs(text, run)).isdisjoint(_first_runs(source, run)):
+    if not _share_first_run(text, source, run):
         return best
     for edits, front in enumerate(_wavefronts(text, source)):
         if not front:
@@ -267,9 +302,12 @@ def _stride(text: Sequence[int], source: Sequence[int], min_identity: float) ->
     return best
 
 
-def _first_runs(words: Sequence[int], length: int) -> Iterator[tuple[int, ...]]:
-    head = words[: length * (UNPAID_EDITS + 1)]
-    return zip(*(head, head[1:], head[2:])[:length])
+def _share_first_run(text: Sequence[int], source: Sequence[int], length: int) -> bool:
+    size = length * (UNPAID_EDITS + 1)
+    own, other = _listed(text[:size]), _listed(source[:size])
+    if set(own).isdisjoint(other):
+        return False
+    return not set(zip(*(own, own[1:], own[2:])[:length])).isdisjoint(zip(*(other, other[1:], other[2:])[:length]))
 
 
 def _wavefronts(text: Sequence[int], source: Sequence[int]) -> Iterator[dict[int, int]]:
