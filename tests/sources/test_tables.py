@@ -190,3 +190,15 @@ def test_rising_ids_and_times_take_less_than_a_byte_a_row(spark, warehouse):
     table = warehouse.table("layer", "rising", "id")
     table.replace(spark.range(RECENT, RECENT + 50_000).selectExpr("id", "timestamp_seconds(id) AS stamp"))
     assert sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < 50_000
+
+
+@pytest.mark.parametrize("key, is_shuffled", [("id", False), ("id * 1031 % 4096", True)])
+def test_a_load_shuffles_only_rows_that_lie_scattered(spark, monkeypatch, tmp_path, key, is_shuffled):
+    session = session_with(spark, dict([BITMAPS_ONLY, (RANGE_BITS_SETTING, "10")]))
+    table, written = Table(session, str(tmp_path / "loaded"), "id"), watch_writes(monkeypatch)
+
+    stored = table.load(session.range(0, 4096, numPartitions=30).selectExpr(f"{key} AS id"))
+
+    assert ids(stored) == list(range(4096)) and len(table.version().folders) == 4
+    assert ["REBALANCE" in plan_of(each) for each in written] == [is_shuffled]
+    assert ids(table.read_matching(session.range(1023, 1025))) == [1023, 1024]

@@ -64,7 +64,7 @@ def catalog_source_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(data: Dataset, tables: dict[Source, Table]) -> None:
-    concurrently(data.spark, lambda source: tables[source].replace(data.initial.raw(source)), tables)
+    concurrently(data.spark, lambda source: tables[source].load(data.initial.raw(source)), tables)
 
 
 def _deliver(data: Dataset, tables: dict[Source, Table]) -> None:

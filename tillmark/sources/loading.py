@@ -40,7 +40,7 @@ def load_sources(spark: SparkSession, extract_folder: str, location: str) -> Dat
         incomplete = any_of(nulls.values())
         refused = extract.where(incomplete).withColumn("null_columns", names_where(nulls)).hint("rebalance")
         refusals = refused_table(spark, location, source).draft_replacement(refused)
-        loaded = source_table(spark, location, source).draft_replacement(extract.where(~incomplete))
+        loaded = source_table(spark, location, source).draft_replacement(extract.where(~incomplete), try_in_place=True)
         counts = _count(rows_read=extract, rows_refused=refusals.written, rows_loaded=loaded.written)
         if counts["rows_read"] != counts["rows_loaded"] + counts["rows_refused"]:
             raise TillmarkError(f"the load of {source.table} doesn't add up: {counts}")
