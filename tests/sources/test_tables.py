@@ -202,3 +202,17 @@ def test_a_load_shuffles_only_rows_that_lie_scattered(spark, monkeypatch, tmp_pa
     assert ids(stored) == list(range(4096)) and len(table.version().folders) == 4
     assert ["REBALANCE" in plan_of(each) for each in written] == [is_shuffled]
     assert ids(table.read_matching(session.range(1023, 1025))) == [1023, 1024]
+
+
+def test_many_rows_merged_into_a_large_table_are_written_once(configure, monkeypatch, table, rows):
+    configure(*BITMAPS_ONLY)
+    written, changes = watch_writes(monkeypatch), dict.fromkeys([*range(-50, 1100, 2), RECENT], "changed")
+
+    merge = table.draft_merge(rows(changes)).publish()
+
+    assert keyed(merge.written, "text") == changes
+    assert keyed(table.read(), "text") == FIRST_ROWS | changes
+    assert sum(each.count() for each in written) == len(FIRST_ROWS | changes)
+    for key in 0, None:
+        with pytest.raises(MergeError):
+            table.merge(rows(changes).union(rows({key: "again"})))
