@@ -6,10 +6,12 @@ from tests.support.rows import bag, customer, product, sale, snapshot_of
 from tests.support.shuffles import BITMAPS_ONLY, shuffled_ids, watch_writes
 from tillmark.functions import utc
 from tillmark.operators.changes import ChangeWindow
+from tillmark.operators.checks import NotNull
 from tillmark.operators.joins import LookupJoiner
-from tillmark.plans import models
+from tillmark.plans import audit, models
 from tillmark.plans.build import build
-from tillmark.plans.catalog import BY_PRODUCT, TABLES
+from tillmark.plans.catalog import BY_PRODUCT, STATUS, TABLES
+from tillmark.plans.suite import select_checks
 from tillmark.sources.schemas import CUSTOMER
 from tillmark.sources.warehouse import Warehouse
 
@@ -61,3 +63,17 @@ def test_builds_give_the_same_tables_and_shuffle_none_for_both_lookups(spark, co
 
     assert tables("large") == expected
     assert not any(shuffled_ids(rows) >= {"customer_id", "product_id"} for rows in written)
+
+
+def test_an_audit_joins_the_customers_details_only_to_check_or_store_them(spark, configure, monkeypatch, warehouse):
+    def failures(checks, **options):
+        return [r.failures for r in audit.audit(sources(spark), warehouse, utc.instant(END), checks, **options)]
+
+    configure(*BITMAPS_ONLY)
+    declared, no_customer = select_checks(relations=[STATUS.name]), NotNull(STATUS.name, "customer_id")
+    assert failures([NotNull(STATUS.name, "first_name")]) == [183]
+    assert failures([no_customer], keep_failures=True) == [3]
+    assert tuple(audit.failures_table(warehouse, no_customer).read().columns) == STATUS.columns
+
+    monkeypatch.delattr(LookupJoiner, "left_join")
+    assert failures([*declared, no_customer]) == [0] * len(declared) + [3]
