@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.rows import bag, customer, product, sale, snapshot_of
+from tests.support.rows import bag, customer, plan_of, product, sale, snapshot_of
 from tests.support.shuffles import BITMAPS_ONLY, shuffled_ids, watch_writes
 from tillmark.functions import utc
 from tillmark.operators.changes import ChangeWindow
@@ -77,3 +77,18 @@ def test_an_audit_joins_the_customers_details_only_to_check_or_store_them(spark,
 
     monkeypatch.delattr(LookupJoiner, "left_join")
     assert failures([*declared, no_customer]) == [0] * len(declared) + [3]
+
+
+@pytest.mark.parametrize("twins", [[], [product(1, product_name="Twin")]])
+def test_a_first_summary_adds_up_without_names_unless_ids_repeat(spark, configure, monkeypatch, warehouse, twins):
+    configure(*BITMAPS_ONLY)
+    written, run_time = watch_writes(monkeypatch), utc.instant(START)
+    sales, products = [sale(n, 1, n % 250) for n in range(600)], [*map(product, range(200)), *twins]
+    selected = BY_PRODUCT.sales, BY_PRODUCT.summary
+
+    build(snapshot_of(spark, sales, products=products), warehouse, run_time, select=selected, checks=())
+
+    enriched, summary = (model.table(warehouse).read() for model in selected)
+    assert bag(summary) == bag(models.summary_rows(BY_PRODUCT, enriched, run_time, ids_may_repeat=True))
+    (plan,) = (plan_of(rows) for rows in written if "total_orders" in rows.columns)
+    assert ("max(product_name" in plan) == bool(twins)
