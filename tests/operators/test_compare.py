@@ -60,3 +60,9 @@ def test_a_profile_shuffles_no_sums_or_null_counts_with_its_keys(spark):
     plan = plan_of(profile(spark.range(100).selectExpr("id", "id % 7 AS amount"), "id", sums=["amount"]))
     by_key = [line for line in plan.splitlines() if "Aggregate(keys=[" in line and "keys=[]" not in line]
     assert by_key and not any("sum(" in line or "count(" in line for line in by_key)
+
+
+def test_outcomes_of_a_large_merge_keep_neighbouring_ids_together(no_broadcast, left, right):
+    outcomes = merge_outcomes(right, left, "id", ignore=["loaded"])
+    assert plan_of(outcomes).count("Exchange hashpartitioning(shiftright(") == 2
+    assert keyed(outcomes, "outcome") == {1: "unchanged", 2: "unchanged", 3: "corrected", 64: "inserted"}

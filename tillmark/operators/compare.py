@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType
 from tillmark.functions import money
 from tillmark.functions.id_blocks import bit_of, block_of
 from tillmark.operators.frames import group_by_frame, stack, union_all
-from tillmark.operators.joins import with_keys
+from tillmark.operators.joins import join_by_id, with_keys
 
 SIDES = ("left", "right")
 
@@ -111,4 +111,4 @@ def merge_outcomes(written: DataFrame, before: DataFrame, key: str, ignore: Sequ
         .otherwise("corrected")
     )
     replaced = with_keys(before, written, key).select(key, values.alias("_before"))
-    return written.join(replaced, key, "left").select(*written.columns, outcome.alias("outcome"))
+    return join_by_id(written, replaced, key, "left").select(*written.columns, outcome.alias("outcome"))
