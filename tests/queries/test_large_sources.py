@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.support.rows import bag, customer, product, sale, write_parquet
+from tests.support.rows import bag, customer, plan_of, product, sale, write_parquet
 from tests.support.shuffles import BITMAPS_ONLY, watch_writes
-from tillmark.queries import models
+from tillmark.queries import checks, models
 from tillmark.sources.schemas import BATCH, CUSTOMER, PRODUCT, SALES
 
 LAST_QUARTER, THIS_QUARTER = "2025-11-01", "2026-02-01"
@@ -47,3 +47,8 @@ def test_a_backfill_writes_each_replayed_sale_once(steps_of):
     *written, result = steps_of(models.backfill_customer_sales)
     (run_time,) = bag(result, "loaded_at")
     assert sum(bag(rows, "loaded_at")[run_time] for rows in written) == result.count()
+
+
+@pytest.mark.parametrize("query", [checks.check_product_summary, checks.check_customer_summary])
+def test_reconciling_a_summary_shuffles_no_sales_for_a_lookup(steps_of, query):
+    assert not any("_salt" in plan_of(rows) for rows in steps_of(query))
