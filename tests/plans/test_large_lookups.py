@@ -92,3 +92,16 @@ def test_a_first_summary_adds_up_without_names_unless_ids_repeat(spark, configur
     assert bag(summary) == bag(models.summary_rows(BY_PRODUCT, enriched, run_time, ids_may_repeat=True))
     (plan,) = (plan_of(rows) for rows in written if "total_orders" in rows.columns)
     assert ("max(product_name" in plan) == bool(twins)
+
+
+def test_sales_of_few_products_are_not_shuffled_for_the_stamps_of_many_customers(spark, configure):
+    def changes():
+        customers = [customer(n, START if n % 11 else END) for n in range(200)]
+        snapshot = snapshot_of(spark, [sale(n, n % 290, n % 3) for n in range(600)], customers)
+        return models.enriched_from_sources(BY_PRODUCT, snapshot, utc.instant(END), WINDOWS)
+
+    expected = bag(changes())
+    configure(*BITMAPS_ONLY)
+
+    assert shuffled_ids(changes()) == set()
+    assert expected and bag(changes()) == expected
