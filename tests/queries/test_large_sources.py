@@ -52,3 +52,8 @@ def test_a_backfill_writes_each_replayed_sale_once(steps_of):
 @pytest.mark.parametrize("query", [checks.check_product_summary, checks.check_customer_summary])
 def test_reconciling_a_summary_shuffles_no_sales_for_a_lookup(steps_of, query):
     assert not any("_salt" in plan_of(rows) for rows in steps_of(query))
+
+
+def test_a_rebuilt_product_summary_saves_only_the_columns_that_it_reads(steps_of):
+    saved = {name for rows in steps_of(models.product_summary_merged) for name in rows.columns}
+    assert not saved & {"order_number", "store_id", "source_updated_at", "loaded_at"}
