@@ -1,6 +1,7 @@
 import pytest
 
-from tests.support.rows import frame, keyed, plan_of
+from tests.support.rows import bag, frame, keyed, plan_of
+from tests.support.shuffles import shuffled_ids
 from tillmark.operators.compare import id_overlaps, merge_outcomes, profile, profile_differences, row_differences
 
 SCHEMA = "id bigint, name string, amount int, loaded int"
@@ -66,3 +67,15 @@ def test_outcomes_of_a_large_merge_keep_neighbouring_ids_together(no_broadcast,
     outcomes = merge_outcomes(right, left, "id", ignore=["loaded"])
     assert plan_of(outcomes).count("Exchange hashpartitioning(shiftright(") == 2
     assert keyed(outcomes, "outcome") == {1: "unchanged", 2: "unchanged", 3: "corrected", 64: "inserted"}
+
+
+def test_large_outputs_are_shuffled_with_their_neighbours_and_matched_by_exact_id(spark, no_broadcast, left, right):
+    odd = frame(spark, SCHEMA, [(key, "x", 1, 1) for key in (None, 1, -(2**63), 2**63 - 1)])
+    differences = row_differences(left.union(odd), right.union(odd).where("NOT id <=> 2"), "id", ignore=["loaded"])
+    assert shuffled_ids(differences) == set()
+    assert bag(differences) == {
+        (1, "changed", "name"): 2,
+        (3, "changed", "name,amount"): 1,
+        **{(key, "only_left", None): 1 for key in (None, 2, -64)},
+        **{(key, "only_right", None): 1 for key in (None, 64)},
+    }

@@ -34,8 +34,7 @@ def row_differences(
         .when(~F.col("_a").eqNullSafe(F.col("_b")), "changed")
     )
     return (
-        packed(left, "_a")
-        .join(packed(right, "_b"), key, "full")
+        join_by_id(packed(left, "_a"), packed(right, "_b"), key, "full")
         .withColumn("difference", difference)
         .where("difference IS NOT NULL")
         .select(key, "difference", F.when(F.col("difference") == "changed", changed).alias("changed_columns"))
