@@ -57,3 +57,14 @@ def test_reconciling_a_summary_shuffles_no_sales_for_a_lookup(steps_of, query):
 def test_a_rebuilt_product_summary_saves_only_the_columns_that_it_reads(steps_of):
     saved = {name for rows in steps_of(models.product_summary_merged) for name in rows.columns}
     assert not saved & {"order_number", "store_id", "source_updated_at", "loaded_at"}
+
+
+def test_a_dry_run_with_few_products_shuffles_no_sales_for_many_customers(spark, configure, tmp_path, folder):
+    write_parquet(tmp_path / f"{CUSTOMER.table}.parquet", CUSTOMER.schema, map(customer, range(50_000)))
+    expected = bag(models.product_sales_changes(spark, folder))
+    configure("spark.sql.autoBroadcastJoinThreshold", "100KB")
+
+    changes = models.product_sales_changes(spark, folder)
+
+    assert "_salt" not in plan_of(changes)
+    assert expected and bag(changes) == expected
