@@ -68,3 +68,9 @@ def test_a_dry_run_with_few_products_shuffles_no_sales_for_many_customers(spark,
 
     assert "_salt" not in plan_of(changes)
     assert expected and bag(changes) == expected
+
+
+def test_a_refresh_drops_touched_summary_rows_without_shuffling_for_it(steps_of):
+    *_, refreshed, _ = steps_of(models.customer_summary_affected_refresh)
+    (anti_join,) = (line for line in plan_of(refreshed).splitlines() if "LeftAnti" in line)
+    assert "BroadcastHashJoin" in anti_join

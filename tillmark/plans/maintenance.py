@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillmark.errors import MissingTableError
 from tillmark.operators.changes import Windows
 from tillmark.operators.compare import merge_outcomes
-from tillmark.operators.joins import semi_join_lookup, with_keys
+from tillmark.operators.joins import semi_join_lookup, with_keys, without_keys
 from tillmark.operators.summaries import has_repeated_sales
 from tillmark.plans.catalog import Track
 from tillmark.plans.models import summary_rows
@@ -45,4 +45,4 @@ def refresh_touched_summary(track: Track, merge: Write, warehouse: Warehouse, ru
         touched = scratch.save(merge.written.select(key).union(replaced.select(key)).distinct())
         their_sales = semi_join_lookup(merge.after, touched, key, SALES.key)
         fresh = summary_rows(track, their_sales, run_time, has_repeated_sales(merge.after))
-        return summary.update(lambda stored: stored.join(touched, key, "left_anti").unionByName(fresh))
+        return summary.update(lambda stored: without_keys(stored, touched, key).unionByName(fresh))
