@@ -74,3 +74,8 @@ def test_a_refresh_drops_touched_summary_rows_without_shuffling_for_it(steps_of)
     *_, refreshed, _ = steps_of(models.customer_summary_affected_refresh)
     (anti_join,) = (line for line in plan_of(refreshed).splitlines() if "LeftAnti" in line)
     assert "BroadcastHashJoin" in anti_join
+
+
+def test_a_rebuilt_customer_summary_reads_no_order_numbers(configure, steps_of):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    assert not any("order_number#" in plan_of(rows) for rows in steps_of(models.customer_summary_merged))
