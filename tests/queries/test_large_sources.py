@@ -61,6 +61,7 @@ def test_a_rebuilt_product_summary_saves_only_the_columns_that_it_reads(steps_of
 
 def test_a_dry_run_with_few_products_shuffles_no_sales_for_many_customers(spark, configure, tmp_path, folder):
     write_parquet(tmp_path / f"{CUSTOMER.table}.parquet", CUSTOMER.schema, map(customer, range(50_000)))
+    write_parquet(tmp_path / f"{SALES.table}.parquet", SALES.schema, (sale(n, n) for n in range(50_000)))
     expected = bag(models.product_sales_changes(spark, folder))
     configure("spark.sql.autoBroadcastJoinThreshold", "100KB")
 
