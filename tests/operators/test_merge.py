@@ -1,9 +1,9 @@
 import pytest
 
-from tests.support.rows import frame
+from tests.support.rows import bag, frame
 from tests.support.shuffles import BITMAPS_ONLY
 from tillmark.errors import MergeError
-from tillmark.operators.merge import require_one_version_per_batch
+from tillmark.operators.merge import apply_updates, require_one_version_per_batch
 
 
 def test_a_large_delivery_compares_only_rows_whose_key_repeats(spark, configure):
@@ -18,3 +18,29 @@ def test_differing_rows_are_found_in_a_large_delivery(spark, configure, key):
     rows = [*((n, "a", 1) for n in range(1000)), (3, "a", 1), (5, "b", 2), (key, "a", 2), (key, "b", 2)]
     with pytest.raises(MergeError, match=f"batch 2 has differing rows for id {key}"):
         require_one_version_per_batch(frame(spark, "id bigint, text string, batch_no int", rows), "id", "t")
+
+
+@pytest.mark.parametrize(
+    "key_type, again",
+    [
+        ("bigint", [5, 70, 70, 200, 200, 200, -1, -(2**63), -(2**63), 2**63 - 1, 2**63 - 1]),
+        ("bigint", [*range(5000, 500_000, 5000)] * 2),
+        ("int", [None]),
+        ("int", [None, None]),
+        ("string", [5, 70, 70]),
+    ],
+    ids=["dense", "sparse", "one null", "two nulls", "text"],
+)
+def test_the_highest_batch_of_large_deliveries_wins_however_often_a_key_comes(spark, configure, key_type, again):
+    def rows(schema, values):
+        given = frame(spark, f"id bigint, {schema}", values)
+        return given.withColumn("id", given.id.cast(key_type))
+
+    configure(*BITMAPS_ONLY)
+    stored = [(key, -1) for key in range(400, 600)]
+    delivered = [(key, batch_no) for batch_no, key in enumerate((*range(-500, 500), *again))]
+    updates = rows("value int, batch_no int", [(key, n, n) for key, n in (*delivered, delivered[3])])
+
+    current = apply_updates(rows("value int", stored), updates, "id")
+
+    assert bag(current) == bag(rows("value int", dict(stored + delivered).items()))

@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support.rows import bag, customer, plan_of, product, sale, write_parquet
+from tests.support.rows import bag, customer, ids, plan_of, product, sale, write_parquet
 from tests.support.shuffles import BITMAPS_ONLY, watch_writes
+from tillmark.operators import merge
 from tillmark.queries import checks, models
 from tillmark.sources.schemas import BATCH, CUSTOMER, PRODUCT, SALES
 
@@ -71,6 +72,22 @@ def test_a_dry_run_with_few_products_shuffles_no_sales_for_many_customers(spark,
     assert expected and bag(changes) == expected
 
 
+def test_a_dry_run_ranks_only_the_sales_that_were_delivered_again(monkeypatch, tmp_path, steps_of):
+    delivered = [sale(n, n, n, THIS_QUARTER) | {BATCH: 1} for n in range(600)]
+    delivered += [sale(n, n, n, THIS_QUARTER, quantity=9) | {BATCH: 2} for n in (7, 300)]
+    write_parquet(tmp_path / f"{SALES.updates_table}.parquet", SALES.updates_schema, delivered)
+    ranked, latest_per_key = {}, merge.latest_per_key
+
+    def spy(versions, key):
+        ranked[key] = versions
+        return latest_per_key(versions, key)
+
+    monkeypatch.setattr(merge, "latest_per_key", spy)
+    steps_of(models.product_sales_changes)
+
+    assert ids(ranked[SALES.key]) == [7, 7, 300, 300]
+
+
 def test_a_refresh_drops_touched_summary_rows_without_shuffling_for_it(steps_of):
     *_, refreshed, _ = steps_of(models.customer_summary_affected_refresh)
     (anti_join,) = (line for line in plan_of(refreshed).splitlines() if "LeftAnti" in line)
