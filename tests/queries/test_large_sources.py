@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.rows import bag, customer, ids, plan_of, product, sale, write_parquet
+from tests.support.rows import bag, customer, ids, keyed, plan_of, product, sale, write_parquet
 from tests.support.shuffles import BITMAPS_ONLY, watch_writes
 from tillmark.operators import merge
 from tillmark.queries import checks, models
@@ -97,3 +97,34 @@ def test_a_refresh_drops_touched_summary_rows_without_shuffling_for_it(steps_of)
 def test_a_rebuilt_customer_summary_reads_no_order_numbers(configure, steps_of):
     configure("spark.sql.maxMetadataStringLength", "2000")
     assert not any("order_number#" in plan_of(rows) for rows in steps_of(models.customer_summary_merged))
+
+
+@pytest.mark.parametrize("query", [models.customer_summary_merged, models.product_summary_merged])
+def test_a_rebuilt_summary_shuffles_no_sales_for_a_lookup(steps_of, query):
+    assert not any("_salt" in plan_of(rows) for rows in steps_of(query))
+
+
+@pytest.mark.parametrize("twins", [[], [customer(2, first_name="Al")]], ids=["unique", "repeated id"])
+def test_a_rebuilt_summary_has_the_greatest_details_among_the_rows_that_remain(tmp_path, steps_of, twins):
+    updates = [
+        customer(1, THIS_QUARTER, first_name="Al", email=None),
+        customer(2, LAST_QUARTER, first_name="Zed"),
+        customer(3, LAST_QUARTER, first_name="Al", email=None, region_id=9),
+        customer(700, THIS_QUARTER),
+    ]
+    sales = [sale(1, 1), sale(2, 2), sale(3, 3), sale(4, 4), sale(5, 5), sale(6, 700), sale(7, None)]
+    moved = [sale(4, 3, stamp=THIS_QUARTER), sale(5, 999, stamp=THIS_QUARTER)]
+    for source, rows, delivered in (SALES, sales, moved), (CUSTOMER, [*map(customer, range(600)), *twins], updates):
+        write_parquet(tmp_path / f"{source.table}.parquet", source.schema, rows)
+        numbered = [row | {BATCH: 1} for row in delivered]
+        write_parquet(tmp_path / f"{source.updates_table}.parquet", source.updates_schema, numbered)
+
+    *_, summary = steps_of(models.customer_summary_merged)
+
+    assert keyed(summary, "customer_name", "customer_email", "region_id", "total_orders") == {
+        1: ("Al No1", None, 1, 1),
+        2: ("Kim No2", "c2@example.test", 1, 1 + len(twins)),
+        3: ("Kim No3", "c3@example.test", 9, 2),
+        5: ("Kim No5", "c5@example.test", 1, 1),
+        700: ("Kim No700", "c700@example.test", 1, 1),
+    }

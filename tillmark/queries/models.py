@@ -7,7 +7,6 @@ from tillmark.functions.logic import any_of
 from tillmark.operators.frames import stack
 from tillmark.operators.joins import key_set
 from tillmark.operators.merge import apply_updates
-from tillmark.operators.summaries import MEASURED_COLUMNS
 from tillmark.plans import catalog, models
 from tillmark.plans.catalog import BY_CUSTOMER, BY_PRODUCT, Model, Track
 from tillmark.plans.increments import affected_routes
@@ -207,8 +206,9 @@ def _first_summary(data: Dataset, track: Track) -> DataFrame:
 
 
 def _rebuilt_summary(data: Dataset, track: Track) -> DataFrame:
-    merged = data.merged_sales(track, (track.lookup.key, *track.attributes, *MEASURED_COLUMNS))
-    summary = models.summary_rows(track, merged, QUARTER_RUN)
+    runs = {FIRST_RUN: data.initial, QUARTER_RUN: data.current}
+    merged = data.merged_sales(track, models.summarized_columns(track, runs))
+    summary = models.summary_rows(track, merged, QUARTER_RUN, loaded_by=runs)
     return track.summary.table(data.warehouse).replace(summary)
 
 
