@@ -2,21 +2,22 @@
 
 import pytest
 
-from tests.support.rows import bag, customer, plan_of, product, sale, snapshot_of
+from tests.support.rows import bag, customer, plan_of, product, sale, snapshot_of, write_parquet
 from tests.support.shuffles import BITMAPS_ONLY, shuffled_ids, watch_writes
 from tillmark.functions import utc
 from tillmark.operators.changes import ChangeWindow
 from tillmark.operators.checks import NotNull
 from tillmark.operators.joins import LookupJoiner
 from tillmark.plans import audit, models
-from tillmark.plans.build import build
-from tillmark.plans.catalog import BY_PRODUCT, STATUS, TABLES
+from tillmark.plans.build import BuildError, build
+from tillmark.plans.catalog import BY_CUSTOMER, BY_PRODUCT, STATUS, TABLES
 from tillmark.plans.suite import select_checks
-from tillmark.sources.schemas import CUSTOMER
+from tillmark.sources.schemas import CUSTOMER, PRODUCT, SALES
 from tillmark.sources.warehouse import Warehouse
 
 START, END = "2026-01-01", "2026-02-01"
 WINDOWS = dict.fromkeys(("sales", "customer", "product"), ChangeWindow(START, END))
+PARKING, ENRICHED = (BY_CUSTOMER.parking, BY_PRODUCT.parking), (BY_CUSTOMER.sales, BY_PRODUCT.sales)
 
 
 def sources(spark, known=200):
@@ -27,6 +28,21 @@ def sources(spark, known=200):
     return snapshot_of(spark, sales, *([row(n, stamp(n)) for n in range(known)] for row in (customer, product)))
 
 
+def extracts(folder, known=200):
+    tables = {
+        SALES: [sale(n, n % 210, n % 207) for n in range(600)],
+        CUSTOMER: [customer(n, START if n < 200 else END) for n in range(known)],
+        PRODUCT: map(product, range(200)),
+    }
+    for source, rows in tables.items():
+        write_parquet(folder / f"{source.table}.parquet", source.schema, rows)
+    return str(folder)
+
+
+def from_all_sales(written):
+    return [rows for rows in written if any(SALES.table in file for file in rows.inputFiles())]
+
+
 def test_only_affected_sales_are_joined_and_only_to_the_lookup_that_adds_columns(spark, configure, monkeypatch):
     expected = bag(models.enriched_from_sources(BY_PRODUCT, sources(spark), utc.instant(END), WINDOWS))
     joined, left_join = {}, LookupJoiner.left_join
@@ -105,3 +121,55 @@ def test_sales_of_few_products_are_not_shuffled_for_the_stamps_of_many_customers
 
     assert shuffled_ids(changes()) == set()
     assert expected and bag(changes()) == expected
+
+
+def test_an_incremental_build_searches_the_sales_once_for_all_tables(configure, monkeypatch, tmp_path, warehouse):
+    build(extracts(tmp_path / "first"), warehouse, utc.instant(START), checks=())
+    configure(*BITMAPS_ONLY)
+    written = watch_writes(monkeypatch)
+
+    result = build(extracts(tmp_path / "second", known=205), warehouse, utc.instant(END), windows=WINDOWS, checks=())
+
+    assert len(from_all_sales(written)) == 1
+    assert result.writes[BY_CUSTOMER.sales].written.count() == 10
+    assert bag(result.writes[BY_CUSTOMER.parking].after, "is_resolved") == {(True,): 10, (False,): 10}
+
+
+@pytest.mark.parametrize(
+    "spacing, selected",
+    [(1, PARKING + ENRICHED), (5000, PARKING + ENRICHED), (1, ENRICHED), (1, (BY_PRODUCT.parking, BY_CUSTOMER.sales))],
+    ids=["dense ids", "sparse ids", "no parking", "one of each track"],
+)
+def test_odd_sales_are_merged_as_with_small_lookups(spark, configure, tmp_path, spacing, selected):
+    def delivery(shift):
+        """Ids and stamps are null here and there. With a shift, sales move between lookups, and some leave."""
+        stamps = [END, None, *[START] * 9] * 60
+        sales = [sale(n * spacing, (n + shift) % 290 or None, n % 277 or None, stamps[n]) for n in range(600 - shift)]
+        lookups = ([row(n or None, stamps[n]) for n in range(200 + shift)] for row in (customer, product))
+        return snapshot_of(spark, sales, *lookups)
+
+    def merged(warehouse):
+        build(delivery(40), warehouse, utc.instant(END), windows=WINDOWS, select=selected, checks=())
+        return [bag(model.table(warehouse).read()) for model in selected]
+
+    small, large = (Warehouse(spark, str(tmp_path), target) for target in ("small", "large"))
+    for warehouse in small, large:
+        build(delivery(0), warehouse, utc.instant(START), select=selected, checks=())
+    expected = merged(small)
+    configure(*BITMAPS_ONLY)
+
+    assert all(expected) and merged(large) == expected
+
+
+@pytest.mark.parametrize("sales_ids", [(1, 1), (None,)])
+def test_an_affected_sale_with_a_repeated_or_null_id_fails_the_merge(spark, configure, warehouse, sales_ids):
+    def run(sales):
+        snapshot = snapshot_of(spark, sales, [*map(customer, range(200))])
+        selected = BY_CUSTOMER.parking, BY_CUSTOMER.sales
+        build(snapshot, warehouse, utc.instant(END), windows=WINDOWS, select=selected, checks=())
+
+    configure(*BITMAPS_ONLY)
+    run([])
+    run([])
+    with pytest.raises(BuildError, match="cannot merge"):
+        run([sale(sales_id, stamp=END) for sales_id in sales_ids])
