@@ -2,6 +2,7 @@ import pytest
 
 from tests.support.rows import bag, frame
 from tests.support.shuffles import BITMAPS_ONLY, shuffled_ids
+from tillmark.operators.bitmaps import Bitmap, size_at_most
 from tillmark.operators.joins import with_keys, without_keys
 
 
@@ -16,3 +17,8 @@ def test_many_keys_split_rows_exactly_and_dense_ones_without_a_shuffle(spark, co
         part = split(rows, keys, "id")
         assert shuffled_ids(part) == shuffled
         assert bag(part) == bag(rows.join(keys, "id", how))
+
+
+@pytest.mark.parametrize("lowest, highest", [(5, 5), (-1, 0), (1023, 2048)])
+def test_the_span_of_ids_bounds_their_bitmap(spark, lowest, highest):
+    assert Bitmap(spark.range(lowest, highest + 1), "id").size <= size_at_most(highest - lowest)

@@ -7,8 +7,9 @@ from tests.support.rows import frame, ids, keyed, plan_of
 from tests.support.sessions import session_with
 from tests.support.shuffles import BITMAPS_ONLY, shuffled_ids, watch_writes
 from tillmark.errors import JOB_ERRORS, ConcurrentWriteError, MergeError, MissingTableError, SchemaError
+from tillmark.operators.bitmaps import Bitmap
 from tillmark.sources.files import FileSystem, Journal
-from tillmark.sources.tables import RANGE_BITS, RANGE_BITS_SETTING, Step, Table
+from tillmark.sources.tables import MAX_PARTITIONS, RANGE_BITS, RANGE_BITS_SETTING, Step, Table
 
 RECENT = 5 << RANGE_BITS
 FIRST_ROWS = {n: f"first {n}" for n in (*range(1000), RECENT, RECENT + 1)}
@@ -216,3 +217,23 @@ def test_many_rows_merged_into_a_large_table_are_written_once(configure, monkeyp
     for key in 0, None:
         with pytest.raises(MergeError):
             table.merge(rows(changes).union(rows({key: "again"})))
+
+
+@pytest.mark.parametrize("last_key, measurements", [(1100, 0), (MAX_PARTITIONS << RANGE_BITS, 1)])
+def test_a_merge_measures_a_bitmap_only_for_keys_far_apart(configure, monkeypatch, table, rows, last_key, measurements):
+    configure(*BITMAPS_ONLY)
+    measured, size = [], Bitmap.size.fget
+    monkeypatch.setattr(Bitmap, "size", property(lambda bitmap: measured.append(bitmap) or size(bitmap)))
+
+    table.merge(rows(changes := dict.fromkeys([*range(0, 1000, 3), last_key, RECENT], "changed")))
+
+    assert len(measured) == measurements
+    assert keyed(table.read(), "text") == FIRST_ROWS | changes
+
+
+def test_a_large_table_with_text_keys_can_be_merged_into(spark, configure, warehouse):
+    configure(*BITMAPS_ONLY)
+    table = warehouse.table("layer", "coded", "code")
+    for run, numbers in enumerate([spark.range(500), spark.range(400, 600), spark.range(0)]):
+        table.merge(numbers.selectExpr("string(id) AS code", f"{run} AS run"))
+    assert keyed(table.read(), "run") == {str(n): int(n >= 400) for n in range(600)}
