@@ -1,12 +1,14 @@
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 
 from tests.support import sports_shop
 from tests.support.rows import bag, customer, ids, keyed, sale, snapshot_of
+from tests.support.shuffles import watch_writes
 from tests.support.sports_shop import FIRST_RUN, SECOND_RUN, THIRD_RUN, WINDOWS
 from tillmark.errors import SelectionError, WatermarkError
-from tillmark.operators.checks import Unique
+from tillmark.operators.checks import NotNull, Relationship, Unique
 from tillmark.operators.joins import LookupJoiner
 from tillmark.plans import audit, catalog
 from tillmark.plans.audit import ERROR, FAIL, SKIP, WARN
@@ -107,6 +109,50 @@ def test_a_workflow_stopped_after_parking_leaves_the_other_tables_and_can_be_rep
     assert workflow.control.watermarks("shop") == sports_shop.ENDS
 
 
+def test_a_build_stopped_after_parking_has_begun_no_later_table(spark, warehouse, monkeypatch):
+    def stop_after_parking(model):
+        if model is catalog.PRODUCT_PARKING:
+            raise InterruptedError
+
+    written = watch_writes(monkeypatch)
+    with pytest.raises(InterruptedError):
+        build(sports_shop.before_delivery(spark), warehouse, FIRST_RUN, checks=(), on_published=stop_after_parking)
+
+    resolved, *tables = written
+    assert "is_missing_customer" in resolved.columns
+    assert [tuple(rows.drop("key_range").columns) for rows in tables] == [CUSTOMER_PARKING.columns] * 2
+
+
+@pytest.mark.parametrize("sales", [[], [sale(1), sale(2, None), sale(None, 1, 99)]], ids=["no sales", "null ids"])
+def test_a_listener_changes_neither_the_tables_nor_the_checks(spark, warehouse, sales):
+    def outcome(**options):
+        result = build(snapshot_of(spark, sales), warehouse, FIRST_RUN, full_refresh=True, **options)
+        return [(r.check, r.status, r.failures) for r in result.checks], [bag(w.after) for w in result.writes.values()]
+
+    heard = []
+    assert outcome(on_published=heard.append) == outcome()
+    assert heard == list(catalog.MODELS.values())
+
+
+@pytest.mark.parametrize(
+    "check",
+    [
+        Unique(catalog.STATUS.name, "sales_id"),
+        NotNull(CUSTOMER_PARKING.name, "customer_id"),
+        Relationship(catalog.STATUS.name, "sales_id", CUSTOMER_SALES.name),
+    ],
+    ids=lambda check: check.kind,
+)
+def test_a_listener_hears_of_nothing_made_from_a_failed_model(spark, warehouse, check):
+    sources, heard = snapshot_of(spark, [sale(1), sale(1), sale(2, None)]), []
+    selected, tell = (catalog.STATUS, CUSTOMER_PARKING, CUSTOMER_SALES), heard.append
+
+    with suppress(BuildError):
+        build(sources, warehouse, FIRST_RUN, select=selected, checks=[check], blocking=every_check, on_published=tell)
+
+    assert heard == [model for model in selected if check.relation not in model.upstream]
+
+
 def test_a_repeated_lookup_key_stops_everything_made_from_it(spark, warehouse):
     sources = snapshot_of(spark, [sale(1)], customers=[customer(1), customer(1)])
 
