@@ -7,7 +7,8 @@ from tests.support.shuffles import BITMAPS_ONLY
 from tillmark.operators.census import Census
 from tillmark.operators.checks import AcceptedValues, CrossCheck, NotNull, Relationship, Rules, Unique
 from tillmark.operators.counting import count_failures
-from tillmark.plans.suite import SALE_RULES
+from tillmark.operators.summaries import summarize
+from tillmark.plans.suite import SALE_RULES, select_checks
 from tillmark.sources.schemas import SALES
 
 SCHEMA = "id bigint, parent_id bigint, code string"
@@ -99,3 +100,22 @@ def test_orphans_of_a_large_parent_are_listed_without_shuffling_the_children(spa
         orphans = Relationship("child", column, "parent").violations(relations.get)
         assert "Exchange" not in plan_of(orphans).partition("Range (0, 1003")[0]
         assert ids(orphans) == expected
+
+
+@pytest.mark.parametrize(
+    "sales_ids, key_is_checked, searches, mismatches",
+    [([1, 2, None, None], True, 0, 0), ([], True, 0, 0), ([1, 1, 2], True, 1, 1), ([1, 1, 2], False, 1, 1)],
+)
+def test_a_reconciliation_seeks_repeated_sales_unless_their_key_check_has_passed(
+    spark, monkeypatch, either_census, sales_ids, key_is_checked, searches, mismatches
+):
+    schema = "sales_id bigint, customer_id bigint, sales_date date, quantity int, sales_amount decimal(12,2)"
+    sales = frame(spark, schema, [(sales_id, 1, None, 1, "1.00") for sales_id in sales_ids])
+    (totals,) = select_checks(names=["customer_summary_totals"])
+    tables = {totals.relation: summarize(sales, "customer_id"), totals.other: sales, "unrelated": sales.limit(1)}
+    key_check = Unique(totals.other if key_is_checked else "unrelated", "sales_id")
+    counted, count = [], type(sales).count
+    monkeypatch.setattr(type(sales), "count", lambda rows: counted.append(rows.columns) or count(rows))
+
+    assert count_failures(spark, [totals, key_check], tables.get)[totals] == mismatches
+    assert sum("is_repeated" in columns for columns in counted) == searches
