@@ -173,3 +173,24 @@ def test_an_affected_sale_with_a_repeated_or_null_id_fails_the_merge(spark, conf
     run([])
     with pytest.raises(BuildError, match="cannot merge"):
         run([sale(sales_id, stamp=END) for sales_id in sales_ids])
+
+
+def test_a_full_refresh_searches_the_sales_once_for_both_parking_tables(configure, monkeypatch, tmp_path, warehouse):
+    configure(*BITMAPS_ONLY)
+    written = watch_writes(monkeypatch)
+
+    result = build(extracts(tmp_path), warehouse, utc.instant(START), full_refresh=True, checks=())
+
+    assert len(from_all_sales(written)) == 1 + len(ENRICHED)
+    assert [result.writes[model].after.count() for model in PARKING] == [20, 14]
+
+
+def test_a_first_build_parks_repeated_and_null_ids_as_they_come(spark, configure, warehouse):
+    configure(*BITMAPS_ONLY)
+    sales = [sale(1), sale(2, None), sale(2, None), sale(None, 1, None), sale(3, 999, 999)]
+    snapshot = snapshot_of(spark, sales, [*map(customer, range(200))], [*map(product, range(200))])
+
+    result = build(snapshot, warehouse, utc.instant(START), select=PARKING + ENRICHED, checks=())
+
+    parked = [bag(result.writes[model].after, "sales_id") for model in PARKING]
+    assert parked == [{(2,): 2, (3,): 1}, {(None,): 1, (3,): 1}]
